@@ -1,0 +1,39 @@
+"""Numbered pointer files that say which Parquet folders are current.
+
+Plain Parquet cannot be updated in place. A job writes new folders beside the old ones and then
+creates the next pointer file. Readers follow the highest pointer, so they see all of a change or
+none of it, and whatever a failed job left behind is never read.
+"""
+
+import json
+from dataclasses import dataclass, field
+
+from barsmith.sources.paths import StoragePath
+
+
+@dataclass(frozen=True)
+class Release:
+    """The folder of each named part, and what the publishing job wanted to remember."""
+
+    number: int = 0
+    parts: dict[str, str] = field(default_factory=dict)
+    notes: dict = field(default_factory=dict)
+
+
+def current_release(folder: StoragePath) -> Release:
+    """The latest release of ``folder``; number 0 if nothing has been published there."""
+    pointers = folder / "_releases"
+    names = pointers.names()
+    return Release(**json.loads((pointers / names[-1]).read_text())) if names else Release()
+
+
+def publish_release(
+    folder: StoragePath, base: Release, parts: dict[str, str], notes: dict | None = None
+) -> Release:
+    """Publish ``base`` with ``parts`` replaced.
+
+    Raises ``FileExistsError`` if another job has published since ``base`` was read.
+    """
+    release = Release(base.number + 1, base.parts | parts, base.notes | (notes or {}))
+    (folder / f"_releases/{release.number:010d}.json").create_text(json.dumps(vars(release)))
+    return release
