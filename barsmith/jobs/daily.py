@@ -29,9 +29,10 @@ def run_daily(
     core_dir: str,
     feeds: Sequence[Feed] = FEEDS,
     priority: Sequence[str] = DEFAULT_PRIORITY,
+    registry: DataFrame | None = None,
 ) -> DailyRun:
     """Create missing tables, ingest all feeds, rebuild the core tables and check them."""
     ensure_tables(spark, raw_dir, RAW_TABLES)
     ensure_tables(spark, core_dir, CORE_TABLES)
-    ingested = ingest_all(spark, landing_dir, raw_dir, feeds)
+    ingested = ingest_all(spark, landing_dir, raw_dir, feeds, registry)
     return DailyRun(ingested, *build_and_check(spark, raw_dir, core_dir, priority))

@@ -41,15 +41,26 @@ def store_decoded(
             feed.raw_rows(decoded, registry), batch
         )
     logger.info(
-        "%s: appended %d rows and rejected %d payloads in %s", feed.name, appended, rejected, raw_dir
+        "%s: %d rows appended, %d payloads rejected in %s", feed.name, appended, rejected, raw_dir
     )
     return appended
 
 
-def ingest_feed(spark: SparkSession, feed: Feed, landing_dir: str, raw_dir: str) -> int:
-    """Decode one feed from the landed tables and append it; returns the rows appended."""
+def ingest_feed(
+    spark: SparkSession,
+    feed: Feed,
+    landing_dir: str,
+    raw_dir: str,
+    registry: DataFrame | None = None,
+) -> int:
+    """Decode one feed from the landed tables and append it; returns the rows appended.
+
+    The registry is by default the table of that name in ``landing_dir``.
+    """
+    if registry is None:
+        registry = read_table(spark, landing_dir, REGISTRY)
     decoded = feed.decode(read_payloads(spark, landing_dir, feed))
-    return store_decoded(feed, decoded, read_table(spark, landing_dir, REGISTRY), raw_dir)
+    return store_decoded(feed, decoded, registry, raw_dir)
 
 
 def ingest_files(
@@ -62,12 +73,16 @@ def ingest_files(
 
 
 def ingest_all(
-    spark: SparkSession, landing_dir: str, raw_dir: str, feeds: Sequence[Feed] = FEEDS
+    spark: SparkSession,
+    landing_dir: str,
+    raw_dir: str,
+    feeds: Sequence[Feed] = FEEDS,
+    registry: DataFrame | None = None,
 ) -> DataFrame:
     """Ingest every feed, each wholly or not at all, and report what each added.
 
-    ``landing_dir`` holds the landed tables and the registry. A feed whose input cannot be read or
-    whose table cannot be written is reported as ``failed`` and does not stop the others.
+    A feed whose input cannot be read or whose table cannot be written is reported as ``failed``
+    and does not stop the others. Bad payloads never fail a feed.
     """
 
     def load(feed: Feed) -> tuple:
@@ -75,10 +90,11 @@ def ingest_all(
         before = None
         try:
             before = table.read().count()
-            inserted = ingest_feed(spark, feed, landing_dir, raw_dir)
+            inserted = ingest_feed(spark, feed, landing_dir, raw_dir, registry)
         except Exception:
             logger.exception("%s: ingest failed", feed.name)
             return feed.name, "failed", before, 0, before
-        return feed.name, "loaded" if inserted else "no_data", before, inserted, table.read().count()
+        status = "loaded" if inserted else "no_data"
+        return feed.name, status, before, inserted, table.read().count()
 
     return literal_rows(spark, INGEST_REPORT, map_concurrently(spark, load, feeds))

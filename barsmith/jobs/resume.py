@@ -38,11 +38,13 @@ def ingest_new_loads(
     landing_dir: str,
     raw_dir: str,
     feeds: Sequence[Feed] = FEEDS,
+    registry: DataFrame | None = None,
     ledger: LoadLedger | None = None,
 ) -> dict[str, list[int]]:
     """Store the units that the ledger does not list, and return their loads by feed."""
     ledger = ledger or LoadLedger(spark, raw_dir)
-    registry = read_table(spark, landing_dir, REGISTRY)
+    if registry is None:
+        registry = read_table(spark, landing_dir, REGISTRY)
 
     def catch_up(feed: Feed) -> tuple[str, list[int]]:
         payloads = feed.select(read_table(spark, landing_dir, feed.landed))

@@ -21,11 +21,12 @@ from barsmith.sources.scratch import materialize
 
 # Each measure with the least spread that is believed of it, so that a frozen series does not turn
 # one tick into an alarm.
-MEASURES = {"move": 1e-3, "opening_gap": 1e-3, "range": 1e-3, "volume": 0.1}
+MEASURES = {"move": 1e-3, "opening_gap": 1e-3, "range": 0.1, "volume": 0.1}
 
 _ORDINARY_SIGMAS = 4.0
 _QUARTILE_SPAN_IN_SIGMAS = 1.349
 _MAX_LOG_MOVE = 50.0
+_LEAST_RANGE = 0.002
 
 
 def anomaly_scores(bars: DataFrame, actions: DataFrame, review_above: float = 6.0) -> DataFrame:
@@ -76,7 +77,7 @@ def _measures(bars: DataFrame, actions: DataFrame) -> DataFrame:
             "defects",
             capped.alias("move"),
             (capped + F.log("open") - F.log("close")).alias("opening_gap"),
-            (F.log("high") - F.log("low")).alias("range"),
+            F.log(F.log("high") - F.log("low") + _LEAST_RANGE).alias("range"),
             F.log1p("volume").alias("volume"),
         ),
         "bar-moves",

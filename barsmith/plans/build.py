@@ -195,8 +195,11 @@ def database_roundtrip(
     name: str = "golden.core_fact_prices_eod",
     split_date: date = date(2023, 1, 1),
 ) -> DataFrame:
-    """Append the price fact to a database table, old bars and then new ones, and read it back."""
-    database = database or Database.from_session(spark)
+    """Append the price fact to a database table, old bars and then new ones, and read it back.
+
+    Without a ``database`` here or in the session's settings, one in this process's memory is used.
+    """
+    database = database or Database.from_session(spark) or Database.in_memory(spark)
     prices = Inputs(spark, data_dir).prices()
     is_old = F.col("trade_date") < split_date
     database.ensure_table(spark, name, schemas.CORE_PRICES)

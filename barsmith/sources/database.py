@@ -23,19 +23,18 @@ class Database:
     connections: int = 8
 
     @classmethod
-    def from_session(cls, spark: SparkSession) -> "Database":
-        """The database named by ``spark.barsmith.jdbc.url``; sibling settings are its options.
-
-        Without one, a local session gets a new in-memory Derby database. No other process can
-        see that, so it is good for a trial and is refused on a cluster.
-        """
+    def from_session(cls, spark: SparkSession) -> "Database | None":
+        """The database that ``spark.barsmith.jdbc.url`` names; sibling settings are its options."""
         options = {
             key.removeprefix(SETTING_PREFIX): value
             for key, value in spark.conf.getAll.items()
             if key.startswith(SETTING_PREFIX)
         }
-        if "url" in options:
-            return cls(options.pop("url"), options)
+        return cls(options.pop("url"), options) if "url" in options else None
+
+    @classmethod
+    def in_memory(cls, spark: SparkSession) -> "Database":
+        """A new embedded Derby database. Only this process sees it, so a cluster cannot use it."""
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise ValueError(f"set {SETTING_PREFIX}url to a database that all executors can reach")
         return cls(f"jdbc:derby:memory:{unique_name('barsmith')};create=true")

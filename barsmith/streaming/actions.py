@@ -8,7 +8,7 @@ from barsmith.operators.actions import action_events
 from barsmith.operators.keyed import null_safe_join
 from barsmith.schemas import ACTION_KEY, CORE_ACTIONS, STRING
 from barsmith.sources.append_table import AppendTable
-from barsmith.streaming.runner import start
+from barsmith.streaming.runner import computed_once, start
 
 ACTION_NOTICES = CORE_ACTIONS.extended("action_notices", notice=STRING)
 
@@ -31,7 +31,8 @@ class ActionAnnouncer:
         def announce(events: DataFrame, batch_id: int) -> None:
             self._notices.append(action_notices(events, stored), str(batch_id))
 
-        writer = action_events(raw).dropDuplicates().writeStream.foreachBatch(announce)
+        first_sightings = action_events(raw).dropDuplicates()
+        writer = first_sightings.writeStream.foreachBatch(computed_once(announce))
         return start(writer, self._folder, ACTION_NOTICES.name, every)
 
     def read(self) -> DataFrame:

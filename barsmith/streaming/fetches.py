@@ -1,6 +1,7 @@
 """Watching the fetcher through its responses: outages, lasting faults and retries."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,9 +14,8 @@ from barsmith.operators.decode.json_responses import CALL_KEY, is_throttled, may
 from barsmith.operators.feeds import ALPHAVANTAGE_PRICES
 from barsmith.operators.merge import upsert
 from barsmith.schemas import BOOLEAN, DOUBLE, INT, LONG, STRING, TIMESTAMP, declare
-from barsmith.session import cached
 from barsmith.sources.merged_table import MergedTable
-from barsmith.streaming.runner import merge_once, start
+from barsmith.streaming.runner import computed_once, merge_once, start
 
 FEED_HEALTH = declare(
     "feed_health",
@@ -67,8 +67,8 @@ class FeedHealth:
             .withColumn("window_start", F.col("window.start"))
             .withColumn("outage", F.col("failures") * 2 > F.col("responses"))
         )
-        merge = merge_once(self._table, lambda old, new: upsert(old, new, ["source", "window_start"]))
-        writer = windows.writeStream.outputMode("update").foreachBatch(merge)
+        merge = merge_once(self._table, partial(upsert, keys=["source", "window_start"]))
+        writer = windows.writeStream.outputMode("update").foreachBatch(computed_once(merge))
         return start(writer, self._folder, FEED_HEALTH.name, every)
 
     def read(self) -> DataFrame:
@@ -143,12 +143,9 @@ class RetryPairing:
             .where("attempt = 2 OR (attempt = 1 AND throttled)")
             .select(*_ATTEMPTS.columns)
         )
-
-        def merge(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch):
-                merge_once(self._table, self._combine)(batch, batch_id)
-
-        return start(attempts.writeStream.foreachBatch(merge), self._folder, RETRY_PAIRS.name, every)
+        merge = computed_once(merge_once(self._table, self._combine))
+        writer = attempts.writeStream.foreachBatch(merge)
+        return start(writer, self._folder, RETRY_PAIRS.name, every)
 
     def read(self) -> DataFrame:
         return self._table.read().where("attempt = 1").drop("attempt", "micros", "throttled")

@@ -7,9 +7,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from barsmith.operators.survivorship import vendor_bars
 from barsmith.schemas import RAW_PRICE_TABLES, Table
+from barsmith.session import cached
 from barsmith.sources.merged_table import Combine, MergedTable
 from barsmith.sources.tables import table_path
 
+BatchHandler = Callable[[DataFrame, int], None]
+
 
 def read_stream(
     spark: SparkSession, folder: str, table: Table, max_files: int | None = None
@@ -38,7 +41,7 @@ def start(writer: DataStreamWriter, folder: str, name: str, every: str | None) -
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def merge_once(table: MergedTable, combine: Combine) -> Callable[[DataFrame, int], None]:
+def merge_once(table: MergedTable, combine: Combine) -> BatchHandler:
     """A ``foreachBatch`` function that merges each batch into ``table``.
 
     The batch number is published with the rows, so a batch that is replayed is skipped.
@@ -50,3 +53,18 @@ def merge_once(table: MergedTable, combine: Combine) -> Callable[[DataFrame, int
             table.merge(base, batch, combine, {"batch_id": batch_id})
 
     return merge
+
+
+def computed_once(handle: BatchHandler) -> BatchHandler:
+    """Compute each batch in full, and only once, before ``handle`` sees it.
+
+    A stream with state needs this. Spark commits the state while it computes the batch, which a
+    handler that skips a replayed batch would never make it do.
+    """
+
+    def compute_then_handle(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            batch.count()
+            handle(batch, batch_id)
+
+    return compute_then_handle

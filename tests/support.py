@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from datetime import date, timedelta
 from pathlib import Path
 
 import duckdb
@@ -29,6 +30,23 @@ def write_part(folder: str | Path, table: Table, rows: Iterable[dict]) -> None:
     pq.write_table(arrow_table(table, rows), target / f"part-{len(list(target.iterdir()))}.parquet")
 
 
+def daily_bars(instrument: str, closes: Iterable[float]) -> list[dict]:
+    """Sound bars with these closes, one a day from the start of 2000."""
+    return [
+        {
+            "instrument_id": instrument,
+            "trade_date": date(2000, 1, 1) + timedelta(days=number),
+            **{"open": close, "high": close * 1.01, "low": close * 0.99, "close": close},
+            "volume": 1000,
+        }
+        for number, close in enumerate(closes)
+    ]
+
+
+def files_in(folder: str | Path) -> set[str]:
+    return {str(path) for path in Path(folder).rglob("*")}
+
+
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The chosen columns, by default all, as sorted tuples with nulls first."""
     return sorted(map(tuple, rows.select(*columns or "*").collect()), key=_sort_key)
