@@ -37,7 +37,7 @@ def is_bad_bar() -> Column:
 
 
 def broken_rules() -> Column:
-    """The names of the row-level rules that a bar breaks. A comparison with null breaks none."""
+    """The rules that a bar breaks, joined by commas. A comparison with null breaks none."""
     low, high = F.col("low"), F.col("high")
 
     def outside_range(name: str) -> Column:
@@ -51,4 +51,4 @@ def broken_rules() -> Column:
         "close_outside_range": outside_range("close"),
         "negative_volume": F.col("volume") < 0,
     }
-    return F.array_compact(F.array(*(F.when(broken, name) for name, broken in rules.items())))
+    return F.concat_ws(",", *(F.when(broken, name) for name, broken in rules.items()))

@@ -1,12 +1,16 @@
 """Strict conversions of vendor text. Each gives null for unusable text and never raises."""
 
+from itertools import product
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Spark's own casts also accept "1d", "0x1p3", "Infinity" and the date "2024", hence the patterns.
-_DECIMAL = r"^ *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
+_NOT_DECIMAL = "[^0-9.eE +-]"
 _ISO_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
+NAN_SPELLINGS = tuple(map("".join, product("nN", "aA", "nN")))
+
 
 def is_finite(number: Column) -> Column:
     """False for infinities and for NaN, which Spark orders above every number."""
@@ -20,7 +24,7 @@ def nan_to_null(number: Column | str) -> Column:
 
 def parse_decimal(text: Column) -> Column:
     """A decimal with optional exponent and surrounding spaces; infinite if it overflows."""
-    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+    return F.when(~text.rlike(_NOT_DECIMAL), text.try_cast("double"))
 
 
 def round_volume(text: Column) -> Column:
@@ -39,7 +43,7 @@ def _to_integer(text: Column, exact_type: str) -> Column:
     fractional = F.when(F.abs(text.try_cast("double")) < 0.1, 0).otherwise(
         text.try_cast(exact_type).try_cast("long")
     )
-    return F.when(text.rlike(_DECIMAL), F.coalesce(text.try_cast("long"), fractional))
+    return F.when(~text.rlike(_NOT_DECIMAL), F.coalesce(text.try_cast("long"), fractional))
 
 
 def parse_date(text: Column) -> Column:

@@ -44,3 +44,24 @@ def sigma_clip(history: Column, sigmas: float, min_values: int) -> Column:
         return pa.ListArray.from_arrays(offsets.astype(np.int32), found)
 
     return clip(history)
+
+
+def minhash_bands(token_hashes: Column, bands: int, band_width: int) -> Column:
+    """One bucket number per band for a non-empty array of well-mixed 64-bit token hashes.
+
+    Two sets get the same number in a band with probability ``jaccard ** band_width``.
+    """
+    multipliers = np.random.default_rng(0).integers(2**63, size=(bands, band_width)) | 1
+
+    @F.arrow_udf("array<long>")
+    def bucket_numbers(sets: pa.Array) -> pa.Array:
+        hashes, sizes = sets.flatten().to_numpy(), sets.value_lengths().to_numpy()
+        starts = np.cumsum(sizes) - sizes
+        buckets = np.zeros((len(sets), bands), np.int64)
+        # Multiplying by an odd number, with wrap-around, permutes the hashes.
+        for (band, _), multiplier in np.ndenumerate(multipliers):
+            buckets[:, band] ^= np.minimum.reduceat(hashes * multiplier, starts)
+        offsets = np.arange(len(sets) + 1, dtype=np.int32) * bands
+        return pa.ListArray.from_arrays(offsets, buckets.ravel())
+
+    return bucket_numbers(token_hashes)

@@ -53,8 +53,8 @@ def clean_action_fact(actions: DataFrame, out_dir: str) -> DataFrame:
 
 def quarantine_bars(bars: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Write the bars that break no rule and, apart, those that do; returns both as written."""
-    judged = bars.withColumn("rule_names", broken_rules())
-    is_clean = F.size("rule_names") == 0
+    broken = broken_rules()
+    judged, is_clean = bars.withColumn("rule_names", F.split(broken, ",")), broken == ""
     clean, quarantined = run_concurrently(
         bars.sparkSession,
         lambda: _write(judged.where(is_clean), out_dir, CLEAN_BARS),

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.functions.bars import broken_rules, positive_or_null
+from barsmith.models.moments import second_moments
 from barsmith.operators.keyed import number_in_slices
 from barsmith.operators.timeline import PLAUSIBLE_LOG_RETURN, total_growth, with_step_actions
 from barsmith.schemas import BAR_KEY, OHLC
@@ -66,7 +67,7 @@ def anomaly_scores(bars: DataFrame, actions: DataFrame, review_above: float = 6.
 
 def _measures(bars: DataFrame, actions: DataFrame) -> DataFrame:
     """Per bar, its defects and its ``MEASURES`` as logs. Moves are net of actions and market."""
-    usable = bars.withColumn("defects", F.array_join(broken_rules(), ",")).withColumns(
+    usable = bars.withColumn("defects", broken_rules()).withColumns(
         {name: positive_or_null(name) for name in OHLC}
     )
     move = F.log(total_growth())
@@ -95,19 +96,21 @@ def _standardized(measures: DataFrame) -> DataFrame:
     instrument = Window.partitionBy("instrument_id")
 
     def z_score(name: str, least_spread: float) -> Column:
-        quartiles = F.percentile(name, [0.25, 0.5, 0.75]).over(instrument)
+        quartiles = F.col(f"quartiles.{name}")
         spread = (quartiles[2] - quartiles[0]) / _QUARTILE_SPAN_IN_SIGMAS
         score = (F.col(name) - quartiles[1]) / F.greatest(spread, F.lit(least_spread))
         return F.coalesce(score, F.lit(0.0)).alias(name)
 
-    return measures.select(*BAR_KEY, "defects", *(z_score(*item) for item in MEASURES.items()))
+    by_measure = (F.percentile(m, [0.25, 0.5, 0.75]).over(instrument).alias(m) for m in MEASURES)
+    return measures.withColumn("quartiles", F.struct(*by_measure)).select(
+        *BAR_KEY, "defects", *(z_score(*item) for item in MEASURES.items())
+    )
 
 
 def _squared_distance(measured: DataFrame) -> Column:
     """The squared Mahalanobis distance under the second moments of the ordinary bars."""
     ordinary = measured.where(F.greatest(*map(F.abs, MEASURES)) <= _ORDINARY_SIGMAS)
-    products = ordinary.agg(*(F.avg(F.col(a) * F.col(b)) for a in MEASURES for b in MEASURES))
-    moments = np.nan_to_num(np.array(products.first(), dtype=float)).reshape(len(MEASURES), -1)
+    moments = second_moments(ordinary, [F.col(name) for name in MEASURES])
     # Blending in the identity keeps the matrix invertible when a measure never varies.
     whitening = np.linalg.inv(np.linalg.cholesky(0.9 * moments + 0.1 * np.eye(len(MEASURES))))
 

@@ -117,6 +117,7 @@ def _predict(examples: DataFrame) -> DataFrame:
         raise ValueError(f"the registry names {count} asset classes, more than {MAX_CLASSES}")
 
     model = classes.agg(F.collect_list(F.struct("*"))).scalar()
+    candidate = F.when(F.isnotnull("score"), F.struct("score", "name"))
     best = F.array_max("scores")
     odds = F.aggregate("scores", F.lit(0.0), lambda total, it: total + F.exp(it.score - best.score))
     return (
@@ -124,7 +125,7 @@ def _predict(examples: DataFrame) -> DataFrame:
         .select("*", F.inline_outer("model"))
         .withColumn("score", _log_posterior())
         .groupBy("instrument_id", "known_class")
-        .agg(F.collect_list(F.when(F.isnotnull("score"), F.struct("score", "name"))).alias("scores"))
+        .agg(F.collect_list(candidate).alias("scores"))
         .select(
             "instrument_id",
             "known_class",

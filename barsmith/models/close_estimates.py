@@ -7,12 +7,12 @@ at the high. A bar's own close is never among its inputs.
 import logging
 from datetime import date
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from barsmith.functions.bars import is_positive
+from barsmith.models.moments import second_moments
 from barsmith.schemas import BAR_KEY
 from barsmith.sources.scratch import materialize
 
@@ -30,7 +30,8 @@ def _clamp(value: Column, low: Column, high: Column) -> Column:
 
 def _position(price: str) -> Column:
     low, high = F.col("low"), F.col("high")
-    return F.coalesce(F.try_divide(_clamp(F.col(price), low, high) - low, high - low) - 0.5, F.lit(0))
+    share = (_clamp(F.col(price), low, high) - low) / (high - low)
+    return F.when(high > low, share - 0.5).otherwise(0.0)
 
 
 def _examples(bars: DataFrame) -> DataFrame:
@@ -60,12 +61,10 @@ def _examples(bars: DataFrame) -> DataFrame:
 
 def _fit_position(training: DataFrame) -> Column:
     """The fitted model as an expression over ``FEATURES``; the midpoint without training rows."""
-    if training.isEmpty():
-        return F.lit(0.0)
-    assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(training)
-    model = LinearRegression(labelCol="close_position", solver="normal", regParam=1e-6).fit(assembled)
-    terms = (F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients))
-    return sum(terms, F.lit(model.intercept))
+    inputs = [F.lit(1.0), *map(F.col, FEATURES)]
+    moments = second_moments(training, [*inputs, F.col("close_position")])
+    weights, *_ = np.linalg.lstsq(moments[:-1, :-1], moments[:-1, -1], rcond=1e-10)
+    return sum(value * float(weight) for value, weight in zip(inputs, weights))
 
 
 def estimate_closes(bars: DataFrame, train_before: date) -> DataFrame:

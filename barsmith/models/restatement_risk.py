@@ -8,7 +8,7 @@ group where examples are scarce.
 import logging
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.functions.dates import moment
@@ -67,23 +67,23 @@ def first_deliveries(bars: DataFrame, runs: DataFrame, cutoff: datetime) -> Data
 def restatement_risk(bars: DataFrame, runs: DataFrame, cutoff: datetime) -> DataFrame:
     """Learn from the loads before ``cutoff`` and score the bars first delivered since."""
     examples = materialize(first_deliveries(bars, runs, cutoff), "first-deliveries")
+    is_training = F.col("is_training")
     # At most one row per combination of features, about a hundred in all.
-    cells = (
-        examples.where("is_training")
-        .groupBy(*FEATURES)
-        .agg(F.count("*").alias("seen"), F.count_if("restated_early").alias("changed"))
+    cells = examples.groupBy(*FEATURES).agg(
+        F.count_if(is_training).alias("seen"),
+        F.count_if(is_training & F.col("restated_early")).alias("changed"),
     )
-    scored = examples.where("NOT is_training").withColumn("risk", F.lit(_PRIOR_RISK))
-    shrunk = (F.col("changed") + _PRIOR_EXAMPLES * F.col("risk")) / (F.col("seen") + _PRIOR_EXAMPLES)
+    risk = F.lit(_PRIOR_RISK)
     for depth in range(1, len(FEATURES) + 1):
-        group = list(FEATURES[:depth])
-        rates = cells.groupBy(group).agg(F.sum("seen").alias("seen"), F.sum("changed").alias("changed"))
-        scored = (
-            scored.join(F.broadcast(rates), group, "left")
-            .withColumn("risk", F.coalesce(shrunk, "risk"))
-            .drop("seen", "changed")
-        )
-    scored = scored.select("source", *BAR_KEY, "restated", "risk")
+        group = Window.partitionBy(*FEATURES[:depth])
+        changed, seen = F.sum("changed").over(group), F.sum("seen").over(group)
+        risk = (changed + _PRIOR_EXAMPLES * risk) / (seen + _PRIOR_EXAMPLES)
+    model = materialize(cells.select(*FEATURES, risk.alias("risk")), "restatement-rates")
+    scored = (
+        examples.where(~is_training)
+        .join(F.broadcast(model), list(FEATURES))
+        .select("source", *BAR_KEY, "restated", "risk")
+    )
     logger.info("restatement risk: area under the ROC curve %s", area_under_roc(scored))
     return scored
 

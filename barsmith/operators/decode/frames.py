@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barsmith.functions.arrays import index_of, size_or_zero
 from barsmith.functions.dates import DEFAULT_LOOKBACK_YEARS, within_lookback
 from barsmith.functions.labels import DROPPED, field_targets, label_fields
-from barsmith.functions.parsing import local_date, round_volume
+from barsmith.functions.parsing import NAN_SPELLINGS, local_date, round_volume
 from barsmith.operators.decode.payloads import (
     EMPTY,
     MALFORMED,
@@ -70,7 +70,8 @@ def _decode(frames: DataFrame, fields: Sequence[Field], pad_missing: bool) -> Da
     names = F.lit([field.name for field in fields])
 
     def clean(cell: Column, at: Column) -> Column:
-        return F.when(at == 0, F.coalesce(cell, F.lit(""))).when(~cell.rlike(r"^(?i:nan)?\z"), cell)
+        is_given = ~cell.isin("", *NAN_SPELLINGS)
+        return F.when(at == 0, F.coalesce(cell, F.lit(""))).when(is_given, cell)
 
     def known_cells(row: Column) -> Column:
         return F.transform(F.transform("positions", lambda at: F.get(row, at)), clean)

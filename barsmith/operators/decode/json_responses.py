@@ -1,11 +1,14 @@
 """Alpha Vantage responses: a JSON object that maps dates to bars, or a notice instead."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.functions.arrays import size_or_zero
+from barsmith.functions.arrays import bind, index_of, size_or_zero
 from barsmith.functions.json_text import json_object, last_entries, last_member
-from barsmith.functions.parsing import parse_date, truncate_volume
+from barsmith.functions.parsing import NAN_SPELLINGS, parse_date, truncate_volume
 from barsmith.operators.decode.payloads import (
     EMPTY,
     MALFORMED,
@@ -16,6 +19,7 @@ from barsmith.operators.decode.payloads import (
     with_typed_rows,
     with_verdict,
 )
+from barsmith.operators.keyed import lookup_table
 from barsmith.schemas import OHLC
 
 # The vendor's top-level keys.
@@ -47,29 +51,18 @@ FIELDS = (
 CALL_KEY = ("vendor_symbol", "ingest_seq")
 
 
-def is_throttled(members: Column) -> Column:
-    """Whether the members of a body carry a rate-limit notice and no error. Never null."""
-    keys = F.map_keys(members)
-    notice = F.arrays_overlap(keys, F.lit(list(THROTTLE_KEYS))) & ~F.array_contains(keys, ERROR_KEY)
-    return F.coalesce(notice, F.lit(False))
-
-
-def may_be_throttled() -> Column:
-    """A text search that rules most bodies out unparsed. An escape could spell either key."""
+def is_throttled() -> Column:
+    """Whether ``body`` is a JSON object with a rate-limit notice and no error. Never null."""
     body = F.col("body")
-    return F.greatest(*(body.contains(f'"{key}"') for key in THROTTLE_KEYS), body.contains("\\u"))
+    # A text search rules most bodies out unparsed. An escape could spell either key.
+    telltales = [*(f'"{key}"' for key in THROTTLE_KEYS), "\\u"]
+    suspect = reduce(or_, map(body.contains, telltales))
 
+    def is_notice(keys: Column) -> Column:
+        notice = F.arrays_overlap(keys, F.lit(list(THROTTLE_KEYS)))
+        return notice & ~F.array_contains(keys, ERROR_KEY)
 
-def series_text(members: Column) -> Column:
-    """The first series that is present and not empty, as JSON text."""
-    offered = F.transform(F.lit(list(SERIES_KEYS)), lambda key: last_member(members, key))
-    return F.get(F.filter(offered, lambda text: ~text.isin("", "{}", "[]")), 0)
-
-
-def throttled_calls(responses: DataFrame) -> DataFrame:
-    """The first attempts that the vendor answered with a rate-limit notice."""
-    suspects = responses.where((F.col("attempt") == 1) & may_be_throttled())
-    return _with_members(suspects).where(is_throttled(F.col("members"))).drop("members")
+    return F.when(suspect & bind(F.map_keys(json_object(body)), is_notice), True).otherwise(False)
 
 
 def choose_series(responses: DataFrame) -> DataFrame:
@@ -78,29 +71,25 @@ def choose_series(responses: DataFrame) -> DataFrame:
     A throttled call is answered by its first retry, named in ``retry_id``. Only those calls and
     the retries are shuffled; all other bodies stay where they were read.
     """
-    members = F.col("members")
-    series = series_text(members)
-    notice = (
-        F.when(F.isnull(members), MALFORMED)
-        .when(F.map_contains_key(members, ERROR_KEY), VENDOR_ERROR)
-        .when(is_throttled(members), THROTTLED)
+    members, parsed, throttled = F.col("members"), json_object(F.col("body")), is_throttled()
+    series = _series_text(members)
+    notice = F.when(F.isnull(members), MALFORMED).when(
+        F.map_contains_key(members, ERROR_KEY), VENDOR_ERROR
     )
-    # Unpacking through a generator keeps the filter from being pushed into a second parse.
-    outcome = F.inline(F.array(F.struct(notice.alias("notice"), series.alias("series"))))
+    calls = responses.where("attempt = 1")
     answered = (
-        _with_members(responses.where(F.col("attempt") == 1))
-        .select("response_id", *CALL_KEY, outcome)
-        .where(~F.col("notice").eqNullSafe(THROTTLED))
+        calls.where(~throttled)
+        .withColumn("members", parsed)
+        .select("response_id", *CALL_KEY, notice.alias("notice"), series.alias("series"))
     )
-    retries = (
-        _with_members(responses.where(F.col("attempt") == 2))
-        .groupBy(*CALL_KEY)
-        .agg(
-            F.min("response_id").alias("retry_id"), F.min_by(series, "response_id").alias("series")
-        )
+    retries = lookup_table(
+        responses.where("attempt = 2").withColumn("members", parsed),
+        CALL_KEY,
+        F.min("response_id").alias("retry_id"),
+        F.min_by(series, "response_id").alias("series"),
     )
     retried = (
-        throttled_calls(responses)
+        calls.where(throttled)
         .select("response_id", *CALL_KEY)
         .join(retries, list(CALL_KEY), "left")
         .withColumn("notice", F.when(F.isnull("series"), THROTTLED))
@@ -108,43 +97,46 @@ def choose_series(responses: DataFrame) -> DataFrame:
     return answered.unionByName(retried, allowMissingColumns=True)
 
 
-def with_days(calls: DataFrame) -> DataFrame:
-    """Add ``days``: the ``(key, value)`` entries of ``series``, one per distinct date text."""
-    parsed = F.from_json(F.when(F.isnull("notice"), F.col("series")), "map<string,map<string,string>>")
-    return calls.withColumn("parsed", parsed).withColumn("days", last_entries(F.col("parsed")))
-
-
 def decode_json_responses(responses: DataFrame) -> DataFrame:
     """Decode each call, adding ``retry_id`` to the usual columns. The HTTP status plays no part."""
+    series = F.when(F.isnull("notice"), F.col("series"))
     payloads = (
-        with_days(choose_series(responses))
+        choose_series(responses)
         .withColumnRenamed("response_id", "payload_id")
-        .withColumn("texts", F.transform("days", day_cells))
+        .withColumn("parsed", F.from_json(series, "map<string,map<string,string>>"))
+        .withColumn("texts", F.transform(last_entries(F.col("parsed")), _day_cells))
     )
-    series_status = F.when(F.isnull("series"), EMPTY).when(size_or_zero("days") == 0, MALFORMED)
+    series_status = F.when(F.isnull("series"), EMPTY).when(size_or_zero("texts") == 0, MALFORMED)
     return with_verdict(
         with_typed_rows(payloads, FIELDS), F.coalesce("notice", series_status), "retry_id"
     )
 
 
-def day_cells(day: Column) -> Column:
-    """The cells of one entry of ``days`` in the order of ``FIELDS``.
+def _series_text(members: Column) -> Column:
+    """The first series that is present and not empty, as JSON text."""
+    offered = F.transform(F.lit(list(SERIES_KEYS)), lambda key: last_member(members, key))
+    return F.get(F.filter(offered, lambda text: ~text.isin("", "{}", "[]")), 0)
 
-    Only an absent key takes its default. A JSON null becomes ``''``, which nothing parses.
-    """
-    members = day.value
 
-    def cell(key: Column, default: Column) -> Column:
-        absent = ~F.array_contains(F.map_keys(members), key)
-        return F.when(absent, default).otherwise(F.coalesce(last_member(members, key), F.lit("")))
+def _day_cells(day: Column) -> Column:
+    """The cells of one ``(date, members)`` entry of a series in the order of ``FIELDS``.
 
-    def without_nan(key: Column, text: Column) -> Column:
-        return F.when((key == VOLUME_KEY) | ~text.rlike(r"^(?i)nan\z"), text)
+    Only an absent key takes its default. A JSON null becomes ``''``, which nothing parses.
+    """
+    keys, defaults = F.lit(list(DAY_KEYS)), F.lit(list(DAY_KEYS.values()))
+    # Searched from the front, these give a key's last value and, failing that, its default.
+    lookup = F.array(
+        F.concat(F.reverse(F.map_keys(day.value)), keys),
+        F.concat(F.reverse(F.map_values(day.value)), defaults),
+    )
 
-    keys = F.lit(list(DAY_KEYS))
-    texts = F.zip_with(keys, F.lit(list(DAY_KEYS.values())), cell)
-    return F.concat(F.array(day.key), F.zip_with(keys, texts, without_nan))
+    def cells(pairs: Column) -> Column:
+        def cell(key: Column, at: Column) -> Column:
+            text = F.get(pairs[1], at)
+            is_number = (key == VOLUME_KEY) | ~text.isin(*NAN_SPELLINGS)
+            is_json_null = F.isnull(text) & (at < F.size(day.value))
+            return F.when(is_json_null, "").when(is_number, text)
 
+        return F.zip_with(keys, F.transform(keys, lambda key: index_of(pairs[0], key)), cell)
 
-def _with_members(responses: DataFrame) -> DataFrame:
-    return responses.withColumn("members", json_object(F.col("body")))
+    return F.concat(F.array(day.key), bind(lookup, cells))

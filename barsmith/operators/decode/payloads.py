@@ -59,9 +59,11 @@ def with_typed_rows(payloads: DataFrame, fields: Sequence[Field]) -> DataFrame:
 def with_verdict(payloads: DataFrame, early_status: Column, *extra: str) -> DataFrame:
     """The decoded form of typed payloads. ``early_status`` is null unless it rejects one."""
     status = F.coalesce(early_status, F.when(F.col("well_formed"), OK).otherwise(MALFORMED))
-    return payloads.withColumn("status", status).select(
-        *PAYLOAD_KEY, "status", F.when(F.col("status") == OK, F.col("rows")).alias("rows"), *extra
-    )
+    verdict = F.struct("status", F.when(F.col("status") == OK, F.col("rows")).alias("rows"))
+    # No filter is pushed through a generator. Pushed through a projection, a filter on the verdict
+    # would take a copy of the whole decoder with it.
+    unpacked = F.inline(F.array(verdict))
+    return payloads.withColumn("status", status).select(*PAYLOAD_KEY, unpacked, *extra)
 
 
 def row_count() -> Column:
@@ -71,6 +73,4 @@ def row_count() -> Column:
 
 def explode_rows(payloads: DataFrame, *keep: str) -> DataFrame:
     """One row per decoded row, beside the payload's columns named in ``keep``."""
-    # A plain explode would make Catalyst infer a filter that decodes every payload twice.
-    exploded = payloads.select(*keep, F.explode_outer("rows").alias("row"))
-    return exploded.where(F.isnotnull("row")).select(*keep, "row.*")
+    return payloads.select(*keep, F.inline("rows"))

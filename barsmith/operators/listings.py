@@ -1,5 +1,7 @@
 """Which ids belong to the same issuer: filers, home listings, families and look-alikes."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,9 @@ from barsmith.operators.registry import mapped_entries
 from barsmith.operators.similarity import similar_sets
 from barsmith.operators.timeline import priced
 
+# What two names have in common through words like "holdings inc" alone.
+_UNRELATED_NAME_SIMILARITY = 0.15
+
 
 def filer_tickers(filers: DataFrame) -> DataFrame:
     """Each usable ``(ticker, cik)`` of the regulator's list, with its smallest title."""
@@ -107,10 +112,12 @@ def duplicate_series(bars: DataFrame, threshold: float = 0.5, min_bars: int = 20
     return pairs.toDF("instrument_id", "other_id", "shared_bars", "similarity")
 
 
-def similar_issuer_names(filers: DataFrame, threshold: float = 0.7, band_width: int = 5) -> DataFrame:
+def similar_issuer_names(filers: DataFrame, threshold: float = 0.7) -> DataFrame:
     """Pairs of filer names whose trigram sets mostly agree."""
     names = filers.select(normal_name("title").alias("name")).distinct()
     grams = names.select("name", F.explode(trigrams("name")).alias("gram"))
+    # Bands widen with the list, so that a name meets about as few unrelated ones at any size.
+    band_width = max(3, math.ceil(-math.log(filers.count() + 1, _UNRELATED_NAME_SIMILARITY)))
     pairs = similar_sets(
         grams, item="name", token=["gram"], threshold=threshold, band_width=band_width
     )

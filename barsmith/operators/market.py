@@ -48,6 +48,7 @@ def market_beta(bars: DataFrame, min_returns: int = 30) -> DataFrame:
     def varies(name: str) -> Column:
         return F.min(name) < F.max(name)
 
+    both_vary = varies("market_return") & varies("log_return")
     covariance = F.covar_samp("log_return", "market_return")
     beta = F.try_divide(covariance, F.var_samp("market_return"))
     correlation = F.try_divide(covariance, F.stddev("log_return") * F.stddev("market_return"))
@@ -57,7 +58,7 @@ def market_beta(bars: DataFrame, min_returns: int = 30) -> DataFrame:
         .agg(
             F.count("*").alias("observations"),
             F.when(varies("market_return"), beta).alias("beta"),
-            F.when(varies("market_return") & varies("log_return"), correlation).alias("correlation"),
+            F.when(both_vary, correlation).alias("correlation"),
             (F.stddev("log_return") * math.sqrt(TRADING_DAYS_PER_YEAR)).alias("volatility"),
         )
         .where(F.col("observations") >= min_returns)

@@ -1,11 +1,10 @@
 """Finding the pairs of sets with a high Jaccard similarity without comparing all pairs.
 
-1. MinHash bands put sets that are probably similar into the same buckets. Only signatures are
-   shuffled, and a set that shares no bucket is never looked at again.
+1. MinHash bands put sets that are probably similar into the same buckets. Only hashes are
+   shuffled for that, and a set that shares no bucket is never looked at again.
 2. Identical sets are folded into one representative.
-3. Sets in the same bucket become candidates only if they also share one of their rarest tokens.
-   That prefix filter (Chaudhuri et al., 2006) loses no pair, and it keeps a bucket that is crowded
-   through common tokens from being paired wholesale.
+3. The sets of a bucket become candidates. A bucket that common tokens have crowded is first split
+   by its sets' rarest tokens. That prefix filter (Chaudhuri et al., 2006) loses no pair.
 4. Each candidate pair is checked on the whole sets, so every reported figure is exact.
 """
 
@@ -15,12 +14,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barsmith.functions.vectorized import minhash_bands
 from barsmith.operators.keyed import lookup_table
 from barsmith.sources.scratch import materialize
 
 # The chance of missing a pair that lies exactly at the threshold. It falls quickly above that.
 MISS_PROBABILITY = 0.002
 
+_CROWDED_BUCKET = 32
+
 
 def similar_sets(
     rows: DataFrame,
@@ -40,7 +42,15 @@ def similar_sets(
         F.xxhash64(*token).alias("token_hash"),
         F.concat_ws("|", *token).alias("token"),
     )
-    buckets = materialize(_shared_buckets(tokens, threshold, band_width, min_tokens), "buckets")
+    bands = minhash_bands(F.col("hashes"), band_count(threshold, band_width), band_width)
+    signatures = (
+        tokens.groupBy("item")
+        .agg(F.collect_list("token_hash").alias("hashes"))
+        .where(F.size("hashes") >= min_tokens)
+        .select("item", bands.alias("buckets"))
+    )
+    entries = materialize(signatures, "signatures").select("item", F.explode("buckets"))
+    buckets = materialize(_shared_buckets(entries.toDF("item", "bucket")), "buckets")
     sets = materialize(
         tokens.join(buckets.select("item").distinct(), "item", "semi")
         .groupBy("item")
@@ -66,54 +76,60 @@ def band_count(threshold: float, band_width: int) -> int:
     return math.ceil(math.log(MISS_PROBABILITY, miss_per_band)) if miss_per_band else 1
 
 
-def _shared_buckets(
-    tokens: DataFrame, threshold: float, band_width: int, min_tokens: int
-) -> DataFrame:
-    """``(bucket, item)`` for the buckets that hold more than one item."""
+def _shared_buckets(entries: DataFrame) -> DataFrame:
+    """The ``(bucket, item)`` entries that are not alone, with their bucket's number of items."""
+    sizes = lookup_table(entries, ["bucket"], F.count("*").alias("items"))
+    return entries.join(sizes.where("items > 1"), "bucket")
 
-    def band(number: int) -> str:
-        seeds = range(number * band_width, (number + 1) * band_width)
-        return f"xxhash64({', '.join(f'min(xxhash64({seed}, token_hash))' for seed in seeds)})"
 
-    bands = ", ".join(map(band, range(band_count(threshold, band_width))))
-    signatures = (
-        tokens.groupBy("item")
-        .agg(F.count("*").alias("size"), F.expr(f"array({bands})").alias("buckets"))
-        .where(F.col("size") >= min_tokens)
+def _candidates(sets: DataFrame, buckets: DataFrame, threshold: float) -> DataFrame:
+    """``(item, other)`` for the sets that meet in a bucket and whose sizes allow a match."""
+    entries = buckets.join(sets.select("item", F.size("tokens").alias("size")), "item")
+    is_crowded = F.col("items") > _CROWDED_BUCKET
+    groups = entries.where(~is_crowded).select("bucket", "item", "size")
+    if not buckets.where(is_crowded).isEmpty():
+        groups = groups.union(_split_crowded(entries.where(is_crowded), sets, threshold))
+    size_ratio = F.least("size", "other_size") / F.greatest("size", "other_size")
+    return (
+        groups.join(groups.toDF("bucket", "other", "other_size"), "bucket")
+        .where((F.col("item") < F.col("other")) & (size_ratio >= threshold))
+        .select("item", "other")
+        .distinct()
     )
-    entries = materialize(signatures, "signatures").select(
-        "item", F.explode("buckets").alias("bucket")
+
+
+def _split_crowded(entries: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Replace each bucket by one per prefix token of its sets, wherever that makes fewer pairs.
+
+    It does not where the sets share even their rarest tokens, and so really are alike.
+    """
+    prefixes = materialize(_prefixes(sets.join(entries, "item", "semi"), threshold), "prefixes")
+    members = entries.join(prefixes, "item")
+    pairs = F.col("count") * (F.col("count") - 1)
+    by_token = members.select("bucket", F.explode("prefix")).groupBy("bucket", "col").count()
+    savings = members.groupBy("bucket").count().select("bucket", pairs.alias("pairs"))
+    savings = savings.union(by_token.select("bucket", -pairs))
+    verdicts = lookup_table(savings, ["bucket"], (F.sum("pairs") > 0).alias("split"))
+    parts = F.when(F.col("split"), F.col("prefix")).otherwise(F.array("bucket"))
+    return (
+        members.join(verdicts, "bucket")
+        .withColumn("part", F.explode(parts))
+        .select(F.xxhash64("bucket", "part").alias("bucket"), "item", "size")
     )
-    shared = lookup_table(entries, ["bucket"], F.count("*").alias("items")).where("items > 1")
-    return entries.join(shared, "bucket", "semi")
 
 
-def _candidates(sets: DataFrame, buckets: DataFrame, threshold: float) -> DataFrame:
-    """``(item, other)`` for the sets that share a bucket and a token of their prefixes."""
+def _prefixes(sets: DataFrame, threshold: float) -> DataFrame:
+    """Each set's rarest tokens, hashed: so many that any similar set's prefix has one of them."""
     occurrences = sets.select("item", F.explode("tokens").alias("token")).withColumn(
         "token", F.xxhash64("token")
     )
     frequencies = lookup_table(occurrences, ["token"], F.count("*").alias("frequency"))
-    size = F.col("size")
-    prefix_length = size - F.ceil(size * threshold - 1e-9) + 1
-    entries = (
+    rarest_first = F.sort_array(F.collect_list(F.struct("frequency", "token"))).token
+    length = F.count("*") - F.ceil(F.count("*") * threshold - 1e-9) + 1
+    return (
         occurrences.join(frequencies, "token")
         .groupBy("item")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("frequency", "token"))).alias("rarest_first"),
-            F.count("*").alias("size"),
-        )
-        .select("item", "size", F.slice("rarest_first.token", 1, prefix_length).alias("prefix"))
-        .join(buckets, "item")
-        .select("bucket", F.explode("prefix").alias("token"), "item", "size")
-    )
-    others = entries.toDF("bucket", "token", "other", "other_size")
-    size_ratio = F.least("size", "other_size") / F.greatest("size", "other_size")
-    return (
-        entries.join(others, ["bucket", "token"])
-        .where((F.col("item") < F.col("other")) & (size_ratio >= threshold))
-        .select("item", "other")
-        .distinct()
+        .agg(F.slice(rarest_first, 1, length).alias("prefix"))
     )
 
 

@@ -270,7 +270,8 @@ def resolve_trade_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column that is taken for the date in each price frame that has labels."""
     at = date_position(F.col("fields"))
     layouts = _price_layouts(spark, data_dir).where(F.array_size("column_labels") > 0)
-    return layouts.select("frame_id", (at + 1).alias("label_no"), F.get("fields", at).alias("field"))
+    field = F.get("fields", at)
+    return layouts.select("frame_id", (at + 1).alias("label_no"), field.alias("field"))
 
 
 RESOLVE_TRADE_DATE_SQL = f"""

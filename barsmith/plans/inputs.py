@@ -7,6 +7,7 @@ from barsmith.jobs.ingest import read_payloads
 from barsmith.operators.feeds import Feed
 from barsmith.operators.survivorship import vendor_bars
 from barsmith.sources.core_store import CoreStore
+from barsmith.sources.paths import StoragePath
 from barsmith.sources.scratch import scratch_folder
 from barsmith.sources.tables import read_or_empty, read_price_feeds, read_table
 
@@ -15,6 +16,8 @@ class Inputs:
     """The tables of one data folder, each read with its declared schema."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
+        if not StoragePath(spark, data_dir).exists():
+            raise FileNotFoundError(data_dir)
         self._spark = spark
         self._folder = data_dir
         self._core = CoreStore(spark, data_dir)

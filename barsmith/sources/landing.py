@@ -1,6 +1,6 @@
 """Landing folders of downloaded files, read as landed payloads.
 
-A feed's folder holds one file per fetch, at ``load-<ingest_seq>/<payload id>@<symbol>.<extension>``.
+A feed's folder holds one file per fetch: ``load-<ingest_seq>/<payload id>@<symbol>.<extension>``.
 The symbol is URL-encoded, and a retry has ``.retry`` after its id. A name that would be too
 long for the file system continues in a subfolder that starts with ``@``.
 """
@@ -14,6 +14,9 @@ from barsmith.schemas import LANDED_FRAMES, LANDED_RESPONSES
 _FILE_PATH = r"/load-(-?[0-9]+)/(-?[0-9]+)(\.retry)?@([^/]*(?:/@[^/]*)*)\.\w+\z"
 _NAME_LENGTH = 200
 
+# Spark puts about 32 tiny files into a split, which is too little for a task or an output file.
+_SPLITS_PER_TASK = 64
+
 
 def landing_path(ingest_seq: str, payload_id: str, symbol: str, extension: str) -> Column:
     """Where a first attempt belongs within its feed's folder, from the columns so named."""
@@ -52,9 +55,10 @@ def _read_files(spark: SparkSession, folder: str) -> DataFrame:
     written = F.timestamp_add(
         "MICROSECOND", F.unix_micros("modificationTime"), F.lit("1970-01-01").cast("timestamp_ntz")
     )
+    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    tasks = files.rdd.getNumPartitions() // _SPLITS_PER_TASK
     return (
-        spark.read.format("binaryFile")
-        .load(folder, recursiveFileLookup=True)
+        files.coalesce(max(tasks, spark.sparkContext.defaultParallelism))
         .where(F.col("path").rlike(_FILE_PATH))
         .select(
             part(1).cast("long").alias("ingest_seq"),

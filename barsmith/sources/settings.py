@@ -26,7 +26,7 @@ class Settings:
 
     def registry(self, spark: SparkSession) -> DataFrame:
         """The listed instruments as a registry table."""
-        rows = ([entry.get(name) or None for name in REGISTRY.columns] for entry in self.instruments)
+        rows = ([entry.get(key) or None for key in REGISTRY.columns] for entry in self.instruments)
         return literal_rows(spark, REGISTRY, rows)
 
 

@@ -57,10 +57,11 @@ def write_counted(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     return observation.get["rows"]
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a scan of very few files out to all cores ahead of CPU-heavy work.
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a small scan out to all cores ahead of CPU-heavy work.
 
-    A table of cluster size has more files than there are cores and is left unshuffled.
+    Payloads compress so well that a few row groups can hold minutes of decoding. A scan with more
+    splits than there are cores keeps them busy as it is, and is left unshuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan

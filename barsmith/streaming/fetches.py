@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barsmith.functions.dates import epoch_micros
-from barsmith.functions.json_text import json_object
 from barsmith.operators.conform import stack
-from barsmith.operators.decode.json_responses import CALL_KEY, is_throttled, may_be_throttled
+from barsmith.operators.decode.json_responses import CALL_KEY, is_throttled
 from barsmith.operators.feeds import ALPHAVANTAGE_PRICES
 from barsmith.operators.merge import upsert
 from barsmith.schemas import BOOLEAN, DOUBLE, INT, LONG, STRING, TIMESTAMP, declare
@@ -137,8 +136,7 @@ class RetryPairing:
     def start(self, responses: DataFrame, every: str | None = None) -> StreamingQuery:
         attempts = (
             ALPHAVANTAGE_PRICES.select(responses)
-            .withColumn("members", F.when(may_be_throttled(), json_object(F.col("body"))))
-            .withColumn("throttled", is_throttled(F.col("members")))
+            .withColumn("throttled", is_throttled())
             .withColumn("micros", epoch_micros("fetched_at"))
             .where("attempt = 2 OR (attempt = 1 AND throttled)")
             .select(*_ATTEMPTS.columns)

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barsmith.jobs.ingest import store_decoded
-from barsmith.operators.conform import stack
-from barsmith.operators.decode.json_responses import CALL_KEY, throttled_calls
+from barsmith.operators.decode.json_responses import CALL_KEY, is_throttled
 from barsmith.operators.decode.payloads import THROTTLED
 from barsmith.operators.feeds import ALPHAVANTAGE_PRICES, FEEDS, Feed
 from barsmith.schemas import LANDED_RESPONSES, LONG, REJECTED_PAYLOADS
@@ -70,8 +69,9 @@ class StreamingIngest:
             .join(responses.select(*CALL_KEY).distinct(), list(CALL_KEY), "semi")
             .select(*responses.columns)
         )
-        carried = materialize(stack([earlier.where("attempt = 2"), _unanswered(earlier)]), "carried")
-        to_remember = stack([throttled_calls(responses), responses.where("attempt = 2")])
+        attempt = F.col("attempt")
+        carried = materialize(earlier.where(attempt == 2).unionByName(_unanswered(earlier)), "open")
+        to_remember = responses.where((attempt == 2) | ((attempt == 1) & is_throttled()))
         self._retry_log.append(to_remember.withColumn("batch_id", F.lit(batch_id)), str(batch_id))
         return responses.unionByName(carried)
 

@@ -55,8 +55,10 @@ class QualityMonitor:
             merge_once(self._tallies, _add_tallies)(bars, batch_id)
             merge_once(self._counts, _recount_days)(self._tallies.read_last_merged(), batch_id)
 
-        bad_bars = bars.where(is_bad_bar())
-        run_concurrently(self._spark, count, lambda: self._quarantine.append(bad_bars, str(batch_id)))
+        def set_aside() -> None:
+            self._quarantine.append(bars.where(is_bad_bar()), str(batch_id))
+
+        run_concurrently(self._spark, count, set_aside)
 
 
 def _add_tallies(stored: DataFrame, bars: DataFrame) -> DataFrame:

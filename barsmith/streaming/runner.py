@@ -24,7 +24,9 @@ def read_stream(
     return reader.parquet(table_path(folder, table))
 
 
-def stream_vendor_bars(spark: SparkSession, raw_dir: str, max_files: int | None = None) -> DataFrame:
+def stream_vendor_bars(
+    spark: SparkSession, raw_dir: str, max_files: int | None = None
+) -> DataFrame:
     """The three raw price tables as one stream."""
     return vendor_bars(
         {

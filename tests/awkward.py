@@ -122,8 +122,8 @@ class _Maker(Random):
         def bar() -> str:
             keys = ["1. open", "4. close", "6. volume", "7. dividend amount", "9. other"]
             odd = ["12.75", "null", "true", "[1]"]
-            cells = ((k, self.mostly(json.dumps(self.cell()), odd)) for k in self.choices(keys, k=3))
-            return members(cells)
+            chosen = self.choices(keys, k=3)
+            return members((key, self.mostly(json.dumps(self.cell()), odd)) for key in chosen)
 
         def series() -> str:
             days = members((self.date_text(), bar()) for _ in range(self.randrange(4)))
@@ -143,7 +143,8 @@ class _Maker(Random):
             labels += self.mostly([], [["Date"], ["dividends"], [None]], 0.3)
         else:
             numbers = ["Open", "('High', 'X')", "LOW", "close", "AdjClose", "Volume", "adjclose"]
-            labels = self.sample(numbers, 3) + self.mostly([], [["Close"], ["Adj Close"], [None]], 0.3)
+            labels = self.sample(numbers, 3)
+            labels += self.mostly([], [["Close"], ["Adj Close"], [None]], 0.3)
             labels += self.sample(["Date", "date", "index", "('Date', '')"], self.randint(0, 2))
         self.shuffle(labels)
 
@@ -185,8 +186,8 @@ class _Maker(Random):
             "symbol": self.choice([*SYMBOLS, " brk.b ", None]),
             "cik": self.choice(["12", " 0012 ", "7", "12345678901", "word", "١٢", "", None]),
             "title": self.choice(
-                ["Acme Tools Inc", "ACME TOOLS, INC.", "Acme Tool Inc", "Ácme Tools Inc", "ab", None]
-                + ["𝐗𝐘𝐙 Holding Company", "𝐗𝐘𝐙 Holding Company 2", "Straße ½ Werke"]
+                ["Acme Tools Inc", "ACME TOOLS, INC.", "Acme Tool Inc", "Ácme Tools Inc"]
+                + ["𝐗𝐘𝐙 Holding Company", "𝐗𝐘𝐙 Holding Company 2", "Straße ½ Werke", "ab", None]
             ),
         }
 

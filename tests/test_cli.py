@@ -17,7 +17,8 @@ def data(tmp_path) -> str:
     }
     write_part(tmp_path / "data", schemas.LANDED_RESPONSES, [response])
     write_part(tmp_path / "data", schemas.LANDED_FRAMES, [])
-    (tmp_path / "data/settings.yml").write_text("instruments: [{instrument_id: AAA, stooq: aaa.us}]")
+    settings = "instruments: [{instrument_id: AAA, stooq: aaa.us}]"
+    (tmp_path / "data/settings.yml").write_text(settings)
     return str(tmp_path / "data")
 
 

@@ -97,7 +97,7 @@ def test_json_responses(spark):
         "5. adjusted close": 10.5, "6. volume": "100.9", "7. dividend amount": "0.25",
         "8. split coefficient": "2",
     }
-    note = '{"Note": "slow down"}'
+    note, error = '{"Note": "slow down"}', {"Error Message": "no"}
     cases = [
         ([series(full)], [(DAY, 10, 12, 9, 11, 10.5, 100, 0.25, 2)]),
         ([series({"4. close": "12"})], only_close(12)),
@@ -113,9 +113,9 @@ def test_json_responses(spark):
             only_close(4),
         ),
         ([series(full, Note="slow"), series({"4. close": 5}), series(full)], only_close(5)),
-        (['{"Information": null}', series({"4. close": 6}, **{"Error Message": ""})], only_close(6)),
+        (['{"Information": null}', series({"4. close": 6}, **error)], only_close(6)),
         ([series({"4. close": 7}, meta={"Note": "nested"}), series(full)], only_close(7)),
-        ([series(full, Note="slow", **{"Error Message": "no"}), series(full)], "vendor_error"),
+        ([series(full, Note="slow", **error), series(full)], "vendor_error"),
         ([note], "throttled"),
         ([note, note, series(full)], "throttled"),
         ([note, series({"4. close": "abc"})], "malformed"),

@@ -72,9 +72,10 @@ def test_reload_hitters(spark, folder):
 @pytest.mark.parametrize(
     "query, sql",
     [
-        pytest.param(identity.duplicate_series_search, identity.ALL_DUPLICATE_SERIES_SQL, id="bars"),
-        pytest.param(identity.similar_issuer_names, identity.ALL_SIMILAR_NAMES_SQL, id="names"),
+        (identity.duplicate_series_search, identity.ALL_DUPLICATE_SERIES_SQL),
+        (identity.similar_issuer_names, identity.ALL_SIMILAR_NAMES_SQL),
     ],
+    ids=["series", "names"],
 )
 def test_searches_find_nearly_all_true_pairs_and_nothing_else(spark, folder, query, sql):
     found = [tuple(row) for row in query(spark, folder).collect()]

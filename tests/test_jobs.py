@@ -94,7 +94,7 @@ def test_a_load_that_was_written_but_not_moved_in_stays_invisible(spark, landing
 
 def test_downloaded_files_of_every_kind_are_ingested(spark, tmp_path, raw):
     downloads = {
-        feeds.STOOQ_PRICES: {"1@0005+%2F.csv": GOOD_BODY, "2@0005+%2F.csv": "junk", "notes.txt": "x"},
+        feeds.STOOQ_PRICES: {"1@0005+%2F.csv": GOOD_BODY, "2@0005+%2F.csv": "junk", "a.txt": "x"},
         feeds.ALPHAVANTAGE_PRICES: {
             "1@0005.json": '{"Note": ""}',
             "2.retry@0005.json": '{"Time Series (Daily)": {"2024-01-02": {}}}',

@@ -28,7 +28,8 @@ on_samples = pytest.mark.parametrize("folder", ["sample_dir", "large_sample_dir"
 
 def return_matrix(folder: str) -> pd.DataFrame:
     returns = connect(folder).sql(f"""
-        WITH {RETURNS} FROM returns QUALIFY count(*) OVER (PARTITION BY instrument_id) >= 30""").df()
+        WITH {RETURNS}
+        FROM returns QUALIFY count(*) OVER (PARTITION BY instrument_id) >= 30""").df()
     return returns.pivot(index="instrument_id", columns="trade_date", values="log_return").fillna(0)
 
 
@@ -201,7 +202,7 @@ def test_planted_faults_are_ranked_for_review_and_a_recorded_split_is_not(spark)
     )
     queue = tuples(scores.dropna(), "review_rank", "instrument_id", "main_reason")
     assert [rank for rank, *_ in queue] == [1, 2, 3, 4] and queue[0][1] == "I0"
-    assert {row[1:] for row in queue[1:]} == {("I1", "volume"), ("I2", "range"), ("I3", "null_close")}
+    assert dict(row[1:] for row in queue[1:]) == {"I1": "volume", "I2": "range", "I3": "null_close"}
 
 
 def test_every_awkward_bar_gets_a_finite_score(spark, awkward_dir):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from barsmith.schemas import CORE_PRICES, LONG, declare
 from barsmith.sources.append_table import AppendTable
-from barsmith.sources.database import Database
+from barsmith.sources.database import SETTING_PREFIX, Database
 from barsmith.sources.paths import StoragePath
 from barsmith.sources.releases import current_release, publish_release
 from barsmith.sources.scratch import scratch_folder
@@ -93,9 +93,8 @@ def test_a_database_keeps_every_bit(spark):
 
 def test_a_cluster_needs_a_database_of_its_own():
     # The address and the user are made up for the test.
-    settings = {"spark.barsmith.jdbc.url": "jdbc:postgresql://db/x", "spark.barsmith.jdbc.user": "u"}
-    assert Database.from_session(session_like("yarn", settings)) == Database(
-        "jdbc:postgresql://db/x", {"user": "u"}
-    )
+    url = "jdbc:postgresql://db.example/market"
+    session = session_like("yarn", {f"{SETTING_PREFIX}url": url, f"{SETTING_PREFIX}user": "ann"})
+    assert Database.from_session(session) == Database(url, {"user": "ann"})
     with pytest.raises(ValueError, match="all executors"):
         Database.in_memory(session_like("yarn", {}))

@@ -94,7 +94,8 @@ def test_each_action_is_announced_once_despite_a_crash(spark, awkward_dir, tmp_p
 def test_a_retry_counts_whether_it_lands_before_or_after_its_call(spark, tmp_path, monkeypatch):
     inbox, raw = str(tmp_path / "inbox"), str(tmp_path / "raw")
     entries = ({"instrument_id": name, "alphavantage": name} for name in ("EARLY", "LATE", "NEVER"))
-    job = StreamingIngest(spark, raw, frame(spark, schemas.REGISTRY, entries), [ALPHAVANTAGE_PRICES])
+    registry = frame(spark, schemas.REGISTRY, entries)
+    job = StreamingIngest(spark, raw, registry, [ALPHAVANTAGE_PRICES])
     numbers = iter(range(100))
 
     def land(*responses: tuple[str, float | None]) -> None:
