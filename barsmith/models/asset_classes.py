@@ -5,8 +5,6 @@ share out of its class gives an exact leave-one-out prediction without training
 """
 
 import logging
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -29,8 +27,12 @@ FEATURES = ("log_volatility", "log_range", "correlation", "beta", "payment_rate"
 
 MAX_CLASSES = 1000
 
-# A class starts out with this many imaginary members that vary as much as all instruments do.
-_PRIOR_MEMBERS = 1.0
+# A class's variance starts out from a few imaginary members that vary half as much as the market.
+_PRIOR_MEMBERS = 3.0
+_PRIOR_VARIANCE = 0.5
+
+# The features come in pairs that tell much the same, so each counts as half a piece of evidence.
+_EVIDENCE_WEIGHT = 0.5
 
 
 def behaviour_features(bars: DataFrame, actions: DataFrame, min_bars: int = 30) -> DataFrame:
@@ -144,7 +146,7 @@ def _log_posterior() -> Column:
         value = F.col(name)
         mean = (F.col(f"sum_{name}") - own * value) / members
         scatter = F.col(f"squares_{name}") - own * value**2 - members * mean**2
-        variance = (scatter + _PRIOR_MEMBERS) / (members - 1 + _PRIOR_MEMBERS)
+        variance = (scatter + _PRIOR_MEMBERS * _PRIOR_VARIANCE) / (members - 1 + _PRIOR_MEMBERS)
         return -((value - mean) ** 2 / variance + F.log(variance)) / 2
 
-    return reduce(add, map(log_density, FEATURES), F.log(members))
+    return F.log(members) + _EVIDENCE_WEIGHT * sum(map(log_density, FEATURES))

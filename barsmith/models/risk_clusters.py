@@ -36,8 +36,8 @@ def risk_clusters(bars: DataFrame, clusters: int = 5) -> DataFrame:
         StandardScaler(inputCol="profile", outputCol="features", withMean=True),
         KMeans(k=clusters, maxIter=100, tol=0.005, seed=0),
     ]
-    model = Pipeline(stages=stages).fit(profiles)
-    centers = model.stages[-1].clusterCenters()
-    calmest_first = sorted(range(len(centers)), key=lambda cluster: tuple(centers[cluster]))
+    assigned = Pipeline(stages=stages).fit(profiles).transform(profiles)
+    volatilities = dict(assigned.groupBy("prediction").agg(F.avg("volatility")).collect())
+    calmest_first = sorted(volatilities, key=volatilities.get)
     number = F.array_position(F.lit(calmest_first), F.col("prediction")).cast("int")
-    return model.transform(profiles).select(*profiles.columns, number.alias("cluster_no"))
+    return assigned.select(*profiles.columns, number.alias("cluster_no"))

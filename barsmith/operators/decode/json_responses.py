@@ -121,7 +121,8 @@ def _series_text(members: Column) -> Column:
 def _day_cells(day: Column) -> Column:
     """The cells of one ``(date, members)`` entry of a series in the order of ``FIELDS``.
 
-    Only an absent key takes its default. A JSON null becomes ``''``, which nothing parses.
+    Only an absent key takes its default. A JSON null, as a value or as the whole day, becomes
+    ``''``, which nothing parses.
     """
     keys, defaults = F.lit(list(DAY_KEYS)), F.lit(list(DAY_KEYS.values()))
     # Searched from the front, these give a key's last value and, failing that, its default.
@@ -139,4 +140,4 @@ def _day_cells(day: Column) -> Column:
 
         return F.zip_with(keys, F.transform(keys, lambda key: index_of(pairs[0], key)), cell)
 
-    return F.concat(F.array(day.key), bind(lookup, cells))
+    return F.coalesce(F.concat(F.array(day.key), bind(lookup, cells)), F.lit([""] * len(FIELDS)))

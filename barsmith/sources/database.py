@@ -1,6 +1,9 @@
 """Appending to and reading from tables of a relational database through JDBC."""
 
+import logging
+import uuid
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,8 +14,12 @@ from barsmith.schemas import DOUBLE, Table
 from barsmith.sources.paths import unique_name
 from barsmith.sources.tables import literal_rows
 
+logger = logging.getLogger(__name__)
+
 SETTING_PREFIX = "spark.barsmith.jdbc."
 
+_APPEND_ATTEMPTS = 3
+
 
 @dataclass(frozen=True)
 class Database:
@@ -37,22 +44,29 @@ class Database:
         """A new embedded Derby database. Only this process sees it, so a cluster cannot use it."""
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise ValueError(f"set {SETTING_PREFIX}url to a database that all executors can reach")
-        return cls(f"jdbc:derby:memory:{unique_name('barsmith')};create=true")
+        # Further writers would only queue for Derby's latches.
+        return cls(f"jdbc:derby:memory:{unique_name('barsmith')};create=true", connections=2)
 
     def ensure_table(self, spark: SparkSession, name: str, table: Table) -> None:
         """Create an empty table with the columns of ``table``, unless ``name`` exists."""
-        self._write(literal_rows(spark, table, []), name, "ignore")
+        self._write(self._storable(literal_rows(spark, table, [])), name, "ignore")
 
     def append(self, rows: DataFrame | None, name: str) -> int:
-        """Append ``rows`` to a table, creating it if absent, and return their number.
+        """Append all of ``rows`` or none, creating the table if absent, and return their number.
 
-        Each task commits on its own. Where a retried task must not repeat rows, give the table a
-        primary key or load a staging table.
+        Tasks commit on their own, and one whose executor is lost just afterwards runs again. They
+        therefore fill a staging table, which one transaction moves over only if its size is right.
         """
         count = 0 if rows is None else rows.count()
-        if count:
-            self._write(rows, name, "append")
-        return count
+        if not count:
+            return 0
+        rows = self._storable(rows)
+        self._write(rows.limit(0), name, "ignore")
+        for _ in range(_APPEND_ATTEMPTS):
+            if self._append_through_staging(rows, name, count):
+                return count
+            logger.warning("%s: a repeated task spoiled the staging table; loading again", name)
+        raise RuntimeError(f"could not stage exactly {count} rows for {name}")
 
     def read(
         self, spark: SparkSession, name: str, table: Table, split_by: str | None = None
@@ -68,42 +82,74 @@ class Database:
             low, high = load(bounds).first()
             if low != high:
                 rows = load(name, partitionColumn=split_by, lowerBound=low, upperBound=high)
-        if self._lacks_special_doubles:
-            rows = _restore_special_doubles(rows, table)
-        return rows.to(table.schema)
+        return (_restore_special_doubles(rows) if self._is_derby else rows).to(table.schema)
+
+    def _append_through_staging(self, rows: DataFrame, name: str, count: int) -> bool:
+        staging = f"{name}_{uuid.uuid4().hex[:12]}"
+        columns = ", ".join(f'"{column}"' for column in rows.columns)
+        self._write(rows.limit(0), staging, "errorifexists")
+        try:
+            self._write(rows, staging, "append")
+            move = f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {staging}"
+            return self._execute(rows.sparkSession, move, expected_rows=count)
+        finally:
+            self._execute(rows.sparkSession, f"DROP TABLE {staging}")
+
+    def _execute(self, spark: SparkSession, sql: str, expected_rows: int | None = None) -> bool:
+        """Run one statement, and commit it unless it changed an unexpected number of rows."""
+        java = spark._jvm.java
+        properties = java.util.Properties()
+        properties.update(self.options)
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                changed = connection.createStatement().executeLargeUpdate(sql)
+                if as_expected := expected_rows in (None, changed):
+                    connection.commit()
+                return as_expected
+            finally:
+                connection.rollback()
 
     def _write(self, rows: DataFrame, name: str, mode: str) -> None:
-        if self._lacks_special_doubles:
-            rows = _set_special_doubles_aside(rows)
         rows.write.format("jdbc").options(**self._options(name)).mode(mode).save()
 
     @property
-    def _lacks_special_doubles(self) -> bool:
-        """Derby refuses infinities and NaN, and stores negative zero as zero."""
+    def _is_derby(self) -> bool:
         return self.url.startswith("jdbc:derby:")
 
+    def _storable(self, rows: DataFrame) -> DataFrame:
+        return _set_special_doubles_aside(rows) if self._is_derby else rows
+
     def _options(self, relation: str) -> dict:
-        defaults = {"numPartitions": self.connections, "batchsize": 5000, "fetchsize": 5000}
-        if self.url.startswith("jdbc:derby:"):
+        return {
+            "numPartitions": self.connections,
+            "batchsize": 5000,
+            "fetchsize": 5000,
             # Derby cannot compare the CLOB columns in which Spark stores text.
-            defaults["pushDownPredicate"] = False
-        return {**defaults, **self.options, "url": self.url, "dbtable": relation}
+            "pushDownPredicate": not self._is_derby,
+            **self.options,
+            "url": self.url,
+            "dbtable": relation,
+        }
 
 
-def _is_ordinary(value: Column) -> Column:
-    return is_finite(value) & ((value != 0) | (value.cast("string") == "0.0"))
+def _doubles(rows: DataFrame) -> list[str]:
+    return [column.name for column in rows.schema if column.dataType == DOUBLE]
 
 
 def _set_special_doubles_aside(rows: DataFrame) -> DataFrame:
-    """Move the doubles that the database cannot hold into a text column, null for most rows."""
-    doubles = {f.name: F.col(f.name) for f in rows.schema if f.dataType == DOUBLE}
-    notes = (F.when(~_is_ordinary(v), F.concat(F.lit(f"{name}:"), v)) for name, v in doubles.items())
-    return rows.withColumn(
-        "special_doubles", F.nullif(F.concat_ws(",", *notes), F.lit(""))
-    ).withColumns({name: F.when(_is_ordinary(value), value) for name, value in doubles.items()})
-
-
-def _restore_special_doubles(rows: DataFrame, table: Table) -> DataFrame:
-    notes = F.str_to_map("special_doubles")
-    doubles = [f.name for f in table.schema if f.dataType == DOUBLE]
-    return rows.withColumns({name: F.coalesce(name, notes[name].cast("double")) for name in doubles})
+    """Move infinities, NaN and negative zero, which Derby cannot hold, into one text column."""
+
+    def is_ordinary(name: str) -> Column:
+        value = F.col(name)
+        return is_finite(value) & ((value != 0) | (value.cast("string") == "0.0"))
+
+    names = _doubles(rows)
+    notes = (F.when(~is_ordinary(name), F.concat(F.lit(f"{name}:"), name)) for name in names)
+    noted = rows.withColumn("special_doubles", F.nullif(F.concat_ws(",", *notes), F.lit("")))
+    return noted.withColumns({name: F.when(is_ordinary(name), F.col(name)) for name in names})
+
+
+def _restore_special_doubles(rows: DataFrame) -> DataFrame:
+    notes = F.str_to_map("special_doubles").cast("map<string,double>")
+    return rows.withColumns({name: F.coalesce(name, notes[name]) for name in _doubles(rows)})

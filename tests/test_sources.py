@@ -91,6 +91,19 @@ def test_a_database_keeps_every_bit(spark):
     assert stored.where(F.col("instrument_id") == " é𝐗1 ").count() == 1
 
 
+def test_a_task_that_commits_twice_adds_no_row_twice(spark, monkeypatch):
+    write, repeats = Database._write, [2]
+
+    def write_with_one_repeat(self, rows, name, mode):
+        for _ in range(repeats.pop() if repeats and mode == "append" else 1):
+            write(self, rows, name, mode)
+
+    monkeypatch.setattr(Database, "_write", write_with_one_repeat)
+    database = Database.in_memory(spark)
+    assert database.append(spark.range(3), "numbers") == 3 and not repeats
+    assert tuples(database.read(spark, "numbers", NUMBERS)) == [(0,), (1,), (2,)]
+
+
 def test_a_cluster_needs_a_database_of_its_own():
     # The address and the user are made up for the test.
     url = "jdbc:postgresql://db.example/market"
