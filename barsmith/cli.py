@@ -14,7 +14,7 @@ from barsmith.jobs.resume import ingest_new_loads
 from barsmith.jobs.setup import ensure_tables
 from barsmith.operators.feeds import FEEDS, feeds_with_lookback
 from barsmith.plans.catalog import all_queries
-from barsmith.schemas import CORE_TABLES, RAW_TABLES, REGISTRY
+from barsmith.schemas import CORE_TABLES, REGISTRY
 from barsmith.session import build_session
 from barsmith.sources.core_store import CoreStore
 from barsmith.sources.database import Database
@@ -37,8 +37,7 @@ class Commands:
 
     def setup(self) -> bool:
         """Create the raw and core tables that are absent."""
-        created = ensure_tables(self._spark, self._raw, RAW_TABLES)
-        created += ensure_tables(self._spark, self._core, CORE_TABLES)
+        created = ensure_tables(self._spark, self._raw, self._core)
         print("created:", ", ".join(created) or "nothing")
         return True
 

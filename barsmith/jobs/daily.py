@@ -9,7 +9,6 @@ from barsmith.jobs.build import Build, build_and_check
 from barsmith.jobs.ingest import ingest_all
 from barsmith.jobs.setup import ensure_tables
 from barsmith.operators.feeds import FEEDS, Feed
-from barsmith.schemas import CORE_TABLES, RAW_TABLES
 from barsmith.vendors import DEFAULT_PRIORITY
 
 
@@ -32,7 +31,6 @@ def run_daily(
     registry: DataFrame | None = None,
 ) -> DailyRun:
     """Create missing tables, ingest all feeds, rebuild the core tables and check them."""
-    ensure_tables(spark, raw_dir, RAW_TABLES)
-    ensure_tables(spark, core_dir, CORE_TABLES)
+    ensure_tables(spark, raw_dir, core_dir)
     ingested = ingest_all(spark, landing_dir, raw_dir, feeds, registry)
     return DailyRun(ingested, *build_and_check(spark, raw_dir, core_dir, priority))

@@ -7,17 +7,26 @@ from pyspark.sql import SparkSession
 from barsmith.schemas import CORE_TABLES, RAW_TABLES, Table
 from barsmith.session import map_concurrently
 from barsmith.sources.append_table import AppendTable
+from barsmith.sources.core_store import CoreStore
 from barsmith.sources.tables import literal_rows, read_or_empty
 
 
-def ensure_tables(
-    spark: SparkSession, folder: str, tables: Sequence[Table] = (*RAW_TABLES, *CORE_TABLES)
-) -> list[str]:
+def ensure_tables(spark: SparkSession, raw_dir: str, core_dir: str) -> list[str]:
     """Create the absent tables empty, leave the others alone, and name the ones created."""
-    targets = [AppendTable(spark, folder, table) for table in tables]
-    absent = [target for target in targets if not target.path.exists()]
-    map_concurrently(spark, lambda new: new.create(literal_rows(spark, new.table, [])), absent)
-    return [target.table.name for target in absent]
+    raw = [AppendTable(spark, raw_dir, table) for table in RAW_TABLES]
+    new_raw = [target for target in raw if not target.path.exists()]
+    map_concurrently(spark, lambda new: new.create(literal_rows(spark, new.table, [])), new_raw)
+
+    core = CoreStore(spark, core_dir)
+    release = core.current()
+    new_core = {
+        table.name: core.stage(table, literal_rows(spark, table, []))
+        for table in CORE_TABLES
+        if core.location(table, release) is None
+    }
+    if new_core:
+        core.publish(release, new_core)
+    return [*(target.table.name for target in new_raw), *new_core]
 
 
 def copy_tables(spark: SparkSession, source: str, target: str, tables: Sequence[Table]) -> None:

@@ -19,7 +19,7 @@ from barsmith.operators.timeline import (
     by_date,
     priced,
 )
-from barsmith.sources.scratch import materialize, materialize_counted
+from barsmith.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -105,7 +105,7 @@ def _standardized(examples: DataFrame) -> DataFrame:
 
 
 def _predict(examples: DataFrame) -> DataFrame:
-    classes, count = materialize_counted(
+    classes = materialize(
         examples.dropna(subset="known_class")
         .groupBy(F.col("known_class").alias("name"))
         .agg(
@@ -115,7 +115,7 @@ def _predict(examples: DataFrame) -> DataFrame:
         ),
         "classes",
     )
-    if count > MAX_CLASSES:
+    if (count := classes.count()) > MAX_CLASSES:
         raise ValueError(f"the registry names {count} asset classes, more than {MAX_CLASSES}")
 
     model = classes.agg(F.collect_list(F.struct("*"))).scalar()

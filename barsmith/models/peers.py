@@ -12,13 +12,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barsmith.models.blocks import BLOCK_CELLS, block_rows, dense_blocks, top_columns
 from barsmith.models.return_matrix import day_axis, return_vectors, sum_over_blocks
 from barsmith.schemas import DOUBLE, INT, STRING, declare
-from barsmith.sources.scratch import materialize, materialize_counted
+from barsmith.sources.scratch import materialize
 from barsmith.sources.tables import literal_rows
 
 logger = logging.getLogger(__name__)
@@ -36,27 +36,30 @@ class _Index:
     centroids: Broadcast
 
 
-def correlated_peers(bars: DataFrame, peers: int = 5, target_share: float = 0.98) -> DataFrame:
+def correlated_peers(
+    bars: DataFrame, peers: int = 5, target_share: float = 0.98, tile_rows: int | None = None
+) -> DataFrame:
     """Up to ``peers`` others per instrument with a positive similarity, which is exact.
 
-    The similarities found sum to about ``target_share`` or more of the best possible sum.
+    The similarities found sum to about ``target_share`` or more of the best possible sum. One task
+    compares about ``tile_rows`` instruments with as many others, by default a dense block of each.
     """
-    vectors, count = materialize_counted(_unit_vectors(bars), "return-vectors")
+    vectors = materialize(_unit_vectors(bars), "return-vectors")
     # A day that only one instrument has adds to no product.
     axis = day_axis(vectors, min_instruments=2)
     if not len(axis):
         return literal_rows(bars.sparkSession, PEERS, [])
 
-    cells = min(math.ceil(math.sqrt(count) / 4), max(1, BLOCK_CELLS // len(axis)))
+    cells = min(math.ceil(math.sqrt(vectors.count()) / 4), max(1, BLOCK_CELLS // len(axis)))
     centroids = bars.sparkSession.sparkContext.broadcast(_train_centroids(vectors, axis, cells))
     index = _Index(vectors, axis, centroids)
     routed = materialize(_route(index, _probes_needed(index, peers, target_share)), "routed")
-    found = _search(routed, axis, peers)
+    found = _search(routed, axis, peers, tile_rows or block_rows(len(axis)))
     league = Window.partitionBy("instrument_id").orderBy(F.desc("similarity"), "peer_id")
     return _top(found, league, peers).select(*PEERS.columns)
 
 
-def _top(rows: DataFrame, league, places: int) -> DataFrame:
+def _top(rows: DataFrame, league: WindowSpec, places: int) -> DataFrame:
     return rows.withColumn("place", F.row_number().over(league)).where(F.col("place") <= places)
 
 
@@ -125,7 +128,7 @@ def _route(index: _Index, probes: int) -> DataFrame:
     return index.vectors.mapInArrow(nearest_cells, schema)
 
 
-def _search(routed: DataFrame, axis: np.ndarray, peers: int) -> DataFrame:
+def _search(routed: DataFrame, axis: np.ndarray, peers: int, tile_rows: int) -> DataFrame:
     """The best peers within each tile: one block of a cell's members by one of its seekers.
 
     A crowded cell becomes many tiles, so no task holds more than about two blocks.
@@ -137,7 +140,7 @@ def _search(routed: DataFrame, axis: np.ndarray, peers: int) -> DataFrame:
     seekers = routed.select(*vector, F.explode("cells").alias("cell"))
 
     def blocks(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.ceil(F.count("*") / block_rows(len(axis))).alias(name))
+        return rows.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias(name))
 
     def own_block(count: str) -> Column:
         return F.pmod(F.xxhash64("instrument_id"), count) + 1
@@ -148,7 +151,7 @@ def _search(routed: DataFrame, axis: np.ndarray, peers: int) -> DataFrame:
     # One row per cell.
     grid = F.broadcast(blocks(members, "across").join(blocks(seekers, "down"), "cell"))
 
-    def tiled(rows: DataFrame, down: Column, across: Column):
+    def tiled(rows: DataFrame, down: Column, across: Column) -> GroupedData:
         placed = rows.join(grid, "cell").select(*vector, "cell", down, across)
         return placed.toDF(*vector, "cell", "i", "j").groupBy("cell", "i", "j")
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.operators.timeline import plausible_returns
-from barsmith.sources.scratch import materialize_counted
+from barsmith.sources.scratch import materialize
 
 
 def risk_profiles(bars: DataFrame, min_returns: int = 30) -> DataFrame:
@@ -27,8 +27,8 @@ def risk_profiles(bars: DataFrame, min_returns: int = 30) -> DataFrame:
 
 def risk_clusters(bars: DataFrame, clusters: int = 5) -> DataFrame:
     """K-means on the standardized profiles. Clusters are numbered from 1, the calmest first."""
-    profiles, count = materialize_counted(risk_profiles(bars), "risk-profiles")
-    if count < 2:
+    profiles = materialize(risk_profiles(bars), "risk-profiles")
+    if profiles.count() < 2:
         return profiles.withColumn("cluster_no", F.lit(1))
 
     stages = [

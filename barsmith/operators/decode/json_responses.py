@@ -140,4 +140,5 @@ def _day_cells(day: Column) -> Column:
 
         return F.zip_with(keys, F.transform(keys, lambda key: index_of(pairs[0], key)), cell)
 
-    return F.coalesce(F.concat(F.array(day.key), bind(lookup, cells)), F.lit([""] * len(FIELDS)))
+    date_cell = F.when(F.isnull(day.value), "").otherwise(day.key)
+    return F.concat(F.array(date_cell), bind(lookup, cells))

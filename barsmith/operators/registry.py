@@ -6,7 +6,7 @@ while its measured size allows, and otherwise splits a hot symbol across tasks.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.functions.identifiers import normal_code
@@ -52,7 +52,7 @@ def instrument_note(registry: DataFrame, note: str) -> DataFrame:
 def registry_conflicts(registry: DataFrame) -> DataFrame:
     """Symbols with several ids and ids with several symbols, ignoring case and outer spaces."""
 
-    def claim(conflict: str, subject: str, member: str):
+    def claim(conflict: str, subject: str, member: str) -> Column:
         return F.struct(
             F.lit(conflict).alias("conflict"),
             "source",

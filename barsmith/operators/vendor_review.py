@@ -5,6 +5,7 @@ instrument that is loaded again and again weighs no more than any other.
 """
 
 import math
+from collections.abc import Sequence
 from functools import reduce
 from operator import add
 
@@ -93,7 +94,7 @@ def _deviations(logs: DataFrame, weights: dict[str, float]) -> DataFrame:
     return logs.withColumn("consensus", weighted_sum / total_weight).agg(*fits)
 
 
-def scorecard(bars: DataFrame, priority=DEFAULT_PRIORITY) -> DataFrame:
+def scorecard(bars: DataFrame, priority: Sequence[str] = DEFAULT_PRIORITY) -> DataFrame:
     """Per vendor and month: rows, bad rows, and the bars that it covers, wins and alone has."""
     vendors = full_order(priority)
 

@@ -15,9 +15,9 @@ from barsmith.operators.merge import compare_versions
 from barsmith.plans.common_sql import ACTION_EVENTS, BAR_VALUES, NEWEST_FIRST, WINNERS, findings
 from barsmith.plans.decode_sql import ALL_FEEDS
 from barsmith.plans.inputs import Inputs
+from barsmith.sources.core_store import CoreStore
 from barsmith.sources.database import Database
 from barsmith.sources.scratch import scratch_folder
-from barsmith.sources.tables import table_path
 
 logger = logging.getLogger(__name__)
 
@@ -163,13 +163,14 @@ def ensure_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the set-up twice on a folder that has half of the tables, and describe all of them."""
     folder = scratch_folder(spark, "warehouse")
     setup.copy_tables(spark, data_dir, folder, _PREEXISTING)
-    created = setup.ensure_tables(spark, folder)
-    if repeated := setup.ensure_tables(spark, folder):
+    created = setup.ensure_tables(spark, folder, folder)
+    if repeated := setup.ensure_tables(spark, folder, folder):
         raise RuntimeError(f"the set-up created {repeated} a second time")
 
     def describe(table: schemas.Table) -> DataFrame:
         # Read without the declared schema, to show the columns that the files really have.
-        stored = spark.read.parquet(table_path(folder, table), recursiveFileLookup=True)
+        location = CoreStore(spark, folder).location(table)
+        stored = spark.read.parquet(location, recursiveFileLookup=True)
         return stored.agg(
             F.lit(table.name in created).alias("created"),
             F.count("*").alias("row_count"),

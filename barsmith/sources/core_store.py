@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barsmith.schemas import CORE_TABLES, Table
 from barsmith.sources.paths import StoragePath, unique_name
 from barsmith.sources.releases import Release, current_release, publish_release
-from barsmith.sources.tables import read_or_empty, read_paths, table_path
+from barsmith.sources.tables import read_paths, table_path
 
 
 class CoreStore:
@@ -18,12 +18,18 @@ class CoreStore:
     def current(self) -> Release:
         return current_release(self.folder)
 
+    def location(self, table: Table, release: Release | None = None) -> str | None:
+        """Where a table's files lie as of ``release``, by default the current one, if anywhere."""
+        parts = (release or self.current()).parts
+        if table.name in parts:
+            return parts[table.name]
+        plain = StoragePath(self.spark, table_path(self.folder, table))
+        return plain.qualified() if plain.exists() else None
+
     def read(self, table: Table, release: Release | None = None) -> DataFrame:
-        """A table as of ``release``, by default the current one. Earlier ones stay readable."""
-        path = (release or self.current()).parts.get(table.name)
-        if path is None:
-            return read_or_empty(self.spark, str(self.folder), table)
-        return read_paths(self.spark, table, [path])
+        """A table as of ``release``, empty if it was never built. Old releases stay readable."""
+        location = self.location(table, release)
+        return read_paths(self.spark, table, [location] if location else [])
 
     def stage(self, table: Table, rows: DataFrame) -> str:
         """Write a table's next content where no reader looks yet, and return that place."""
@@ -37,8 +43,8 @@ class CoreStore:
 
     def branch(self, folder: str) -> "CoreStore":
         """A working copy in ``folder`` that shares this store's files until it replaces them."""
-        plain = {t.name: StoragePath(self.spark, table_path(self.folder, t)) for t in CORE_TABLES}
-        parts = {name: path.qualified() for name, path in plain.items() if path.exists()}
+        release = self.current()
+        locations = {table.name: self.location(table, release) for table in CORE_TABLES}
         copy = CoreStore(self.spark, folder)
-        copy.publish(Release(), parts | self.current().parts)
+        copy.publish(Release(), {name: place for name, place in locations.items() if place})
         return copy

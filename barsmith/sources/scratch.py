@@ -7,7 +7,6 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from barsmith.sources.paths import unique_name
-from barsmith.sources.tables import write_counted
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -27,14 +26,8 @@ def _single_machine_root() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="barsmith-")
 
 
-def materialize_counted(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
-    """Compute ``rows`` once into a scratch table, cutting their lineage, and count them."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, purpose)
-    count = write_counted(rows, folder)
-    return spark.read.schema(rows.schema).parquet(folder), count
-
-
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into a scratch table, cutting their lineage."""
-    return materialize_counted(rows, purpose)[0]
+    """Compute ``rows`` once into a scratch table, which cuts their lineage."""
+    folder = scratch_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

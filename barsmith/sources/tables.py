@@ -49,11 +49,11 @@ def literal_rows(spark: SparkSession, table: Table, rows: Iterable[Sequence]) ->
     return spark.createDataFrame(arrow, table.schema)
 
 
-def write_counted(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
+def write_counted(rows: DataFrame, path: StoragePath) -> int:
     """Write ``rows`` to a new Parquet folder and count them in the same pass."""
     observation = Observation()
     counted = rows.observe(observation, F.count("*").alias("rows"))
-    counted.write.partitionBy(*partition_by).parquet(str(path))
+    counted.write.parquet(str(path))
     return observation.get["rows"]
 
 

@@ -19,6 +19,8 @@ def read_stream(
 ) -> DataFrame:
     """The files of a table as they appear, at most ``max_files`` of them per batch."""
     reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
+    # By default Spark would ignore a file that is moved in over a week after it was written.
+    reader = reader.option("maxFileAge", "36500d")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(table_path(folder, table))

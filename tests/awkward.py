@@ -126,7 +126,8 @@ class _Maker(Random):
             return members((key, self.mostly(json.dumps(self.cell()), odd)) for key in chosen)
 
         def series() -> str:
-            days = members((self.date_text(), bar()) for _ in range(self.randrange(4)))
+            bars = (self.mostly(bar(), ["null", "{}"], 0.05) for _ in range(self.randrange(4)))
+            days = members((self.date_text(), text) for text in bars)
             return self.mostly(days, ["null", "[]", '""', '"none"', '{"2024-01-02": 1}'])
 
         names = ["Time Series (Daily)"] * 2 + ["Time Series (Digital Currency Daily)"]

@@ -18,7 +18,7 @@ from barsmith.models.risk_clusters import risk_clusters
 from barsmith.plans import learned
 from barsmith.plans.common_sql import RAW_BARS, RETURNS
 from barsmith.plans.inputs import Inputs
-from tests.support import assert_matches_sql, connect, daily_bars, frame, tuples
+from tests.support import assert_matches_sql, assert_same_rows, connect, daily_bars, frame, tuples
 
 on_all_data = pytest.mark.parametrize(
     "folder", ["sample_dir", "large_sample_dir", "awkward_dir"], indirect=True
@@ -50,6 +50,12 @@ def test_peers_are_exact_and_nearly_the_best(spark, folder):
     assert peers.similarity.sum() >= 0.95 * np.sort(truth.clip(lower=0))[:, -5:].sum()
 
 
+def test_cutting_crowded_cells_into_tiles_changes_no_peer(spark, sample_dir):
+    bars = Inputs(spark, sample_dir).prices()
+    whole, tiled = (correlated_peers(bars, tile_rows=rows).drop("peer_id") for rows in (None, 7))
+    assert_same_rows(tiled.collect(), whole.collect())
+
+
 def test_among_copies_the_lowest_ids_are_the_peers(spark):
     rows = [bar for n in range(40) for bar in daily_bars(f"C{n:02}", random_walk(0))]
     peers = correlated_peers(frame(spark, schemas.CORE_PRICES, rows)).toPandas()

@@ -1,5 +1,7 @@
 """Every query that SQL can state returns what DuckDB computes from that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from barsmith.plans.catalog import all_queries, sql_of
@@ -8,10 +10,30 @@ from tests.support import assert_matches_sql
 QUERIES = all_queries()
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons as futures. Each is mostly waiting, so several run at a time."""
+
+    def compare(folder: str, name: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, folder), folder, sql_of(QUERIES[name]))
+
+    selected = [
+        (item.callspec.params["data"], item.callspec.params["name"])
+        for item in request.session.items
+        if "comparisons" in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (data, name): pool.submit(compare, request.getfixturevalue(data), name)
+        for data, name in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if sql_of(query)])
-@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"], indirect=True)
-def test_query_matches_its_sql(spark, folder, name):
-    assert_matches_sql(QUERIES[name](spark, folder), folder, sql_of(QUERIES[name]))
+@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
+def test_query_matches_its_sql(comparisons, data, name):
+    comparisons[data, name].result()
 
 
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if not sql_of(query)])
