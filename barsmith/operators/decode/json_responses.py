@@ -6,7 +6,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.functions.arrays import bind, index_of, size_or_zero
+from barsmith.functions.arrays import size_or_zero
 from barsmith.functions.json_text import json_object, last_entries, last_member
 from barsmith.functions.parsing import NAN_SPELLINGS, parse_date, truncate_volume
 from barsmith.operators.decode.payloads import (
@@ -125,20 +125,18 @@ def _day_cells(day: Column) -> Column:
     ``''``, which nothing parses.
     """
     keys, defaults = F.lit(list(DAY_KEYS)), F.lit(list(DAY_KEYS.values()))
-    # Searched from the front, these give a key's last value and, failing that, its default.
-    lookup = F.array(
-        F.concat(F.reverse(F.map_keys(day.value)), keys),
-        F.concat(F.reverse(F.map_values(day.value)), defaults),
-    )
+    members = day.value
 
-    def cells(pairs: Column) -> Column:
-        def cell(key: Column, at: Column) -> Column:
-            text = F.get(pairs[1], at)
-            is_number = (key == VOLUME_KEY) | ~text.isin(*NAN_SPELLINGS)
-            is_json_null = F.isnull(text) & (at < F.size(day.value))
-            return F.when(is_json_null, "").when(is_number, text)
+    def look_up(key: Column, default: Column) -> Column:
+        is_given = F.map_contains_key(members, key)
+        return F.when(is_given, F.coalesce(last_member(members, key), F.lit(""))).otherwise(default)
 
-        return F.zip_with(keys, F.transform(keys, lambda key: index_of(pairs[0], key)), cell)
+    def without_nan(key: Column, text: Column) -> Column:
+        return F.when(~text.isin(*NAN_SPELLINGS) | (key == VOLUME_KEY), text)
 
-    date_cell = F.when(F.isnull(day.value), "").otherwise(day.key)
-    return F.concat(F.array(date_cell), bind(lookup, cells))
+    # Nearly every day has just the usual keys in the usual order, and needs no lookups.
+    as_listed = F.transform(F.map_values(members), lambda text: F.coalesce(text, F.lit("")))
+    is_usual = F.map_keys(members) == keys
+    texts = F.when(is_usual, as_listed).otherwise(F.zip_with(keys, defaults, look_up))
+    date_cell = F.when(F.isnull(members), "").otherwise(day.key)
+    return F.concat(F.array(date_cell), F.zip_with(keys, texts, without_nan))

@@ -1,8 +1,8 @@
 """Finding the pairs of sets with a high Jaccard similarity without comparing all pairs.
 
-1. MinHash bands put sets that are probably similar into the same buckets. Only hashes are
-   shuffled for that, and a set that shares no bucket is never looked at again.
-2. Identical sets are folded into one representative.
+1. Each set is reduced to a MinHash signature, and identical sets to one representative.
+2. The bands of the signatures put sets that are probably similar into the same buckets. A set that
+   shares no bucket is never looked at again.
 3. The sets of a bucket become candidates. A bucket that common tokens have crowded is first split
    by its sets' rarest tokens. That prefix filter (Chaudhuri et al., 2006) loses no pair.
 4. Each candidate pair is checked on the whole sets, so every reported figure is exact.
@@ -43,31 +43,27 @@ def similar_sets(
         F.concat_ws("|", *token).alias("token"),
     )
     bands = minhash_bands(F.col("hashes"), band_count(threshold, band_width), band_width)
-    signatures = (
+    signatures = materialize(
         tokens.groupBy("item")
-        .agg(F.collect_list("token_hash").alias("hashes"))
-        .where(F.size("hashes") >= min_tokens)
-        .select("item", bands.alias("buckets"))
+        .agg(F.sort_array(F.collect_list("token_hash")).alias("hashes"), F.count("*").alias("size"))
+        .where(F.col("size") >= min_tokens)
+        .withColumn("content", F.array(F.xxhash64("hashes"), F.xxhash64("size", "hashes")))
+        .select("item", "size", "content", bands.alias("buckets")),
+        "signatures",
     )
-    entries = materialize(signatures, "signatures").select("item", F.explode("buckets"))
-    buckets = materialize(_shared_buckets(entries.toDF("item", "bucket")), "buckets")
+    firsts = lookup_table(signatures, ["content"], F.min("item").alias("first"))
+    copies = signatures.join(firsts, "content")
+    buckets = materialize(_shared_buckets(copies.where("item = first")), "buckets")
     sets = materialize(
         tokens.join(buckets.select("item").distinct(), "item", "semi")
         .groupBy("item")
-        .agg(F.sort_array(F.collect_list("token")).alias("tokens"))
-        .withColumn("content", F.unhex(F.sha2(F.to_json("tokens"), 256))),
+        .agg(F.collect_list("token").alias("tokens")),
         "sets",
     )
-    firsts = lookup_table(sets, ["content"], F.min("item").alias("first"))
-    copies = materialize(sets.join(firsts, "content").select("first", "item"), "copies")
-    distinct_sets = sets.join(copies.where("first = item"), "item").select("item", "tokens")
-
-    candidates = _candidates(distinct_sets, buckets, threshold)
-    repeated = copies.where("first <> item").select("first", "first").distinct()
-    verified = _measure(candidates.union(repeated), distinct_sets).where(
-        F.col("similarity") >= threshold
-    )
-    return _unfold_copies(verified, copies)
+    alike = _measure(_candidates(sets, buckets, threshold), sets)
+    equal = copies.where("item <> first").select("first", "first", "size", F.lit(1.0)).distinct()
+    pairs = alike.where(F.col("similarity") >= threshold).union(equal)
+    return _unfold_copies(pairs, copies.select("first", "item"))
 
 
 def band_count(threshold: float, band_width: int) -> int:
@@ -76,19 +72,19 @@ def band_count(threshold: float, band_width: int) -> int:
     return math.ceil(math.log(MISS_PROBABILITY, miss_per_band)) if miss_per_band else 1
 
 
-def _shared_buckets(entries: DataFrame) -> DataFrame:
-    """The ``(bucket, item)`` entries that are not alone, with their bucket's number of items."""
+def _shared_buckets(signatures: DataFrame) -> DataFrame:
+    """One row per bucket and item in it, with the number of ``items``, if that is over one."""
+    entries = signatures.select("item", "size", F.explode("buckets").alias("bucket"))
     sizes = lookup_table(entries, ["bucket"], F.count("*").alias("items"))
     return entries.join(sizes.where("items > 1"), "bucket")
 
 
 def _candidates(sets: DataFrame, buckets: DataFrame, threshold: float) -> DataFrame:
     """``(item, other)`` for the sets that meet in a bucket and whose sizes allow a match."""
-    entries = buckets.join(sets.select("item", F.size("tokens").alias("size")), "item")
     is_crowded = F.col("items") > _CROWDED_BUCKET
-    groups = entries.where(~is_crowded).select("bucket", "item", "size")
+    groups = buckets.where(~is_crowded).select("bucket", "item", "size")
     if not buckets.where(is_crowded).isEmpty():
-        groups = groups.union(_split_crowded(entries.where(is_crowded), sets, threshold))
+        groups = groups.union(_split_crowded(buckets.where(is_crowded), sets, threshold))
     size_ratio = F.least("size", "other_size") / F.greatest("size", "other_size")
     return (
         groups.join(groups.toDF("bucket", "other", "other_size"), "bucket")
@@ -103,18 +99,19 @@ def _split_crowded(entries: DataFrame, sets: DataFrame, threshold: float) -> Dat
 
     It does not where the sets share even their rarest tokens, and so really are alike.
     """
-    prefixes = materialize(_prefixes(sets.join(entries, "item", "semi"), threshold), "prefixes")
-    members = entries.join(prefixes, "item")
+    crowd = sets.join(entries.select("item").distinct(), "item")
+    members = entries.join(materialize(_prefixes(crowd, threshold), "prefixes"), "item")
     pairs = F.col("count") * (F.col("count") - 1)
-    by_token = members.select("bucket", F.explode("prefix")).groupBy("bucket", "col").count()
+    by_token = members.withColumn("token", F.explode("prefix")).groupBy("bucket", "token").count()
     savings = members.groupBy("bucket").count().select("bucket", pairs.alias("pairs"))
     savings = savings.union(by_token.select("bucket", -pairs))
     verdicts = lookup_table(savings, ["bucket"], (F.sum("pairs") > 0).alias("split"))
     parts = F.when(F.col("split"), F.col("prefix")).otherwise(F.array("bucket"))
-    return (
+    return materialize(
         members.join(verdicts, "bucket")
         .withColumn("part", F.explode(parts))
-        .select(F.xxhash64("bucket", "part").alias("bucket"), "item", "size")
+        .select(F.xxhash64("bucket", "part").alias("bucket"), "item", "size"),
+        "split-buckets",
     )
 
 
