@@ -10,17 +10,26 @@ from pyspark.sql import DataFrame, SparkSession
 from barsmith.jobs.build import build_and_check, check_core
 from barsmith.jobs.daily import run_daily
 from barsmith.jobs.ingest import ingest_all, ingest_files
+from barsmith.jobs.maintenance import compact_raw_prices
+from barsmith.jobs.refresh import IncrementalGolden
 from barsmith.jobs.resume import ingest_new_loads
 from barsmith.jobs.setup import ensure_tables
 from barsmith.operators.feeds import FEEDS, feeds_with_lookback
 from barsmith.plans.catalog import all_queries
-from barsmith.schemas import CORE_TABLES, REGISTRY
+from barsmith.plans.inputs import Inputs
+from barsmith.schemas import CORE_TABLES, LANDED_RESPONSES, REGISTRY
 from barsmith.session import build_session
 from barsmith.sources.core_store import CoreStore
 from barsmith.sources.database import Database
 from barsmith.sources.settings import Settings, load_settings
 from barsmith.sources.tables import read_table
+from barsmith.streaming.actions import ActionAnnouncer
+from barsmith.streaming.fetches import FailureEpisodes, FeedHealth, RetryPairing
 from barsmith.streaming.ingest import StreamingIngest
+from barsmith.streaming.prices import LiveGolden, QuoteBoard
+from barsmith.streaming.quality import QualityMonitor
+
+_LIVE_TABLES = ("golden", "quotes", "quality", "actions", "health", "failures", "retries")
 
 
 class Commands:
@@ -98,6 +107,35 @@ class Commands:
         _show_findings(run.findings)
         return all_ingested and run.build.committed
 
+    def refresh(self) -> bool:
+        """Bring a separate golden table up to date from the loads that it has not seen."""
+        golden = IncrementalGolden(self._spark, self._args.out, self._settings.priority)
+        print("at refresh", golden.refresh(Inputs(self._spark, self._raw).raw_bars()))
+        return True
+
+    def compact(self) -> bool:
+        """Write the raw price tables with identical redeliveries folded into one row."""
+        for vendor, rows in compact_raw_prices(self._spark, self._raw, self._args.out).items():
+            print(f"{vendor}: {rows.count()} rows")
+        return True
+
+    def watch(self) -> bool:
+        """Keep a live table current from arriving raw rows or responses, then show it."""
+        spark, out, priority = self._spark, self._args.out, self._settings.priority
+        job = {
+            "golden": LiveGolden(spark, out, priority),
+            "quotes": QuoteBoard(spark, out, priority),
+            "quality": QualityMonitor(spark, out),
+            "actions": ActionAnnouncer(spark, out, CoreStore(spark, self._core)),
+            "health": FeedHealth(spark, out),
+            "failures": FailureEpisodes(spark, out),
+            "retries": RetryPairing(spark, out),
+        }[self._args.table]
+        source = self._landing if LANDED_RESPONSES in job.inputs else self._raw
+        job.start(source, self._args.every).awaitTermination()
+        job.read().show(truncate=False)
+        return True
+
     def export(self) -> bool:
         """Append the core tables to the database that spark.barsmith.jdbc.url names."""
         database, core = Database.from_session(self._spark), CoreStore(self._spark, self._core)
@@ -146,6 +184,7 @@ def _parser() -> argparse.ArgumentParser:
         for layer in ("landing", "raw", "core"):
             sub.add_argument(f"--{layer}", help=f"another folder for the {layer} tables")
         sub.add_argument("--settings", help="YAML file of instruments, vendor order and lookback")
+        sub.add_argument("--conf", action="append", default=[], help="a Spark setting, KEY=VALUE")
         return sub
 
     for plain in ("setup", "ingest", "catch_up", "build", "check", "daily"):
@@ -153,7 +192,12 @@ def _parser() -> argparse.ArgumentParser:
     files = command(Commands.ingest_files)
     files.add_argument("feed", choices=[feed.name for feed in FEEDS])
     files.add_argument("folder", help="the feed's folder of downloaded files")
-    command(Commands.stream).add_argument("--every", help="keep running, such as '1 minute'")
+    watch = command(Commands.watch)
+    watch.add_argument("table", choices=_LIVE_TABLES)
+    for writer in (watch, command(Commands.refresh), command(Commands.compact)):
+        writer.add_argument("out", help="the folder to write to")
+    for stream in (watch, command(Commands.stream)):
+        stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     command(Commands.export).add_argument("--schema", default="public")
     query = command(Commands.query)
     query.add_argument("name", choices=all_queries(), metavar="name")
@@ -170,5 +214,6 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("barsmith").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session()
+    conf = dict(setting.split("=", 1) for setting in args.conf)
+    spark = SparkSession.getActiveSession() or build_session(conf=conf)
     return 0 if args.method(Commands(spark, args)) else 1

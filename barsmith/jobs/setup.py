@@ -20,13 +20,13 @@ def ensure_tables(spark: SparkSession, raw_dir: str, core_dir: str) -> list[str]
     core = CoreStore(spark, core_dir)
     release = core.current()
     new_core = {
-        table.name: core.stage(table, literal_rows(spark, table, []))
+        table: core.stage(table, literal_rows(spark, table, []))
         for table in CORE_TABLES
-        if core.location(table, release) is None
+        if not core.locations(table, release)
     }
     if new_core:
         core.publish(release, new_core)
-    return [*(target.table.name for target in new_raw), *new_core]
+    return [target.table.name for target in new_raw] + [table.name for table in new_core]
 
 
 def copy_tables(spark: SparkSession, source: str, target: str, tables: Sequence[Table]) -> None:

@@ -7,6 +7,7 @@ from barsmith.functions.bars import is_positive, positive_or_null
 from barsmith.operators.conform import stack
 from barsmith.operators.registry import instrument_note
 from barsmith.operators.timeline import by_date, priced, running
+from barsmith.sources.scratch import materialize
 
 
 def _until_next(window: WindowSpec) -> Column:
@@ -73,7 +74,7 @@ def missing_bar_gaps(bars: DataFrame, registry: DataFrame) -> DataFrame:
     forward = Window.partitionBy("venue").orderBy("trade_date")
     earlier = forward.rowsBetween(Window.unboundedPreceding, -1)
     later = earlier.orderBy(F.desc("trade_date"))
-    days = _quoted_days(bars, venues)
+    days = materialize(_quoted_days(bars, venues), "venue-days")
     after_bar = days.select(
         "venue",
         F.col("trade_date").alias("previous_date"),

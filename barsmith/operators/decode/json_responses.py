@@ -6,7 +6,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.functions.arrays import size_or_zero
+from barsmith.functions.arrays import bind, size_or_zero
 from barsmith.functions.json_text import json_object, last_entries, last_member
 from barsmith.functions.parsing import NAN_SPELLINGS, parse_date, truncate_volume
 from barsmith.operators.decode.payloads import (

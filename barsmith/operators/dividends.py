@@ -4,19 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.functions.dates import month_start
-from barsmith.operators.timeline import by_date, interleave, priced, with_step_actions
+from barsmith.operators.timeline import by_date, interleave, last_closes, priced, with_step_actions
 from barsmith.schemas import BAR_KEY
 
 
 def trailing_yield(bars: DataFrame, actions: DataFrame, days: int = 365) -> DataFrame:
     """At each month's last bar, the cash of the past ``days`` days per share of that day."""
-    month_ends = (
-        priced(bars)
-        .groupBy("instrument_id", month_start())
-        .agg(
-            F.max("trade_date").alias("trade_date"), F.max_by("close", "trade_date").alias("close")
-        )
-    )
+    month_ends = last_closes(priced(bars), month_start())
     trailing = (
         Window.partitionBy("instrument_id")
         .orderBy(F.unix_date("trade_date"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barsmith.operators.timeline import (
     by_date,
     interleave,
+    last_closes,
     price_growth,
     priced,
     product_over,
@@ -64,13 +65,16 @@ def performance(
 ) -> DataFrame:
     """Total growth over each horizon, in days back from the latest bar of any instrument.
 
-    An instrument appears for the horizons whose start lies within its history.
+    An instrument appears for the horizons whose start lies within its history. Of the bars before
+    the longest horizon, only its last one is shuffled.
     """
-    snapshot_date = priced(bars).agg(F.max("trade_date")).scalar()
-    cutoff = F.date_sub("snapshot_date", "horizon_days")
+    bars = priced(bars).select(*BAR_KEY, "close")
+    snapshot_date = F.lit(bars.agg(F.max("trade_date")).first()[0]).cast("date")
+    is_recent = F.col("trade_date") > F.date_sub(snapshot_date, max(horizons))
+    relevant = bars.where(is_recent).unionByName(last_closes(bars.where(~is_recent)))
+    cutoff = F.date_sub(snapshot_date, "horizon_days")
     return (
-        with_step_actions(priced(bars), actions)
-        .withColumn("snapshot_date", snapshot_date)
+        with_step_actions(relevant, actions)
         .withColumn("horizon_days", F.explode(F.lit(list(horizons))))
         .where(F.col("trade_date") > cutoff)
         .groupBy("instrument_id", "horizon_days", cutoff.alias("cutoff"))

@@ -41,7 +41,10 @@ def golden_bars(bars: DataFrame, priority: Sequence[str] = DEFAULT_PRIORITY) ->
 
 def known_before(bars: DataFrame, runs: DataFrame, cutoff: datetime) -> DataFrame:
     """The rows brought by loads that started before ``cutoff``."""
-    return bars.join(runs.where(F.col("started_at") < moment(cutoff)), "ingest_seq", "left_semi")
+    known = runs.where(F.col("started_at") < moment(cutoff))
+    # Unlike the join, this bound reaches the scan and skips the files of later loads.
+    last_known = known.agg(F.max("ingest_seq")).scalar()
+    return bars.where(F.col("ingest_seq") <= last_known).join(known, "ingest_seq", "left_semi")
 
 
 def without_loads_since(bars: DataFrame, runs: DataFrame, cutoff: datetime) -> DataFrame:

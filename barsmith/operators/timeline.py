@@ -38,6 +38,13 @@ def priced(bars: DataFrame) -> DataFrame:
     return bars.where(is_positive("close"))
 
 
+def last_closes(bars: DataFrame, *periods: Column) -> DataFrame:
+    """The date and close of each instrument's last bar, overall or within ``periods``."""
+    return bars.groupBy("instrument_id", *periods).agg(
+        F.max("trade_date").alias("trade_date"), F.max_by("close", "trade_date").alias("close")
+    )
+
+
 def action_days(actions: DataFrame) -> DataFrame:
     """Per instrument and day, the greatest usable ``cash`` (else 0) and ``ratio`` (else 1)."""
     return (

@@ -169,8 +169,8 @@ def ensure_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def describe(table: schemas.Table) -> DataFrame:
         # Read without the declared schema, to show the columns that the files really have.
-        location = CoreStore(spark, folder).location(table)
-        stored = spark.read.parquet(location, recursiveFileLookup=True)
+        locations = CoreStore(spark, folder).locations(table).values()
+        stored = spark.read.parquet(*locations, recursiveFileLookup=True)
         return stored.agg(
             F.lit(table.name in created).alias("created"),
             F.count("*").alias("row_count"),

@@ -18,6 +18,7 @@ from barsmith.schemas import CORE_ACTIONS, CORE_TABLES, Table
 from barsmith.sources.core_store import CoreStore
 from barsmith.sources.scratch import scratch_folder
 from barsmith.sources.tables import read_or_empty
+from barsmith.sources.versioned_store import Parts
 
 logger = logging.getLogger(__name__)
 
@@ -39,7 +40,7 @@ class _LedgerThatStops(LoadLedger):
 class _StoreThatStops(CoreStore):
     """Lets a build write its prices and instruments, but not its actions."""
 
-    def stage(self, table: Table, rows: DataFrame) -> str:
+    def stage(self, table: Table, rows: DataFrame) -> Parts:
         if table is CORE_ACTIONS:
             logger.info("drill: stopping before %s is written", table.name)
             raise _Stopped

@@ -14,6 +14,7 @@ from barsmith.plans.common_sql import (
 )
 from barsmith.plans.decode_sql import ALL_FEEDS
 from barsmith.plans.inputs import Inputs
+from barsmith.sources.core_store import CoreStore
 from barsmith.sources.scratch import scratch_folder
 from barsmith.streaming.actions import ActionAnnouncer
 from barsmith.streaming.fetches import FailureEpisodes, FeedHealth, RetryPairing
@@ -21,24 +22,12 @@ from barsmith.streaming.ingest import StreamingIngest
 from barsmith.streaming.prices import LiveGolden, QuoteBoard
 from barsmith.streaming.quality import QualityMonitor
 from barsmith.streaming.replay import replay
-from barsmith.streaming.runner import read_stream, stream_vendor_bars
+from barsmith.streaming.runner import LiveTable
 
 
-def _replay_bars(
-    spark: SparkSession, data_dir: str, job: LiveGolden | QuoteBoard | QualityMonitor
-) -> DataFrame:
-    order = dict.fromkeys(schemas.RAW_PRICE_TABLES.values(), "ingest_seq")
-    replay(spark, data_dir, order, lambda inbox: [job.start(stream_vendor_bars(spark, inbox))])
-    return job.read()
-
-
-def _replay_responses(
-    spark: SparkSession, data_dir: str, job: FeedHealth | FailureEpisodes | RetryPairing
-) -> DataFrame:
-    landed = schemas.LANDED_RESPONSES
-    order = {landed: "response_id"}
-    replay(spark, data_dir, order, lambda inbox: [job.start(read_stream(spark, inbox, landed))])
-    return job.read()
+def _replayed(spark: SparkSession, data_dir: str, table: LiveTable) -> DataFrame:
+    replay(spark, data_dir, table.inputs, lambda inbox: [table.start(inbox)])
+    return table.read()
 
 
 def stream_ingest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,8 +35,7 @@ def stream_ingest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     raw_dir = scratch_folder(spark, "raw")
     feeds = (YAHOO_PRICES, STOOQ_PRICES, ALPHAVANTAGE_PRICES)
     job = StreamingIngest(spark, raw_dir, Inputs(spark, data_dir).registry(), feeds)
-    order = {schemas.LANDED_RESPONSES: "response_id", schemas.LANDED_FRAMES: "frame_id"}
-    replay(spark, data_dir, order, job.start)
+    replay(spark, data_dir, (schemas.LANDED_RESPONSES, schemas.LANDED_FRAMES), job.start)
     bars = Inputs(spark, raw_dir).raw_bars()
     return bars.select(*schemas.RAW_YAHOO.columns).drop("currency")
 
@@ -61,7 +49,7 @@ FROM landed_rows WHERE feed <> 'yahoo_actions'
 
 def stream_golden_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The golden bars, kept current while the raw bars stream in."""
-    return _replay_bars(spark, data_dir, LiveGolden(spark, scratch_folder(spark, "golden")))
+    return _replayed(spark, data_dir, LiveGolden(spark, scratch_folder(spark, "golden")))
 
 
 STREAM_GOLDEN_PRICES_SQL = f"WITH {WINNERS} SELECT * FROM winners WHERE trade_date IS NOT NULL"
@@ -69,7 +57,7 @@ STREAM_GOLDEN_PRICES_SQL = f"WITH {WINNERS} SELECT * FROM winners WHERE trade_da
 
 def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live board of each instrument's latest golden close and its change from the day before."""
-    return _replay_bars(spark, data_dir, QuoteBoard(spark, scratch_folder(spark, "board")))
+    return _replayed(spark, data_dir, QuoteBoard(spark, scratch_folder(spark, "board")))
 
 
 STREAM_LATEST_QUOTES_SQL = f"""
@@ -87,7 +75,7 @@ QUALIFY lead(trade_date) OVER past IS NULL
 
 def stream_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running quality counts per vendor and trading day, while bad bars go to quarantine."""
-    return _replay_bars(spark, data_dir, QualityMonitor(spark, scratch_folder(spark, "quality")))
+    return _replayed(spark, data_dir, QualityMonitor(spark, scratch_folder(spark, "quality")))
 
 
 STREAM_QUALITY_COUNTS_SQL = f"""
@@ -105,15 +93,8 @@ FROM numbered GROUP BY ALL
 
 def stream_corporate_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One notice for each new or corrected dividend and split."""
-    job = ActionAnnouncer(spark, scratch_folder(spark, "notices"))
-    stored = Inputs(spark, data_dir).actions()
-    replay(
-        spark,
-        data_dir,
-        {schemas.RAW_ACTIONS: "ingest_seq"},
-        lambda inbox: [job.start(read_stream(spark, inbox, schemas.RAW_ACTIONS), stored)],
-    )
-    return job.read()
+    notices = ActionAnnouncer(spark, scratch_folder(spark, "notices"), CoreStore(spark, data_dir))
+    return _replayed(spark, data_dir, notices)
 
 
 STREAM_CORPORATE_ACTIONS_SQL = f"""
@@ -130,7 +111,7 @@ FROM unseen e
 
 def stream_retry_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each throttled call with its retry, if one followed within ten minutes."""
-    return _replay_responses(spark, data_dir, RetryPairing(spark, scratch_folder(spark, "retries")))
+    return _replayed(spark, data_dir, RetryPairing(spark, scratch_folder(spark, "retries")))
 
 
 STREAM_RETRY_PAIRING_SQL = """
@@ -152,7 +133,7 @@ QUALIFY row_number() OVER (PARTITION BY c.response_id ORDER BY r.fetched_at, r.r
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text feed's traffic and failures in sliding half-hour windows, with outages flagged."""
-    return _replay_responses(spark, data_dir, FeedHealth(spark, scratch_folder(spark, "health")))
+    return _replayed(spark, data_dir, FeedHealth(spark, scratch_folder(spark, "health")))
 
 
 STREAM_FEED_HEALTH_SQL = """
@@ -166,8 +147,7 @@ FROM landed_responses, unnest([0, 10, 20]) w(back) GROUP BY source, window_start
 
 def stream_failure_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's failed fetches grouped into episodes, so that one fault is one ticket."""
-    job = FailureEpisodes(spark, scratch_folder(spark, "episodes"))
-    return _replay_responses(spark, data_dir, job)
+    return _replayed(spark, data_dir, FailureEpisodes(spark, scratch_folder(spark, "episodes")))
 
 
 STREAM_FAILURE_EPISODES_SQL = """

@@ -1,50 +1,22 @@
 """The three core tables, published together."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from barsmith.schemas import CORE_TABLES, Table
-from barsmith.sources.paths import StoragePath, unique_name
-from barsmith.sources.releases import Release, current_release, publish_release
-from barsmith.sources.tables import read_paths, table_path
+from barsmith.schemas import CORE_PRICES, CORE_TABLES
+from barsmith.sources.versioned_store import Release, VersionedStore
 
 
-class CoreStore:
-    """A folder of core tables. Until a table is first published, its plain folder is read."""
+class CoreStore(VersionedStore):
+    """A folder of core tables. Prices are kept by year, so a build leaves old history alone."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = StoragePath(spark, folder)
-
-    def current(self) -> Release:
-        return current_release(self.folder)
-
-    def location(self, table: Table, release: Release | None = None) -> str | None:
-        """Where a table's files lie as of ``release``, by default the current one, if anywhere."""
-        parts = (release or self.current()).parts
-        if table.name in parts:
-            return parts[table.name]
-        plain = StoragePath(self.spark, table_path(self.folder, table))
-        return plain.qualified() if plain.exists() else None
-
-    def read(self, table: Table, release: Release | None = None) -> DataFrame:
-        """A table as of ``release``, empty if it was never built. Old releases stay readable."""
-        location = self.location(table, release)
-        return read_paths(self.spark, table, [location] if location else [])
-
-    def stage(self, table: Table, rows: DataFrame) -> str:
-        """Write a table's next content where no reader looks yet, and return that place."""
-        path = (self.folder / "versions" / unique_name(table.name)).qualified()
-        rows.to(table.schema).write.parquet(path)
-        return path
-
-    def publish(self, base: Release, staged: dict[str, str]) -> Release:
-        """Switch readers to the staged tables, given by name, in one step."""
-        return publish_release(self.folder, base, staged)
+        super().__init__(spark, folder, {CORE_PRICES: F.year("trade_date")})
 
     def branch(self, folder: str) -> "CoreStore":
         """A working copy in ``folder`` that shares this store's files until it replaces them."""
         release = self.current()
-        locations = {table.name: self.location(table, release) for table in CORE_TABLES}
+        shared = {table: self.locations(table, release) for table in CORE_TABLES}
         copy = CoreStore(self.spark, folder)
-        copy.publish(Release(), {name: place for name, place in locations.items() if place})
+        copy.publish(Release(), shared)
         return copy

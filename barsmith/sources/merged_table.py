@@ -1,42 +1,38 @@
-"""Tables that are kept current by merging changes into them."""
+"""A single table that is kept current by merging changes into it."""
 
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barsmith.schemas import Table
-from barsmith.sources.paths import StoragePath, unique_name
-from barsmith.sources.releases import Release, current_release, publish_release
 from barsmith.sources.tables import read_paths
+from barsmith.sources.versioned_store import Release, VersionedStore
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 class MergedTable:
-    """A partitioned Parquet table of which a merge rewrites only the partitions it touches.
-
-    ``partition`` is an integer expression over the table's key with few distinct values, such as
-    the year of a date.
-    """
+    """One table in a ``VersionedStore`` of its own, partitioned if ``partition`` is given."""
 
     def __init__(
         self, spark: SparkSession, folder: str, table: Table, partition: Column | None = None
     ):
-        self.spark = spark
-        self.table = table
-        self.folder = StoragePath(spark, folder) / table.name
-        self._partition = partition
+        partitions = {} if partition is None else {table: partition}
+        self._store = VersionedStore(spark, f"{folder}/{table.name}", partitions)
+        self._table = table
 
     def current(self) -> Release:
-        return current_release(self.folder)
+        return self._store.current()
 
     def read(self) -> DataFrame:
-        return read_paths(self.spark, self.table, list(self.current().parts.values()))
+        return self._store.read(self._table)
 
     def read_last_merged(self) -> DataFrame:
         """All rows of the partitions that the latest merge touched."""
-        return read_paths(self.spark, self.table, [self.current().notes["version"]])
+        release = self.current()
+        locations = self._store.locations(self._table, release)
+        paths = [locations[name] for name in release.notes["merged"]]
+        return read_paths(self._store.spark, self._table, paths)
 
     def merge(self, base: Release, changes: DataFrame, combine: Combine, notes: dict) -> Release:
         """Replace the touched partitions of ``base`` by ``combine(their rows, changes)``.
@@ -44,23 +40,6 @@ class MergedTable:
         ``combine`` must keep a row for every key it is given. ``notes`` are published in the same
         step as the rows, so they can record what has been merged.
         """
-        version = self.folder / unique_name("version")
-        notes = notes | {"version": version.qualified()}
-        if self._partition is None:
-            stored = read_paths(self.spark, self.table, list(base.parts.values()))
-            combine(stored, changes).to(self.table.schema).write.parquet(str(version))
-            return publish_release(self.folder, base, {"all": version.qualified()}, notes)
-
-        part = F.coalesce(self._partition.cast("string"), F.lit("none")).alias("part")
-        stored = read_paths(self.spark, self.table, _touched_paths(base, changes.select(part)))
-        merged = combine(stored, changes).to(self.table.schema)
-        merged.select("*", part).write.partitionBy("part").parquet(str(version))
-        parts = {name: (version / name).qualified() for name in version.names()}
-        return publish_release(self.folder, base, parts, notes)
-
-
-def _touched_paths(base: Release, parts: DataFrame) -> list[str]:
-    if not base.parts:
-        return []
-    touched = {f"part={row.part}" for row in parts.distinct().collect()}
-    return [path for name, path in base.parts.items() if name in touched]
+        stored = self._store.read_touched(self._table, base, changes)
+        parts = self._store.stage(self._table, combine(stored, changes))
+        return self._store.publish(base, {self._table: parts}, notes | {"merged": list(parts)})

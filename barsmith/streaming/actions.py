@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from barsmith.operators.actions import action_events
 from barsmith.operators.keyed import null_safe_join
-from barsmith.schemas import ACTION_KEY, CORE_ACTIONS, STRING
+from barsmith.schemas import ACTION_KEY, CORE_ACTIONS, RAW_ACTIONS, STRING
 from barsmith.sources.append_table import AppendTable
-from barsmith.streaming.runner import computed_once, start
+from barsmith.sources.core_store import CoreStore
+from barsmith.streaming.runner import LiveTable, computed_once
 
 ACTION_NOTICES = CORE_ACTIONS.extended("action_notices", notice=STRING)
 
@@ -20,20 +21,22 @@ def action_notices(events: DataFrame, stored: DataFrame) -> DataFrame:
     return null_safe_join(unseen, known, ACTION_KEY, "left").fillna({"notice": "new"})
 
 
-class ActionAnnouncer:
-    """A table of notices. Every load repeats old actions, which the stream's state filters out."""
+class ActionAnnouncer(LiveTable):
+    """Notices of what ``core`` lacks. Loads repeat old actions, which the stream's state drops."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._folder = folder
+    inputs = (RAW_ACTIONS,)
+
+    def __init__(self, spark: SparkSession, folder: str, core: CoreStore):
+        super().__init__(spark, folder, ACTION_NOTICES.name)
+        self._core = core
         self._notices = AppendTable(spark, folder, ACTION_NOTICES)
 
-    def start(self, raw: DataFrame, stored: DataFrame, every: str | None = None) -> StreamingQuery:
-        def announce(events: DataFrame, batch_id: int) -> None:
-            self._notices.append(action_notices(events, stored), str(batch_id))
+    def read(self) -> DataFrame:
+        return self._notices.read()
 
+    def _writer(self, raw: DataFrame) -> DataStreamWriter:
         first_sightings = action_events(raw).dropDuplicates()
-        writer = first_sightings.writeStream.foreachBatch(computed_once(announce))
-        return start(writer, self._folder, ACTION_NOTICES.name, every)
+        return first_sightings.writeStream.foreachBatch(computed_once(self._announce))
 
-    def read(self) -> DataFrame:
-        return self._notices.read()
+    def _announce(self, events: DataFrame, batch_id: int) -> None:
+        self._notices.append(action_notices(events, self._core.read(CORE_ACTIONS)), str(batch_id))

@@ -5,16 +5,25 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from barsmith.functions.dates import epoch_micros
 from barsmith.operators.conform import stack
 from barsmith.operators.decode.json_responses import CALL_KEY, is_throttled
 from barsmith.operators.feeds import ALPHAVANTAGE_PRICES
 from barsmith.operators.merge import upsert
-from barsmith.schemas import BOOLEAN, DOUBLE, INT, LONG, STRING, TIMESTAMP, declare
+from barsmith.schemas import (
+    BOOLEAN,
+    DOUBLE,
+    INT,
+    LANDED_RESPONSES,
+    LONG,
+    STRING,
+    TIMESTAMP,
+    declare,
+)
 from barsmith.sources.merged_table import MergedTable
-from barsmith.streaming.runner import computed_once, merge_once, start
+from barsmith.streaming.runner import LiveTable, computed_once, merge_once
 
 FEED_HEALTH = declare(
     "feed_health",
@@ -42,17 +51,19 @@ def _failed() -> Column:
     return ~F.col("status_code").eqNullSafe(200)
 
 
-class FeedHealth:
+class FeedHealth(LiveTable):
     """Traffic and failures per source in sliding windows. A mostly failing window is an outage."""
 
+    inputs = (LANDED_RESPONSES,)
+
     def __init__(
         self, spark: SparkSession, folder: str, length: str = "30 minutes", step: str = "10 minutes"
     ):
-        self._folder = folder
+        super().__init__(spark, folder, FEED_HEALTH.name)
         self._window = F.window("fetched_at", length, step)
         self._table = MergedTable(spark, folder, FEED_HEALTH)
 
-    def start(self, responses: DataFrame, every: str | None = None) -> StreamingQuery:
+    def _writer(self, responses: DataFrame) -> DataStreamWriter:
         # The state holds one row per source and window, whatever the traffic.
         windows = (
             responses.withColumn("bytes", F.coalesce(F.octet_length("body"), F.lit(0)))
@@ -67,25 +78,25 @@ class FeedHealth:
             .withColumn("outage", F.col("failures") * 2 > F.col("responses"))
         )
         merge = merge_once(self._table, partial(upsert, keys=["source", "window_start"]))
-        writer = windows.writeStream.outputMode("update").foreachBatch(computed_once(merge))
-        return start(writer, self._folder, FEED_HEALTH.name, every)
+        return windows.writeStream.outputMode("update").foreachBatch(computed_once(merge))
 
     def read(self) -> DataFrame:
         return self._table.read()
 
 
-class FailureEpisodes:
+class FailureEpisodes(LiveTable):
     """A symbol's failed fetches, grouped for as long as each follows the last within ``gap``."""
 
+    inputs = (LANDED_RESPONSES,)
+
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = timedelta(hours=36)):
-        self._folder = folder
+        super().__init__(spark, folder, FAILURE_EPISODES.name)
         self._gap_micros = gap // _MICROSECOND
         self._table = MergedTable(spark, folder, FAILURE_EPISODES)
 
-    def start(self, responses: DataFrame, every: str | None = None) -> StreamingQuery:
-        merge = merge_once(self._table, self._combine)
-        writer = responses.where(_failed()).writeStream.foreachBatch(merge)
-        return start(writer, self._folder, FAILURE_EPISODES.name, every)
+    def _writer(self, responses: DataFrame) -> DataStreamWriter:
+        failures = responses.where(_failed()).drop("body")
+        return failures.writeStream.foreachBatch(merge_once(self._table, self._combine))
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -120,20 +131,22 @@ class FailureEpisodes:
         )
 
 
-class RetryPairing:
+class RetryPairing(LiveTable):
     """Each throttled call with the first retry that followed it within ``patience``, if any.
 
     Calls and retries are stored by load, and a batch pairs again only the loads that it touches.
     """
 
+    inputs = (LANDED_RESPONSES,)
+
     def __init__(
         self, spark: SparkSession, folder: str, patience: timedelta = timedelta(minutes=10)
     ):
-        self._folder = folder
+        super().__init__(spark, folder, RETRY_PAIRS.name)
         self._patience_micros = patience // _MICROSECOND
         self._table = MergedTable(spark, folder, RETRY_PAIRS, F.col("ingest_seq"))
 
-    def start(self, responses: DataFrame, every: str | None = None) -> StreamingQuery:
+    def _writer(self, responses: DataFrame) -> DataStreamWriter:
         attempts = (
             ALPHAVANTAGE_PRICES.select(responses)
             .withColumn("throttled", is_throttled())
@@ -142,8 +155,7 @@ class RetryPairing:
             .select(*_ATTEMPTS.columns)
         )
         merge = computed_once(merge_once(self._table, self._combine))
-        writer = attempts.writeStream.foreachBatch(merge)
-        return start(writer, self._folder, RETRY_PAIRS.name, every)
+        return attempts.writeStream.foreachBatch(merge)
 
     def read(self) -> DataFrame:
         return self._table.read().where("attempt = 1").drop("attempt", "micros", "throttled")

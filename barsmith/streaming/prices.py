@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import ArrayType
 
 from barsmith.functions.priority import source_priority
@@ -12,9 +12,9 @@ from barsmith.operators.conform import stack
 from barsmith.operators.keyed import first_per_key
 from barsmith.operators.survivorship import dated, winning_bars
 from barsmith.operators.timeline import priced
-from barsmith.schemas import BAR_KEY, CORE_PRICES, DATE, DOUBLE, LONG, STRING, declare
+from barsmith.schemas import BAR_KEY, BAR_VALUES, CORE_PRICES, DATE, DOUBLE, LONG, STRING, declare
 from barsmith.sources.merged_table import MergedTable
-from barsmith.streaming.runner import merge_once, start
+from barsmith.streaming.runner import BAR_INPUTS, LiveTable, as_bars, merge_once
 from barsmith.vendors import DEFAULT_PRIORITY
 
 LIVE_GOLDEN = CORE_PRICES.extended("live_golden", ingest_seq=LONG)
@@ -22,46 +22,45 @@ _QUOTE = declare("quote", trade_date=DATE, close=DOUBLE, source=STRING, ingest_s
 QUOTE_BOARD = declare("quote_board", instrument_id=STRING, quotes=ArrayType(_QUOTE.schema))
 
 
-class LiveGolden:
+class LiveGolden(LiveTable):
     """A golden table in which each stored winner competes with every bar that arrives later."""
 
+    inputs = BAR_INPUTS
+
     def __init__(
         self, spark: SparkSession, folder: str, priority: Sequence[str] = DEFAULT_PRIORITY
     ):
-        self._folder = folder
+        super().__init__(spark, folder, LIVE_GOLDEN.name)
         self._priority = priority
         self._table = MergedTable(spark, folder, LIVE_GOLDEN, F.year("trade_date"))
 
-    def start(self, bars: DataFrame, every: str | None = None) -> StreamingQuery:
-        writer = dated(bars).writeStream.foreachBatch(merge_once(self._table, self._combine))
-        return start(writer, self._folder, LIVE_GOLDEN.name, every)
-
     def read(self) -> DataFrame:
         return self._table.read()
 
+    def _writer(self, *streams: DataFrame) -> DataStreamWriter:
+        bars = dated(as_bars(streams)).select(*BAR_KEY, *BAR_VALUES, "source", "ingest_seq")
+        return bars.writeStream.foreachBatch(merge_once(self._table, self._combine))
+
     def _combine(self, stored: DataFrame, bars: DataFrame) -> DataFrame:
         holders = stored.withColumnRenamed("source_primary", "source")
         return winning_bars(stack([holders, bars]), self._priority)
 
 
-class QuoteBoard:
+class QuoteBoard(LiveTable):
     """Each instrument's golden close on its two latest days.
 
     Two days are all that has to be kept: a day that has dropped off the board can never return.
     """
 
+    inputs = BAR_INPUTS
+
     def __init__(
         self, spark: SparkSession, folder: str, priority: Sequence[str] = DEFAULT_PRIORITY
     ):
-        self._folder = folder
+        super().__init__(spark, folder, QUOTE_BOARD.name)
         self._priority = priority
         self._table = MergedTable(spark, folder, QUOTE_BOARD)
 
-    def start(self, bars: DataFrame, every: str | None = None) -> StreamingQuery:
-        quotes = priced(dated(bars)).select("instrument_id", *_QUOTE.columns)
-        writer = quotes.writeStream.foreachBatch(merge_once(self._table, self._combine))
-        return start(writer, self._folder, QUOTE_BOARD.name, every)
-
     def read(self) -> DataFrame:
         latest, previous = F.get("quotes", 0), F.get("quotes", 1)
         return self._table.read().select(
@@ -74,6 +73,10 @@ class QuoteBoard:
             (latest.close / previous.close).alias("growth"),
         )
 
+    def _writer(self, *streams: DataFrame) -> DataStreamWriter:
+        quotes = priced(dated(as_bars(streams))).select("instrument_id", *_QUOTE.columns)
+        return quotes.writeStream.foreachBatch(merge_once(self._table, self._combine))
+
     def _combine(self, board: DataFrame, quotes: DataFrame) -> DataFrame:
         order = [source_priority(self._priority), "source", F.desc("ingest_seq"), F.desc("close")]
         contenders = board.select("instrument_id", F.inline("quotes")).unionByName(quotes)

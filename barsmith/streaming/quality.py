@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from barsmith.functions.bars import is_bad_bar
 from barsmith.operators.keyed import null_safe_join
@@ -11,7 +11,7 @@ from barsmith.schemas import BAR_KEY, DATE, LONG, RAW_ALPHAVANTAGE, STRING, decl
 from barsmith.session import run_concurrently
 from barsmith.sources.append_table import AppendTable
 from barsmith.sources.merged_table import MergedTable
-from barsmith.streaming.runner import merge_once, start
+from barsmith.streaming.runner import BAR_INPUTS, LiveTable, as_bars, merge_once
 
 QUARANTINED_RAW_BARS = RAW_ALPHAVANTAGE.extended("quarantined_raw_bars", currency=STRING)
 KEY_TALLIES = declare(
@@ -27,29 +27,29 @@ DAILY_QUALITY = declare(
 _DAY = ("source", "trade_date")
 
 
-class QualityMonitor:
+class QualityMonitor(LiveTable):
     """Sets bad bars aside and keeps running counts per vendor and trading day.
 
     A duplicate may arrive any number of batches after its original, so a tally is kept per key.
     """
 
+    inputs = BAR_INPUTS
+
     def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
-        self._folder = folder
+        super().__init__(spark, folder, DAILY_QUALITY.name)
         self._quarantine = AppendTable(spark, folder, QUARANTINED_RAW_BARS)
         self._tallies = MergedTable(spark, folder, KEY_TALLIES, F.year("trade_date"))
         self._counts = MergedTable(spark, folder, DAILY_QUALITY)
 
-    def start(self, bars: DataFrame, every: str | None = None) -> StreamingQuery:
-        writer = bars.writeStream.foreachBatch(self._check_batch)
-        return start(writer, self._folder, DAILY_QUALITY.name, every)
-
     def read(self) -> DataFrame:
         return self._counts.read()
 
     def quarantined(self) -> DataFrame:
         return self._quarantine.read()
 
+    def _writer(self, *streams: DataFrame) -> DataStreamWriter:
+        return as_bars(streams).writeStream.foreachBatch(self._check_batch)
+
     def _check_batch(self, bars: DataFrame, batch_id: int) -> None:
         def count() -> None:
             merge_once(self._tallies, _add_tallies)(bars, batch_id)

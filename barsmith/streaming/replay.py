@@ -1,12 +1,12 @@
 """Feeding stored tables through a streaming job, for backfills and rehearsals."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barsmith.schemas import Table
+from barsmith.schemas import LANDED_FRAMES, LANDED_RESPONSES, Table
 from barsmith.session import map_concurrently
 from barsmith.sources.paths import StoragePath
 from barsmith.sources.scratch import scratch_folder
@@ -16,32 +16,36 @@ from barsmith.sources.tables import read_table, table_path
 def replay(
     spark: SparkSession,
     folder: str,
-    arrival_order: Mapping[Table, str],
+    tables: Sequence[Table],
     start_streams: Callable[[str], Sequence[StreamingQuery]],
     deliveries: int = 3,
 ) -> None:
-    """Deliver the whole tables of ``folder`` to a new inbox in parts, catching up after each.
+    """Deliver whole ``tables`` of ``folder`` to a new inbox in parts, in their order of arrival.
 
-    ``arrival_order`` names the integer column by which each table's rows arrive. The streams are
-    started on the inbox after every delivery and stop once they have caught up, so each later
-    delivery is also a restart from their checkpoints.
+    The streams are started on the inbox after every delivery and stop once they have caught up, so
+    each later delivery is also a restart from their checkpoints.
     """
     work = StoragePath(spark, scratch_folder(spark, "replay"))
     inbox = str(work / "inbox")
 
     def divide(table: Table) -> None:
-        rows, order = read_table(spark, folder, table), F.col(arrival_order[table]).cast("double")
+        rows = read_table(spark, folder, table)
+        order = F.col(_arrival_order(table)).cast("double")
         low, high = rows.agg(F.min(order), F.max(order)).first()
         bucket = F.width_bucket(order, F.lit(low), F.lit(high), F.lit(deliveries))
         divided = rows.withColumn("delivery", F.least(bucket, F.lit(deliveries)))
         divided.write.partitionBy("delivery").parquet(str(work / table.name))
         StoragePath(spark, table_path(inbox, table)).make_folder()
 
-    map_concurrently(spark, divide, arrival_order)
+    map_concurrently(spark, divide, tables)
     for number in range(1, deliveries + 1):
         delivery = f"delivery={number}"
-        for table in arrival_order:
+        for table in tables:
             if (part := work / table.name / delivery).exists():
                 part.move_to(StoragePath(spark, table_path(inbox, table)) / delivery)
         for stream in start_streams(inbox):
             stream.awaitTermination()
+
+
+def _arrival_order(table: Table) -> str:
+    return {LANDED_RESPONSES: "response_id", LANDED_FRAMES: "frame_id"}.get(table, "ingest_seq")

@@ -1,6 +1,7 @@
 """Reading tables as streams and applying each batch exactly once."""
 
-from collections.abc import Callable
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -13,6 +14,8 @@ from barsmith.sources.tables import table_path
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+BAR_INPUTS = tuple(RAW_PRICE_TABLES.values())
+
 
 def read_stream(
     spark: SparkSession, folder: str, table: Table, max_files: int | None = None
@@ -26,18 +29,6 @@ def read_stream(
     return reader.parquet(table_path(folder, table))
 
 
-def stream_vendor_bars(
-    spark: SparkSession, raw_dir: str, max_files: int | None = None
-) -> DataFrame:
-    """The three raw price tables as one stream."""
-    return vendor_bars(
-        {
-            vendor: read_stream(spark, raw_dir, table, max_files)
-            for vendor, table in RAW_PRICE_TABLES.items()
-        }
-    )
-
-
 def start(writer: DataStreamWriter, folder: str, name: str, every: str | None) -> StreamingQuery:
     """Start a stream that runs ``every`` so often, or by default stops once it has caught up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -45,6 +36,37 @@ def start(writer: DataStreamWriter, folder: str, name: str, every: str | None) -
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
+class LiveTable(ABC):
+    """A table in ``folder`` that one stream keeps current from the ``inputs`` of another folder."""
+
+    inputs: tuple[Table, ...]
+
+    def __init__(self, spark: SparkSession, folder: str, name: str):
+        self._spark = spark
+        self._folder = folder
+        self._name = name
+
+    def start(
+        self, source_dir: str, every: str | None = None, max_files: int | None = None
+    ) -> StreamingQuery:
+        """Take in what has arrived in ``source_dir``, once or ``every`` so often."""
+        streams = (read_stream(self._spark, source_dir, table, max_files) for table in self.inputs)
+        return start(self._writer(*streams), self._folder, self._name, every)
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The table as of the last finished batch."""
+
+    @abstractmethod
+    def _writer(self, *streams: DataFrame) -> DataStreamWriter:
+        """How the streams of the ``inputs``, in that order, reach the table."""
+
+
+def as_bars(streams: Sequence[DataFrame]) -> DataFrame:
+    """The streams of ``BAR_INPUTS`` as one stream of vendor bars."""
+    return vendor_bars(dict(zip(RAW_PRICE_TABLES, streams, strict=True)))
+
+
 def merge_once(table: MergedTable, combine: Combine) -> BatchHandler:
     """A ``foreachBatch`` function that merges each batch into ``table``.
 

@@ -47,6 +47,19 @@ def test_only_the_plain_ingest_appends_again_when_repeated(spark, data, ingest,
     assert spark.read.parquet(f"{data}/raw_stooq_prices.parquet").count() == copies
 
 
+def test_derived_tables_follow_what_was_ingested(spark, data, tmp_path, capsys):
+    out = str(tmp_path / "out")
+    assert [run("setup", data), run("ingest", data)] == [0, 0]
+    for command, expected in [
+        (["refresh"], "at refresh 1"),
+        (["compact"], "stooq: 1 rows"),
+        (["watch", "quotes"], "2024-01-02"),
+        (["watch", "failures"], "first_failure"),
+    ]:
+        assert run(command[0], data, *command[1:], out) == 0
+        assert expected in capsys.readouterr().out
+
+
 def test_a_refused_build_fails_the_command(spark, data, capsys):
     write_part(data, schemas.RAW_YAHOO, [{"instrument_id": "AAA", "ingest_seq": 1}])
     assert [run("build", data), run("check", data)] == [1, 0]

@@ -140,6 +140,23 @@ def test_a_build_that_fails_midway_publishes_nothing(spark, tmp_path, raw, monke
     assert core.read(schemas.CORE_PRICES, outcome.before).count() == 0
 
 
+def test_a_build_leaves_years_without_raw_bars_as_they_are(spark, tmp_path, raw):
+    write_part(tmp_path / "core", schemas.CORE_PRICES, [bar(day=date(1999, 1, 4)), bar("B")])
+    write_part(tmp_path / "no_loads", schemas.RAW_STOOQ, [])
+    write_part(raw, schemas.RAW_STOOQ, [bar()])
+    core = CoreStore(spark, str(tmp_path / "core"))
+    first = core.locations(schemas.CORE_PRICES, build.build_core(raw, core).after)
+    build.build_core(str(tmp_path / "no_loads"), core)
+    write_part(raw, schemas.RAW_STOOQ, [bar(close=2.0, load=2)])
+    last = core.locations(schemas.CORE_PRICES, build.build_core(raw, core).after)
+    assert {name: last[name] == first[name] for name in last} == {
+        "part=1999": True, "part=2024": False,
+    }
+    assert tuples(core.read(schemas.CORE_PRICES), "instrument_id", "close") == [
+        ("A", 1.0), ("A", 2.0), ("B", 1.0),
+    ]
+
+
 def test_checks_that_fail_to_run_are_reported_and_undo_nothing(spark, tmp_path, raw, monkeypatch):
     write_part(raw, schemas.RAW_STOOQ, [bar()])
     monkeypatch.setattr(build, "quality_report", lambda bars: bars.select("no_such_column"))

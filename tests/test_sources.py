@@ -1,6 +1,7 @@
 """Storage: appends, releases, scratch folders, settings files and databases."""
 
 import math
+import shutil
 from datetime import date
 from types import SimpleNamespace
 
@@ -12,10 +13,9 @@ from pyspark.sql import functions as F
 from barsmith.schemas import CORE_PRICES, LONG, declare
 from barsmith.sources.append_table import AppendTable
 from barsmith.sources.database import SETTING_PREFIX, Database
-from barsmith.sources.paths import StoragePath
-from barsmith.sources.releases import current_release, publish_release
 from barsmith.sources.scratch import scratch_folder
 from barsmith.sources.settings import load_settings
+from barsmith.sources.versioned_store import VersionedStore
 from tests.support import files_in, frame, tuples
 
 NUMBERS = declare("numbers", id=LONG)
@@ -48,12 +48,22 @@ def test_an_append_that_fails_in_one_task_leaves_no_rows(spark, tmp_path):
 
 
 def test_of_two_jobs_that_start_from_one_release_only_the_first_publishes(spark, tmp_path):
-    folder = StoragePath(spark, str(tmp_path))
-    base = current_release(folder)
-    publish_release(folder, base, {"table": "first"})
+    store = VersionedStore(spark, str(tmp_path), {})
+    base = store.current()
+    first, second = (store.stage(NUMBERS, spark.range(size)) for size in (1, 2))
+    store.publish(base, {NUMBERS: first})
     with pytest.raises(FileExistsError):
-        publish_release(folder, base, {"table": "second"})
-    assert current_release(folder).parts == {"table": "first"}
+        store.publish(base, {NUMBERS: second})
+    assert store.read(NUMBERS).count() == 1
+
+
+def test_a_copied_store_reads_its_own_files(spark, tmp_path):
+    store = VersionedStore(spark, str(tmp_path / "original"), {})
+    store.publish(store.current(), {NUMBERS: store.stage(NUMBERS, spark.range(3))})
+    shutil.copytree(tmp_path / "original", tmp_path / "copy")
+    copy = VersionedStore(spark, str(tmp_path / "copy"), {})
+    assert copy.read(NUMBERS).count() == 3
+    assert all(str(copy.folder) in name for name in copy.read(NUMBERS).inputFiles())
 
 
 def test_scratch_folders_are_shared_on_a_cluster():

@@ -11,6 +11,7 @@ from barsmith import schemas
 from barsmith.operators.feeds import ALPHAVANTAGE_PRICES
 from barsmith.plans import streams
 from barsmith.sources.append_table import AppendTable
+from barsmith.sources.core_store import CoreStore
 from barsmith.sources.merged_table import MergedTable
 from barsmith.sources.tables import read_or_empty, table_path
 from barsmith.streaming.actions import ActionAnnouncer
@@ -18,7 +19,7 @@ from barsmith.streaming.fetches import FailureEpisodes, FeedHealth, RetryPairing
 from barsmith.streaming.ingest import StreamingIngest
 from barsmith.streaming.prices import LiveGolden, QuoteBoard
 from barsmith.streaming.quality import QualityMonitor
-from barsmith.streaming.runner import read_stream, stream_vendor_bars
+from barsmith.streaming.runner import LiveTable
 from tests.support import assert_matches_sql, frame, tuples, write_part
 
 
@@ -42,52 +43,46 @@ def shuffle_into_parts(source: str, inbox, table: schemas.Table, parts: int = 3)
         write_part(inbox, table, rows[first::parts])
 
 
-@pytest.mark.parametrize(
-    "job_type, sql",
-    [
-        pytest.param(LiveGolden, streams.STREAM_GOLDEN_PRICES_SQL, id="golden"),
-        pytest.param(QuoteBoard, streams.STREAM_LATEST_QUOTES_SQL, id="quotes"),
-        pytest.param(QualityMonitor, streams.STREAM_QUALITY_COUNTS_SQL, id="quality"),
-    ],
-)
-def test_bars_in_any_order_with_a_crash(spark, awkward_dir, tmp_path, monkeypatch, job_type, sql):
-    for table in schemas.RAW_PRICE_TABLES.values():
-        shuffle_into_parts(awkward_dir, tmp_path / "inbox", table)
-    bars = stream_vendor_bars(spark, str(tmp_path / "inbox"), max_files=1)
-    job = job_type(spark, str(tmp_path / "out"))
-    crash_after(monkeypatch, MergedTable, "merge", lambda: job.start(bars))
-    job.start(bars).awaitTermination()
-    assert_matches_sql(job.read(), awkward_dir, sql)
-    if job_type is QualityMonitor:
-        assert job.quarantined().count() == sum(row.quarantined for row in job.read().collect())
+@pytest.fixture
+def run_shuffled_with_crash(awkward_dir, tmp_path, monkeypatch):
+    def run(job: LiveTable, owner: type = MergedTable, method: str = "merge") -> None:
+        inbox = str(tmp_path / "inbox")
+        for table in job.inputs:
+            shuffle_into_parts(awkward_dir, inbox, table)
+        crash_after(monkeypatch, owner, method, lambda: job.start(inbox, max_files=1))
+        job.start(inbox, max_files=1).awaitTermination()
+
+    return run
 
 
 @pytest.mark.parametrize(
     "job_type, sql",
     [
+        pytest.param(LiveGolden, streams.STREAM_GOLDEN_PRICES_SQL, id="golden"),
+        pytest.param(QuoteBoard, streams.STREAM_LATEST_QUOTES_SQL, id="quotes"),
         pytest.param(FeedHealth, streams.STREAM_FEED_HEALTH_SQL, id="health"),
         pytest.param(FailureEpisodes, streams.STREAM_FAILURE_EPISODES_SQL, id="episodes"),
         pytest.param(RetryPairing, streams.STREAM_RETRY_PAIRING_SQL, id="retries"),
     ],
 )
-def test_responses_in_any_order_with_a_crash(
-    spark, awkward_dir, tmp_path, monkeypatch, job_type, sql
-):
-    shuffle_into_parts(awkward_dir, tmp_path / "inbox", schemas.LANDED_RESPONSES)
-    responses = read_stream(spark, str(tmp_path / "inbox"), schemas.LANDED_RESPONSES, max_files=1)
+def test_any_arrival_order(spark, awkward_dir, tmp_path, run_shuffled_with_crash, job_type, sql):
     job = job_type(spark, str(tmp_path / "out"))
-    crash_after(monkeypatch, MergedTable, "merge", lambda: job.start(responses))
-    job.start(responses).awaitTermination()
+    run_shuffled_with_crash(job)
     assert_matches_sql(job.read(), awkward_dir, sql)
 
 
-def test_each_action_is_announced_once_despite_a_crash(spark, awkward_dir, tmp_path, monkeypatch):
-    shuffle_into_parts(awkward_dir, tmp_path / "inbox", schemas.RAW_ACTIONS)
-    raw = read_stream(spark, str(tmp_path / "inbox"), schemas.RAW_ACTIONS, max_files=1)
-    stored = read_or_empty(spark, awkward_dir, schemas.CORE_ACTIONS)
-    job = ActionAnnouncer(spark, str(tmp_path / "out"))
-    crash_after(monkeypatch, AppendTable, "append", lambda: job.start(raw, stored))
-    job.start(raw, stored).awaitTermination()
+def test_bad_bars_are_counted_and_set_aside_once(
+    spark, awkward_dir, tmp_path, run_shuffled_with_crash
+):
+    job = QualityMonitor(spark, str(tmp_path / "out"))
+    run_shuffled_with_crash(job)
+    assert_matches_sql(job.read(), awkward_dir, streams.STREAM_QUALITY_COUNTS_SQL)
+    assert job.quarantined().count() == sum(row.quarantined for row in job.read().collect())
+
+
+def test_each_action_is_announced_once(spark, awkward_dir, tmp_path, run_shuffled_with_crash):
+    job = ActionAnnouncer(spark, str(tmp_path / "out"), CoreStore(spark, awkward_dir))
+    run_shuffled_with_crash(job, AppendTable, "append")
     assert_matches_sql(job.read(), awkward_dir, streams.STREAM_CORPORATE_ACTIONS_SQL)
 
 
@@ -131,7 +126,7 @@ def test_a_late_failure_joins_two_episodes(spark, tmp_path):
         failure = {"source": "stooq", "vendor_symbol": "a"}
         times = (datetime(2024, 4, 1) + timedelta(hours=hour) for hour in hours)
         write_part(inbox, schemas.LANDED_RESPONSES, (failure | {"fetched_at": t} for t in times))
-        job.start(read_stream(spark, inbox, schemas.LANDED_RESPONSES)).awaitTermination()
+        job.start(inbox).awaitTermination()
         return tuples(job.read(), "failures")
 
     assert episode_sizes_after(0, 72) == [(1,), (1,)]
