@@ -131,11 +131,17 @@ class Commands:
             "failures": FailureEpisodes(spark, out),
             "retries": RetryPairing(spark, out),
         }[self._args.table]
-        source = self._landing if LANDED_RESPONSES in job.inputs else self._raw
+        source = self._landing if job.inputs[0].name == LANDED_RESPONSES.name else self._raw
         job.start(source, self._args.every).awaitTermination()
         job.read().show(truncate=False)
         return True
 
+    def superseded(self) -> bool:
+        """List the folders that the latest releases no longer need. Nothing is deleted."""
+        for folder in CoreStore(self._spark, self._core).superseded(self._args.keep):
+            print(folder)
+        return True
+
     def export(self) -> bool:
         """Append the core tables to the database that spark.barsmith.jdbc.url names."""
         database, core = Database.from_session(self._spark), CoreStore(self._spark, self._core)
@@ -198,6 +204,7 @@ def _parser() -> argparse.ArgumentParser:
         writer.add_argument("out", help="the folder to write to")
     for stream in (watch, command(Commands.stream)):
         stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    command(Commands.superseded).add_argument("--keep", type=int, default=2, help="releases")
     command(Commands.export).add_argument("--schema", default="public")
     query = command(Commands.query)
     query.add_argument("name", choices=all_queries(), metavar="name")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barsmith.vendors import DEFAULT_PRIORITY, full_order
 
+# The place of a vendor that the order leaves out.
 UNLISTED_RANK = 9
 
 # Within a vendor the latest load wins. The values only make the choice repeatable.

@@ -10,6 +10,8 @@ from pyspark import cloudpickle
 # Tasks carry these functions with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+Batches = Iterable[pa.RecordBatch]
+
 # The most doubles that one dense block may hold: 32 MB.
 BLOCK_CELLS = 4_000_000
 
@@ -30,9 +32,7 @@ def to_dense(vectors: pa.RecordBatch, axis: np.ndarray) -> np.ndarray:
     return matrix
 
 
-def dense_blocks(
-    batches: Iterable[pa.RecordBatch], axis: np.ndarray
-) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+def dense_blocks(batches: Batches, axis: np.ndarray) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Slices of ``batches`` of bounded size, each with its dense matrix."""
     size = block_rows(len(axis))
     for batch in batches:

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.models.blocks import BLOCK_CELLS, dense_blocks
+from barsmith.models.blocks import BLOCK_CELLS, Batches, dense_blocks
 from barsmith.models.return_matrix import day_axis, return_vectors, sum_over_blocks
 from barsmith.schemas import DOUBLE, INT, STRING, declare
 from barsmith.sources.scratch import materialize
@@ -40,7 +40,7 @@ def return_factors(bars: DataFrame, factors: int = 3, max_cells: int = BLOCK_CEL
     projection, shares = directions / np.sqrt(squares), squares / energy
     numbers = np.arange(1, len(squares) + 1, dtype=np.int32)
 
-    def loadings(batches):
+    def loadings(batches: Batches) -> Batches:
         for rows, block in dense_blocks(batches, axis):
             owners = np.repeat(np.arange(len(block)), len(numbers))
             yield pa.record_batch(

@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barsmith.models.blocks import BLOCK_CELLS, block_rows, dense_blocks, top_columns
+from barsmith.models.blocks import BLOCK_CELLS, Batches, block_rows, dense_blocks, top_columns
 from barsmith.models.return_matrix import day_axis, return_vectors, sum_over_blocks
 from barsmith.schemas import DOUBLE, INT, STRING, declare
 from barsmith.sources.scratch import materialize
@@ -30,10 +30,21 @@ _CALIBRATION_SAMPLE = 256
 
 
 @dataclass(frozen=True)
-class _Index:
-    vectors: DataFrame
+class _Vectors:
+    """The unit vectors of all instruments, their number, and the days that any two can share."""
+
+    rows: DataFrame
+    count: int
     axis: np.ndarray
-    centroids: Broadcast
+
+    def sample(self, size: int, seed: int) -> tuple[list[str], np.ndarray]:
+        """The ids and dense vectors of the ``size`` instruments with the lowest hashes."""
+        draw = (F.xxhash64(F.lit(seed), "instrument_id") / 2.0**63 + 1) / 2
+        # Without the generous filter, every task would send ``size`` vectors of its own.
+        shortlist = self.rows.where(draw <= (2 * size + 50) / self.count)
+        chosen = shortlist.orderBy(draw).limit(size).toArrow()
+        blocks = [block for _, block in dense_blocks(chosen.to_batches(), self.axis)]
+        return chosen["instrument_id"].to_pylist(), np.vstack(blocks)
 
 
 def correlated_peers(
@@ -44,16 +55,17 @@ def correlated_peers(
     The similarities found sum to about ``target_share`` or more of the best possible sum. One task
     compares about ``tile_rows`` instruments with as many others, by default a dense block of each.
     """
-    vectors = materialize(_unit_vectors(bars), "return-vectors")
-    # A day that only one instrument has adds to no product.
-    axis = day_axis(vectors, min_instruments=2)
+    rows = materialize(_unit_vectors(bars), "return-vectors")
+    axis = day_axis(rows, min_instruments=2)
     if not len(axis):
         return literal_rows(bars.sparkSession, PEERS, [])
 
-    cells = min(math.ceil(math.sqrt(vectors.count()) / 4), max(1, BLOCK_CELLS // len(axis)))
-    centroids = bars.sparkSession.sparkContext.broadcast(_train_centroids(vectors, axis, cells))
-    index = _Index(vectors, axis, centroids)
-    routed = materialize(_route(index, _probes_needed(index, peers, target_share)), "routed")
+    vectors = _Vectors(rows, rows.count(), axis)
+    # The centroids never exceed one dense block.
+    cells = min(math.ceil(math.sqrt(vectors.count) / 4), max(1, BLOCK_CELLS // len(axis)))
+    centroids = bars.sparkSession.sparkContext.broadcast(_train_centroids(vectors, cells))
+    probes = _probes_needed(vectors, centroids, peers, target_share)
+    routed = materialize(_route(vectors, centroids, probes), "routed")
     found = _search(routed, axis, peers, tile_rows or block_rows(len(axis)))
     league = Window.partitionBy("instrument_id").orderBy(F.desc("similarity"), "peer_id")
     return _top(found, league, peers).select(*PEERS.columns)
@@ -69,32 +81,26 @@ def _unit_vectors(bars: DataFrame) -> DataFrame:
     return vectors.select("instrument_id", "days", scaled.alias("returns"))
 
 
-def _sample(vectors: DataFrame, axis: np.ndarray, size: int, seed: int) -> tuple[list, np.ndarray]:
-    chosen = vectors.orderBy(F.xxhash64(F.lit(seed), "instrument_id")).limit(size).toArrow()
-    blocks = [block for _, block in dense_blocks(chosen.to_batches(), axis)]
-    return chosen["instrument_id"].to_pylist(), np.vstack(blocks)
-
-
-def _train_centroids(vectors: DataFrame, axis: np.ndarray, cells: int) -> np.ndarray:
+def _train_centroids(vectors: _Vectors, cells: int) -> np.ndarray:
     def sums_by_cell(block: np.ndarray, centroids: np.ndarray) -> np.ndarray:
         nearest = (block @ centroids.T).argmax(axis=1)
         return (np.arange(len(centroids))[:, None] == nearest) @ block
 
-    _, centroids = _sample(vectors, axis, cells, seed=0)
+    _, centroids = vectors.sample(cells, seed=0)
     for _ in range(_KMEANS_ITERATIONS):
-        sums = sum_over_blocks(vectors, axis, sums_by_cell, centroids)
+        sums = sum_over_blocks(vectors.rows, vectors.axis, sums_by_cell, centroids)
         centroids = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-300)
     return centroids
 
 
-def _probes_needed(index: _Index, peers: int, target_share: float) -> int:
+def _probes_needed(vectors: _Vectors, centroids: Broadcast, peers: int, target_share: float) -> int:
     """The fewest cells to search with which a sample reaches ``target_share`` of its best sum."""
-    axis, centroids, cells = index.axis, index.centroids, len(index.centroids.value)
+    axis, cells = vectors.axis, len(centroids.value)
     choices = np.unique(np.geomspace(1, cells, 2 * cells.bit_length()).round().astype(np.int64))
-    ids, queries = _sample(index.vectors, axis, min(_CALIBRATION_SAMPLE, block_rows(len(axis))), 1)
-    sample = index.vectors.sparkSession.sparkContext.broadcast(queries)
+    ids, queries = vectors.sample(min(_CALIBRATION_SAMPLE, block_rows(len(axis))), seed=1)
+    sample = vectors.rows.sparkSession.sparkContext.broadcast(queries)
 
-    def best_by_choice(batches):
+    def best_by_choice(batches: Batches) -> Batches:
         cell_ranks = np.argsort(np.argsort(-sample.value @ centroids.value.T, axis=1), axis=1)
         best = np.zeros((len(choices), len(ids), peers))
         for rows, block in dense_blocks(batches, axis):
@@ -107,7 +113,7 @@ def _probes_needed(index: _Index, peers: int, target_share: float) -> int:
         choice, query, _ = np.indices(best.shape).reshape(3, -1)
         yield pa.record_batch({"probes": choices[choice], "query": query, "score": best.ravel()})
 
-    scores = index.vectors.mapInArrow(best_by_choice, "probes long, query long, score double")
+    scores = vectors.rows.mapInArrow(best_by_choice, "probes long, query long, score double")
     league = Window.partitionBy("probes", "query").orderBy(F.desc("score"))
     sums = dict(_top(scores, league, peers).groupBy("probes").agg(F.sum("score")).collect())
     probes = min(choice for choice, total in sums.items() if total >= target_share * sums[cells])
@@ -115,17 +121,17 @@ def _probes_needed(index: _Index, peers: int, target_share: float) -> int:
     return probes
 
 
-def _route(index: _Index, probes: int) -> DataFrame:
+def _route(vectors: _Vectors, centroids: Broadcast, probes: int) -> DataFrame:
     """Add ``cells``: the cells that an instrument searches. It is a member of the first."""
-    axis, centroids = index.axis, index.centroids
+    axis = vectors.axis
 
-    def nearest_cells(batches):
+    def nearest_cells(batches: Batches) -> Batches:
         for rows, block in dense_blocks(batches, axis):
             cells = top_columns(block @ centroids.value.T, probes)
             yield rows.append_column("cells", pa.array(list(cells)))
 
     schema = "instrument_id string, days array<int>, returns array<double>, cells array<long>"
-    return index.vectors.mapInArrow(nearest_cells, schema)
+    return vectors.rows.mapInArrow(nearest_cells, schema)
 
 
 def _search(routed: DataFrame, axis: np.ndarray, peers: int, tile_rows: int) -> DataFrame:

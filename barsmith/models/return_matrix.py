@@ -13,7 +13,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.models.blocks import dense_blocks
+from barsmith.models.blocks import Batches, dense_blocks
 from barsmith.operators.timeline import plausible_returns
 
 
@@ -53,7 +53,7 @@ def sum_over_blocks(
     """
     shared = vectors.sparkSession.sparkContext.broadcast(operand)
 
-    def partial_sums(batches):
+    def partial_sums(batches: Batches) -> Batches:
         total = sum(term(block, shared.value) for _, block in dense_blocks(batches, axis))
         if np.ndim(total):
             yield pa.record_batch({"row": np.arange(len(total)), "values": list(total)})

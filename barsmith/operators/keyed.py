@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barsmith.sources.scratch import materialize
@@ -82,7 +82,7 @@ def number_in_slices(
         "slices",
     )
 
-    def copies_before(window) -> Column:
+    def copies_before(window: WindowSpec) -> Column:
         running = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return F.sum("_copies").over(running) - F.col("_copies")
 

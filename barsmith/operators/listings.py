@@ -115,7 +115,7 @@ def duplicate_series(bars: DataFrame, threshold: float = 0.5, min_bars: int = 20
 def similar_issuer_names(filers: DataFrame, threshold: float = 0.7) -> DataFrame:
     """Pairs of filer names whose trigram sets mostly agree."""
     # A fixed number of tasks, which Spark would otherwise size by the names and not their grams.
-    tasks = int(filers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = filers.sparkSession.sparkContext.defaultParallelism
     names = filers.select(normal_name("title").alias("name")).repartition(tasks, "name").distinct()
     grams = names.select("name", F.explode(trigrams("name")).alias("gram"))
     # Bands widen with the list, so that a name meets about as few unrelated ones at any size.

@@ -32,6 +32,10 @@ class Table:
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
+    def only(self, *columns: str) -> "Table":
+        """This table as seen by a reader that needs no more than ``columns``."""
+        return Table(self.name, T.StructType([f for f in self.schema if f.name in columns]))
+
     def extended(self, name: str, /, **columns: T.DataType) -> "Table":
         """Another table with these columns followed by ``columns``."""
         return declare(name, **{field.name: field.dataType for field in self.schema}, **columns)

@@ -42,13 +42,13 @@ class VersionedStore:
     def __init__(self, spark: SparkSession, folder: str, partitions: Mapping[Table, Column]):
         self.spark = spark
         self.folder = StoragePath(spark, folder)
+        self._pointers = self.folder / "_releases"
         self._partitions = partitions
 
     def current(self) -> Release:
         """The latest release; number 0 if nothing has been published."""
-        pointers = self.folder / "_releases"
-        names = pointers.names()
-        return Release(**json.loads((pointers / names[-1]).read_text())) if names else Release()
+        names = self._pointers.names()
+        return self._release(names[-1]) if names else Release()
 
     def locations(self, table: Table, release: Release | None = None) -> Parts:
         """Where a table's parts lie as of ``release``, by default the current one."""
@@ -57,7 +57,7 @@ class VersionedStore:
             plain = StoragePath(self.spark, table_path(self.folder, table))
             return {WHOLE: plain.qualified()} if plain.exists() else {}
         root = self.folder.qualified()
-        return {name: path if ":" in path else f"{root}/{path}" for name, path in parts.items()}
+        return {name: f"{root}/{path}" if _is_own(path) else path for name, path in parts.items()}
 
     def read(self, table: Table, release: Release | None = None) -> DataFrame:
         """A table as of ``release``, empty if it was never written. Old releases stay readable."""
@@ -97,9 +97,31 @@ class VersionedStore:
             earlier = tables.get(table.name, {})
             tables[table.name] = {name: earlier[name] for name in earlier if name != WHOLE} | parts
         release = Release(base.number + 1, tables, base.notes | (notes or {}))
-        pointer = self.folder / f"_releases/{release.number:010d}.json"
-        pointer.create_text(json.dumps(vars(release)))
+        (self._pointers / f"{release.number:010d}.json").create_text(json.dumps(vars(release)))
         return release
 
+    def superseded(self, keep: int = 2) -> list[str]:
+        """This store's folders that only releases before the last ``keep`` refer to.
+
+        Age says nothing here: an untouched partition stays current however old its files are.
+        """
+        if keep < 1:
+            raise ValueError("the current release must be kept")
+
+        def paths(pointers: list[str]) -> set[str]:
+            tables = (parts for name in pointers for parts in self._release(name).tables.values())
+            return {path for parts in tables for path in parts.values() if _is_own(path)}
+
+        names = self._pointers.names()
+        unused = (self.folder / path for path in paths(names[:-keep]) - paths(names[-keep:]))
+        return sorted(folder.qualified() for folder in unused if folder.exists())
+
+    def _release(self, pointer: str) -> Release:
+        return Release(**json.loads((self._pointers / pointer).read_text()))
+
     def _part(self, table: Table) -> Column:
         return F.coalesce(self._partitions[table], F.lit(0)).alias("part")
+
+
+def _is_own(path: str) -> bool:
+    return path.startswith("versions/")

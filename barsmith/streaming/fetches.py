@@ -44,6 +44,7 @@ RETRY_PAIRS = _ATTEMPTS.extended(
     "retry_pairs", retry_id=LONG, wait_seconds=DOUBLE, throttled_again=BOOLEAN
 )
 
+_SYMBOL = ("source", "vendor_symbol")
 _MICROSECOND = timedelta(microseconds=1)
 
 
@@ -87,7 +88,7 @@ class FeedHealth(LiveTable):
 class FailureEpisodes(LiveTable):
     """A symbol's failed fetches, grouped for as long as each follows the last within ``gap``."""
 
-    inputs = (LANDED_RESPONSES,)
+    inputs = (LANDED_RESPONSES.only("response_id", *_SYMBOL, "status_code", "fetched_at"),)
 
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = timedelta(hours=36)):
         super().__init__(spark, folder, FAILURE_EPISODES.name)
@@ -95,7 +96,7 @@ class FailureEpisodes(LiveTable):
         self._table = MergedTable(spark, folder, FAILURE_EPISODES)
 
     def _writer(self, responses: DataFrame) -> DataStreamWriter:
-        failures = responses.where(_failed()).drop("body")
+        failures = responses.where(_failed())
         return failures.writeStream.foreachBatch(merge_once(self._table, self._combine))
 
     def read(self) -> DataFrame:
@@ -107,21 +108,20 @@ class FailureEpisodes(LiveTable):
         Failures within one slot of the gap's length always belong together. Folding them first
         leaves a symbol with one row per slot, however often it failed.
         """
-        symbol = ("source", "vendor_symbol")
         slot = F.floor(epoch_micros("fetched_at") / self._gap_micros)
-        spells = failures.groupBy(*symbol, slot).agg(
+        spells = failures.groupBy(*_SYMBOL, slot).agg(
             F.min("fetched_at").alias("first_failure"),
             F.max("fetched_at").alias("last_failure"),
             F.count("*").alias("failures"),
             F.count_if(F.isnull("status_code")).alias("timeouts"),
         )
-        in_order = Window.partitionBy(*symbol).orderBy("first_failure")
+        in_order = Window.partitionBy(*_SYMBOL).orderBy("first_failure")
         reach = F.max("last_failure").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         return (
             episodes.unionByName(spells.select(*episodes.columns))
             .withColumn("quiet", epoch_micros("first_failure") - epoch_micros(reach))
             .withColumn("episode", F.count_if(F.col("quiet") > self._gap_micros).over(in_order))
-            .groupBy(*symbol, "episode")
+            .groupBy(*_SYMBOL, "episode")
             .agg(
                 F.min("first_failure").alias("first_failure"),
                 F.max("last_failure").alias("last_failure"),

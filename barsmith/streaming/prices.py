@@ -25,7 +25,7 @@ QUOTE_BOARD = declare("quote_board", instrument_id=STRING, quotes=ArrayType(_QUO
 class LiveGolden(LiveTable):
     """A golden table in which each stored winner competes with every bar that arrives later."""
 
-    inputs = BAR_INPUTS
+    inputs = tuple(table.only(*BAR_KEY, *BAR_VALUES, "ingest_seq") for table in BAR_INPUTS)
 
     def __init__(
         self, spark: SparkSession, folder: str, priority: Sequence[str] = DEFAULT_PRIORITY
@@ -38,7 +38,7 @@ class LiveGolden(LiveTable):
         return self._table.read()
 
     def _writer(self, *streams: DataFrame) -> DataStreamWriter:
-        bars = dated(as_bars(streams)).select(*BAR_KEY, *BAR_VALUES, "source", "ingest_seq")
+        bars = dated(as_bars(streams))
         return bars.writeStream.foreachBatch(merge_once(self._table, self._combine))
 
     def _combine(self, stored: DataFrame, bars: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ class QuoteBoard(LiveTable):
     Two days are all that has to be kept: a day that has dropped off the board can never return.
     """
 
-    inputs = BAR_INPUTS
+    inputs = tuple(table.only(*BAR_KEY, "close", "ingest_seq") for table in BAR_INPUTS)
 
     def __init__(
         self, spark: SparkSession, folder: str, priority: Sequence[str] = DEFAULT_PRIORITY
@@ -74,7 +74,7 @@ class QuoteBoard(LiveTable):
         )
 
     def _writer(self, *streams: DataFrame) -> DataStreamWriter:
-        quotes = priced(dated(as_bars(streams))).select("instrument_id", *_QUOTE.columns)
+        quotes = priced(dated(as_bars(streams)))
         return quotes.writeStream.foreachBatch(merge_once(self._table, self._combine))
 
     def _combine(self, board: DataFrame, quotes: DataFrame) -> DataFrame:

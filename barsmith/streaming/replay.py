@@ -12,6 +12,9 @@ from barsmith.sources.paths import StoragePath
 from barsmith.sources.scratch import scratch_folder
 from barsmith.sources.tables import read_table, table_path
 
+# Payloads arrive in the order of their ids, and raw rows in the order of their loads.
+_LANDING_ORDER = {LANDED_RESPONSES.name: "response_id", LANDED_FRAMES.name: "frame_id"}
+
 
 def replay(
     spark: SparkSession,
@@ -30,7 +33,7 @@ def replay(
 
     def divide(table: Table) -> None:
         rows = read_table(spark, folder, table)
-        order = F.col(_arrival_order(table)).cast("double")
+        order = F.col(_LANDING_ORDER.get(table.name, "ingest_seq")).cast("double")
         low, high = rows.agg(F.min(order), F.max(order)).first()
         bucket = F.width_bucket(order, F.lit(low), F.lit(high), F.lit(deliveries))
         divided = rows.withColumn("delivery", F.least(bucket, F.lit(deliveries)))
@@ -45,7 +48,3 @@ def replay(
                 part.move_to(StoragePath(spark, table_path(inbox, table)) / delivery)
         for stream in start_streams(inbox):
             stream.awaitTermination()
-
-
-def _arrival_order(table: Table) -> str:
-    return {LANDED_RESPONSES: "response_id", LANDED_FRAMES: "frame_id"}.get(table, "ingest_seq")

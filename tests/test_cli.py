@@ -32,6 +32,9 @@ def test_a_daily_run_can_be_queried_and_exported(spark, data, tmp_path, capsys):
     assert run("query", data, "table_scan", "--out", str(tmp_path / "out")) == 0
     assert tuples(spark.read.parquet(str(tmp_path / "out")), "close") == [(11.0,)]
 
+    assert run("superseded", data, "--keep", "1") == 0
+    assert "versions/core_dim_instrument" in capsys.readouterr().out
+
     database = Database.in_memory(spark)
     spark.conf.set("spark.barsmith.jdbc.url", database.url)
     try:

@@ -145,13 +145,16 @@ def test_a_build_leaves_years_without_raw_bars_as_they_are(spark, tmp_path, raw)
     write_part(tmp_path / "no_loads", schemas.RAW_STOOQ, [])
     write_part(raw, schemas.RAW_STOOQ, [bar()])
     core = CoreStore(spark, str(tmp_path / "core"))
-    first = core.locations(schemas.CORE_PRICES, build.build_core(raw, core).after)
+    release = build.build_core(raw, core).after
+    first, *others = (core.locations(table, release) for table in schemas.CORE_TABLES)
     build.build_core(str(tmp_path / "no_loads"), core)
     write_part(raw, schemas.RAW_STOOQ, [bar(close=2.0, load=2)])
     last = core.locations(schemas.CORE_PRICES, build.build_core(raw, core).after)
     assert {name: last[name] == first[name] for name in last} == {
         "part=1999": True, "part=2024": False,
     }
+    assert core.superseded(keep=2) == sorted(parts["whole"] for parts in others)
+    assert set(core.superseded(keep=1)) & set(first.values()) == {first["part=2024"]}
     assert tuples(core.read(schemas.CORE_PRICES), "instrument_id", "close") == [
         ("A", 1.0), ("A", 2.0), ("B", 1.0),
     ]

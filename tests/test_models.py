@@ -106,6 +106,21 @@ def test_clusters_are_tight_stable_and_numbered_by_volatility(spark, folder):
     assert within <= 0.4 * (points**2).to_numpy().sum()
 
 
+@pytest.mark.parametrize(
+    "query, verdict, rows",
+    [
+        (learned.instrument_risk_clusters, "cluster_no BETWEEN 1 AND 5", "returns"),
+        (learned.asset_class_classifier, "confidence BETWEEN 0 AND 1", "priced"),
+    ],
+)
+def test_every_awkward_instrument_with_enough_history_gets_a_verdict(
+    spark, awkward_dir, query, verdict, rows
+):
+    judged = query(spark, awkward_dir).where(verdict).select("instrument_id")
+    eligible = f"WITH {RETURNS} SELECT instrument_id FROM {rows} GROUP BY 1 HAVING count(*) >= 30"
+    assert_matches_sql(judged, awkward_dir, eligible)
+
+
 def test_identical_instruments_form_one_cluster(spark):
     rows = [bar for name in "ABC" for bar in daily_bars(name, random_walk(0))]
     clusters = risk_clusters(frame(spark, schemas.CORE_PRICES, rows))
