@@ -42,15 +42,7 @@ def similar_sets(
         F.xxhash64(*token).alias("token_hash"),
         F.concat_ws("|", *token).alias("token"),
     )
-    bands = minhash_bands(F.col("hashes"), band_count(threshold, band_width), band_width)
-    signatures = materialize(
-        tokens.groupBy("item")
-        .agg(F.sort_array(F.collect_list("token_hash")).alias("hashes"), F.count("*").alias("size"))
-        .where(F.col("size") >= min_tokens)
-        .withColumn("content", F.array(F.xxhash64("hashes"), F.xxhash64("size", "hashes")))
-        .select("item", "size", "content", bands.alias("buckets")),
-        "signatures",
-    )
+    signatures = materialize(_signatures(tokens, threshold, band_width, min_tokens), "signatures")
     firsts = lookup_table(signatures, ["content"], F.min("item").alias("first"))
     copies = signatures.join(firsts, "content")
     buckets = materialize(_shared_buckets(copies.where("item = first")), "buckets")
@@ -66,10 +58,21 @@ def similar_sets(
     return _unfold_copies(pairs, copies.select("first", "item"))
 
 
-def band_count(threshold: float, band_width: int) -> int:
-    """How many bands it takes to miss a pair at the threshold only with ``MISS_PROBABILITY``."""
+def _signatures(tokens: DataFrame, threshold: float, band_width: int, min_tokens: int) -> DataFrame:
+    """Per item, its ``size``, a 128-bit digest of its ``content`` and its MinHash ``buckets``."""
     miss_per_band = 1 - threshold**band_width
-    return math.ceil(math.log(MISS_PROBABILITY, miss_per_band)) if miss_per_band else 1
+    bands = math.ceil(math.log(MISS_PROBABILITY, miss_per_band)) if miss_per_band else 1
+    return (
+        tokens.groupBy("item")
+        .agg(F.sort_array(F.collect_list("token_hash")).alias("hashes"), F.count("*").alias("size"))
+        .where(F.col("size") >= min_tokens)
+        .select(
+            "item",
+            "size",
+            F.array(F.xxhash64("hashes"), F.xxhash64("size", "hashes")).alias("content"),
+            minhash_bands(F.col("hashes"), bands, band_width).alias("buckets"),
+        )
+    )
 
 
 def _shared_buckets(signatures: DataFrame) -> DataFrame:

@@ -46,6 +46,7 @@ RETRY_PAIRS = _ATTEMPTS.extended(
 
 _SYMBOL = ("source", "vendor_symbol")
 _MICROSECOND = timedelta(microseconds=1)
+_SECOND_MICROS = 1_000_000
 
 
 def _failed() -> Column:
@@ -64,6 +65,9 @@ class FeedHealth(LiveTable):
         self._window = F.window("fetched_at", length, step)
         self._table = MergedTable(spark, folder, FEED_HEALTH)
 
+    def read(self) -> DataFrame:
+        return self._table.read()
+
     def _writer(self, responses: DataFrame) -> DataStreamWriter:
         # The state holds one row per source and window, whatever the traffic.
         windows = (
@@ -81,9 +85,6 @@ class FeedHealth(LiveTable):
         merge = merge_once(self._table, partial(upsert, keys=["source", "window_start"]))
         return windows.writeStream.outputMode("update").foreachBatch(computed_once(merge))
 
-    def read(self) -> DataFrame:
-        return self._table.read()
-
 
 class FailureEpisodes(LiveTable):
     """A symbol's failed fetches, grouped for as long as each follows the last within ``gap``."""
@@ -95,13 +96,13 @@ class FailureEpisodes(LiveTable):
         self._gap_micros = gap // _MICROSECOND
         self._table = MergedTable(spark, folder, FAILURE_EPISODES)
 
+    def read(self) -> DataFrame:
+        return self._table.read()
+
     def _writer(self, responses: DataFrame) -> DataStreamWriter:
         failures = responses.where(_failed())
         return failures.writeStream.foreachBatch(merge_once(self._table, self._combine))
 
-    def read(self) -> DataFrame:
-        return self._table.read()
-
     def _combine(self, episodes: DataFrame, failures: DataFrame) -> DataFrame:
         """Merge stored episodes and new failures as intervals, so a late one can bridge two.
 
@@ -146,6 +147,9 @@ class RetryPairing(LiveTable):
         self._patience_micros = patience // _MICROSECOND
         self._table = MergedTable(spark, folder, RETRY_PAIRS, F.col("ingest_seq"))
 
+    def read(self) -> DataFrame:
+        return self._table.read().where("attempt = 1").drop("attempt", "micros", "throttled")
+
     def _writer(self, responses: DataFrame) -> DataStreamWriter:
         attempts = (
             ALPHAVANTAGE_PRICES.select(responses)
@@ -157,39 +161,38 @@ class RetryPairing(LiveTable):
         merge = computed_once(merge_once(self._table, self._combine))
         return attempts.writeStream.foreachBatch(merge)
 
-    def read(self) -> DataFrame:
-        return self._table.read().where("attempt = 1").drop("attempt", "micros", "throttled")
-
     def _combine(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
         attempts = stored.select(*_ATTEMPTS.columns).unionByName(arrived)
         wait = F.col("retry.micros") - F.col("micros")
-        answers = (
-            self._next_retries(attempts)
-            .where(wait <= self._patience_micros)
+        calls = (
+            _with_next_retry(attempts)
+            .withColumn("retry", F.when(wait <= self._patience_micros, F.col("retry")))
             .select(
-                *CALL_KEY,
-                "micros",
+                *_ATTEMPTS.columns,
                 F.col("retry.response_id").alias("retry_id"),
-                (wait / 1e6).alias("wait_seconds"),
+                (wait / _SECOND_MICROS).alias("wait_seconds"),
                 F.col("retry.throttled").alias("throttled_again"),
             )
         )
-        calls = attempts.where("attempt = 1").join(answers, [*CALL_KEY, "micros"], "left")
         return stack([calls, attempts.where("attempt = 2")])
 
-    def _next_retries(self, attempts: DataFrame) -> DataFrame:
-        """For each instant of a call key, the next ``retry`` in its time slot or the one after.
 
-        Attempts are folded per instant and every instant is also shown to the slot before its
-        own. A busy symbol is thus spread over its slots, and no call is paired with every retry.
-        """
-        retry = F.when(F.col("attempt") == 2, F.struct("micros", "response_id", "throttled"))
-        own_slot = F.floor(F.col("micros") / self._patience_micros)
-        from_then_on = Window.partitionBy(*CALL_KEY, "slot").orderBy(F.desc("micros"))
-        return (
-            attempts.groupBy(*CALL_KEY, "micros")
-            .agg(F.min(retry).alias("retry"))
-            .withColumn("slot", F.explode(F.array(own_slot, own_slot - 1)))
-            .withColumn("retry", F.min("retry").over(from_then_on))
-            .where(F.col("slot") == own_slot)
-        )
+def _with_next_retry(attempts: DataFrame) -> DataFrame:
+    """Each call with the first ``retry`` of its key at or after it, however much later.
+
+    This as-of match takes two steps: the rest of the call's own second, then the seconds after it.
+    Both windows run over folded rows, so a busy symbol is never gathered in one task.
+    """
+    retry = F.when(F.col("attempt") == 2, F.struct("micros", "response_id", "throttled"))
+    timed = attempts.withColumn("second", F.floor(F.col("micros") / _SECOND_MICROS))
+    second, instant = [*CALL_KEY, "second"], [*CALL_KEY, "second", "micros"]
+    rest_of_second = Window.partitionBy(*second).orderBy(F.desc("micros"))
+    later_seconds = (
+        Window.partitionBy(*CALL_KEY)
+        .orderBy(F.desc("second"))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    soon = timed.groupBy(instant).agg(F.min(F.min(retry)).over(rest_of_second).alias("soon"))
+    later = timed.groupBy(second).agg(F.min(F.min(retry)).over(later_seconds).alias("later"))
+    calls = timed.where("attempt = 1").join(soon, instant).join(later, second)
+    return calls.withColumn("retry", F.coalesce("soon", "later"))
