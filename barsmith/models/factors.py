@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.models.blocks import BLOCK_CELLS, Batches, dense_blocks
-from barsmith.models.return_matrix import day_axis, return_vectors, sum_over_blocks
+from barsmith.models.return_matrix import day_axis, fold_lone_days, return_vectors, sum_over_blocks
 from barsmith.schemas import DOUBLE, INT, STRING, declare
 from barsmith.sources.scratch import materialize
 from barsmith.sources.tables import literal_rows
@@ -36,6 +36,9 @@ def return_factors(bars: DataFrame, factors: int = 3, max_cells: int = BLOCK_CEL
         return literal_rows(bars.sparkSession, FACTOR_LOADINGS, [])
 
     axis = day_axis(vectors)
+    if len(axis) ** 2 > max_cells:
+        vectors = materialize(fold_lone_days(vectors), "return-vectors")
+        axis = day_axis(vectors)
     squares, directions = _leading_directions(vectors, axis, factors, max_cells)
     projection, shares = directions / np.sqrt(squares), squares / energy
     numbers = np.arange(1, len(squares) + 1, dtype=np.int32)
@@ -67,7 +70,7 @@ def _leading_directions(
     image = np.random.default_rng(0).standard_normal((len(axis), width))
     for _ in range(_MAX_ITERATIONS):
         basis = np.linalg.qr(image).Q
-        image = sum_over_blocks(vectors, axis, lambda block, b: block.T @ (block @ b), basis)
+        image = sum_over_blocks(vectors, axis, lambda block, b: (block @ b).T @ block, basis).T
         values, rotation = np.linalg.eigh(basis.T @ image)
         leading = np.flatnonzero(values > values[-1] * _RANK_TOLERANCE)[::-1][:count]
         values, directions = values[leading], basis @ rotation[:, leading]

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.models.blocks import Batches, dense_blocks
@@ -19,16 +19,36 @@ from barsmith.operators.timeline import plausible_returns
 
 def return_vectors(bars: DataFrame, min_returns: int = 30) -> DataFrame:
     """Per instrument, its ``days`` since 1970, its ``returns`` and their sum of squares."""
-    return (
-        plausible_returns(bars)
+    entries = plausible_returns(bars).withColumn("day", F.unix_date("trade_date"))
+    return _as_vectors(entries).where(F.size("days") >= min_returns)
+
+
+def fold_lone_days(vectors: DataFrame) -> DataFrame:
+    """Replace each vector's days that no other vector has by one day of the same energy.
+
+    No dot product changes, and one very long history no longer widens the matrix for all.
+    """
+    entries = vectors.select("instrument_id", F.inline(F.arrays_zip("days", "returns"))).toDF(
+        "instrument_id", "day", "log_return"
+    )
+    counted = entries.join(F.broadcast(entries.groupBy("day").count()), "day")
+    folded = (
+        counted.where("count = 1")
         .groupBy("instrument_id")
-        .agg(
-            F.collect_list(F.struct(F.unix_date("trade_date").alias("day"), "log_return")).alias(
-                "history"
-            ),
-            F.sum(F.col("log_return") * F.col("log_return")).alias("energy"),
-        )
-        .where(F.size("history") >= min_returns)
+        .agg(F.min("day").alias("day"), F.sqrt(_energy()).alias("log_return"))
+    )
+    return _as_vectors(counted.where("count > 1").drop("count").unionByName(folded))
+
+
+def _energy() -> Column:
+    return F.sum(F.col("log_return") * F.col("log_return"))
+
+
+def _as_vectors(entries: DataFrame) -> DataFrame:
+    history = F.collect_list(F.struct("day", "log_return"))
+    return (
+        entries.groupBy("instrument_id")
+        .agg(history.alias("history"), _energy().alias("energy"))
         .select("instrument_id", "history.day", "history.log_return", "energy")
         .toDF("instrument_id", "days", "returns", "energy")
     )

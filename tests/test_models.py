@@ -18,7 +18,15 @@ from barsmith.models.risk_clusters import risk_clusters
 from barsmith.plans import learned
 from barsmith.plans.common_sql import RAW_BARS, RETURNS
 from barsmith.plans.inputs import Inputs
-from tests.support import assert_matches_sql, assert_same_rows, connect, daily_bars, frame, tuples
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    connect,
+    daily_bars,
+    frame,
+    tuples,
+    write_part,
+)
 
 on_all_data = pytest.mark.parametrize(
     "folder", ["sample_dir", "large_sample_dir", "awkward_dir"], indirect=True
@@ -83,6 +91,14 @@ def test_factors_converge_when_the_day_axis_is_too_long_for_one_pass(spark, samp
     assert_leading_singular_vectors(loadings, return_matrix(sample_dir))
 
 
+def test_factors_with_one_history_far_longer_than_the_others(spark, tmp_path):
+    lengths = {"LONG": 3000, "A": 60, "B": 80, "C": 90, "D": 40}
+    rows = (bar for name, n in lengths.items() for bar in daily_bars(name, random_walk(n, n)))
+    write_part(tmp_path, schemas.CORE_PRICES, rows)
+    loadings = learned.return_factors(spark, str(tmp_path)).toPandas()
+    assert_leading_singular_vectors(loadings, return_matrix(str(tmp_path)))
+
+
 def test_a_matrix_of_rank_one_has_one_factor(spark):
     rows = [bar for name in "ABCD" for bar in daily_bars(name, random_walk(0))]
     loadings = return_factors(frame(spark, schemas.CORE_PRICES, rows)).toPandas()
