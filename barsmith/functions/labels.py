@@ -1,5 +1,7 @@
 """Understanding the column labels of a price frame, which differ from frame to frame."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ DROPPED = "dropped"
 # Labels of the date column, most telling first.
 DATE_LABELS = ("trade_date", "Date", "date", "index")
 
-# The labels under which each number column arrives. Only AdjClose depends on its case.
+# Patterns of the labels under which each number column arrives. Only AdjClose depends on its case.
 NUMBER_LABELS = {
     "open": "(?i:open)",
     "high": "(?i:high)",
@@ -36,21 +38,17 @@ def date_position(fields: Column) -> Column:
     return F.coalesce(F.get(F.filter(positions, lambda at: at >= 0), 0), F.lit(0))
 
 
-def number_target(field: Column) -> Column:
-    """The number column that a field stands for, or ``DROPPED``."""
-    matches = [
-        F.when(field.rlike(rf"^(?:{pattern})\z"), target)
-        for target, pattern in NUMBER_LABELS.items()
-    ]
-    return F.coalesce(*matches, F.lit(DROPPED))
+def field_targets(fields: Column, number_labels: Mapping[str, str] = NUMBER_LABELS) -> Column:
+    """For each field, the raw column that its cells go to, or ``DROPPED``."""
 
+    def target(field: Column, is_date: Column) -> Column:
+        matches = (
+            F.when(field.rlike(rf"^(?:{pattern})\z"), name)
+            for name, pattern in number_labels.items()
+        )
+        return F.coalesce(F.when(is_date, "trade_date"), *matches, F.lit(DROPPED))
 
-def field_targets(fields: Column) -> Column:
-    """For each field, the raw column that its cells go to, or ``DROPPED``."""
     return bind(
         date_position(fields),
-        lambda date_at: F.transform(
-            fields,
-            lambda field, at: F.when(at == date_at, "trade_date").otherwise(number_target(field)),
-        ),
+        lambda date_at: F.transform(fields, lambda field, at: target(field, at == date_at)),
     )

@@ -1,13 +1,13 @@
 """Yahoo downloads: tables of text cells under the vendor's own column labels."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.functions.arrays import index_of, size_or_zero
 from barsmith.functions.dates import DEFAULT_LOOKBACK_YEARS, within_lookback
-from barsmith.functions.labels import DROPPED, field_targets, label_fields
+from barsmith.functions.labels import DROPPED, NUMBER_LABELS, field_targets, label_fields
 from barsmith.functions.parsing import NAN_SPELLINGS, local_date, round_volume
 from barsmith.operators.decode.payloads import (
     EMPTY,
@@ -33,10 +33,12 @@ ACTION_FIELDS = (Field("action_date", local_date), *number_fields("dividend", "s
 ACTION_LABELS = {"Date": "action_date", "Dividends": "dividend", "Stock Splits": "split_coeff"}
 
 
-def with_price_targets(frames: DataFrame) -> DataFrame:
+def with_price_targets(
+    frames: DataFrame, number_labels: Mapping[str, str] = NUMBER_LABELS
+) -> DataFrame:
     """Add each label's ``fields`` and ``targets``: what it says and where its cells go."""
     return frames.withColumn("fields", label_fields("column_labels")).withColumn(
-        "targets", field_targets(F.col("fields"))
+        "targets", field_targets(F.col("fields"), number_labels)
     )
 
 
@@ -48,13 +50,15 @@ def with_action_targets(frames: DataFrame) -> DataFrame:
 
 
 def decode_price_frames(
-    frames: DataFrame, lookback_years: int = DEFAULT_LOOKBACK_YEARS
+    frames: DataFrame,
+    lookback_years: int = DEFAULT_LOOKBACK_YEARS,
+    number_labels: Mapping[str, str] = NUMBER_LABELS,
 ) -> DataFrame:
     """Decode price frames and keep the bars within the lookback of each frame's fetch day.
 
     Missing number columns are null. A bad row rejects its frame even if it is too old to keep.
     """
-    decoded = _decode(with_price_targets(frames), PRICE_FIELDS, pad_missing=True)
+    decoded = _decode(with_price_targets(frames, number_labels), PRICE_FIELDS, pad_missing=True)
     fetch_day = F.col("fetched_at").cast("date")
     kept = F.filter("rows", lambda row: within_lookback(row.trade_date, fetch_day, lookback_years))
     return decoded.withColumn("rows", kept)

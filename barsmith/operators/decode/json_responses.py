@@ -65,6 +65,15 @@ def is_throttled() -> Column:
     return F.when(suspect & bind(F.map_keys(json_object(body)), is_notice), True).otherwise(False)
 
 
+def series_key(members: Column) -> Column:
+    """The first of ``SERIES_KEYS`` that a body's members hold and that is not empty."""
+
+    def is_filled(key: Column) -> Column:
+        return ~last_member(members, key).isin("", "{}", "[]")
+
+    return F.get(F.filter(F.lit(list(SERIES_KEYS)), is_filled), 0)
+
+
 def choose_series(responses: DataFrame) -> DataFrame:
     """One row per first attempt with the ``series`` to decode, or the ``notice`` why there is none.
 
@@ -72,7 +81,7 @@ def choose_series(responses: DataFrame) -> DataFrame:
     the retries are shuffled; all other bodies stay where they were read.
     """
     members, parsed, throttled = F.col("members"), json_object(F.col("body")), is_throttled()
-    series = _series_text(members)
+    series = last_member(members, series_key(members))
     notice = F.when(F.isnull(members), MALFORMED).when(
         F.map_contains_key(members, ERROR_KEY), VENDOR_ERROR
     )
@@ -112,12 +121,6 @@ def decode_json_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def _series_text(members: Column) -> Column:
-    """The first series that is present and not empty, as JSON text."""
-    offered = F.transform(F.lit(list(SERIES_KEYS)), lambda key: last_member(members, key))
-    return F.get(F.filter(offered, lambda text: ~text.isin("", "{}", "[]")), 0)
-
-
 def _day_cells(day: Column) -> Column:
     """The cells of one ``(date, members)`` entry of a series in the order of ``FIELDS``.
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.functions import parsing
-from barsmith.functions.arrays import index_of
+from barsmith.functions.arrays import bind, index_of
+from barsmith.functions.json_text import json_object
 from barsmith.functions.labels import date_position
 from barsmith.operators import feeds, registry
 from barsmith.operators.conform import stack, stack_tagged
@@ -150,6 +151,20 @@ def csv_payload_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 CSV_PAYLOAD_GATE_SQL = f"WITH {XREF}, {CSV} SELECT response_id, gate FROM csv_bodies"
 
 
+def json_series_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which series each JSON response would be read from: daily, digital-currency or none."""
+    responses = Inputs(spark, data_dir).payloads(feeds.ALPHAVANTAGE_PRICES)
+    key = bind(json_object(F.col("body")), json_responses.series_key)
+    return responses.select("response_id", key.alias("series_key"))
+
+
+JSON_SERIES_FALLBACK_SQL = f"""
+WITH {XREF}, {JSON}
+SELECT response_id, min(key) FILTER (member = series AND key LIKE 'Time Series (%') AS series_key
+FROM json_responses LEFT JOIN json_members USING (response_id) GROUP BY ALL
+"""
+
+
 def _json_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return json_responses.choose_series(Inputs(spark, data_dir).payloads(feeds.ALPHAVANTAGE_PRICES))
 
@@ -174,18 +189,6 @@ _JSON_DAYS = f"""{XREF}, {JSON}, accepted_days AS (
 )"""
 
 
-def json_series_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The span of the series taken from each accepted call, be it daily or digital-currency."""
-    span = F.min("trade_date").alias("first_date"), F.max("trade_date").alias("last_date")
-    return _json_days(spark, data_dir).groupBy("response_id").agg(*span)
-
-
-JSON_SERIES_FALLBACK_SQL = f"""
-WITH {_JSON_DAYS} SELECT response_id, min(trade_date) AS first_date, max(trade_date) AS last_date
-FROM accepted_days GROUP BY ALL
-"""
-
-
 def explode_time_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date-keyed series of each accepted call as one bar per row."""
     return _json_days(spark, data_dir)

@@ -5,10 +5,13 @@ The symbol is URL-encoded, and a retry has ``.retry`` after its id. A name that
 long for the file system continues in a subfolder that starts with ``@``.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.functions.csv_text import csv_rows
+from barsmith.functions.dates import moment
 from barsmith.schemas import LANDED_FRAMES, LANDED_RESPONSES
 
 _FILE_PATH = r"/load-(-?[0-9]+)/(-?[0-9]+)(\.retry)?@([^/]*(?:/@[^/]*)*)\.\w+\z"
@@ -46,15 +49,41 @@ def read_frame_files(spark: SparkSession, folder: str, feed: str) -> DataFrame:
     )
 
 
+def frames_from_table(downloads: DataFrame, feed: str, exchange_zone: str = "UTC") -> DataFrame:
+    """A typed table with the vendor's own columns, such as saved Parquet, as frames of ``feed``.
+
+    Each row also names its download in ``frame_id``, ``vendor_symbol``, ``ingest_seq`` and
+    ``fetched_at``. A timestamp that is an instant is dated in ``exchange_zone``.
+    """
+    identity = ("frame_id", "vendor_symbol", "ingest_seq", "fetched_at")
+    # Vendor labels may hold dots or differ only in case, so they are addressed by position.
+    names = [name if name in identity else f"_{at}" for at, name in enumerate(downloads.columns)]
+    renamed = downloads.toDF(*names)
+    cells = (
+        (_wall_clock(name, exchange_zone) if kind == "timestamp" else F.col(name)).cast("string")
+        for name, kind in renamed.dtypes
+        if name not in identity
+    )
+    labels = [name for name in downloads.columns if name not in identity]
+    return (
+        renamed.groupBy(*identity)
+        .agg(F.collect_list(F.array(*cells)).alias("cells"))
+        .withColumns({"feed": F.lit(feed), "column_labels": F.lit(labels)})
+        .select(*LANDED_FRAMES.columns)
+    )
+
+
+def _wall_clock(instant: str, zone: str) -> Column:
+    utc = F.timestamp_add("MICROSECOND", F.unix_micros(instant), moment(datetime(1970, 1, 1)))
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
+
+
 def _read_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file that is named by the convention. It was fetched when it was last written."""
 
     def part(number: int) -> Column:
         return F.regexp_extract("path", _FILE_PATH, number)
 
-    written = F.timestamp_add(
-        "MICROSECOND", F.unix_micros("modificationTime"), F.lit("1970-01-01").cast("timestamp_ntz")
-    )
     files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
     tasks = files.rdd.getNumPartitions() // _SPLITS_PER_TASK
     return (
@@ -65,7 +94,7 @@ def _read_files(spark: SparkSession, folder: str) -> DataFrame:
             part(2).cast("long").alias("payload_id"),
             F.when(part(3) == "", 1).otherwise(2).alias("attempt"),
             F.try_url_decode(F.replace(part(4), F.lit("/@"))).alias("vendor_symbol"),
-            written.alias("fetched_at"),
+            _wall_clock("modificationTime", "UTC").alias("fetched_at"),
             F.col("content").cast("string").alias("body"),
         )
     )

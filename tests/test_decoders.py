@@ -1,15 +1,17 @@
 """Decoding rules, on payloads that are made up, and often corrupted on purpose, for the test."""
 
 import json
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import functions as F
 
 from barsmith.functions import parsing
+from barsmith.functions.labels import NUMBER_LABELS
 from barsmith.operators.decode.csv_responses import HEADER, decode_csv_responses
 from barsmith.operators.decode.frames import decode_action_frames, decode_price_frames
 from barsmith.operators.decode.json_responses import decode_json_responses
 from barsmith.schemas import LANDED_FRAMES, LANDED_RESPONSES, STRING, declare
+from barsmith.sources.landing import frames_from_table
 from tests.support import frame
 
 DAY = date(2024, 1, 2)
@@ -175,6 +177,23 @@ def test_price_frames(spark):
     assert outcomes(decoded) == [expected for *_, expected in cases]
 
 
+def test_further_labels_can_be_taught(spark):
+    frames = landed_frames(spark, [(["Date", "Last"], [["2024-01-02", "5"]])])
+    decoded = decode_price_frames(frames, number_labels=NUMBER_LABELS | {"close": "Close|Last"})
+    assert outcomes(decoded) == [[(DAY, None, None, None, 5, None, None)]]
+
+
+def test_a_typed_download_is_decoded_like_a_landed_frame(spark):
+    tokyo_midnight = datetime(2024, 1, 1, 15, tzinfo=UTC)
+    download = spark.createDataFrame(
+        [(7, "A.T", 1, datetime(2024, 1, 5), tokyo_midnight, 0.1 + 0.2, float("nan"), 2**53 + 1)],
+        "frame_id long, vendor_symbol string, ingest_seq long, fetched_at timestamp_ntz, "
+        "Date timestamp, `('Open', 'A.T')` double, Close double, Volume long",
+    )
+    decoded = decode_price_frames(frames_from_table(download, "prices", "Asia/Tokyo"))
+    assert outcomes(decoded) == [[(DAY, 0.1 + 0.2, None, None, None, None, 2**53 + 1)]]
+
+
 def test_lookback_is_365_days_a_year_and_ten_and_ends_before_the_fetch_day(spark):
     days = ["2021-12-30", "2021-12-31", "2022-12-30", "2022-12-31", "2024-01-09", "2024-01-10"]
     frames = landed_frames(spark, [(["Date"], [[day] for day in days])])
