@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barsmith.jobs.build import build_and_check, check_core
+from barsmith.jobs.build import build_and_check, build_report, check_core
 from barsmith.jobs.daily import run_daily
 from barsmith.jobs.ingest import ingest_all, ingest_files
 from barsmith.jobs.maintenance import compact_raw_prices
@@ -84,6 +84,7 @@ class Commands:
         build, findings = build_and_check(
             self._spark, self._raw, self._core, self._settings.priority
         )
+        build_report(CoreStore(self._spark, self._core), build).show(truncate=False)
         _show_findings(findings)
         return build.committed
 

@@ -8,7 +8,7 @@ from barsmith.schemas import CORE_TABLES, RAW_TABLES, Table
 from barsmith.session import map_concurrently
 from barsmith.sources.append_table import AppendTable
 from barsmith.sources.core_store import CoreStore
-from barsmith.sources.tables import literal_rows, read_or_empty
+from barsmith.sources.tables import literal_rows
 
 
 def ensure_tables(spark: SparkSession, raw_dir: str, core_dir: str) -> list[str]:
@@ -33,6 +33,6 @@ def copy_tables(spark: SparkSession, source: str, target: str, tables: Sequence[
     """Copy tables into another folder, so that a job can be tried without touching them."""
 
     def copy(table: Table) -> None:
-        AppendTable(spark, target, table).create(read_or_empty(spark, source, table))
+        AppendTable(spark, target, table).create(CoreStore(spark, source).read(table))
 
     map_concurrently(spark, copy, tables)

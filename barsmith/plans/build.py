@@ -11,7 +11,6 @@ from barsmith.jobs import build as build_job
 from barsmith.jobs import setup
 from barsmith.jobs.daily import run_daily
 from barsmith.operators.conform import stack_tagged
-from barsmith.operators.merge import compare_versions
 from barsmith.plans.common_sql import ACTION_EVENTS, BAR_VALUES, NEWEST_FIRST, WINNERS, findings
 from barsmith.plans.decode_sql import ALL_FEEDS
 from barsmith.plans.inputs import Inputs
@@ -98,20 +97,7 @@ INSERT_ACTIONS_SQL = f"WITH {_MERGED_ACTIONS} SELECT * FROM merged_actions"
 def build_core(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh all three core tables or none, and count what changed in the published ones."""
     core = Inputs(spark, data_dir).core_copy()
-    build = build_job.build_core(data_dir, core)
-    comparisons = {
-        table.name: compare_versions(core.read(table, build.before), core.read(table, build.after))
-        for table in schemas.CORE_TABLES
-    }
-    inserted = F.col("rows_after") - F.col("rows_before")
-    return stack_tagged(comparisons, "table_name").select(
-        "table_name",
-        F.lit(build.committed).alias("committed"),
-        "rows_before",
-        inserted.alias("rows_inserted"),
-        (F.col("new_rows") - inserted).alias("rows_changed"),
-        "rows_after",
-    )
+    return build_job.build_report(core, build_job.build_core(data_dir, core))
 
 
 BUILD_CORE_SQL = f"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from barsmith.jobs.build import build_core
 from barsmith.jobs.resume import LoadLedger, ingest_new_loads
-from barsmith.operators.conform import stack, stack_tagged
+from barsmith.operators.conform import stack_tagged
 from barsmith.operators.feeds import FEEDS, Feed
 from barsmith.operators.merge import compare_versions
 from barsmith.plans.build import BUILD_CHANGES
@@ -41,7 +41,7 @@ class _StoreThatStops(CoreStore):
     """Lets a build write its prices and instruments, but not its actions."""
 
     def stage(self, table: Table, rows: DataFrame) -> Parts:
-        if table is CORE_ACTIONS:
+        if table.name == CORE_ACTIONS.name:
             logger.info("drill: stopping before %s is written", table.name)
             raise _Stopped
         return super().stage(table, rows)
@@ -72,14 +72,15 @@ def build_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a build between its writes, restart it, repeat it, and read the tables each time."""
     core = Inputs(spark, data_dir).core_copy()
     given = {table: core.read(table) for table in CORE_TABLES}
-    views = []
-    for run_no, store in enumerate([_StoreThatStops(spark, str(core.folder)), core, core], start=1):
+    seen = {table: [] for table in CORE_TABLES}
+    for store in (_StoreThatStops(spark, str(core.folder)), core, core):
         with suppress(_Stopped):
             build_core(data_dir, store)
-        seen = {table.name: compare_versions(given[table], core.read(table)) for table in given}
-        views.append(stack_tagged(seen, "table_name").withColumn("run_no", F.lit(run_no)))
-    return stack(views).select(
-        "run_no", "table_name", F.col("rows_after").alias("row_count"), "new_rows"
+        for table, views in seen.items():
+            views.append(core.read(table))
+    compared = {table.name: compare_versions(given[table], seen[table]) for table in CORE_TABLES}
+    return stack_tagged(compared, "table_name").select(
+        F.col("version_no").alias("run_no"), "table_name", "row_count", "new_rows"
     )
 
 

@@ -5,7 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from barsmith.schemas import Table
-from barsmith.sources.tables import read_paths
 from barsmith.sources.versioned_store import Release, VersionedStore
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -29,10 +28,7 @@ class MergedTable:
 
     def read_last_merged(self) -> DataFrame:
         """All rows of the partitions that the latest merge touched."""
-        release = self.current()
-        locations = self._store.locations(self._table, release)
-        paths = [locations[name] for name in release.notes["merged"]]
-        return read_paths(self._store.spark, self._table, paths)
+        return self._store.read_rewritten(self._table, self.current())
 
     def merge(self, base: Release, changes: DataFrame, combine: Combine, notes: dict) -> Release:
         """Replace the touched partitions of ``base`` by ``combine(their rows, changes)``.
@@ -42,4 +38,4 @@ class MergedTable:
         """
         stored = self._store.read_touched(self._table, base, changes)
         parts = self._store.stage(self._table, combine(stored, changes))
-        return self._store.publish(base, {self._table: parts}, notes | {"merged": list(parts)})
+        return self._store.publish(base, {self._table: parts}, notes)

@@ -43,7 +43,7 @@ class VersionedStore:
         self.spark = spark
         self.folder = StoragePath(spark, folder)
         self._pointers = self.folder / "_releases"
-        self._partitions = partitions
+        self._partitions = {table.name: partition for table, partition in partitions.items()}
 
     def current(self) -> Release:
         """The latest release; number 0 if nothing has been published."""
@@ -63,6 +63,12 @@ class VersionedStore:
         """A table as of ``release``, empty if it was never written. Old releases stay readable."""
         return read_paths(self.spark, table, list(self.locations(table, release).values()))
 
+    def read_rewritten(self, table: Table, release: Release) -> DataFrame:
+        """The rows of the parts that are new in ``release``."""
+        previous = self._release(_pointer(release.number - 1)) if release.number > 1 else Release()
+        old, new = (set(self.locations(table, each).values()) for each in (previous, release))
+        return read_paths(self.spark, table, sorted(new - old))
+
     def read_touched(self, table: Table, release: Release, changes: DataFrame) -> DataFrame:
         """All stored rows of the parts that merging ``changes`` would replace."""
         locations = self.locations(table, release)
@@ -77,7 +83,7 @@ class VersionedStore:
         """Write the next content of the parts that ``rows`` fall into, where no reader looks."""
         version = f"versions/{unique_name(table.name)}"
         target, rows = self.folder / version, rows.to(table.schema)
-        if table in self._partitions:
+        if table.name in self._partitions:
             rows.select("*", self._part(table)).write.partitionBy("part").parquet(str(target))
             if names := target.names():
                 return {name: f"{version}/{name}" for name in names}
@@ -97,7 +103,7 @@ class VersionedStore:
             earlier = tables.get(table.name, {})
             tables[table.name] = {name: earlier[name] for name in earlier if name != WHOLE} | parts
         release = Release(base.number + 1, tables, base.notes | (notes or {}))
-        (self._pointers / f"{release.number:010d}.json").create_text(json.dumps(vars(release)))
+        (self._pointers / _pointer(release.number)).create_text(json.dumps(vars(release)))
         return release
 
     def superseded(self, keep: int = 2) -> list[str]:
@@ -120,7 +126,11 @@ class VersionedStore:
         return Release(**json.loads((self._pointers / pointer).read_text()))
 
     def _part(self, table: Table) -> Column:
-        return F.coalesce(self._partitions[table], F.lit(0)).alias("part")
+        return F.coalesce(self._partitions[table.name], F.lit(0)).alias("part")
+
+
+def _pointer(number: int) -> str:
+    return f"{number:010d}.json"
 
 
 def _is_own(path: str) -> bool:

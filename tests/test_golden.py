@@ -93,7 +93,8 @@ def test_an_upsert_overwrites_with_nulls_and_keeps_unmatched_rows(spark):
         spark, schemas.CORE_PRICES, [("AAA", JAN3, 1, 1, 1, 1, 1, 1, "alphavantage"), kept]
     )
     incoming = rows_of(spark, schemas.CORE_PRICES, GOLDEN)
-    assert tuples(upsert(stored, incoming, schemas.BAR_KEY)) == [*GOLDEN, kept]
+    expected = [(*row, row[:2] == ("AAA", JAN3)) for row in (*GOLDEN, kept)]
+    assert tuples(upsert(stored, incoming, schemas.BAR_KEY)) == expected
 
 
 def test_a_hand_kept_currency_survives_the_dimension_refresh(spark):
@@ -103,8 +104,8 @@ def test_a_hand_kept_currency_survives_the_dimension_refresh(spark):
     incoming = incoming_instruments(bars_of(spark, RAW))
     label = "alphavantage>stooq>yahoo"
     assert tuples(upsert(stored, incoming, ["instrument_id"], update=["source_primary"])) == [
-        ("0001.HK", label, None), ("AAA", label, "USD"), ("BBB", label, None),
-        ("OLD", "manual", "EUR"),
+        ("0001.HK", label, None, False), ("AAA", label, "USD", True), ("BBB", label, None, False),
+        ("OLD", "manual", "EUR", False),
     ]
 
 

@@ -149,7 +149,9 @@ def test_a_build_leaves_years_without_raw_bars_as_they_are(spark, tmp_path, raw)
     first, *others = (core.locations(table, release) for table in schemas.CORE_TABLES)
     build.build_core(str(tmp_path / "no_loads"), core)
     write_part(raw, schemas.RAW_STOOQ, [bar(close=2.0, load=2)])
-    last = core.locations(schemas.CORE_PRICES, build.build_core(raw, core).after)
+    outcome = build.build_core(raw, core)
+    assert (schemas.CORE_PRICES.name, True, 3, 0, 1, 3) in tuples(build.build_report(core, outcome))
+    last = core.locations(schemas.CORE_PRICES, outcome.after)
     assert {name: last[name] == first[name] for name in last} == {
         "part=1999": True, "part=2024": False,
     }
