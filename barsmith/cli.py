@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,6 +28,7 @@ from barsmith.streaming.fetches import FailureEpisodes, FeedHealth, RetryPairing
 from barsmith.streaming.ingest import StreamingIngest
 from barsmith.streaming.prices import LiveGolden, QuoteBoard
 from barsmith.streaming.quality import QualityMonitor
+from barsmith.streaming.runner import await_all
 
 _LIVE_TABLES = ("golden", "quotes", "quality", "actions", "health", "failures", "retries")
 
@@ -75,8 +76,8 @@ class Commands:
     def stream(self) -> bool:
         """Append payloads as they land, each exactly once."""
         job = StreamingIngest(self._spark, self._raw, self._registry(), self._feeds)
-        for stream in job.start(self._landing, self._args.every):
-            stream.awaitTermination()
+        await_all(job.start(self._landing, self._args.every))
+        job.log_rejections()
         return True
 
     def build(self) -> bool:
@@ -184,7 +185,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("queries", help="List the ready-made queries.")
 
-    def command(method) -> argparse.ArgumentParser:
+    def command(method: Callable[[Commands], bool]) -> argparse.ArgumentParser:
         sub = commands.add_parser(method.__name__.replace("_", "-"), help=method.__doc__)
         sub.set_defaults(method=method)
         sub.add_argument("data", help="the folder that holds the tables")

@@ -12,8 +12,8 @@ from barsmith.operators.conform import conform
 from barsmith.operators.decode import frames
 from barsmith.operators.decode.csv_responses import decode_csv_responses
 from barsmith.operators.decode.json_responses import decode_json_responses
-from barsmith.operators.decode.payloads import OK, PAYLOAD_KEY, UNREGISTERED, explode_rows
-from barsmith.operators.registry import resolve_instruments, with_registered
+from barsmith.operators.decode.payloads import EMPTY, OK, PAYLOAD_KEY, UNREGISTERED, explode_rows
+from barsmith.operators.registry import mapped_entries, resolve_instruments, with_registered
 from barsmith.schemas import Table
 from barsmith.vendors import ALPHAVANTAGE, STOOQ, YAHOO
 
@@ -54,6 +54,25 @@ class Feed:
             .select(F.lit(self.name).alias("feed"), *PAYLOAD_KEY, F.col("status").alias("reason"))
         )
 
+    def to_refetch(self, decoded: DataFrame, registry: DataFrame) -> DataFrame:
+        """The registered symbols whose latest load was not answered, or that were never fetched.
+
+        An empty payload is an answer. ``reason`` is that of the load's last payload.
+        """
+        is_answer = F.col("status").isin(OK, EMPTY)
+        latest = decoded.groupBy("vendor_symbol").agg(
+            F.max("ingest_seq").alias("last_seq"),
+            F.max(F.when(is_answer, F.col("ingest_seq"))).alias("last_answered_seq"),
+            F.max_by("status", F.struct("ingest_seq", "payload_id")).alias("reason"),
+        )
+        symbols = mapped_entries(registry, [self.vendor]).select("vendor_symbol").distinct()
+        return (
+            symbols.join(latest, "vendor_symbol", "left")
+            .where("last_answered_seq IS NULL OR last_answered_seq < last_seq")
+            .fillna({"reason": "never_fetched"})
+            .select(F.lit(self.name).alias("feed"), "*")
+        )
+
 
 YAHOO_PRICES = Feed(
     name="yahoo_prices",

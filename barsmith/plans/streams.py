@@ -36,6 +36,7 @@ def stream_ingest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds = (YAHOO_PRICES, STOOQ_PRICES, ALPHAVANTAGE_PRICES)
     job = StreamingIngest(spark, raw_dir, Inputs(spark, data_dir).registry(), feeds)
     replay(spark, data_dir, (schemas.LANDED_RESPONSES, schemas.LANDED_FRAMES), job.start)
+    job.log_rejections()
     bars = Inputs(spark, raw_dir).raw_bars()
     return bars.select(*schemas.RAW_YAHOO.columns).drop("currency")
 

@@ -1,5 +1,6 @@
 """Decoding payloads as they land and appending their rows to the raw tables exactly once."""
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 
@@ -16,6 +17,8 @@ from barsmith.sources.append_table import AppendTable
 from barsmith.sources.scratch import materialize
 from barsmith.streaming.runner import read_stream, start
 
+logger = logging.getLogger(__name__)
+
 # Throttled calls and retries, kept because either may land batches after the other.
 RETRY_LOG = LANDED_RESPONSES.extended("retry_log", batch_id=LONG)
 
@@ -52,6 +55,10 @@ class StreamingIngest:
         )
         return AppendTable(self._spark, self._raw_dir, REJECTED_PAYLOADS).read().union(waiting)
 
+    def log_rejections(self) -> None:
+        for feed, reason, count in self.rejections().groupBy("feed", "reason").count().collect():
+            logger.info("%s: %d payloads are %s in %s", feed, count, reason, self._raw_dir)
+
     def _store_batch(self, feed: Feed, payloads: DataFrame, batch_id: int) -> None:
         if feed.name == ALPHAVANTAGE_PRICES.name:
             decoded = feed.decode(self._with_earlier_attempts(payloads, batch_id))

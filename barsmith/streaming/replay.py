@@ -11,6 +11,7 @@ from barsmith.session import map_concurrently
 from barsmith.sources.paths import StoragePath
 from barsmith.sources.scratch import scratch_folder
 from barsmith.sources.tables import read_table, table_path
+from barsmith.streaming.runner import await_all
 
 # Payloads arrive in the order of their ids, and raw rows in the order of their loads.
 _LANDING_ORDER = {LANDED_RESPONSES.name: "response_id", LANDED_FRAMES.name: "frame_id"}
@@ -46,5 +47,4 @@ def replay(
         for table in tables:
             if (part := work / table.name / delivery).exists():
                 part.move_to(StoragePath(spark, table_path(inbox, table)) / delivery)
-        for stream in start_streams(inbox):
-            stream.awaitTermination()
+        await_all(start_streams(inbox))

@@ -36,6 +36,17 @@ def start(writer: DataStreamWriter, folder: str, name: str, every: str | None) -
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
+def await_all(streams: Sequence[StreamingQuery]) -> None:
+    """Wait until all streams have ended. The first to fail stops the others and raises."""
+    try:
+        running = list(streams)
+        while running:
+            running = [stream for stream in running if not stream.awaitTermination(1)]
+    finally:
+        for stream in streams:
+            stream.stop()
+
+
 class LiveTable(ABC):
     """A table in ``folder`` that one stream keeps current from the ``inputs`` of another folder."""
 
@@ -70,12 +81,16 @@ def as_bars(streams: Sequence[DataFrame]) -> DataFrame:
 def merge_once(table: MergedTable, combine: Combine) -> BatchHandler:
     """A ``foreachBatch`` function that merges each batch into ``table``.
 
-    The batch number is published with the rows, so a batch that is replayed is skipped.
+    The batch number is published with the rows, so a batch that is replayed is skipped. A
+    checkpoint that was reset raises, because its batch numbers would stand for other rows.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         base = table.current()
-        if batch_id > base.notes.get("batch_id", -1):
+        merged_id = base.notes.get("batch_id", -1)
+        if batch_id < merged_id:
+            raise RuntimeError(f"the checkpoint is at batch {batch_id}, the table at {merged_id}")
+        if batch_id > merged_id:
             table.merge(base, batch, combine, {"batch_id": batch_id})
 
     return merge

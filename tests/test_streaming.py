@@ -19,7 +19,7 @@ from barsmith.streaming.fetches import FailureEpisodes, FeedHealth, RetryPairing
 from barsmith.streaming.ingest import StreamingIngest
 from barsmith.streaming.prices import LiveGolden, QuoteBoard
 from barsmith.streaming.quality import QualityMonitor
-from barsmith.streaming.runner import LiveTable
+from barsmith.streaming.runner import LiveTable, merge_once
 from tests.support import assert_matches_sql, frame, tuples, write_part
 
 
@@ -131,3 +131,14 @@ def test_a_late_failure_joins_two_episodes(spark, tmp_path):
 
     assert episode_sizes_after(0, 72) == [(1,), (1,)]
     assert episode_sizes_after(36) == [(3,)]
+
+
+def test_a_lost_checkpoint_is_noticed_and_no_batch_is_silently_skipped(spark, tmp_path):
+    numbers = schemas.declare("numbers", id=schemas.LONG)
+    table = MergedTable(spark, str(tmp_path), numbers)
+    merge = merge_once(table, lambda stored, batch: stored.union(batch))
+    for batch_id in (0, 1, 1):
+        merge(spark.range(1), batch_id)
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        merge(spark.range(1), 0)
+    assert table.read().count() == 2
