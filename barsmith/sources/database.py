@@ -44,6 +44,9 @@ class Database:
         """A new embedded Derby database. Only this process sees it, so a cluster cannot use it."""
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise ValueError(f"set {SETTING_PREFIX}url to a database that all executors can reach")
+        # Derby would otherwise leave a log file in the working directory.
+        settings = spark._jvm.System.getProperties()
+        settings.putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
         # Further writers would only queue for Derby's latches.
         return cls(f"jdbc:derby:memory:{unique_name('barsmith')};create=true", connections=2)
 

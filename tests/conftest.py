@@ -11,8 +11,7 @@ from tests.awkward import write_awkward_tables, write_empty_tables
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    derby_log = tmp_path_factory.mktemp("derby") / "derby.log"
+def spark() -> SparkSession:
     session = build_session(
         "local[*]",
         {
@@ -20,7 +19,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             # A zone with an odd offset and daylight saving, on which no result may depend.
             "spark.sql.session.timeZone": "Pacific/Chatham",
             "spark.driver.memory": "8g",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={derby_log}",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
