@@ -16,7 +16,7 @@ INCREMENTAL_GOLDEN = CORE_PRICES.extended(
 
 
 class IncrementalGolden:
-    """A golden table that equals a full rebuild without reading old raw rows again.
+    """A golden table that equals a full rebuild without ranking old raw rows again.
 
     Each bar keeps its vendor and load, which is all that a later row has to beat. The table is
     partitioned by year, and years that no new load touches are neither read nor written.

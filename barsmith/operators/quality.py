@@ -18,14 +18,20 @@ CHECK_MESSAGES = {
 TALLIES = ("raw_rows", "null_fields", "non_positive_ohlc", "bad_rows")
 
 
+def row_tallies(bars: DataFrame, *groups: str) -> DataFrame:
+    """Each bar as its ``groups``, its key and what it adds to each of the ``TALLIES``."""
+    flags = (F.lit(True), has_null_field(), has_non_positive_price(), is_bad_bar())
+    counts = (flag.cast("long").alias(name) for name, flag in zip(TALLIES, flags, strict=True))
+    return bars.select(*groups, *BAR_KEY, *counts)
+
+
+def sum_by_key(tallies: DataFrame, *groups: str) -> DataFrame:
+    return tallies.groupBy(*groups, *BAR_KEY).agg(*(F.sum(name).alias(name) for name in TALLIES))
+
+
 def key_tallies(bars: DataFrame, *groups: str) -> DataFrame:
-    """The ``TALLIES`` of each key within ``groups``. Tallies of separate batches add up."""
-    return bars.groupBy(*groups, *BAR_KEY).agg(
-        F.count("*").alias("raw_rows"),
-        F.count_if(has_null_field()).alias("null_fields"),
-        F.count_if(has_non_positive_price()).alias("non_positive_ohlc"),
-        F.count_if(is_bad_bar()).alias("bad_rows"),
-    )
+    """The ``TALLIES`` of each key within ``groups``."""
+    return sum_by_key(row_tallies(bars, *groups), *groups)
 
 
 def check_totals() -> list[Column]:

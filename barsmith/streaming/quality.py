@@ -6,8 +6,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from barsmith.functions.bars import is_bad_bar
 from barsmith.operators.keyed import null_safe_join
-from barsmith.operators.quality import CHECK_MESSAGES, TALLIES, check_totals, key_tallies
-from barsmith.schemas import BAR_KEY, DATE, LONG, RAW_ALPHAVANTAGE, STRING, declare
+from barsmith.operators.quality import (
+    CHECK_MESSAGES,
+    TALLIES,
+    check_totals,
+    row_tallies,
+    sum_by_key,
+)
+from barsmith.schemas import DATE, LONG, RAW_ALPHAVANTAGE, STRING, declare
 from barsmith.session import run_concurrently
 from barsmith.sources.append_table import AppendTable
 from barsmith.sources.merged_table import MergedTable
@@ -62,11 +68,7 @@ class QualityMonitor(LiveTable):
 
 
 def _add_tallies(stored: DataFrame, bars: DataFrame) -> DataFrame:
-    return (
-        stored.unionByName(key_tallies(bars, "source"))
-        .groupBy("source", *BAR_KEY)
-        .agg(*(F.sum(name).alias(name) for name in TALLIES))
-    )
+    return sum_by_key(stored.unionByName(row_tallies(bars, "source")), "source")
 
 
 def _recount_days(stored: DataFrame, tallies: DataFrame) -> DataFrame:
