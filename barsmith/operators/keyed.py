@@ -40,6 +40,11 @@ def lookup_table(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> D
     return grouped.select("_key.*", *grouped.columns[1:])
 
 
+def lookup_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct keys of ``rows`` as a ``lookup_table``."""
+    return lookup_table(rows, keys, F.count("*")).select(*keys)
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str], hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """The keys with roughly ``hot_rows`` rows or more.
 

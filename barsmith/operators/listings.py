@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from barsmith.functions.identifiers import normal_cik, normal_name, normal_ticker, trigrams
 from barsmith.operators.graphs import connected_components, follow_to_roots
-from barsmith.operators.keyed import lookup_table
-from barsmith.operators.registry import mapped_entries
+from barsmith.operators.keyed import lookup_keys, lookup_table
+from barsmith.operators.registry import symbol_xref
 from barsmith.operators.similarity import similar_sets
 from barsmith.operators.timeline import priced
 
@@ -41,15 +41,11 @@ def enrich_with_issuer(dimension: DataFrame, filers: DataFrame) -> DataFrame:
     )
 
 
-def _registered_ids(registry: DataFrame) -> DataFrame:
-    return lookup_table(registry, ["instrument_id"], F.count("*")).select("instrument_id")
-
-
 def _home_links(registry: DataFrame) -> DataFrame:
     """The ``(instrument_id, home_id)`` entries whose home is another registered id."""
-    homes = _registered_ids(registry).toDF("home_id")
-    links = registry.where("instrument_id <> home_id").join(homes, "home_id", "semi")
-    return links.select("instrument_id", "home_id")
+    homes = lookup_keys(registry, ["instrument_id"]).toDF("home_id")
+    links = registry.where("instrument_id <> home_id").select("instrument_id", "home_id").distinct()
+    return links.join(homes, "home_id", "semi").select(*links.columns)
 
 
 def listing_families(registry: DataFrame, filers: DataFrame) -> DataFrame:
@@ -58,13 +54,13 @@ def listing_families(registry: DataFrame, filers: DataFrame) -> DataFrame:
     Ids that share something are linked to the smallest of them and not to each other, so a filer
     of n funds adds n links.
     """
-    ids = _registered_ids(registry)
+    ids = lookup_keys(registry, ["instrument_id"])
     filed = (
         ids.withColumn("ticker", normal_ticker("instrument_id"))
         .join(filer_tickers(filers), "ticker")
         .select("instrument_id", F.lit("filer"), "cik")
     )
-    traits = mapped_entries(registry).union(filed).toDF("instrument_id", "kind", "trait")
+    traits = symbol_xref(registry).union(filed).toDF("instrument_id", "kind", "trait")
     hubs = lookup_table(traits, ["kind", "trait"], F.min("instrument_id").alias("hub"))
     shared = traits.join(hubs, ["kind", "trait"]).select("instrument_id", "hub")
 
@@ -86,7 +82,7 @@ def ultimate_homes(registry: DataFrame) -> DataFrame:
     is_primary = F.isnull("node")
     status = F.when(is_primary, "primary").when(F.isnull("root"), "loop").otherwise("secondary")
     return (
-        _registered_ids(registry)
+        lookup_keys(registry, ["instrument_id"])
         .join(chains, F.col("instrument_id") == F.col("node"), "left")
         .select(
             "instrument_id",

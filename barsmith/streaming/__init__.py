@@ -1,7 +1,7 @@
 """Structured Streaming jobs over folders into which Parquet files keep arriving.
 
 Vendors correct bars weeks later, so no job uses a watermark and no row is ever too late. Whatever
-grows with the bars or the payloads lives in the job's own Parquet table; Spark's state store holds
-only time windows and distinct corporate actions. Each job keeps its checkpoint in its output
-folder and can be stopped and started again at any point.
+grows with the data lives in the job's own Parquet table; Spark's state store holds only time
+windows. Each job keeps its checkpoint in its output folder and can be stopped and started again at
+any point.
 """

@@ -9,7 +9,7 @@ from barsmith.operators.keyed import null_safe_join
 from barsmith.schemas import ACTION_KEY, CORE_ACTIONS, RAW_ACTIONS, STRING
 from barsmith.sources.append_table import AppendTable
 from barsmith.sources.core_store import CoreStore
-from barsmith.streaming.runner import LiveTable, computed_once
+from barsmith.streaming.runner import LiveTable
 
 ACTION_NOTICES = CORE_ACTIONS.extended("action_notices", notice=STRING)
 
@@ -22,7 +22,11 @@ def action_notices(events: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 class ActionAnnouncer(LiveTable):
-    """Notices of what ``core`` lacks. Loads repeat old actions, which the stream's state drops."""
+    """Notices of what ``core`` lacks, each given once although every load repeats old actions.
+
+    The notices themselves are the memory. A streaming ``dropDuplicates`` would keep a second copy
+    of them, and would send all repeats of one action to one task.
+    """
 
     inputs = (RAW_ACTIONS,)
 
@@ -35,8 +39,9 @@ class ActionAnnouncer(LiveTable):
         return self._notices.read()
 
     def _writer(self, raw: DataFrame) -> DataStreamWriter:
-        first_sightings = action_events(raw).dropDuplicates()
-        return first_sightings.writeStream.foreachBatch(computed_once(self._announce))
+        return action_events(raw).writeStream.foreachBatch(self._announce)
 
     def _announce(self, events: DataFrame, batch_id: int) -> None:
-        self._notices.append(action_notices(events, self._core.read(CORE_ACTIONS)), str(batch_id))
+        unannounced = null_safe_join(events.distinct(), self.read(), events.columns, "left_anti")
+        notices = action_notices(unannounced, self._core.read(CORE_ACTIONS))
+        self._notices.append(notices, str(batch_id))

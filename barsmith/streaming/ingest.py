@@ -12,6 +12,7 @@ from barsmith.jobs.ingest import store_decoded
 from barsmith.operators.decode.json_responses import CALL_KEY, is_throttled
 from barsmith.operators.decode.payloads import THROTTLED
 from barsmith.operators.feeds import ALPHAVANTAGE_PRICES, FEEDS, Feed
+from barsmith.operators.keyed import lookup_keys
 from barsmith.schemas import LANDED_RESPONSES, LONG, REJECTED_PAYLOADS
 from barsmith.sources.append_table import AppendTable
 from barsmith.sources.scratch import materialize
@@ -73,7 +74,7 @@ class StreamingIngest:
         earlier = (
             self._retry_log.read()
             .where((F.col("batch_id") < batch_id) & (F.col("ingest_seq") >= oldest_load))
-            .join(responses.select(*CALL_KEY).distinct(), list(CALL_KEY), "semi")
+            .join(lookup_keys(responses, CALL_KEY), list(CALL_KEY), "semi")
             .select(*responses.columns)
         )
         attempt = F.col("attempt")
@@ -84,5 +85,5 @@ class StreamingIngest:
 
 
 def _unanswered(attempts: DataFrame) -> DataFrame:
-    retried = attempts.where("attempt = 2").select(*CALL_KEY).distinct()
+    retried = lookup_keys(attempts.where("attempt = 2"), CALL_KEY)
     return attempts.where("attempt = 1").join(retried, list(CALL_KEY), "anti")

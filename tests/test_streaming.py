@@ -19,7 +19,7 @@ from barsmith.streaming.fetches import FailureEpisodes, FeedHealth, RetryPairing
 from barsmith.streaming.ingest import StreamingIngest
 from barsmith.streaming.prices import LiveGolden, QuoteBoard
 from barsmith.streaming.quality import QualityMonitor
-from barsmith.streaming.runner import LiveTable, merge_once
+from barsmith.streaming.runner import LiveTable, await_all, merge_once
 from tests.support import assert_matches_sql, frame, tuples, write_part
 
 
@@ -142,3 +142,16 @@ def test_a_lost_checkpoint_is_noticed_and_no_batch_is_silently_skipped(spark, tm
     with pytest.raises(RuntimeError, match="checkpoint"):
         merge(spark.range(1), 0)
     assert table.read().count() == 2
+
+
+def test_one_failing_stream_stops_the_others(spark, tmp_path):
+    write_part(tmp_path / "good", schemas.LANDED_RESPONSES, [])
+    (tmp_path / "bad/landed_responses.parquet").mkdir(parents=True)
+    (tmp_path / "bad/landed_responses.parquet/part-0.parquet").write_text("not Parquet")
+    running = [
+        FailureEpisodes(spark, str(tmp_path / f"{name}-out")).start(str(tmp_path / name), "1 hour")
+        for name in ("good", "bad")
+    ]
+    with pytest.raises(StreamingQueryException):
+        await_all(running)
+    assert not any(stream.isActive for stream in running)
