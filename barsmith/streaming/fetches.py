@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from barsmith.functions.dates import epoch_micros
 from barsmith.operators.conform import stack
@@ -22,6 +22,7 @@ from barsmith.schemas import (
     TIMESTAMP,
     declare,
 )
+from barsmith.session import setting
 from barsmith.sources.merged_table import MergedTable
 from barsmith.streaming.runner import LiveTable, computed_once, merge_once
 
@@ -65,11 +66,18 @@ class FeedHealth(LiveTable):
         self._window = F.window("fetched_at", length, step)
         self._table = MergedTable(spark, folder, FEED_HEALTH)
 
+    def start(
+        self, source_dir: str, every: str | None = None, max_files: int | None = None
+    ) -> StreamingQuery:
+        # The state holds one row per source and window, whatever the traffic. Spark would give it
+        # one store per shuffle partition, and write each of them in every batch.
+        with setting(self._spark, "spark.sql.shuffle.partitions", "4"):
+            return super().start(source_dir, every, max_files)
+
     def read(self) -> DataFrame:
         return self._table.read()
 
     def _writer(self, responses: DataFrame) -> DataStreamWriter:
-        # The state holds one row per source and window, whatever the traffic.
         windows = (
             responses.withColumn("bytes", F.coalesce(F.octet_length("body"), F.lit(0)))
             .groupBy("source", self._window)
