@@ -10,34 +10,50 @@ from barsmith.schemas import BAR_KEY
 
 
 def rolling_indicators(values: DataFrame) -> DataFrame:
-    """Moving averages, the one-year high and recent volatility. Windows count bars, not days."""
+    """Moving averages, the one-year high and recent volatility. Windows count bars, not days.
 
-    def once_filled(aggregate: Column, bars: int, skipped: int = 0) -> Column:
-        return F.when(F.col("bar_no") >= bars + skipped, aggregate.over(_last(bars)))
+    Spark rescans a sliding frame for every row, so long frames are tiled from short ones.
+    """
+
+    def from_bar(first: int, value: Column) -> Column:
+        return F.when(F.col("bar_no") >= first, value)
+
+    def moving_average(bars: int) -> Column:
+        return from_bar(bars, sum(_tiles("sum_10", 10, bars)) / bars)
 
     numbered = values.withColumns(
         {
             "bar_no": F.row_number().over(by_date()),
             "log_return": F.log(F.try_divide("value", F.lag("value").over(by_date()))),
-            "high_18": F.max("value").over(_last(18)),
+            "sum_10": F.sum("value").over(_last(10)),
+            "high_10": F.max("value").over(_last(10)),
         }
     )
-    # Spark rescans a sliding frame for every row, so the year is covered by 14 frames of 18 bars.
-    year_high = F.greatest(*(F.lag("high_18", back).over(by_date()) for back in range(0, 252, 18)))
-    daily_volatility = once_filled(F.stddev_samp("log_return"), 20, skipped=1)
+    daily_volatility = F.stddev_samp("log_return").over(_last(20))
     windowed = numbered.withColumns(
         {
-            "sma_20": once_filled(F.avg("value"), 20),
-            "sma_50": once_filled(F.avg("value"), 50),
-            "high_252": year_high,
-            "volatility_20": daily_volatility * math.sqrt(TRADING_DAYS_PER_YEAR),
+            "sma_20": moving_average(20),
+            "sma_50": moving_average(50),
+            "high_50": F.greatest(*_tiles("high_10", 10, 50)),
+            "volatility_20": from_bar(21, daily_volatility * math.sqrt(TRADING_DAYS_PER_YEAR)),
         }
     )
-    return _with_exponential_average(windowed, "ema_20", span=20).select(
-        *BAR_KEY, "value", "sma_20", "sma_50", "ema_20", "high_252", "volatility_20"
+    return (
+        _with_exponential_average(windowed, "ema_20", span=20)
+        .withColumn("high_252", F.greatest(*_tiles("high_50", 50, 252)))
+        .select(*BAR_KEY, "value", "sma_20", "sma_50", "ema_20", "high_252", "volatility_20")
     )
 
 
+def _tiles(name: str, tile_bars: int, bars: int) -> list[Column]:
+    """Values of ``name``, which spans ``tile_bars`` bars, that together span the last ``bars``.
+
+    The oldest two overlap unless ``bars`` is a multiple of ``tile_bars``.
+    """
+    oldest = bars - tile_bars
+    return [F.lag(name, back).over(by_date()) for back in (*range(0, oldest, tile_bars), oldest)]
+
+
 def _last(bars: int) -> WindowSpec:
     return by_date().rowsBetween(1 - bars, Window.currentRow)
 
