@@ -23,7 +23,7 @@ def _write(rows: DataFrame, folder: str, table: Table) -> DataFrame:
 def compact_raw_prices(spark: SparkSession, raw_dir: str, out_dir: str) -> dict[str, DataFrame]:
     """Fold identical redeliveries into one row, and return the written tables by vendor.
 
-    A folded row keeps its latest ``ingest_seq``, so ``out_dir`` builds the same golden copy as
+    A folded row keeps its latest ``ingest_seq``, so ``out_dir`` builds the same golden bars as
     ``raw_dir``. It also has its ``first_seq`` and its number of ``copies``.
     """
     feeds = read_price_feeds(spark, raw_dir)

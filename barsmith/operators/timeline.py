@@ -69,12 +69,12 @@ def interleave(bars: DataFrame, actions: DataFrame) -> DataFrame:
 
 
 def with_step_actions(bars: DataFrame, actions: DataFrame) -> DataFrame:
-    """Add what happened on the step from the previous bar up to and including each bar.
+    """Add what happened on the step from the previous close up to and including each bar.
 
-    ``previous_date`` and ``previous_close`` describe that bar, ``cash`` sums the payments and
+    ``previous_date`` and ``previous_close`` describe that close, ``cash`` sums the payments and
     ``ratio`` multiplies the splits. ``payments`` lists the paying days themselves.
     """
-    is_bar = F.col("is_bar")
+    closed_on = F.when(F.isnotnull("close"), F.col("trade_date"))
     earlier = (
         Window.partitionBy("instrument_id")
         .orderBy("trade_date", "is_bar")
@@ -86,7 +86,7 @@ def with_step_actions(bars: DataFrame, actions: DataFrame) -> DataFrame:
         interleave(bars, actions)
         .withColumns(
             {
-                "previous_date": F.max(F.when(is_bar, F.col("trade_date"))).over(earlier),
+                "previous_date": F.max(closed_on).over(earlier),
                 "previous_close": F.last("close", ignorenulls=True).over(earlier),
             }
         )
@@ -97,7 +97,7 @@ def with_step_actions(bars: DataFrame, actions: DataFrame) -> DataFrame:
                 "ratio": product_over("ratio", step),
             }
         )
-        .where(is_bar)
+        .where("is_bar")
         .drop("is_bar")
     )
 

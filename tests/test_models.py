@@ -242,6 +242,17 @@ def test_planted_faults_are_ranked_for_review_and_a_recorded_split_is_not(spark)
     assert dict(row[1:] for row in queue[1:]) == {"I1": "volume", "I2": "range", "I3": "null_close"}
 
 
+def test_a_split_on_a_day_without_a_close_still_explains_the_next_move(spark):
+    closes = random_walk(0, 120) / np.where(np.arange(120) < 50, 1, 4)
+    bars = [*daily_bars("A", closes), *daily_bars("B", random_walk(1, 120))]
+    bars[50]["close"] = None
+    split = {"instrument_id": "A", "action_date": bars[50]["trade_date"], "split_coeff": 4.0}
+    scores = anomaly_scores(
+        frame(spark, schemas.CORE_PRICES, bars), frame(spark, schemas.CORE_ACTIONS, [split])
+    )
+    assert tuples(scores.dropna(), "main_reason") == [("null_close",)]
+
+
 def test_every_awkward_bar_gets_a_finite_score(spark, awkward_dir):
     scores = learned.bar_anomaly_scores(spark, awkward_dir).toPandas()
     assert len(scores) == Inputs(spark, awkward_dir).prices().count()
