@@ -6,12 +6,15 @@
 3. The sets of a bucket become candidates. A bucket that common tokens have crowded is first split
    by its sets' rarest tokens. That prefix filter (Chaudhuri et al., 2006) loses no pair.
 4. Each candidate pair is checked on the whole sets, so every reported figure is exact.
+
+A large group of sets that really are alike has all of its pairs in the result. Such a group is cut
+into blocks, and each two blocks meet on their own, so no task holds the group or writes its pairs.
 """
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.functions.vectorized import minhash_bands
@@ -23,6 +26,8 @@ MISS_PROBABILITY = 0.002
 
 _CROWDED_BUCKET = 32
 
+BLOCK_ITEMS = 128
+
 
 def similar_sets(
     rows: DataFrame,
@@ -31,6 +36,7 @@ def similar_sets(
     threshold: float,
     band_width: int,
     min_tokens: int = 1,
+    block_items: int = BLOCK_ITEMS,
 ) -> DataFrame:
     """``(item, other, shared, similarity)`` with ``item < other`` for the similar pairs.
 
@@ -43,19 +49,29 @@ def similar_sets(
         F.concat_ws("|", *token).alias("token"),
     )
     signatures = materialize(_signatures(tokens, threshold, band_width, min_tokens), "signatures")
-    firsts = lookup_table(signatures, ["content"], F.min("item").alias("first"))
+    firsts = lookup_table(
+        signatures,
+        ["content"],
+        F.min("item").alias("first"),
+        F.ceil(F.count("*") / block_items).alias("blocks"),
+    )
     copies = signatures.join(firsts, "content")
-    buckets = materialize(_shared_buckets(copies.where("item = first")), "buckets")
+    entries = copies.where("item = first").select(
+        F.explode("buckets").alias("bucket"), "item", "size", "blocks"
+    )
+    buckets = materialize(_shared_buckets(entries), "buckets")
     sets = materialize(
-        tokens.join(buckets.select("item").distinct(), "item", "semi")
-        .groupBy("item")
+        tokens.join(buckets.select("item", "blocks").distinct(), "item")
+        .groupBy("item", "blocks")
         .agg(F.collect_list("token").alias("tokens")),
         "sets",
     )
-    alike = _measure(_candidates(sets, buckets, threshold), sets)
-    equal = copies.where("item <> first").select("first", "first", "size", F.lit(1.0)).distinct()
-    pairs = alike.where(F.col("similarity") >= threshold).union(equal)
-    return _unfold_copies(pairs, copies.select("first", "item"))
+    alike = _measure(_candidates(sets, buckets, threshold, block_items), sets)
+    equal = copies.where("item <> first").select(
+        "first", "first", "blocks", "blocks", "size", F.lit(1.0)
+    )
+    pairs = alike.where(F.col("similarity") >= threshold).union(equal.distinct())
+    return _unfold_copies(pairs, copies.select("first", _own_block("blocks"), "item"))
 
 
 def _signatures(tokens: DataFrame, threshold: float, band_width: int, min_tokens: int) -> DataFrame:
@@ -75,24 +91,47 @@ def _signatures(tokens: DataFrame, threshold: float, band_width: int, min_tokens
     )
 
 
-def _shared_buckets(signatures: DataFrame) -> DataFrame:
-    """One row per bucket and item in it, with the number of ``items``, if that is over one."""
-    entries = signatures.select("item", "size", F.explode("buckets").alias("bucket"))
+def _shared_buckets(entries: DataFrame) -> DataFrame:
+    """The entries whose ``bucket`` has several, with that number as ``items``."""
     sizes = lookup_table(entries, ["bucket"], F.count("*").alias("items"))
     return entries.join(sizes.where("items > 1"), "bucket")
 
 
-def _candidates(sets: DataFrame, buckets: DataFrame, threshold: float) -> DataFrame:
+def _own_block(blocks: Column | str) -> Column:
+    return F.pmod(F.xxhash64("item"), blocks) + 1
+
+
+def _each_block(first: Column | str, last: Column | str) -> Column:
+    return F.explode(F.sequence(first, last))
+
+
+def _spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle into a fixed number of tasks. Spark would size them by input, not by pairs made."""
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(partitions, spark.sparkContext.defaultParallelism), *keys)
+
+
+def _candidates(
+    sets: DataFrame, buckets: DataFrame, threshold: float, block_items: int
+) -> DataFrame:
     """``(item, other)`` for the sets that meet in a bucket and whose sizes allow a match."""
     is_crowded = F.col("items") > _CROWDED_BUCKET
-    groups = buckets.where(~is_crowded).select("bucket", "item", "size")
+    groups = buckets.where(~is_crowded).drop("blocks")
     if not buckets.where(is_crowded).isEmpty():
-        groups = groups.union(_split_crowded(buckets.where(is_crowded), sets, threshold))
+        parts = _split_crowded(buckets.where(is_crowded), sets, threshold)
+        groups = groups.unionByName(_shared_buckets(parts))
+
+    tile, blocks = ["bucket", "low_block", "high_block"], F.ceil(F.col("items") / block_items)
+    own = _own_block(blocks)
+    lower = groups.select("bucket", own, _each_block(own, blocks), "item", "size")
+    higher = groups.select("bucket", _each_block(F.lit(1), own), own, "item", "size")
     size_ratio = F.least("size", "other_size") / F.greatest("size", "other_size")
     return (
-        groups.join(groups.toDF("bucket", "other", "other_size"), "bucket")
-        .where((F.col("item") < F.col("other")) & (size_ratio >= threshold))
-        .select("item", "other")
+        _spread_by(lower.toDF(*tile, "item", "size"), *tile)
+        .join(higher.toDF(*tile, "other", "other_size"), tile)
+        .where(F.expr("low_block < high_block OR item < other") & (size_ratio >= threshold))
+        .select(F.least("item", "other").alias("item"), F.greatest("item", "other").alias("other"))
         .distinct()
     )
 
@@ -137,17 +176,27 @@ def _measure(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     either = F.size("tokens") + F.size("other_tokens") - F.col("shared")
     return (
         pairs.join(sets, "item")
-        .join(sets.toDF("other", "other_tokens"), "other")
+        .join(sets.toDF("other", "other_blocks", "other_tokens"), "other")
         .withColumn("shared", F.size(F.array_intersect("tokens", "other_tokens")).cast("long"))
-        .select("item", "other", "shared", (F.col("shared") / either).alias("similarity"))
+        .withColumn("similarity", F.col("shared") / either)
+        .select("item", "other", "blocks", "other_blocks", "shared", "similarity")
     )
 
 
 def _unfold_copies(pairs: DataFrame, copies: DataFrame) -> DataFrame:
-    """Turn pairs of representatives into the pairs of items that they stand for."""
+    """Turn pairs of representatives into the pairs of items that they stand for.
+
+    ``copies`` lists each representative's items as ``(representative, block, item)``.
+    """
+
+    def unfold(rows: DataFrame, side: str, blocks: str, name: str) -> DataFrame:
+        key = [side, "block"]
+        by_block = _spread_by(rows.withColumn("block", _each_block(F.lit(1), blocks)), *key)
+        return by_block.join(copies.toDF(*key, name), key).drop("block")
+
     return (
-        pairs.join(copies.toDF("item", "one"), "item")
-        .join(copies.toDF("other", "another"), "other")
+        pairs.transform(unfold, "item", "blocks", "one")
+        .transform(unfold, "other", "other_blocks", "another")
         .where("item <> other OR one < another")
         .select(F.least("one", "another"), F.greatest("one", "another"), "shared", "similarity")
         .toDF("item", "other", "shared", "similarity")

@@ -5,9 +5,10 @@ from itertools import combinations
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from barsmith.operators import sketches
-from barsmith.operators.similarity import similar_sets
+from barsmith.operators.similarity import BLOCK_ITEMS, similar_sets
 from barsmith.plans import estimates, identity
 from barsmith.plans.common_sql import MONTH_START, PRICED, RAW_BARS
 from barsmith.plans.inputs import Inputs
@@ -84,7 +85,8 @@ def test_searches_find_nearly_all_true_pairs_and_nothing_else(spark, folder, que
     assert len(found) >= int(0.95 * len(truth))
 
 
-def test_similar_sets_among_copies_and_a_crowd_with_common_tokens(spark):
+@pytest.mark.parametrize("block_items", [BLOCK_ITEMS, 7])
+def test_similar_sets_among_copies_and_a_crowd_with_common_tokens(spark, block_items):
     random = Random(0)
     crowd = {f"crowd{n}": {*range(13), *random.sample(range(100, 160), 4)} for n in range(300)}
     copies = {f"copy{n}": set(range(200, 220)) for n in range(30)}
@@ -92,7 +94,8 @@ def test_similar_sets_among_copies_and_a_crowd_with_common_tokens(spark):
     rows = ({"name": name, "token": token} for name, tokens in sets.items() for token in tokens)
     tokens = frame(spark, declare("tokens", name=STRING, token=LONG), rows)
 
-    found = [tuple(row) for row in similar_sets(tokens, "name", ["token"], 0.7, 3).collect()]
+    result = similar_sets(tokens, "name", ["token"], 0.7, 3, block_items=block_items)
+    found = [tuple(row) for row in result.collect()]
     pairs = (
         (a, b, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
         for a, b in combinations(sorted(sets), 2)
@@ -100,3 +103,13 @@ def test_similar_sets_among_copies_and_a_crowd_with_common_tokens(spark):
     truth = {pair for pair in pairs if pair[3] >= 0.7}
     assert len(set(found)) == len(found) >= 0.99 * len(truth)
     assert {pair for pair in truth if pair[3] == 1} <= set(found) <= truth
+
+
+def test_the_pairs_of_a_large_group_of_copies_come_from_many_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    tokens = session.range(600).select("id", F.explode(F.lit([1, 2, 3])).alias("token"))
+    pairs = similar_sets(tokens, "id", ["token"], 0.5, 1, block_items=10)
+    by_task = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(by_task) == 600 * 599 // 2
+    assert max(by_task) < sum(by_task) / 3
