@@ -83,7 +83,7 @@ class Commands:
     def build(self) -> bool:
         """Refresh the core tables from the raw tables, then check them."""
         build, findings = build_and_check(
-            self._spark, self._raw, self._core, self._settings.priority
+            self._spark, self._raw, self._core, self._settings.priority, self._args.full
         )
         build_report(CoreStore(self._spark, self._core), build).show(truncate=False)
         _show_findings(findings)
@@ -195,8 +195,11 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--conf", action="append", default=[], help="a Spark setting, KEY=VALUE")
         return sub
 
-    for plain in ("setup", "ingest", "catch_up", "build", "check", "daily"):
+    for plain in ("setup", "ingest", "catch_up", "check", "daily"):
         command(getattr(Commands, plain))
+    command(Commands.build).add_argument(
+        "--full", action="store_true", help="rank all raw bars, not just those of touched keys"
+    )
     files = command(Commands.ingest_files)
     files.add_argument("feed", choices=[feed.name for feed in FEEDS])
     files.add_argument("folder", help="the feed's folder of downloaded files")

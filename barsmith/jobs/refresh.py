@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barsmith.jobs.loads import bars_of, load_sizes, new_loads
 from barsmith.operators.survivorship import challenge_winners, dated, winning_bars
 from barsmith.schemas import CORE_PRICES, LONG, STRING
-from barsmith.sources.merged_table import MergedTable
+from barsmith.sources.merged_table import MergedBars
 from barsmith.vendors import DEFAULT_PRIORITY
 
 INCREMENTAL_GOLDEN = CORE_PRICES.extended(
@@ -25,11 +26,11 @@ class IncrementalGolden:
     def __init__(
         self, spark: SparkSession, folder: str, priority: Sequence[str] = DEFAULT_PRIORITY
     ):
-        self._table = MergedTable(spark, folder, INCREMENTAL_GOLDEN, F.year("trade_date"))
+        self._table = MergedBars(spark, folder, INCREMENTAL_GOLDEN)
         self._priority = list(priority)
 
     def refresh(self, bars: DataFrame) -> int:
-        """Apply each vendor's loads in ``bars`` that are not yet applied.
+        """Apply each vendor's loads in ``bars`` that are not yet applied, or have grown since.
 
         A load is recorded in the same step as its bars, so repeating a refresh changes nothing.
         Returns the number of the latest refresh.
@@ -37,24 +38,16 @@ class IncrementalGolden:
         base = self._table.current()
         if base.notes.get("priority", self._priority) != self._priority:
             raise ValueError("the vendor order has changed; rebuild into a new folder")
-        applied = set(base.notes.get("loads", []))
-
-        load = F.concat_ws("/", "source", "ingest_seq")
-        # One row per vendor and run of the fetcher, whatever the volume of data.
-        offered = bars.select("source", "ingest_seq").distinct().select(load, "ingest_seq")
-        pending = {name: seq for name, seq in offered.collect() if name not in applied}
-        if not pending:
+        applied, sizes = base.notes.get("load_sizes", {}), load_sizes(bars)
+        if not (pending := new_loads(sizes, applied)):
             return base.number
-        # The test on the load number alone reaches the scan and skips the files of old loads.
-        fresh = dated(bars).where(F.col("ingest_seq") >= min(pending.values()))
-        if applied:
-            fresh = fresh.where(load.isin(*pending))
+        fresh = dated(bars_of(bars, pending) if applied else bars)
 
         def combine(stored: DataFrame, rows: DataFrame) -> DataFrame:
             merged = challenge_winners(stored, winning_bars(rows, self._priority), self._priority)
             return merged.withColumn("refresh_no", F.lit(base.number + 1))
 
-        notes = {"priority": self._priority, "loads": sorted(applied.union(pending))}
+        notes = {"priority": self._priority, "load_sizes": applied | sizes}
         return self._table.merge(base, fresh, combine, notes).number
 
     def read(self, since_refresh: int = 0) -> DataFrame:

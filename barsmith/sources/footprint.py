@@ -1,0 +1,39 @@
+"""Telling the stored bars that a change may affect from the many that it cannot."""
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from barsmith.schemas import BAR_KEY
+
+# The most changed rows whose keys are broadcast, at eight bytes each.
+MAX_BROADCAST_KEYS = 1_000_000
+
+
+class Footprint:
+    """Where some changed bars fall, so that a merge shuffles only the stored bars in their way.
+
+    A small change is known by the hashes of its keys, and a large one by its days, which the
+    calendar bounds. Either may take in further keys, but always with all of their rows.
+    """
+
+    def __init__(self, changes: DataFrame, max_keys: int = MAX_BROADCAST_KEYS):
+        by_day = changes.groupBy("trade_date").count().toArrow()
+        self.days = changes.sparkSession.createDataFrame(by_day.select(["trade_date"]))
+        self._first_day = pc.min(by_day["trade_date"].cast(pa.int32())).as_py()
+        is_small = sum(by_day["count"].to_pylist()) <= max_keys
+        self._mark = F.xxhash64(*BAR_KEY) if is_small else F.xxhash64("trade_date")
+        self._marks = (changes if is_small else self.days).select(self._mark.alias("_mark"))
+
+    def split(self, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of ``stored`` inside the footprint and those outside it, without a shuffle."""
+        return self._join(stored, "left_semi"), self._join(stored, "left_anti")
+
+    def rivals(self, raw_bars: DataFrame) -> DataFrame:
+        """The dated raw bars inside the footprint. Files that end before it are skipped."""
+        first_day = F.date_from_unix_date(F.lit(self._first_day))
+        return self._join(raw_bars.where(F.col("trade_date") >= first_day), "left_semi")
+
+    def _join(self, bars: DataFrame, how: str) -> DataFrame:
+        return bars.join(F.broadcast(self._marks), self._mark == F.col("_mark"), how)

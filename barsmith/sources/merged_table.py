@@ -3,8 +3,10 @@
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barsmith.schemas import Table
+from barsmith.sources.footprint import Footprint
 from barsmith.sources.versioned_store import Release, VersionedStore
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -36,6 +38,28 @@ class MergedTable:
         ``combine`` must keep a row for every key it is given. ``notes`` are published in the same
         step as the rows, so they can record what has been merged.
         """
-        stored = self._store.read_touched(self._table, base, changes)
-        parts = self._store.stage(self._table, combine(stored, changes))
+        parts = self._store.stage(self._table, self._merged(base, changes, combine))
         return self._store.publish(base, {self._table: parts}, notes)
+
+    def _merged(self, base: Release, changes: DataFrame, combine: Combine) -> DataFrame:
+        return combine(self._store.read_touched(self._table, base, changes), changes)
+
+
+class MergedBars(MergedTable):
+    """A table keyed by instrument and day, and kept by year.
+
+    ``combine`` is given only the stored rows in the footprint of the changes. The rest of their
+    years go from scan to write without a shuffle.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, table: Table):
+        super().__init__(spark, folder, table, F.year("trade_date"))
+
+    def _merged(self, base: Release, changes: DataFrame, combine: Combine) -> DataFrame:
+        if not base.tables:
+            return super()._merged(base, changes, combine)
+        footprint = Footprint(changes)
+        inside, outside = footprint.split(
+            self._store.read_touched(self._table, base, footprint.days)
+        )
+        return combine(inside, changes).unionByName(outside)

@@ -13,7 +13,7 @@ from barsmith.operators.keyed import first_per_key
 from barsmith.operators.survivorship import dated, winning_bars
 from barsmith.operators.timeline import priced
 from barsmith.schemas import BAR_KEY, BAR_VALUES, CORE_PRICES, DATE, DOUBLE, LONG, STRING, declare
-from barsmith.sources.merged_table import MergedTable
+from barsmith.sources.merged_table import MergedBars, MergedTable
 from barsmith.streaming.runner import BAR_INPUTS, LiveTable, as_bars, merge_once
 from barsmith.vendors import DEFAULT_PRIORITY
 
@@ -32,7 +32,7 @@ class LiveGolden(LiveTable):
     ):
         super().__init__(spark, folder, LIVE_GOLDEN.name)
         self._priority = priority
-        self._table = MergedTable(spark, folder, LIVE_GOLDEN, F.year("trade_date"))
+        self._table = MergedBars(spark, folder, LIVE_GOLDEN)
 
     def read(self) -> DataFrame:
         return self._table.read()
