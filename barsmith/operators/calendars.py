@@ -99,6 +99,20 @@ def missing_bar_gaps(bars: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
+def off_session_bars(bars: DataFrame, registry: DataFrame) -> DataFrame:
+    """The bars dated on a day when at most half of their venue's active instruments have one."""
+    venues = instrument_note(registry, "venue")
+    closed = materialize(_quoted_days(bars, venues).where(~_is_session()), "closed-days")
+    # At most one row per day. It drops most bars before they are joined to their venue.
+    closed_anywhere = F.broadcast(closed.select("trade_date").distinct())
+    return (
+        bars.join(closed_anywhere, "trade_date", "left_semi")
+        .join(venues, "instrument_id")
+        .join(closed, ["venue", "trade_date"])
+        .select("instrument_id", "trade_date", "venue", "source_primary", "quoted", "active")
+    )
+
+
 def weekday_panel(bars: DataFrame) -> DataFrame:
     """A close for every weekday of an instrument's life, carried over holidays and bad bars."""
     return (

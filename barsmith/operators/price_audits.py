@@ -1,6 +1,10 @@
 """Checks that need a bar's neighbours: frozen prices, unexplained jumps and outliers."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.functions.bars import is_positive
@@ -15,7 +19,10 @@ from barsmith.operators.timeline import (
     with_growth,
     with_step_actions,
 )
-from barsmith.schemas import BAR_KEY
+from barsmith.schemas import BAR_KEY, OHLC
+
+# New shares per old share in the splits that issuers commonly declare; reverse splits invert them.
+USUAL_SPLIT_RATIOS = (1.5, 2.0, 3.0, 4.0, 5.0, 8.0, 10.0, 20.0)
 
 
 def stale_runs(bars: DataFrame, min_bars: int = 5) -> DataFrame:
@@ -54,6 +61,63 @@ def split_jumps(
     )
 
 
+def _matching_factor(evidence: Sequence[str], factors: Sequence[float], tolerance: float) -> Column:
+    """The factor, or inverse of one, that all ``evidence`` columns are near; else null."""
+
+    def matches(factor: float) -> Column:
+        low, high = factor / (1 + tolerance), factor * (1 + tolerance)
+        return reduce(and_, (F.col(name).between(low, high) for name in evidence))
+
+    candidates = [*factors, *(1 / factor for factor in factors)]
+    return F.coalesce(*(F.when(matches(factor), factor) for factor in candidates))
+
+
+def unit_errors(
+    bars: DataFrame, actions: DataFrame, subunits: float = 100.0, tolerance: float = 0.25
+) -> DataFrame:
+    """Single bars quoted in the wrong unit, such as pence for pounds, and their repaired prices.
+
+    With splits undone, such a bar's close is about ``scale`` times that of both its neighbours.
+    """
+    scale = _matching_factor(["over_previous", "over_next"], [subunits], tolerance)
+    return (
+        with_step_actions(priced(bars), splits(actions))
+        .withColumn("over_previous", price_growth())
+        .withColumn("over_next", F.try_divide(F.lit(1.0), F.lead("over_previous").over(by_date())))
+        .withColumn("scale", scale)
+        .dropna(subset="scale")
+        .select(
+            *BAR_KEY,
+            "source_primary",
+            "scale",
+            *((F.col(name) / F.col("scale")).alias(f"repaired_{name}") for name in OHLC),
+        )
+    )
+
+
+def unrecorded_splits(
+    bars: DataFrame,
+    actions: DataFrame,
+    ratios: Sequence[float] = USUAL_SPLIT_RATIOS,
+    tolerance: float = 0.08,
+) -> DataFrame:
+    """Splits that the prices suggest and the action fact lacks, with the ratio to record.
+
+    The close has to change by a usual ratio on the day, and also between the bars either side of
+    that step. The second test tells a lasting change from the edges of a one-day spike.
+    """
+    outer = F.lag("close", 2).over(by_date()) / F.lead("close").over(by_date())
+    proposed = _matching_factor(["implied_ratio", "outer_ratio"], ratios, tolerance)
+    return (
+        with_step_actions(priced(bars), splits(actions))
+        .withColumn("implied_ratio", F.col("previous_close") / F.col("close"))
+        .withColumn("outer_ratio", outer)
+        .where(F.col("ratio") == 1)
+        .select(*BAR_KEY, "previous_date", "implied_ratio", proposed.alias("proposed_ratio"))
+        .dropna(subset="proposed_ratio")
+    )
+
+
 def adjustment_breaks(
     bars: DataFrame, actions: DataFrame, calm_range: tuple[float, float] = (0.998, 1.002)
 ) -> DataFrame:

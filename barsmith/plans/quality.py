@@ -127,6 +127,21 @@ GROUP BY instrument_id, venue, trade_date
 """
 
 
+def off_session_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stray bars that are dated on a weekend or holiday of their venue."""
+    inputs = Inputs(spark, data_dir)
+    return calendars.off_session_bars(inputs.prices(), inputs.registry())
+
+
+OFF_SESSION_BARS_SQL = f"""
+WITH {_CALENDAR}
+SELECT instrument_id, trade_date, c.venue, source_primary, quoted, active
+FROM core_fact_prices_eod JOIN notes n USING (instrument_id)
+JOIN calendar c ON c.venue = n.venue AND calendar_date = trade_date
+WHERE NOT is_session
+"""
+
+
 def stale_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closes that stay frozen for five bars or more."""
     return price_audits.stale_runs(Inputs(spark, data_dir).prices())
@@ -159,6 +174,48 @@ FROM steps WHERE growth < 0.7 OR growth > 1.4
 """
 
 
+def price_unit_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars quoted a hundred times too high or too low, with the prices that would repair them."""
+    inputs = Inputs(spark, data_dir)
+    return price_audits.unit_errors(inputs.prices(), inputs.actions())
+
+
+PRICE_UNIT_ERRORS_SQL = f"""
+WITH {STEPS}, compared AS (
+    SELECT instrument_id, trade_date, close * ratio / previous_close AS over_previous,
+           1 / lead(over_previous) OVER bars AS over_next
+    FROM steps WINDOW bars AS (PARTITION BY instrument_id ORDER BY trade_date)
+)
+SELECT instrument_id, trade_date, source_primary, scale,
+       open / scale AS repaired_open, high / scale AS repaired_high,
+       low / scale AS repaired_low, close / scale AS repaired_close
+FROM compared JOIN priced USING (instrument_id, trade_date), unnest([1e2, 1e-2]) units(scale)
+WHERE over_previous BETWEEN scale / 1.25 AND scale * 1.25
+  AND over_next BETWEEN scale / 1.25 AND scale * 1.25
+"""
+
+
+def unrecorded_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lasting price changes that look like a split missing from the actions, with its ratio."""
+    inputs = Inputs(spark, data_dir)
+    return price_audits.unrecorded_splits(inputs.prices(), inputs.actions())
+
+
+UNRECORDED_SPLITS_SQL = f"""
+WITH {STEPS}, compared AS (
+    SELECT *, previous_close / close AS implied_ratio,
+           lag(close, 2) OVER bars / lead(close) OVER bars AS outer_ratio
+    FROM steps WINDOW bars AS (PARTITION BY instrument_id ORDER BY trade_date)
+), usual AS (
+    SELECT unnest([shares, 1 / shares]) AS proposed_ratio
+    FROM unnest([1.5, 2, 3, 4, 5, 8, 10, 20]::DOUBLE[]) splits(shares)
+)
+SELECT instrument_id, trade_date, previous_date, implied_ratio, proposed_ratio
+FROM compared JOIN usual ON implied_ratio BETWEEN proposed_ratio / 1.08 AND proposed_ratio * 1.08
+WHERE ratio = 1 AND outer_ratio BETWEEN proposed_ratio / 1.08 AND proposed_ratio * 1.08
+"""
+
+
 def adj_close_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adjusted closes that disagree with the stored dividends and splits."""
     inputs = Inputs(spark, data_dir)

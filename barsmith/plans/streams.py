@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barsmith import schemas
-from barsmith.operators.feeds import ALPHAVANTAGE_PRICES, STOOQ_PRICES, YAHOO_PRICES
+from barsmith.operators.feeds import ALPHAVANTAGE_PRICES, STOOQ_PRICES, YAHOO_ACTIONS, YAHOO_PRICES
 from barsmith.plans.common_sql import (
     ACTION_EVENTS,
     BAR_VALUES,
@@ -48,6 +48,18 @@ FROM landed_rows WHERE feed <> 'yahoo_actions'
 """
 
 
+def stream_ingest_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode dividend and split frames as they land, and return the raw table that they fill."""
+    raw_dir = scratch_folder(spark, "raw")
+    job = StreamingIngest(spark, raw_dir, Inputs(spark, data_dir).registry(), [YAHOO_ACTIONS])
+    replay(spark, data_dir, [schemas.LANDED_FRAMES], job.start)
+    job.log_rejections()
+    return Inputs(spark, raw_dir).raw_actions()
+
+
+STREAM_INGEST_ACTIONS_SQL = f"WITH {ALL_FEEDS} SELECT * FROM yahoo_actions"
+
+
 def stream_golden_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The golden bars, kept current while the raw bars stream in."""
     return _replayed(spark, data_dir, LiveGolden(spark, scratch_folder(spark, "golden")))
