@@ -14,10 +14,11 @@ from barsmith.jobs.maintenance import compact_raw_prices
 from barsmith.jobs.refresh import IncrementalGolden
 from barsmith.jobs.resume import ingest_new_loads
 from barsmith.jobs.setup import ensure_tables
+from barsmith.jobs.transfer import IMPORTABLE_TABLES, export_core, import_tables
 from barsmith.operators.feeds import FEEDS, feeds_with_lookback
 from barsmith.plans.catalog import all_queries
 from barsmith.plans.inputs import Inputs
-from barsmith.schemas import CORE_TABLES, LANDED_RESPONSES, REGISTRY
+from barsmith.schemas import LANDED_RESPONSES, REGISTRY
 from barsmith.session import build_session
 from barsmith.sources.core_store import CoreStore
 from barsmith.sources.database import Database
@@ -104,6 +105,7 @@ class Commands:
             self._feeds,
             self._settings.priority,
             self._registry(),
+            self._args.new_only,
         )
         all_ingested = _show_ingest(run.ingested)
         _show_findings(run.findings)
@@ -146,14 +148,17 @@ class Commands:
 
     def export(self) -> bool:
         """Append the core tables to the database that spark.barsmith.jdbc.url names."""
-        database, core = Database.from_session(self._spark), CoreStore(self._spark, self._core)
-        if database is None:
-            raise SystemExit("set spark.barsmith.jdbc.url to the database to export to")
-        release = core.current()
-        for table in CORE_TABLES:
-            name = f"{self._args.schema}.{table.name}"
-            appended = database.append(core.read(table, release), name)
-            print(f"{name}: appended {appended} rows")
+        core, schema = CoreStore(self._spark, self._core), self._args.schema
+        for name, rows in export_core(core, self._database(), schema).items():
+            print(f"{schema}.{name}: appended {rows} rows")
+        return True
+
+    def import_tables(self) -> bool:
+        """Take over raw and core tables from the database that spark.barsmith.jdbc.url names."""
+        core, schema = CoreStore(self._spark, self._core), self._args.schema
+        tables = [table for table in IMPORTABLE_TABLES if table.name in self._args.tables]
+        for name, rows in import_tables(self._database(), schema, self._raw, core, tables).items():
+            print(f"{name}: imported {rows} rows")
         return True
 
     def query(self) -> bool:
@@ -165,6 +170,12 @@ class Commands:
             result.show(truncate=False)
         return True
 
+    def _database(self) -> Database:
+        database = Database.from_session(self._spark)
+        if database is None:
+            raise SystemExit("set spark.barsmith.jdbc.url to the database to use")
+        return database
+
     def _registry(self) -> DataFrame:
         if self._settings.instruments:
             return self._settings.registry(self._spark)
@@ -195,8 +206,11 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--conf", action="append", default=[], help="a Spark setting, KEY=VALUE")
         return sub
 
-    for plain in ("setup", "ingest", "catch_up", "check", "daily"):
+    for plain in ("setup", "ingest", "catch_up", "check"):
         command(getattr(Commands, plain))
+    command(Commands.daily).add_argument(
+        "--new-only", action="store_true", help="ingest like catch-up, skipping stored loads"
+    )
     command(Commands.build).add_argument(
         "--full", action="store_true", help="rank all raw bars, not just those of touched keys"
     )
@@ -210,7 +224,10 @@ def _parser() -> argparse.ArgumentParser:
     for stream in (watch, command(Commands.stream)):
         stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     command(Commands.superseded).add_argument("--keep", type=int, default=2, help="releases")
-    command(Commands.export).add_argument("--schema", default="public")
+    importer, names = command(Commands.import_tables), [table.name for table in IMPORTABLE_TABLES]
+    importer.add_argument("--tables", nargs="+", choices=names, default=names, metavar="TABLE")
+    for transfer in (importer, command(Commands.export)):
+        transfer.add_argument("--schema", default="public")
     query = command(Commands.query)
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("--out", help="write the result to this new Parquet folder")

@@ -29,8 +29,12 @@ def run_daily(
     feeds: Sequence[Feed] = FEEDS,
     priority: Sequence[str] = DEFAULT_PRIORITY,
     registry: DataFrame | None = None,
+    new_only: bool = False,
 ) -> DailyRun:
-    """Create missing tables, ingest all feeds, rebuild the core tables and check them."""
+    """Create missing tables, ingest all feeds, rebuild the core tables and check them.
+
+    Set ``new_only`` where the landing folder keeps old loads, so that they are not appended again.
+    """
     ensure_tables(spark, raw_dir, core_dir)
-    ingested = ingest_all(spark, landing_dir, raw_dir, feeds, registry)
+    ingested = ingest_all(spark, landing_dir, raw_dir, feeds, registry, new_only)
     return DailyRun(ingested, *build_and_check(spark, raw_dir, core_dir, priority))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barsmith.jobs.resume import ingest_new_loads
 from barsmith.operators.feeds import FEEDS, Feed
 from barsmith.schemas import LANDED_FRAMES, LONG, REGISTRY, REJECTED_PAYLOADS, STRING, declare
 from barsmith.session import cached, map_concurrently
@@ -78,23 +79,31 @@ def ingest_all(
     raw_dir: str,
     feeds: Sequence[Feed] = FEEDS,
     registry: DataFrame | None = None,
+    new_only: bool = False,
 ) -> DataFrame:
     """Ingest every feed, each wholly or not at all, and report what each added.
 
     A feed whose input cannot be read or whose table cannot be written is reported as ``failed``
-    and does not stop the others. Bad payloads never fail a feed.
+    and does not stop the others. Bad payloads never fail a feed. With ``new_only``, loads that
+    such a run has stored are skipped, and it is each load that is stored wholly or not at all.
     """
 
     def load(feed: Feed) -> tuple:
         table = AppendTable(spark, raw_dir, feed.raw)
-        before = None
+        before = after = None
         try:
-            before = table.read().count()
-            inserted = ingest_feed(spark, feed, landing_dir, raw_dir, registry)
+            before = after = table.read().count()
+            try:
+                if new_only:
+                    ingest_new_loads(spark, landing_dir, raw_dir, [feed], registry)
+                else:
+                    ingest_feed(spark, feed, landing_dir, raw_dir, registry)
+            finally:
+                after = table.read().count()
+            status = "loaded" if after > before else "no_data"
         except Exception:
             logger.exception("%s: ingest failed", feed.name)
-            return feed.name, "failed", before, 0, before
-        status = "loaded" if inserted else "no_data"
-        return feed.name, status, before, inserted, table.read().count()
+            status = "failed"
+        return feed.name, status, before, after - before if after else 0, after
 
     return literal_rows(spark, INGEST_REPORT, map_concurrently(spark, load, feeds))

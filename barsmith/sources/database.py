@@ -154,5 +154,7 @@ def _set_special_doubles_aside(rows: DataFrame) -> DataFrame:
 
 
 def _restore_special_doubles(rows: DataFrame) -> DataFrame:
+    if "special_doubles" not in rows.columns:
+        return rows
     notes = F.str_to_map("special_doubles").cast("map<string,double>")
     return rows.withColumns({name: F.coalesce(name, notes[name]) for name in _doubles(rows)})

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barsmith.schemas import Table
 from barsmith.sources.footprint import Footprint
+from barsmith.sources.tables import gather_years
 from barsmith.sources.versioned_store import Release, VersionedStore
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -57,9 +58,9 @@ class MergedBars(MergedTable):
 
     def _merged(self, base: Release, changes: DataFrame, combine: Combine) -> DataFrame:
         if not base.tables:
-            return super()._merged(base, changes, combine)
+            return gather_years(super()._merged(base, changes, combine))
         footprint = Footprint(changes)
         inside, outside = footprint.split(
             self._store.read_touched(self._table, base, footprint.days)
         )
-        return combine(inside, changes).unionByName(outside)
+        return gather_years(combine(inside, changes)).unionByName(outside)

@@ -50,6 +50,13 @@ def test_only_the_plain_ingest_appends_again_when_repeated(spark, data, ingest,
     assert spark.read.parquet(f"{data}/raw_stooq_prices.parquet").count() == copies
 
 
+def test_a_scheduled_daily_run_stores_each_load_once(spark, data, capsys):
+    for status in ("loaded", "no_data"):
+        assert run("daily", data, "--new-only") == 0
+        assert f"|stooq_prices|{status}|" in capsys.readouterr().out.replace(" ", "")
+    assert spark.read.parquet(f"{data}/raw_stooq_prices.parquet").count() == 1
+
+
 def test_derived_tables_follow_what_was_ingested(spark, data, tmp_path, capsys):
     out = str(tmp_path / "out")
     assert [run("setup", data), run("ingest", data)] == [0, 0]

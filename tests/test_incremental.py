@@ -5,6 +5,7 @@ from random import Random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from barsmith import schemas
 from barsmith.jobs.build import build_core, build_report
@@ -15,7 +16,7 @@ from barsmith.plans.inputs import Inputs
 from barsmith.schemas import BAR_KEY, CORE_PRICES, RAW_STOOQ, RAW_YAHOO
 from barsmith.sources.core_store import CoreStore
 from barsmith.sources.footprint import Footprint
-from barsmith.sources.tables import table_path
+from barsmith.sources.tables import gather_years, table_path
 from tests.support import assert_matches_sql, frame, tuples, write_part
 
 OLD_DAY, DAY = date(2020, 1, 2), date(2024, 1, 2)
@@ -105,3 +106,12 @@ def test_a_refresh_takes_in_late_rows_of_a_load_that_it_has_applied(spark, tmp_p
         write_part(raw, RAW_STOOQ, [bar(instrument)])
         golden.refresh(Inputs(spark, raw).raw_bars())
     assert tuples(golden.read(), "instrument_id", "outcome") == [("A", "kept"), ("B", "inserted")]
+
+
+def test_many_tasks_do_not_each_write_a_file_for_every_year(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1000")
+    day = F.date_from_unix_date(F.col("id") % 1000).alias("trade_date")
+    gathered = gather_years(session.range(0, 20_000, 1, 20).select(day))
+    files = gathered.groupBy(F.spark_partition_id(), F.year("trade_date")).count()
+    assert tuples(files, "count") == [(5400,), (7300,), (7300,)]
