@@ -74,14 +74,12 @@ def follow_to_roots(parents: DataFrame) -> DataFrame:
     open_before = None
     while (open_now := chains.where("is_open").count()) not in (0, open_before):
         ahead = chains.toDF("reached", "next_reached", "next_hops", "next_is_open")
-        doubled = chains.join(ahead, "reached", "left").select(
-            "node",
-            F.coalesce("next_reached", "reached").alias("reached"),
-            (F.col("hops") + F.coalesce("next_hops", F.lit(0))).alias("hops"),
-            F.coalesce("next_is_open", F.lit(False)).alias("is_open"),
+        # Closed chains stay out of the join, where those of one root would meet in one task.
+        doubled = chains.where("is_open").join(ahead, "reached").select(
+            "node", "next_reached", F.col("hops") + F.col("next_hops"), "next_is_open"
         )
-        chains, open_before = materialize(doubled, "chains"), open_now
-
+        chains = materialize(chains.where("NOT is_open").union(doubled), "chains")
+        open_before = open_now
     ends = ~F.col("is_open")
     return chains.select(
         "node",
