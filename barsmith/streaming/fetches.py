@@ -62,7 +62,7 @@ class FeedHealth(LiveTable):
     def __init__(
         self, spark: SparkSession, folder: str, length: str = "30 minutes", step: str = "10 minutes"
     ):
-        super().__init__(spark, folder, FEED_HEALTH.name)
+        super().__init__(spark, folder, FEED_HEALTH.name, f"windows of {length} every {step}")
         self._window = F.window("fetched_at", length, step)
         self._table = MergedTable(spark, folder, FEED_HEALTH)
 
@@ -100,7 +100,7 @@ class FailureEpisodes(LiveTable):
     inputs = (LANDED_RESPONSES.only("response_id", *_SYMBOL, "status_code", "fetched_at"),)
 
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = timedelta(hours=36)):
-        super().__init__(spark, folder, FAILURE_EPISODES.name)
+        super().__init__(spark, folder, FAILURE_EPISODES.name, f"gaps of up to {gap}")
         self._gap_micros = gap // _MICROSECOND
         self._table = MergedTable(spark, folder, FAILURE_EPISODES)
 
@@ -151,7 +151,7 @@ class RetryPairing(LiveTable):
     def __init__(
         self, spark: SparkSession, folder: str, patience: timedelta = timedelta(minutes=10)
     ):
-        super().__init__(spark, folder, RETRY_PAIRS.name)
+        super().__init__(spark, folder, RETRY_PAIRS.name, f"waits of up to {patience}")
         self._patience_micros = patience // _MICROSECOND
         self._table = MergedTable(spark, folder, RETRY_PAIRS, F.col("ingest_seq"))
 

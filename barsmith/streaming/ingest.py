@@ -15,7 +15,9 @@ from barsmith.operators.feeds import ALPHAVANTAGE_PRICES, FEEDS, Feed
 from barsmith.operators.keyed import lookup_keys
 from barsmith.schemas import LANDED_RESPONSES, LONG, REJECTED_PAYLOADS
 from barsmith.sources.append_table import AppendTable
+from barsmith.sources.paths import StoragePath
 from barsmith.sources.scratch import materialize
+from barsmith.sources.tables import spread
 from barsmith.streaming.runner import read_stream, start
 
 logger = logging.getLogger(__name__)
@@ -45,7 +47,7 @@ class StreamingIngest:
         def start_feed(feed: Feed) -> StreamingQuery:
             payloads = feed.select(read_stream(self._spark, landing_dir, feed.landed, max_files))
             writer = payloads.writeStream.foreachBatch(partial(self._store_batch, feed))
-            return start(writer, self._raw_dir, feed.name, every)
+            return start(writer, StoragePath(self._spark, self._raw_dir), feed.name, every)
 
         return [start_feed(feed) for feed in self._feeds]
 
@@ -62,10 +64,10 @@ class StreamingIngest:
 
     def _store_batch(self, feed: Feed, payloads: DataFrame, batch_id: int) -> None:
         if feed.name == ALPHAVANTAGE_PRICES.name:
-            decoded = feed.decode(self._with_earlier_attempts(payloads, batch_id))
+            decoded = feed.decode(spread(self._with_earlier_attempts(payloads, batch_id)))
             decoded = decoded.where((F.col("status") != THROTTLED) | F.isnotnull("retry_id"))
         else:
-            decoded = feed.decode(payloads)
+            decoded = feed.decode(spread(payloads))
         store_decoded(feed, decoded, self._registry, self._raw_dir, f"stream-{batch_id}")
 
     def _with_earlier_attempts(self, responses: DataFrame, batch_id: int) -> DataFrame:

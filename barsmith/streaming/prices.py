@@ -15,7 +15,7 @@ from barsmith.operators.timeline import priced
 from barsmith.schemas import BAR_KEY, BAR_VALUES, CORE_PRICES, DATE, DOUBLE, LONG, STRING, declare
 from barsmith.sources.merged_table import MergedBars, MergedTable
 from barsmith.streaming.runner import BAR_INPUTS, LiveTable, as_bars, merge_once
-from barsmith.vendors import DEFAULT_PRIORITY
+from barsmith.vendors import DEFAULT_PRIORITY, priority_label
 
 LIVE_GOLDEN = CORE_PRICES.extended("live_golden", ingest_seq=LONG)
 _QUOTE = declare("quote", trade_date=DATE, close=DOUBLE, source=STRING, ingest_seq=LONG)
@@ -30,7 +30,7 @@ class LiveGolden(LiveTable):
     def __init__(
         self, spark: SparkSession, folder: str, priority: Sequence[str] = DEFAULT_PRIORITY
     ):
-        super().__init__(spark, folder, LIVE_GOLDEN.name)
+        super().__init__(spark, folder, LIVE_GOLDEN.name, priority_label(priority))
         self._priority = priority
         self._table = MergedBars(spark, folder, LIVE_GOLDEN)
 
@@ -57,7 +57,7 @@ class QuoteBoard(LiveTable):
     def __init__(
         self, spark: SparkSession, folder: str, priority: Sequence[str] = DEFAULT_PRIORITY
     ):
-        super().__init__(spark, folder, QUOTE_BOARD.name)
+        super().__init__(spark, folder, QUOTE_BOARD.name, priority_label(priority))
         self._priority = priority
         self._table = MergedTable(spark, folder, QUOTE_BOARD)
 

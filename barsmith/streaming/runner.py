@@ -10,6 +10,7 @@ from barsmith.operators.survivorship import vendor_bars
 from barsmith.schemas import RAW_PRICE_TABLES, Table
 from barsmith.session import cached
 from barsmith.sources.merged_table import Combine, MergedTable
+from barsmith.sources.paths import StoragePath
 from barsmith.sources.tables import table_path
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -29,11 +30,24 @@ def read_stream(
     return reader.parquet(table_path(folder, table))
 
 
-def start(writer: DataStreamWriter, folder: str, name: str, every: str | None) -> StreamingQuery:
-    """Start a stream that runs ``every`` so often, or by default stops once it has caught up."""
+def start(
+    writer: DataStreamWriter, folder: StoragePath, name: str, every: str | None, rules: str = ""
+) -> StreamingQuery:
+    """Start a stream that runs ``every`` so often, or by default stops once it has caught up.
+
+    A restart is refused if the checkpoint is gone, since new batches would reuse the numbers of
+    stored ones and be skipped. So is one under other ``rules`` than those that shaped the output.
+    """
+    checkpoint, record = folder / "_checkpoints" / name, folder / "_streams" / name
+    if not record.exists():
+        checkpoint.make_folder()
+        record.create_text(rules)
+    elif not checkpoint.exists():
+        raise RuntimeError(f"the checkpoint {checkpoint} is gone; start over in a new folder")
+    elif (recorded := record.read_text()) != rules:
+        raise ValueError(f"{name} was built with {recorded}; use a new folder for {rules}")
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    checkpoint = f"{folder}/_checkpoints/{name}"
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    return writer.option("checkpointLocation", str(checkpoint)).trigger(**trigger).start()
 
 
 def await_all(streams: Sequence[StreamingQuery]) -> None:
@@ -52,17 +66,18 @@ class LiveTable(ABC):
 
     inputs: tuple[Table, ...]
 
-    def __init__(self, spark: SparkSession, folder: str, name: str):
+    def __init__(self, spark: SparkSession, folder: str, name: str, rules: str = ""):
         self._spark = spark
-        self._folder = folder
+        self._folder = StoragePath(spark, folder)
         self._name = name
+        self._rules = rules
 
     def start(
         self, source_dir: str, every: str | None = None, max_files: int | None = None
     ) -> StreamingQuery:
         """Take in what has arrived in ``source_dir``, once or ``every`` so often."""
         streams = (read_stream(self._spark, source_dir, table, max_files) for table in self.inputs)
-        return start(self._writer(*streams), self._folder, self._name, every)
+        return start(self._writer(*streams), self._folder, self._name, every, self._rules)
 
     @abstractmethod
     def read(self) -> DataFrame:

@@ -1,5 +1,6 @@
 """Streams give the same result for any arrival order and across crashes. Payloads are made up."""
 
+import shutil
 from datetime import date, datetime, timedelta
 from random import Random
 
@@ -144,6 +145,25 @@ def test_a_lost_checkpoint_is_noticed_and_no_batch_is_silently_skipped(spark, tm
     assert table.read().count() == 2
 
 
+def test_an_ingest_whose_checkpoint_is_gone_refuses_to_start(spark, tmp_path):
+    inbox, registry = str(tmp_path / "inbox"), frame(spark, schemas.REGISTRY, [])
+    write_part(inbox, schemas.LANDED_RESPONSES, [])
+    job = StreamingIngest(spark, str(tmp_path / "raw"), registry, [ALPHAVANTAGE_PRICES])
+    await_all(job.start(inbox))
+    shutil.rmtree(tmp_path / "raw/_checkpoints")
+    with pytest.raises(RuntimeError, match="is gone"):
+        job.start(inbox)
+
+
+def test_a_live_table_refuses_to_go_on_under_another_vendor_order(spark, tmp_path):
+    inbox, out = str(tmp_path / "inbox"), str(tmp_path / "out")
+    for table in LiveGolden.inputs:
+        write_part(inbox, table, [])
+    LiveGolden(spark, out).start(inbox).awaitTermination()
+    with pytest.raises(ValueError, match="alphavantage>stooq>yahoo"):
+        LiveGolden(spark, out, ["yahoo"]).start(inbox)
+
+
 def test_one_failing_stream_stops_the_others(spark, tmp_path):
     write_part(tmp_path / "good", schemas.LANDED_RESPONSES, [])
     (tmp_path / "bad/landed_responses.parquet").mkdir(parents=True)
