@@ -90,20 +90,20 @@ def ingest_all(
 
     def load(feed: Feed) -> tuple:
         table = AppendTable(spark, raw_dir, feed.raw)
-        before = after = None
+        before = None
         try:
-            before = after = table.read().count()
-            try:
-                if new_only:
-                    ingest_new_loads(spark, landing_dir, raw_dir, [feed], registry)
-                else:
-                    ingest_feed(spark, feed, landing_dir, raw_dir, registry)
-            finally:
-                after = table.read().count()
-            status = "loaded" if after > before else "no_data"
+            before = table.read().count()
+            if new_only:
+                ingest_new_loads(spark, landing_dir, raw_dir, [feed], registry)
+                inserted = table.read().count() - before
+            else:
+                inserted = ingest_feed(spark, feed, landing_dir, raw_dir, registry)
         except Exception:
             logger.exception("%s: ingest failed", feed.name)
-            status = "failed"
-        return feed.name, status, before, after - before if after else 0, after
+            # Load by load, an unknown part may have been stored before the failure.
+            inserted, after = (None, None) if new_only else (0, before)
+            return feed.name, "failed", before, inserted, after
+        status = "loaded" if inserted else "no_data"
+        return feed.name, status, before, inserted, table.read().count()
 
     return literal_rows(spark, INGEST_REPORT, map_concurrently(spark, load, feeds))

@@ -26,9 +26,11 @@ class Footprint:
         self._mark = F.xxhash64(*BAR_KEY) if is_small else F.xxhash64("trade_date")
         self._marks = (changes if is_small else self.days).select(self._mark.alias("_mark"))
 
-    def split(self, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows of ``stored`` inside the footprint and those outside it, without a shuffle."""
-        return self._join(stored, "left_semi"), self._join(stored, "left_anti")
+    def inside(self, stored: DataFrame) -> DataFrame:
+        return self._join(stored, "left_semi")
+
+    def outside(self, stored: DataFrame) -> DataFrame:
+        return self._join(stored, "left_anti")
 
     def rivals(self, raw_bars: DataFrame) -> DataFrame:
         """The dated raw bars inside the footprint. Files that end before it are skipped."""
@@ -37,3 +39,19 @@ class Footprint:
 
     def _join(self, bars: DataFrame, how: str) -> DataFrame:
         return bars.join(F.broadcast(self._marks), self._mark == F.col("_mark"), how)
+
+
+class Everywhere:
+    """Stands in for a ``Footprint`` where all of ``bars`` are merged, and leaves nothing out."""
+
+    def __init__(self, bars: DataFrame):
+        self.days = bars.select("trade_date")
+
+    def inside(self, stored: DataFrame) -> DataFrame:
+        return stored
+
+    def outside(self, stored: DataFrame) -> DataFrame:
+        return stored.limit(0)
+
+    def rivals(self, raw_bars: DataFrame) -> DataFrame:
+        return raw_bars

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.schemas import Table
-from barsmith.sources.footprint import Footprint
+from barsmith.sources.footprint import Everywhere, Footprint
 from barsmith.sources.tables import gather_years
 from barsmith.sources.versioned_store import Release, VersionedStore
 
@@ -57,10 +57,7 @@ class MergedBars(MergedTable):
         super().__init__(spark, folder, table, F.year("trade_date"))
 
     def _merged(self, base: Release, changes: DataFrame, combine: Combine) -> DataFrame:
-        if not base.tables:
-            return gather_years(super()._merged(base, changes, combine))
-        footprint = Footprint(changes)
-        inside, outside = footprint.split(
-            self._store.read_touched(self._table, base, footprint.days)
-        )
-        return gather_years(combine(inside, changes)).unionByName(outside)
+        footprint = Footprint(changes) if base.tables else Everywhere(changes)
+        stored = self._store.read_touched(self._table, base, footprint.days)
+        merged = gather_years(combine(footprint.inside(stored), changes))
+        return merged.unionByName(footprint.outside(stored))

@@ -41,7 +41,7 @@ def test_a_footprint_splits_stored_bars_without_a_shuffle(spark, capsys, max_key
     rows = [bar(name, day) for name in "AB" for day in (None, OLD_DAY, DAY)]
     stored = frame(spark, RAW_STOOQ, rows)
     footprint = Footprint(frame(spark, RAW_STOOQ, [bar(), bar(), bar(day=None)]), max_keys)
-    inside, outside = footprint.split(stored)
+    inside, outside = footprint.inside(stored), footprint.outside(stored)
     assert tuples(inside, *BAR_KEY) == [(name, day) for name in instruments for day in (None, DAY)]
     assert tuples(inside.union(outside)) == tuples(stored)
     assert tuples(footprint.rivals(stored), *BAR_KEY) == [(name, DAY) for name in instruments]
