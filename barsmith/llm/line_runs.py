@@ -1,8 +1,8 @@
 """The lines seen so far, as levelled sorted runs of their hashes.
 
 A run is a Parquet folder of ``(line_hash, owner)``, bucketed and sorted by hash and named after
-the batches that it covers. All runs have the same buckets, so neither looking up a batch nor
-merging runs ever shuffles a run. A run appears by one rename: a batch that fails leaves no trace.
+the batches that it covers. All runs have the same buckets, so a batch is joined to them without
+shuffling any. A run appears by one rename: a batch that fails leaves no trace.
 """
 
 from collections.abc import Iterator
@@ -81,7 +81,8 @@ class LineRuns:
         while len(newest := self.live()[-self._fanout :]) == self._fanout:
             if newest[0].batches != newest[-1].batches:
                 return
-            self._write(self._union(newest), Run(newest[0].first, newest[-1].end))
+            merged = self._union(newest).repartition(self._buckets, "line_hash")
+            self._write(merged, Run(newest[0].first, newest[-1].end))
 
     def _union(self, runs: list[Run]) -> DataFrame:
         rows = self._spark.sql("SELECT binary(NULL) line_hash, bigint(NULL) owner LIMIT 0")
