@@ -38,6 +38,8 @@ INITIAL_WEIGHTS: Weights = {
 }
 
 _LEAST_WEIGHT = 0.01
+_MARGIN = 2.0
+_LARGEST_STEP = 2.0
 _EPOCHS = 4
 _TRAINING_SHARDS = 8
 
@@ -152,9 +154,9 @@ def _averaged_perceptron(examples: Sequence[Example]) -> Weights:
 
 def _mend(weights: dict[tuple[str, str], float], surplus: Counter[tuple[str, str]]) -> None:
     """A passive-aggressive step. A plain word outside declared content stays the unit of score."""
-    shortfall = 1 - sum(weights[feature] * count for feature, count in surplus.items())
+    shortfall = _MARGIN - sum(weights[feature] * count for feature, count in surplus.items())
     del surplus["word", OUTSIDE]
-    step = min(1.0, shortfall / max(1, sum(count * count for count in surplus.values())))
+    step = min(_LARGEST_STEP, shortfall / max(1, sum(count * count for count in surplus.values())))
     for feature, count in surplus.items():
         sign = 1 if weights[feature] > 0 else -1
         weights[feature] = sign * max(sign * (weights[feature] + step * count), _LEAST_WEIGHT)
