@@ -6,7 +6,7 @@ share out of its class gives an exact leave-one-out prediction without training
 
 import logging
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from barsmith.functions.bars import positive_or_null
@@ -25,7 +25,7 @@ logger = logging.getLogger(__name__)
 
 FEATURES = ("log_volatility", "log_range", "correlation", "beta", "payment_rate", "liquidity")
 
-MAX_CLASSES = 1000
+_CLASSES_PER_BLOCK = 256
 
 # A class's variance starts out from a few imaginary members that vary half as much as the market.
 _PRIOR_MEMBERS = 3.0
@@ -115,25 +115,16 @@ def _predict(examples: DataFrame) -> DataFrame:
         ),
         "classes",
     )
-    if (count := classes.count()) > MAX_CLASSES:
-        raise ValueError(f"the registry names {count} asset classes, more than {MAX_CLASSES}")
-
-    model = classes.agg(F.collect_list(F.struct("*"))).scalar()
-    candidate = F.when(F.isnotnull("score"), F.struct("score", "name"))
-    best = F.array_max("scores")
-    odds = F.aggregate("scores", F.lit(0.0), lambda total, it: total + F.exp(it.score - best.score))
+    blocks = classes.count() // _CLASSES_PER_BLOCK + 1
+    score = F.col("score")
+    best = F.max(F.when(F.isnotnull(score), F.struct(score, "name")))
     return (
-        examples.withColumn("model", model)
-        .select("*", F.inline_outer("model"))
+        examples.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        .join(classes.withColumn("block", F.pmod(F.hash("name"), blocks)), "block", "left")
         .withColumn("score", _log_posterior())
+        .withColumn("odds", F.exp(score - F.max(score).over(Window.partitionBy("instrument_id"))))
         .groupBy("instrument_id", "known_class")
-        .agg(F.collect_list(candidate).alias("scores"))
-        .select(
-            "instrument_id",
-            "known_class",
-            best["name"].alias("predicted_class"),
-            F.try_divide(F.lit(1.0), odds).alias("confidence"),
-        )
+        .agg(best["name"].alias("predicted_class"), (1 / F.sum("odds")).alias("confidence"))
     )
 
 

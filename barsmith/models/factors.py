@@ -1,6 +1,6 @@
 """Common factors behind daily returns: a truncated SVD of the return matrix."""
 
-import logging
+import itertools
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +13,6 @@ from barsmith.schemas import DOUBLE, INT, STRING, declare
 from barsmith.sources.scratch import materialize
 from barsmith.sources.tables import literal_rows
 
-logger = logging.getLogger(__name__)
-
 FACTOR_LOADINGS = declare(
     "factor_loadings", instrument_id=STRING, factor_no=INT, loading=DOUBLE, explained_share=DOUBLE
 )
@@ -22,7 +20,7 @@ FACTOR_LOADINGS = declare(
 # A squared singular value below this share of the largest is rounding noise.
 _RANK_TOLERANCE = 1e-12
 _RESIDUAL_TOLERANCE = 1e-8
-_MAX_ITERATIONS = 200
+_PASSES_PER_WIDTH = 12
 
 
 def return_factors(bars: DataFrame, factors: int = 3, max_cells: int = BLOCK_CELLS) -> DataFrame:
@@ -64,11 +62,13 @@ def _leading_directions(
     """The largest eigenvalues of the day-by-day Gram matrix and their vectors.
 
     This is subspace iteration with a basis as wide as ``max_cells`` allows. For up to about eight
-    years of trading days that basis spans everything, and the first pass is exact.
+    years of trading days that basis spans everything, and the first pass is exact. Otherwise it
+    runs until it has converged, and doubles a basis that is too narrow to get there soon.
     """
     width = min(len(axis), max(max_cells // len(axis), 4 * count))
-    image = np.random.default_rng(0).standard_normal((len(axis), width))
-    for _ in range(_MAX_ITERATIONS):
+    chance = np.random.default_rng(0)
+    image = chance.standard_normal((len(axis), width))
+    for passes in itertools.count(1):
         basis = np.linalg.qr(image).Q
         image = sum_over_blocks(vectors, axis, lambda block, b: (block @ b).T @ block, basis).T
         values, rotation = np.linalg.eigh(basis.T @ image)
@@ -76,7 +76,6 @@ def _leading_directions(
         values, directions = values[leading], basis @ rotation[:, leading]
         residuals = np.linalg.norm(image @ rotation[:, leading] - directions * values, axis=0)
         if residuals.max() <= values[0] * _RESIDUAL_TOLERANCE:
-            break
-    else:
-        logger.warning("factors did not converge; relative residuals %s", residuals / values[0])
-    return values, directions
+            return values, directions
+        if passes % _PASSES_PER_WIDTH == 0:
+            image = np.hstack([image, chance.standard_normal(image.shape)])

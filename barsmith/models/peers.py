@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barsmith.models.blocks import BLOCK_CELLS, Batches, block_rows, dense_blocks, top_columns
+from barsmith.models.blocks import Batches, block_rows, dense_blocks, top_columns
 from barsmith.models.return_matrix import day_axis, return_vectors, sum_over_blocks
 from barsmith.schemas import DOUBLE, INT, STRING, declare
 from barsmith.sources.scratch import materialize
@@ -26,7 +26,7 @@ logger = logging.getLogger(__name__)
 PEERS = declare("peers", instrument_id=STRING, place=INT, peer_id=STRING, similarity=DOUBLE)
 
 _KMEANS_ITERATIONS = 3
-_CALIBRATION_SAMPLE = 256
+_STANDARD_ERRORS = 3
 
 
 @dataclass(frozen=True)
@@ -48,12 +48,18 @@ class _Vectors:
 
 
 def correlated_peers(
-    bars: DataFrame, peers: int = 5, target_share: float = 0.98, tile_rows: int | None = None
+    bars: DataFrame,
+    peers: int = 5,
+    target_share: float = 0.96,
+    calibration_sample: int = 256,
+    tile_rows: int | None = None,
 ) -> DataFrame:
     """Up to ``peers`` others per instrument with a positive similarity, which is exact.
 
-    The similarities found sum to about ``target_share`` or more of the best possible sum. One task
-    compares about ``tile_rows`` instruments with as many others, by default a dense block of each.
+    The similarities found sum to ``target_share`` or more of the best possible sum. That share is
+    measured on ``calibration_sample`` instruments and has to hold by three standard errors, so a
+    smaller sample makes the search wider, not worse. One task compares about ``tile_rows``
+    instruments with as many others, by default a dense block of each.
     """
     rows = materialize(_unit_vectors(bars), "return-vectors")
     axis = day_axis(rows, min_instruments=2)
@@ -61,10 +67,9 @@ def correlated_peers(
         return literal_rows(bars.sparkSession, PEERS, [])
 
     vectors = _Vectors(rows, rows.count(), axis)
-    # The centroids never exceed one dense block.
-    cells = min(math.ceil(math.sqrt(vectors.count) / 4), max(1, BLOCK_CELLS // len(axis)))
+    cells = math.ceil(math.sqrt(vectors.count) / 4)
     centroids = bars.sparkSession.sparkContext.broadcast(_train_centroids(vectors, cells))
-    probes = _probes_needed(vectors, centroids, peers, target_share)
+    probes = _probes_needed(vectors, centroids, peers, target_share, calibration_sample)
     routed = materialize(_route(vectors, centroids, probes), "routed")
     found = _search(routed, axis, peers, tile_rows or block_rows(len(axis)))
     league = Window.partitionBy("instrument_id").orderBy(F.desc("similarity"), "peer_id")
@@ -93,11 +98,13 @@ def _train_centroids(vectors: _Vectors, cells: int) -> np.ndarray:
     return centroids
 
 
-def _probes_needed(vectors: _Vectors, centroids: Broadcast, peers: int, target_share: float) -> int:
+def _probes_needed(
+    vectors: _Vectors, centroids: Broadcast, peers: int, target_share: float, sample_size: int
+) -> int:
     """The fewest cells to search with which a sample reaches ``target_share`` of its best sum."""
     axis, cells = vectors.axis, len(centroids.value)
     choices = np.unique(np.geomspace(1, cells, 2 * cells.bit_length()).round().astype(np.int64))
-    ids, queries = vectors.sample(min(_CALIBRATION_SAMPLE, block_rows(len(axis))), seed=1)
+    ids, queries = vectors.sample(sample_size, seed=1)
     sample = vectors.rows.sparkSession.sparkContext.broadcast(queries)
 
     def best_by_choice(batches: Batches) -> Batches:
@@ -115,12 +122,24 @@ def _probes_needed(vectors: _Vectors, centroids: Broadcast, peers: int, target_s
 
     scores = vectors.rows.mapInArrow(best_by_choice, "probes long, query long, score double")
     league = Window.partitionBy("probes", "query").orderBy(F.desc("score"))
-    sums = dict(_top(scores, league, peers).groupBy("probes").agg(F.sum("score")).collect())
-    probes = min(choice for choice, total in sums.items() if total >= target_share * sums[cells])
+    sums = _top(scores, league, peers).groupBy("probes", "query").agg(F.sum("score")).collect()
+    found = np.array([total for *_, total in sorted(sums)]).reshape(len(choices), -1)
+    enough = _assured_shares(found, vectors.count) >= target_share
+    probes = int(choices[enough].min(initial=cells))
     logger.info("searching %d of %d cells for each instrument", probes, cells)
     return probes
 
 
+def _assured_shares(found: np.ndarray, population: int) -> np.ndarray:
+    """A lower confidence bound on each row's sum as a share of the last row's, the exact one."""
+    best, size = found[-1], found.shape[1]
+    if size < 2 or not best.any():
+        return np.zeros(len(found))
+    shares = found.sum(axis=1) / best.sum()
+    spread = (found - shares[:, None] * best).std(axis=1, ddof=1) / best.mean()
+    return shares - _STANDARD_ERRORS * spread * math.sqrt((1 - size / population) / size)
+
+
 def _route(vectors: _Vectors, centroids: Broadcast, probes: int) -> DataFrame:
     """Add ``cells``: the cells that an instrument searches. It is a member of the first."""
     axis = vectors.axis

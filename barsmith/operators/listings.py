@@ -114,8 +114,9 @@ def similar_issuer_names(filers: DataFrame, threshold: float = 0.7) -> DataFrame
     tasks = filers.sparkSession.sparkContext.defaultParallelism
     names = filers.select(normal_name("title").alias("name")).repartition(tasks, "name").distinct()
     grams = names.select("name", F.explode(trigrams("name")).alias("gram"))
-    # Bands widen with the list, so that a name meets about as few unrelated ones at any size.
-    band_width = max(3, math.ceil(-math.log(filers.count() + 1, _UNRELATED_NAME_SIMILARITY)))
+    # Bands widen with the distinct names, so that each meets as few unrelated ones at any size.
+    searched = names.where(F.length("name") >= 3).count()
+    band_width = max(3, math.ceil(-math.log(searched + 1, _UNRELATED_NAME_SIMILARITY)))
     pairs = similar_sets(
         grams, item="name", token=["gram"], threshold=threshold, band_width=band_width
     )

@@ -12,9 +12,10 @@ from barsmith.models.anomalies import anomaly_scores
 from barsmith.models.asset_classes import accuracy_report, classify_assets
 from barsmith.models.close_estimates import estimate_closes
 from barsmith.models.factors import return_factors
-from barsmith.models.peers import correlated_peers
+from barsmith.models.peers import _assured_shares, correlated_peers
 from barsmith.models.restatement_risk import area_under_roc, restatement_risk
 from barsmith.models.risk_clusters import risk_clusters
+from barsmith.operators import listings
 from barsmith.plans import learned
 from barsmith.plans.common_sql import RAW_BARS, RETURNS
 from barsmith.plans.inputs import Inputs
@@ -257,3 +258,29 @@ def test_every_awkward_bar_gets_a_finite_score(spark, awkward_dir):
     scores = learned.bar_anomaly_scores(spark, awkward_dir).toPandas()
     assert len(scores) == Inputs(spark, awkward_dir).prices().count()
     assert np.isfinite(scores.anomaly_score).all()
+
+
+def test_a_thousand_and_one_classes_give_a_row_per_instrument(spark):
+    names = [f"I{n}" for n in range(1001)]
+    rows = [bar for n, name in enumerate(names) for bar in daily_bars(name, random_walk(n, 30))]
+    registry = frame(spark, schemas.REGISTRY, ({"instrument_id": n, "asset_class": n} for n in names))
+    bars, actions = frame(spark, schemas.CORE_PRICES, rows), frame(spark, schemas.CORE_ACTIONS, [])
+    predictions = tuples(classify_assets(bars, actions, registry))
+    assert len(predictions) == 1001
+    assert all(known != guess and 0 < confidence <= 1 for _, known, guess, confidence in predictions)
+
+
+def test_a_noisy_or_tiny_calibration_sample_assures_less():
+    found = np.array([[0.9, 0.9, 0.9, 0.9], [0.6, 1, 1, 1], [1, 1, 1, 1]])
+    assert _assured_shares(found, population=10**12) == pytest.approx([0.9, 0.6, 1])
+    assert _assured_shares(found, population=4) == pytest.approx([0.9, 0.9, 1])
+    assert not _assured_shares(found[:, :1], population=10).any()
+
+
+def test_repeated_filer_rows_do_not_change_how_names_are_searched(spark, monkeypatch):
+    def search(grams, band_width, **_):
+        return spark.range(1).select("id", "id", F.lit(band_width))
+
+    monkeypatch.setattr(listings, "similar_sets", search)
+    filers = spark.range(100_000).select(F.concat(F.lit("name"), F.col("id") % 10).alias("title"))
+    assert listings.similar_issuer_names(filers).first().similarity == 3
