@@ -15,7 +15,7 @@ def lookback_days(years: int) -> int:
 
 def within_lookback(day: Column, as_of: Column, years: int = DEFAULT_LOOKBACK_YEARS) -> Column:
     """True from the start of the lookback to the day before ``as_of``, whose bar is still open."""
-    return F.datediff(as_of, day).between(1, lookback_days(years))
+    return (day >= F.date_sub(as_of, lookback_days(years))) & (day < as_of)
 
 
 def month_start(day: Column | str = "trade_date") -> Column:

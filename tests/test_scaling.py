@@ -99,7 +99,8 @@ def test_indicators_of_a_century_of_bars(spark):
 )
 def test_plans_stay_lean(spark, sample_dir, plan_of, query, shuffles, scans):
     plan = plan_of(query(spark, sample_dir))
-    assert (plan.count("- Exchange "), plan.count("FileScan")) <= (shuffles, scans)
+    assert plan.count("- Exchange ") <= shuffles
+    assert plan.count("FileScan") <= scans
     assert not any(word in plan for word in ("Python", "Cartesian", "NestedLoop"))
 
 
@@ -112,3 +113,9 @@ def test_survivorship_thins_rows_before_its_shuffle_and_lets_key_filters_through
 
 def test_a_scan_reads_only_the_chosen_columns(spark, sample_dir, plan_of):
     assert "struct<close:double>" in plan_of(build_steps.table_scan(spark, sample_dir, ["close"]))
+
+
+def test_both_ends_of_the_lookback_reach_the_scan(spark, sample_dir, capsys):
+    build_steps.lookback_filter(spark, sample_dir).explain("formatted")
+    pushed = "GreaterThanOrEqual(trade_date,2022-03-23), LessThan(trade_date,2024-04-01)"
+    assert pushed in capsys.readouterr().out
