@@ -22,7 +22,7 @@ from barsmith.operators.timeline import (
 from barsmith.schemas import BAR_KEY, OHLC
 
 # New shares per old share in the splits that issuers commonly declare; reverse splits invert them.
-USUAL_SPLIT_RATIOS = (1.5, 2.0, 3.0, 4.0, 5.0, 8.0, 10.0, 20.0)
+USUAL_SPLIT_RATIOS = (1.5, 2, 2.5, 3, 4, 5, 6, 7, 8, 9, 10, 12, 15, 20, 25, 30, 40, 50)
 
 
 def stale_runs(bars: DataFrame, min_bars: int = 5) -> DataFrame:
@@ -78,7 +78,14 @@ def unit_errors(
     """Single bars quoted in the wrong unit, such as pence for pounds, and their repaired prices.
 
     With splits undone, such a bar's close is about ``scale`` times that of both its neighbours.
+    Another of its prices is repaired only if it is nearer to that close than to the repaired one.
     """
+
+    def repaired(name: str) -> Column:
+        price = F.col(name)
+        is_off = F.abs(F.log(price / F.col("close"))) < F.abs(F.log("scale")) / 2
+        return F.when(is_off, price / F.col("scale")).otherwise(price).alias(f"repaired_{name}")
+
     scale = _matching_factor(["over_previous", "over_next"], [subunits], tolerance)
     return (
         with_step_actions(priced(bars), splits(actions))
@@ -86,12 +93,7 @@ def unit_errors(
         .withColumn("over_next", F.try_divide(F.lit(1.0), F.lead("over_previous").over(by_date())))
         .withColumn("scale", scale)
         .dropna(subset="scale")
-        .select(
-            *BAR_KEY,
-            "source_primary",
-            "scale",
-            *((F.col(name) / F.col("scale")).alias(f"repaired_{name}") for name in OHLC),
-        )
+        .select(*BAR_KEY, "source_primary", "scale", *map(repaired, OHLC))
     )
 
 
@@ -100,21 +102,37 @@ def unrecorded_splits(
     actions: DataFrame,
     ratios: Sequence[float] = USUAL_SPLIT_RATIOS,
     tolerance: float = 0.08,
+    side_bars: int = 5,
 ) -> DataFrame:
     """Splits that the prices suggest and the action fact lacks, with the ratio to record.
 
-    The close has to change by a usual ratio on the day, and also between the bars either side of
-    that step. The second test tells a lasting change from the edges of a one-day spike.
+    The close has to change by about a usual ratio on the day. So has the median close of the
+    ``side_bars`` before against that of those from then on, of which most must be there. The
+    second test tells a lasting change from the edges of a blip.
     """
-    outer = F.lag("close", 2).over(by_date()) / F.lead("close").over(by_date())
-    proposed = _matching_factor(["implied_ratio", "outer_ratio"], ratios, tolerance)
+
+    def closes(offsets: range) -> Column:
+        return F.array_compact(F.array(*(F.lead("close", at).over(by_date()) for at in offsets)))
+
+    def median(side: str) -> Column:
+        return F.get(F.sort_array(side), F.shiftright(F.size(side), 1))
+
+    def is_near(evidence: Column) -> Column:
+        return evidence.between(proposed / (1 + tolerance), proposed * (1 + tolerance))
+
+    implied, proposed = F.col("implied_ratio"), F.col("proposed_ratio")
+    usual = F.lit([*map(float, ratios), *(1 / ratio for ratio in ratios)])
+    by_distance = F.transform(usual, lambda it: F.struct(F.abs(F.log(implied / it)), it.alias("it")))
+    least_jump = min(ratios) / (1 + tolerance)
     return (
         with_step_actions(priced(bars), splits(actions))
         .withColumn("implied_ratio", F.col("previous_close") / F.col("close"))
-        .withColumn("outer_ratio", outer)
-        .where(F.col("ratio") == 1)
-        .select(*BAR_KEY, "previous_date", "implied_ratio", proposed.alias("proposed_ratio"))
-        .dropna(subset="proposed_ratio")
+        .withColumns({"before": closes(range(-side_bars, 0)), "after": closes(range(side_bars))})
+        .where((F.col("ratio") == 1) & ((implied >= least_jump) | (implied * least_jump <= 1)))
+        .where((F.size("before") > 1) & (2 * F.size("after") > side_bars))
+        .withColumn("proposed_ratio", F.array_min(by_distance)["it"])
+        .where(is_near(implied) & is_near(median("before") / median("after")))
+        .select(*BAR_KEY, "previous_date", "implied_ratio", "proposed_ratio")
     )
 
 

@@ -180,15 +180,19 @@ def price_unit_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_audits.unit_errors(inputs.prices(), inputs.actions())
 
 
+_REPAIRED_PRICES = ", ".join(
+    f"""CASE WHEN {price} / close > 0.1 AND {price} / close < 10 THEN {price} / scale
+        ELSE {price} END AS repaired_{price}"""
+    for price in ("open", "high", "low", "close")
+)
+
 PRICE_UNIT_ERRORS_SQL = f"""
 WITH {STEPS}, compared AS (
     SELECT instrument_id, trade_date, close * ratio / previous_close AS over_previous,
            1 / lead(over_previous) OVER bars AS over_next
     FROM steps WINDOW bars AS (PARTITION BY instrument_id ORDER BY trade_date)
 )
-SELECT instrument_id, trade_date, source_primary, scale,
-       open / scale AS repaired_open, high / scale AS repaired_high,
-       low / scale AS repaired_low, close / scale AS repaired_close
+SELECT instrument_id, trade_date, source_primary, scale, {_REPAIRED_PRICES}
 FROM compared JOIN priced USING (instrument_id, trade_date), unnest([1e2, 1e-2]) units(scale)
 WHERE over_previous BETWEEN scale / 1.25 AND scale * 1.25
   AND over_next BETWEEN scale / 1.25 AND scale * 1.25
@@ -204,15 +208,20 @@ def unrecorded_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 UNRECORDED_SPLITS_SQL = f"""
 WITH {STEPS}, compared AS (
     SELECT *, previous_close / close AS implied_ratio,
-           lag(close, 2) OVER bars / lead(close) OVER bars AS outer_ratio
+           list_sort(list(close) OVER (bars ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)) AS earlier,
+           list_sort(list(close) OVER (bars ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)) AS later
     FROM steps WINDOW bars AS (PARTITION BY instrument_id ORDER BY trade_date)
 ), usual AS (
     SELECT unnest([shares, 1 / shares]) AS proposed_ratio
-    FROM unnest([1.5, 2, 3, 4, 5, 8, 10, 20]::DOUBLE[]) splits(shares)
+    FROM unnest({list(price_audits.USUAL_SPLIT_RATIOS)}::DOUBLE[]) splits(shares)
 )
 SELECT instrument_id, trade_date, previous_date, implied_ratio, proposed_ratio
 FROM compared JOIN usual ON implied_ratio BETWEEN proposed_ratio / 1.08 AND proposed_ratio * 1.08
-WHERE ratio = 1 AND outer_ratio BETWEEN proposed_ratio / 1.08 AND proposed_ratio * 1.08
+WHERE ratio = 1 AND len(earlier) >= 2 AND len(later) >= 3
+QUALIFY row_number() OVER (
+        PARTITION BY instrument_id, trade_date ORDER BY abs(ln(implied_ratio / proposed_ratio))) = 1
+    AND earlier[len(earlier) // 2 + 1] / later[len(later) // 2 + 1]
+        BETWEEN proposed_ratio / 1.08 AND proposed_ratio * 1.08
 """
 
 

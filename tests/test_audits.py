@@ -8,6 +8,8 @@ HISTORIES = {
     "PENCE": [10, 10, 1100, 10, 10],
     "POUNDS": [900, 900, 9, 900, 900],
     "SPIKE": [10, 10, 20, 10, 10],
+    "BLIP": [10, 10, 10, 20, 20, 10, 10, 10],
+    "SEVENFOLD": [70, 70, 70, 10, 10, 10],
     "HALVED": [10, 10, 5.1, 5, 5],
     "MERGED": [1, 1, 10, 10, 10],
     "RECORDED": [10, 10, 5, 5, 5],
@@ -30,4 +32,13 @@ def test_a_bar_in_the_wrong_unit_is_repaired_in_either_direction(spark):
 
 def test_only_a_lasting_and_unrecorded_change_is_proposed_as_a_split(spark):
     found = unrecorded_splits(*bars_and_actions(spark))
-    assert tuples(found, "instrument_id", "proposed_ratio") == [("HALVED", 2.0), ("MERGED", 0.1)]
+    assert tuples(found, "instrument_id", "proposed_ratio") == [
+        ("HALVED", 2.0), ("MERGED", 0.1), ("SEVENFOLD", 7.0),
+    ]
+
+
+def test_the_sound_prices_of_a_bar_are_left_alone(spark):
+    bars = daily_bars("A", [10, 10, 1000, 10])
+    bars[2] |= {"open": 10.0, "high": 1100.0, "low": None}
+    found = unit_errors(frame(spark, CORE_PRICES, bars), frame(spark, CORE_ACTIONS, []))
+    assert [row[-4:] for row in found.collect()] == [(10.0, 11.0, None, 10.0)]
