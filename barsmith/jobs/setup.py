@@ -14,7 +14,7 @@ from barsmith.sources.tables import literal_rows
 def ensure_tables(spark: SparkSession, raw_dir: str, core_dir: str) -> list[str]:
     """Create the absent tables empty, leave the others alone, and name the ones created."""
     raw = [AppendTable(spark, raw_dir, table) for table in RAW_TABLES]
-    new_raw = [target for target in raw if not target.path.exists()]
+    new_raw = [target for target in raw if not target.locations()]
     map_concurrently(spark, lambda new: new.create(literal_rows(spark, new.table, [])), new_raw)
 
     core = CoreStore(spark, core_dir)
@@ -29,10 +29,13 @@ def ensure_tables(spark: SparkSession, raw_dir: str, core_dir: str) -> list[str]
     return [target.table.name for target in new_raw] + [table.name for table in new_core]
 
 
-def copy_tables(spark: SparkSession, source: str, target: str, tables: Sequence[Table]) -> None:
-    """Copy tables into another folder, so that a job can be tried without touching them."""
+def share_tables(spark: SparkSession, source: str, target: str, tables: Sequence[Table]) -> None:
+    """Make working copies in ``target``, which a job can change without touching ``source``.
 
-    def copy(table: Table) -> None:
-        AppendTable(spark, target, table).create(CoreStore(spark, source).read(table))
-
-    map_concurrently(spark, copy, tables)
+    No row is written: the copies read the files of the originals.
+    """
+    for table in tables:
+        if table not in CORE_TABLES:
+            AppendTable(spark, source, table).share_with(target)
+    if core_tables := [table for table in tables if table in CORE_TABLES]:
+        CoreStore(spark, source).branch(target, core_tables)

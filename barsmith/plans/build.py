@@ -17,6 +17,7 @@ from barsmith.plans.inputs import Inputs
 from barsmith.sources.core_store import CoreStore
 from barsmith.sources.database import Database
 from barsmith.sources.scratch import scratch_folder
+from barsmith.sources.tables import table_locations
 
 logger = logging.getLogger(__name__)
 
@@ -121,7 +122,7 @@ BUILD_AND_CHECK_SQL = f"WITH {WINNERS}, {_MERGED_PRICES} {findings('merged_price
 def landed_to_golden(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole day, from landed payloads on, and return the published price fact."""
     raw_dir = scratch_folder(spark, "raw")
-    setup.copy_tables(spark, data_dir, raw_dir, schemas.RAW_FEED_TABLES)
+    setup.share_tables(spark, data_dir, raw_dir, schemas.RAW_FEED_TABLES)
     core = Inputs(spark, data_dir).core_copy()
     run_daily(spark, data_dir, raw_dir, str(core.folder))
     return core.read(schemas.CORE_PRICES)
@@ -148,14 +149,15 @@ _PREEXISTING = (schemas.RAW_STOOQ, schemas.RAW_YAHOO, schemas.CORE_INSTRUMENTS,
 def ensure_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the set-up twice on a folder that has half of the tables, and describe all of them."""
     folder = scratch_folder(spark, "warehouse")
-    setup.copy_tables(spark, data_dir, folder, _PREEXISTING)
+    setup.share_tables(spark, data_dir, folder, _PREEXISTING)
     created = setup.ensure_tables(spark, folder, folder)
     if repeated := setup.ensure_tables(spark, folder, folder):
         raise RuntimeError(f"the set-up created {repeated} a second time")
 
     def describe(table: schemas.Table) -> DataFrame:
         # Read without the declared schema, to show the columns that the files really have.
-        locations = CoreStore(spark, folder).locations(table).values()
+        parts = CoreStore(spark, folder).locations(table)
+        locations = parts.values() or table_locations(spark, folder, table)
         stored = spark.read.parquet(*locations, recursiveFileLookup=True)
         return stored.agg(
             F.lit(table.name in created).alias("created"),

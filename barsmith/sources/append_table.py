@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barsmith.schemas import Table
 from barsmith.sources.paths import StagingFolder, StoragePath, unique_name
-from barsmith.sources.tables import read_or_empty, table_path, write_counted
+from barsmith.sources.tables import read_or_empty, table_locations, table_path, write_counted
 
 
 class AppendTable:
@@ -19,9 +19,17 @@ class AppendTable:
         self.table = table
         self.path = StoragePath(spark, table_path(folder, table))
 
+    def locations(self) -> list[str]:
+        return table_locations(self.spark, self.folder, self.table)
+
     def read(self) -> DataFrame:
         return read_or_empty(self.spark, self.folder, self.table)
 
+    def share_with(self, folder: str) -> None:
+        """Let ``folder`` read this table's rows as its own, and append to them, without a copy."""
+        listing = StoragePath(self.spark, folder) / f"{self.table.name}.shared"
+        listing.create_text("\n".join(self.locations()))
+
     def create(self, rows: DataFrame) -> int:
         """Make the table, which must be absent, from ``rows``, even if there are none."""
         with StagingFolder(self.path.parent) as staging:
@@ -35,19 +43,23 @@ class AppendTable:
         No rows leave the table untouched. A named ``batch`` is added at most once, which makes
         it safe to repeat an append after a crash.
         """
-        if rows is None or (batch and self._batch_path(batch).exists()):
-            return 0
         with StagingFolder(self.path.parent) as staging:
-            count = write_counted(rows.to(self.table.schema), staging)
-            if count:
-                self.adopt(staging, batch or unique_name("append"))
+            if count := self.stage(rows, staging, batch):
+                self.adopt(staging, batch)
         return count
 
-    def adopt(self, staged: StoragePath, batch: str) -> None:
+    def stage(self, rows: DataFrame | None, staged: StoragePath, batch: str | None) -> int:
+        """Write and count the rows for ``adopt``, unless the table has ``batch`` already."""
+        if rows is None or (batch and self._batch_path(batch).exists()):
+            return 0
+        return write_counted(rows.to(self.table.schema), staged)
+
+    def adopt(self, staged: StoragePath, batch: str | None) -> None:
         """Make already written files visible as ``batch``, unless the table has that batch."""
-        target = self._batch_path(batch)
+        target = self._batch_path(batch or unique_name("append"))
         if not target.exists():
             staged.move_to(target)
 
     def _batch_path(self, batch: str) -> StoragePath:
-        return self.path / f"batch={batch}"
+        beside = self.path.parent / f"{self.table.name}.batches"
+        return (beside if self.path.is_file() else self.path) / f"batch={batch}"

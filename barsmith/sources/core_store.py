@@ -1,9 +1,11 @@
 """The three core tables, published together."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.schemas import CORE_PRICES, CORE_TABLES
+from barsmith.schemas import CORE_PRICES, CORE_TABLES, Table
 from barsmith.sources.versioned_store import Release, VersionedStore
 
 
@@ -13,10 +15,10 @@ class CoreStore(VersionedStore):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder, {CORE_PRICES: F.year("trade_date")})
 
-    def branch(self, folder: str) -> "CoreStore":
+    def branch(self, folder: str, tables: Sequence[Table] = CORE_TABLES) -> "CoreStore":
         """A working copy in ``folder`` that shares this store's files until it replaces them."""
         release = self.current()
-        shared = {table: self.locations(table, release) for table in CORE_TABLES}
+        shared = {table: self.locations(table, release) for table in tables}
         copy = CoreStore(self.spark, folder)
         copy.publish(Release(), shared)
         return copy

@@ -36,6 +36,10 @@ class StoragePath:
         system, path = self._resolve()
         return system.exists(path)
 
+    def is_file(self) -> bool:
+        system, path = self._resolve()
+        return system.isFile(path)
+
     def names(self) -> list[str]:
         """The entries of this folder that Spark would read, sorted; none if it is absent."""
         system, path = self._resolve()

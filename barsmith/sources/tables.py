@@ -1,4 +1,8 @@
-"""Parquet tables with declared schemas. Table ``t`` of a folder lies at ``<folder>/t.parquet``."""
+"""Parquet tables with declared schemas. Table ``t`` of a folder lies at ``<folder>/t.parquet``.
+
+Where that is a single file, what is appended lies beside it in ``t.batches``. A working copy also
+has the locations that ``t.shared`` lists, one to a line.
+"""
 
 from collections.abc import Iterable, Sequence
 
@@ -17,6 +21,14 @@ def table_path(folder: str, table: Table) -> str:
     return f"{str(folder).rstrip('/')}/{table.name}.parquet"
 
 
+def table_locations(spark: SparkSession, folder: str, table: Table) -> list[str]:
+    """All files and folders that hold rows of a table; none if it does not exist."""
+    root = StoragePath(spark, folder)
+    *own, shared = (root / f"{table.name}.{kind}" for kind in ("parquet", "batches", "shared"))
+    listed = shared.read_text().splitlines() if shared.exists() else []
+    return [*listed, *(path.qualified() for path in own if path.exists())]
+
+
 def read_paths(spark: SparkSession, table: Table, paths: Sequence[str]) -> DataFrame:
     """The rows of all Parquet files at or below ``paths``."""
     if not paths:
@@ -31,8 +43,7 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 
 def read_or_empty(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """Read a table that counts as empty until its first load."""
-    path = table_path(folder, table)
-    return read_paths(spark, table, [path] if StoragePath(spark, path).exists() else [])
+    return read_paths(spark, table, table_locations(spark, folder, table))
 
 
 def read_price_feeds(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

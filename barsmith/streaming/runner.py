@@ -27,7 +27,9 @@ def read_stream(
     reader = reader.option("maxFileAge", "36500d")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(table_path(folder, table))
+    path = StoragePath(spark, table_path(folder, table))
+    with_batches = path.parent / f"{table.name}.{{parquet,batches}}"
+    return reader.parquet(str(with_batches if path.is_file() else path))
 
 
 def start(

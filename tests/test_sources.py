@@ -5,6 +5,7 @@ import shutil
 from datetime import date
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -16,7 +17,8 @@ from barsmith.sources.database import SETTING_PREFIX, Database
 from barsmith.sources.scratch import scratch_folder
 from barsmith.sources.settings import load_settings
 from barsmith.sources.versioned_store import VersionedStore
-from tests.support import files_in, frame, tuples
+from barsmith.streaming.runner import read_stream
+from tests.support import arrow_table, files_in, frame, tuples
 
 NUMBERS = declare("numbers", id=LONG)
 
@@ -39,6 +41,20 @@ def test_a_named_batch_is_appended_once_and_any_parquet_reader_sees_it(spark, tm
     assert spark.read.parquet(str(table.path)).count() == 6
 
 
+def test_a_table_that_is_one_file_can_be_appended_to_shared_and_streamed(spark, tmp_path):
+    pq.write_table(arrow_table(NUMBERS, [{"id": 7}]), tmp_path / "numbers.parquet")
+    table, copy = (AppendTable(spark, str(at), NUMBERS) for at in (tmp_path, tmp_path / "copy"))
+    assert table.append(spark.range(1)) == 1
+    table.share_with(copy.folder)
+    assert not any(name.endswith(".parquet") for name in files_in(copy.folder))
+    copy.append(spark.range(3, 4))
+    assert (tuples(table.read()), tuples(copy.read())) == ([(0,), (7,)], [(0,), (3,), (7,)])
+
+    writer = read_stream(spark, str(tmp_path), NUMBERS).writeStream.trigger(availableNow=True)
+    writer.format("memory").queryName("numbers").start().awaitTermination()
+    assert tuples(spark.table("numbers")) == [(0,), (7,)]
+
+
 def test_an_append_that_fails_in_one_task_leaves_no_rows(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), NUMBERS)
     rows = spark.range(0, 100, 1, 4).where(F.assert_true(F.col("id") < 99).isNull())
