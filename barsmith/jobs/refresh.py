@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barsmith.jobs.loads import bars_of, load_sizes, new_loads
 from barsmith.operators.survivorship import challenge_winners, dated, winning_bars
 from barsmith.schemas import CORE_PRICES, LONG, STRING
-from barsmith.sources.merged_table import MergedBars
+from barsmith.sources.merged_table import MergedTable
 from barsmith.vendors import DEFAULT_PRIORITY
 
 INCREMENTAL_GOLDEN = CORE_PRICES.extended(
@@ -20,13 +20,13 @@ class IncrementalGolden:
     """A golden table that equals a full rebuild without ranking old raw rows again.
 
     Each bar keeps its vendor and load, which is all that a later row has to beat. The table is
-    partitioned by year, and years that no new load touches are neither read nor written.
+    partitioned by month, and months that no new load touches are neither read nor written.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str, priority: Sequence[str] = DEFAULT_PRIORITY
     ):
-        self._table = MergedBars(spark, folder, INCREMENTAL_GOLDEN)
+        self._table = MergedTable(spark, folder, INCREMENTAL_GOLDEN, monthly=True)
         self._priority = list(priority)
 
     def refresh(self, bars: DataFrame) -> int:

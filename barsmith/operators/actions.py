@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barsmith.functions import actions as rules
 from barsmith.operators.conform import stack_tagged
 from barsmith.operators.keyed import first_per_key
-from barsmith.operators.merge import insert_absent
+from barsmith.operators.merge import absent_rows
 from barsmith.schemas import ACTION_KEY, ACTION_VALUES
 from barsmith.vendors import ALPHAVANTAGE, YAHOO
 
@@ -30,12 +30,19 @@ def action_events(raw: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def add_new_actions(
+def new_actions(
     stored: DataFrame, raw: DataFrame, keys: Sequence[str] | None = ACTION_KEY
 ) -> DataFrame:
-    """The action fact plus each event that it lacks, as that event was first delivered."""
+    """Each event that the action fact lacks, as that event was first delivered."""
     earliest = [F.asc_nulls_last(name) for name in ("ingest_seq", *ACTION_VALUES)]
-    return insert_absent(stored, action_events(raw, "ingest_seq"), keys, earliest)
+    return absent_rows(stored, action_events(raw, "ingest_seq"), keys, earliest)
+
+
+def add_new_actions(
+    stored: DataFrame, raw: DataFrame, keys: Sequence[str] | None = ACTION_KEY
+) -> DataFrame:
+    """The action fact plus its ``new_actions``."""
+    return stored.unionByName(new_actions(stored, raw, keys))
 
 
 def deduplicate_actions(stored: DataFrame) -> DataFrame:

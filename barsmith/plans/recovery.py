@@ -1,7 +1,9 @@
 """Recovery drills: stop a job on purpose, start it again, and show what readers see."""
 
 import logging
+from collections.abc import Sequence
 from contextlib import suppress
+from typing import NoReturn
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,11 +42,14 @@ class _LedgerThatStops(LoadLedger):
 class _StoreThatStops(CoreStore):
     """Lets a build write its prices and instruments, but not its actions."""
 
-    def stage(self, table: Table, rows: DataFrame) -> Parts:
+    def stage(self, table: Table, rows: DataFrame, months: Sequence[int] | None = None) -> Parts:
         if table.name == CORE_ACTIONS.name:
             logger.info("drill: stopping before %s is written", table.name)
             raise _Stopped
-        return super().stage(table, rows)
+        return super().stage(table, rows, months)
+
+    def publish(self, *_) -> NoReturn:
+        raise _Stopped
 
 
 def ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,3 +110,4 @@ RAW_PRICE_TABLES = {ALPHAVANTAGE: RAW_ALPHAVANTAGE, STOOQ: RAW_STOOQ, YAHOO: RAW
 RAW_FEED_TABLES = (*RAW_PRICE_TABLES.values(), RAW_ACTIONS)
 RAW_TABLES = (*RAW_FEED_TABLES, RAW_FILERS)
 CORE_TABLES = (CORE_PRICES, CORE_INSTRUMENTS, CORE_ACTIONS)
+PRIMARY_KEYS = {CORE_PRICES: BAR_KEY, CORE_INSTRUMENTS: ("instrument_id",)}

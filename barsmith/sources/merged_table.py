@@ -2,26 +2,24 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from barsmith.schemas import Table
-from barsmith.sources.footprint import Everywhere, Footprint
-from barsmith.sources.tables import gather_years
-from barsmith.sources.versioned_store import Release, VersionedStore
+from barsmith.sources.versioned_store import Release, VersionedStore, months_of
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 class MergedTable:
-    """One table in a ``VersionedStore`` of its own, partitioned if ``partition`` is given."""
+    """One table in a ``VersionedStore`` of its own.
 
-    def __init__(
-        self, spark: SparkSession, folder: str, table: Table, partition: Column | None = None
-    ):
-        partitions = {} if partition is None else {table: partition}
-        self._store = VersionedStore(spark, f"{folder}/{table.name}", partitions)
+    A ``monthly`` table holds bars, and a merge neither reads nor writes months without a change.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, table: Table, monthly: bool = False):
+        self._store = VersionedStore(spark, f"{folder}/{table.name}", [table] if monthly else [])
         self._table = table
+        self._monthly = monthly
 
     def current(self) -> Release:
         return self._store.current()
@@ -30,34 +28,16 @@ class MergedTable:
         return self._store.read(self._table)
 
     def read_last_merged(self) -> DataFrame:
-        """All rows of the partitions that the latest merge touched."""
+        """All rows of the parts that the latest merge touched."""
         return self._store.read_rewritten(self._table, self.current())
 
     def merge(self, base: Release, changes: DataFrame, combine: Combine, notes: dict) -> Release:
-        """Replace the touched partitions of ``base`` by ``combine(their rows, changes)``.
+        """Replace the touched parts of ``base`` by ``combine(their rows, changes)``.
 
         ``combine`` must keep a row for every key it is given. ``notes`` are published in the same
         step as the rows, so they can record what has been merged.
         """
-        parts = self._store.stage(self._table, self._merged(base, changes, combine))
-        return self._store.publish(base, {self._table: parts}, notes)
-
-    def _merged(self, base: Release, changes: DataFrame, combine: Combine) -> DataFrame:
-        return combine(self._store.read_touched(self._table, base, changes), changes)
-
-
-class MergedBars(MergedTable):
-    """A table keyed by instrument and day, and kept by year.
-
-    ``combine`` is given only the stored rows in the footprint of the changes. The rest of their
-    years go from scan to write without a shuffle.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, table: Table):
-        super().__init__(spark, folder, table, F.year("trade_date"))
-
-    def _merged(self, base: Release, changes: DataFrame, combine: Combine) -> DataFrame:
-        footprint = Footprint(changes) if base.tables else Everywhere(changes)
-        stored = self._store.read_touched(self._table, base, footprint.days)
-        merged = gather_years(combine(footprint.inside(stored), changes))
-        return merged.unionByName(footprint.outside(stored))
+        store, table = self._store, self._table
+        months = months_of(changes) if self._monthly and base.tables else None
+        merged = combine(store.read(table, base, months), changes)
+        return store.publish(base, {table: store.stage(table, merged, months)}, notes)

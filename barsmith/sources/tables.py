@@ -14,8 +14,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from barsmith.schemas import RAW_PRICE_TABLES, Table
 from barsmith.sources.paths import StoragePath
 
-_FEW_TASKS = 200
-
 
 def table_path(folder: str, table: Table) -> str:
     return f"{str(folder).rstrip('/')}/{table.name}.parquet"
@@ -78,16 +76,3 @@ def spread(scan: DataFrame) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
-
-
-def gather_years(merged: DataFrame) -> DataFrame:
-    """Give each task bars of few years, ahead of a write that keeps years apart.
-
-    After a shuffle by key, every task would write a sliver of a file for every year. With many
-    tasks, one more shuffle costs less than those files. Adaptive execution splits a large year.
-    """
-    conf = merged.sparkSession.conf
-    many_tasks = int(conf.get("spark.sql.shuffle.partitions")) > _FEW_TASKS
-    if not (many_tasks and conf.get("spark.sql.adaptive.enabled") == "true"):
-        return merged
-    return merged.withColumn("_year", F.year("trade_date")).hint("rebalance", "_year").drop("_year")

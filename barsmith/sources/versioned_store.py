@@ -3,25 +3,39 @@
 Plain Parquet cannot be updated in place. A job writes new folders beside the old ones and then
 creates the next numbered pointer. Readers follow the highest pointer, so they see all of a change
 or none of it, and whatever a failed job left behind is never read.
+
+Tables of bars are replaced a month at a time. A stored month hides that month's rows in whatever
+the table started out as, so even the first change to a large table rewrites only its own months.
 """
 
 import json
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.schemas import Table
+from barsmith.schemas import BAR_KEY, Table
 from barsmith.sources.paths import StoragePath, unique_name
-from barsmith.sources.tables import read_paths, table_path
+from barsmith.sources.tables import read_paths
 
 # The folders that make up a table, by partition. A store's own folders are named relative to it.
 Parts = dict[str, str]
 
-# The name of the part that holds a table which is not partitioned, or not yet.
+# The part that holds a table, or all of it that no month has replaced.
 WHOLE = "whole"
 
+_MONTH = "month="
+
+
+def month_number() -> Column:
+    """A bar's month, such as 202401, or 0 if it has no date."""
+    return F.zeroifnull(100 * F.year("trade_date") + F.month("trade_date")).alias("month")
+
+
+def months_of(bars: DataFrame) -> list[int]:
+    return sorted(bars.agg(F.collect_set(month_number())).first()[0])
+
 
 @dataclass(frozen=True)
 class Release:
@@ -35,15 +49,14 @@ class Release:
 class VersionedStore:
     """The tables of one folder. Until a table is first published, its plain folder is read.
 
-    ``partitions`` gives some tables an integer expression with few values, such as the year of a
-    date. A change to such a table rewrites only the partitions that it touches.
+    The ``monthly`` tables hold bars, and can be changed month by month.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, partitions: Mapping[Table, Column]):
+    def __init__(self, spark: SparkSession, folder: str, monthly: Collection[Table] = ()):
         self.spark = spark
         self.folder = StoragePath(spark, folder)
         self._pointers = self.folder / "_releases"
-        self._partitions = {table.name: partition for table, partition in partitions.items()}
+        self._monthly = {table.name for table in monthly}
 
     def current(self) -> Release:
         """The latest release; number 0 if nothing has been published."""
@@ -52,16 +65,23 @@ class VersionedStore:
 
     def locations(self, table: Table, release: Release | None = None) -> Parts:
         """Where a table's parts lie as of ``release``, by default the current one."""
-        parts = (release or self.current()).tables.get(table.name)
-        if parts is None:
-            plain = StoragePath(self.spark, table_path(self.folder, table))
-            return {WHOLE: plain.qualified()} if plain.exists() else {}
         root = self.folder.qualified()
-        return {name: f"{root}/{path}" if _is_own(path) else path for name, path in parts.items()}
-
-    def read(self, table: Table, release: Release | None = None) -> DataFrame:
-        """A table as of ``release``, empty if it was never written. Old releases stay readable."""
-        return read_paths(self.spark, table, list(self.locations(table, release).values()))
+        parts = self._parts(table, release or self.current())
+        return {name: path if ":" in path else f"{root}/{path}" for name, path in parts.items()}
+
+    def read(
+        self, table: Table, release: Release | None = None, months: Sequence[int] | None = None
+    ) -> DataFrame:
+        """A table, or some ``months`` of it, as of ``release``; empty if it was never written."""
+        parts = self.locations(table, release)
+        stored = {int(name[len(_MONTH) :]): parts.pop(name) for name in list(parts) if _MONTH in name}
+        rows = read_paths(self.spark, table, list(parts.values()))
+        if months is not None:
+            rows = rows.where(month_number().isin([month for month in months if month not in stored]))
+        elif stored:
+            rows = rows.where(~month_number().isin(list(stored)))
+        wanted = [path for month, path in stored.items() if months is None or month in months]
+        return rows.union(read_paths(self.spark, table, wanted)) if wanted else rows
 
     def read_rewritten(self, table: Table, release: Release) -> DataFrame:
         """The rows of the parts that are new in ``release``."""
@@ -69,27 +89,23 @@ class VersionedStore:
         old, new = (set(self.locations(table, each).values()) for each in (previous, release))
         return read_paths(self.spark, table, sorted(new - old))
 
-    def read_touched(self, table: Table, release: Release, changes: DataFrame) -> DataFrame:
-        """All stored rows of the parts that merging ``changes`` would replace."""
-        locations = self.locations(table, release)
-        touched = {WHOLE}
-        if locations.keys() - touched:
-            parts = changes.select(self._part(table)).distinct().collect()
-            touched |= {f"part={row.part}" for row in parts}
-        paths = [path for name, path in locations.items() if name in touched]
-        return read_paths(self.spark, table, paths)
-
-    def stage(self, table: Table, rows: DataFrame) -> Parts:
-        """Write the next content of the parts that ``rows`` fall into, where no reader looks."""
+    def stage(self, table: Table, rows: DataFrame, months: Sequence[int] | None = None) -> Parts:
+        """Write the next content of a table, or of just its ``months``, where no reader looks.
+
+        Bars are sorted by key, so that readers can skip files. A large month gets many tasks.
+        """
         version = f"versions/{unique_name(table.name)}"
         target, rows = self.folder / version, rows.to(table.schema)
-        if table.name in self._partitions:
-            rows.select("*", self._part(table)).write.partitionBy("part").parquet(str(target))
-            if names := target.names():
-                return {name: f"{version}/{name}" for name in names}
-            rows = rows.limit(0)
-        rows.write.mode("append").parquet(str(target))
-        return {WHOLE: version}
+        if table.name not in self._monthly:
+            rows.write.parquet(str(target))
+            return {WHOLE: version}
+        by_month = rows.select("*", month_number()).hint("rebalance", "month")
+        by_month.sortWithinPartitions("month", *BAR_KEY).write.parquet(str(target), partitionBy="month")
+        # Parts without rows are written too, since they have to hide what was there before.
+        needed = {WHOLE} if months is None else {f"{_MONTH}{month}" for month in months}
+        for name in needed - set(target.names()):
+            rows.limit(0).write.parquet(str(target / name))
+        return {name: f"{version}/{name}" for name in target.names()}
 
     def publish(
         self, base: Release, staged: Mapping[Table, Parts], notes: dict | None = None
@@ -100,8 +116,7 @@ class VersionedStore:
         """
         tables = dict(base.tables)
         for table, parts in staged.items():
-            earlier = tables.get(table.name, {})
-            tables[table.name] = {name: earlier[name] for name in earlier if name != WHOLE} | parts
+            tables[table.name] = parts if WHOLE in parts else self._parts(table, base) | parts
         release = Release(base.number + 1, tables, base.notes | (notes or {}))
         (self._pointers / _pointer(release.number)).create_text(json.dumps(vars(release)))
         return release
@@ -125,8 +140,11 @@ class VersionedStore:
     def _release(self, pointer: str) -> Release:
         return Release(**json.loads((self._pointers / pointer).read_text()))
 
-    def _part(self, table: Table) -> Column:
-        return F.coalesce(self._partitions[table.name], F.lit(0)).alias("part")
+    def _parts(self, table: Table, release: Release) -> Parts:
+        if table.name in release.tables:
+            return release.tables[table.name]
+        plain = f"{table.name}.parquet"
+        return {WHOLE: plain} if (self.folder / plain).exists() else {}
 
 
 def _pointer(number: int) -> str:

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from barsmith.operators.actions import action_events
-from barsmith.operators.keyed import null_safe_join
+from barsmith.operators.keyed import lookup_keys, null_safe_join
 from barsmith.schemas import ACTION_KEY, CORE_ACTIONS, RAW_ACTIONS, STRING
 from barsmith.sources.append_table import AppendTable
 from barsmith.sources.core_store import CoreStore
+from barsmith.sources.scratch import materialize
 from barsmith.streaming.runner import LiveTable
 
 ACTION_NOTICES = CORE_ACTIONS.extended("action_notices", notice=STRING)
@@ -42,6 +43,12 @@ class ActionAnnouncer(LiveTable):
         return action_events(raw).writeStream.foreachBatch(self._announce)
 
     def _announce(self, events: DataFrame, batch_id: int) -> None:
-        unannounced = null_safe_join(events.distinct(), self.read(), events.columns, "left_anti")
-        notices = action_notices(unannounced, self._core.read(CORE_ACTIONS))
-        self._notices.append(notices, str(batch_id))
+        # Once stored, the batch has a known size, so a small one filters history within the scan.
+        events = materialize(events.distinct(), "events")
+        instruments = lookup_keys(events, ["instrument_id"])
+        announced, stored = (
+            null_safe_join(history, instruments, ["instrument_id"], "left_semi")
+            for history in (self.read(), self._core.read(CORE_ACTIONS))
+        )
+        unannounced = null_safe_join(events, announced, events.columns, "left_anti")
+        self._notices.append(action_notices(unannounced, stored), str(batch_id))

@@ -16,7 +16,7 @@ from barsmith.operators.quality import (
 from barsmith.schemas import DATE, LONG, RAW_ALPHAVANTAGE, STRING, declare
 from barsmith.session import run_concurrently
 from barsmith.sources.append_table import AppendTable
-from barsmith.sources.merged_table import MergedBars, MergedTable
+from barsmith.sources.merged_table import MergedTable
 from barsmith.streaming.runner import BAR_INPUTS, LiveTable, as_bars, merge_once
 
 QUARANTINED_RAW_BARS = RAW_ALPHAVANTAGE.extended("quarantined_raw_bars", currency=STRING)
@@ -44,7 +44,7 @@ class QualityMonitor(LiveTable):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder, DAILY_QUALITY.name)
         self._quarantine = AppendTable(spark, folder, QUARANTINED_RAW_BARS)
-        self._tallies = MergedBars(spark, folder, KEY_TALLIES)
+        self._tallies = MergedTable(spark, folder, KEY_TALLIES, monthly=True)
         self._counts = MergedTable(spark, folder, DAILY_QUALITY)
 
     def read(self) -> DataFrame:
@@ -59,7 +59,9 @@ class QualityMonitor(LiveTable):
     def _check_batch(self, bars: DataFrame, batch_id: int) -> None:
         def count() -> None:
             merge_once(self._tallies, _add_tallies)(bars, batch_id)
-            merge_once(self._counts, _recount_days)(self._tallies.read_last_merged(), batch_id)
+            days = F.broadcast(bars.select(*_DAY).distinct())
+            touched = null_safe_join(self._tallies.read_last_merged(), days, _DAY, "left_semi")
+            merge_once(self._counts, _recount_days)(touched, batch_id)
 
         def set_aside() -> None:
             self._quarantine.append(bars.where(is_bad_bar()), str(batch_id))

@@ -1,6 +1,7 @@
 """Merging only what new loads touch gives the same tables as merging everything."""
 
 from datetime import date
+from pathlib import Path
 from random import Random
 
 import pyarrow.parquet as pq
@@ -15,9 +16,8 @@ from barsmith.plans.build import UPSERT_INSTRUMENTS_SQL, UPSERT_PRICES_SQL
 from barsmith.plans.inputs import Inputs
 from barsmith.schemas import BAR_KEY, CORE_PRICES, RAW_STOOQ, RAW_YAHOO
 from barsmith.sources.core_store import CoreStore
-from barsmith.sources.footprint import Footprint
-from barsmith.sources.tables import gather_years, table_path
-from tests.support import assert_matches_sql, frame, tuples, write_part
+from barsmith.sources.tables import table_path
+from tests.support import arrow_table, assert_matches_sql, files_in, tuples, write_part
 
 OLD_DAY, DAY = date(2020, 1, 2), date(2024, 1, 2)
 
@@ -36,17 +36,27 @@ def core(spark, tmp_path) -> CoreStore:
     return CoreStore(spark, str(tmp_path / "core"))
 
 
-@pytest.mark.parametrize("max_keys, instruments", [(3, "A"), (2, "AB")], ids=["keys", "days"])
-def test_a_footprint_splits_stored_bars_without_a_shuffle(spark, capsys, max_keys, instruments):
-    rows = [bar(name, day) for name in "AB" for day in (None, OLD_DAY, DAY)]
-    stored = frame(spark, RAW_STOOQ, rows)
-    footprint = Footprint(frame(spark, RAW_STOOQ, [bar(), bar(), bar(day=None)]), max_keys)
-    inside, outside = footprint.inside(stored), footprint.outside(stored)
-    assert tuples(inside, *BAR_KEY) == [(name, day) for name in instruments for day in (None, DAY)]
-    assert tuples(inside.union(outside)) == tuples(stored)
-    assert tuples(footprint.rivals(stored), *BAR_KEY) == [(name, DAY) for name in instruments]
-    inside.union(outside).explain()
-    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+def test_a_build_writes_only_the_months_in_which_a_bar_changes(spark, raw, core):
+    def build() -> set[str]:
+        before = files_in(str(core.folder))
+        assert build_core(raw, core).committed
+        written = [Path(name) for name in files_in(str(core.folder)) - before]
+        return {path.parent.name for path in written if path.suffix in (".parquet", ".json")}
+
+    history = [bar(day=date(2024, month, 2)) for month in (1, 2, 3)]
+    write_part(str(core.folder), CORE_PRICES, [row | {"source_primary": "stooq"} for row in history])
+    known = {"instrument_id": "A", "source_primary": "alphavantage>stooq>yahoo"}
+    write_part(str(core.folder), schemas.CORE_INSTRUMENTS, [known])
+    write_part(raw, RAW_STOOQ, [*history, bar(day=date(2024, 2, 5))])
+    assert build() == {"month=202402", "_releases"}
+    write_part(raw, RAW_STOOQ, [row | {"ingest_seq": 2} for row in history])
+    assert build() == {"_releases"}
+    assert build() == set()
+    assert (CORE_PRICES.name, True, 4, 0, 0, 4) in tuples(build_report(core, build_core(raw, core)))
+
+    write_part(raw, schemas.RAW_ACTIONS, [{"instrument_id": "A", "dividend": 1.0, "ingest_seq": 2}])
+    build()
+    assert [core.read(table).count() for table in schemas.CORE_TABLES] == [4, 1, 1]
 
 
 def test_rows_without_a_load_number_form_a_load_of_their_own(spark, raw):
@@ -76,14 +86,17 @@ def test_a_later_build_leaves_old_loads_alone_but_lets_them_compete(spark, raw,
     write_part(raw, RAW_YAHOO, [bar(close=9.0, load=2)])
     write_part(raw, RAW_STOOQ, [bar("B", close=2.0, load=2), bar("D", load=2)])
     outcome = build_core(raw, core)
-    assert core.locations(CORE_PRICES)["part=2020"] == first["part=2020"]
+    assert core.locations(CORE_PRICES)["month=202001"] == first["month=202001"]
     assert tuples(core.read(CORE_PRICES), "instrument_id", "close") == [
         ("A", 1.0), ("A", 1.0), ("B", 2.0), ("C", 1.0), ("D", 1.0),
     ]
     assert (CORE_PRICES.name, True, 4, 1, 1, 5) in tuples(build_report(core, outcome))
 
+    # Only a full build sees a raw row that was edited in place.
+    edited = arrow_table(RAW_STOOQ, [bar(day=OLD_DAY, close=3.0), bar(), bar("B"), bar("C")])
+    pq.write_table(edited, f"{table_path(raw, RAW_STOOQ)}/part-0.parquet")
     build_core(raw, core, full=True)
-    assert core.locations(CORE_PRICES)["part=2020"] != first["part=2020"]
+    assert core.locations(CORE_PRICES)["month=202001"] != first["month=202001"]
     write_part(raw, RAW_YAHOO, [bar(day=None, load=3)])
     assert not build_core(raw, core).committed
 
@@ -108,10 +121,11 @@ def test_a_refresh_takes_in_late_rows_of_a_load_that_it_has_applied(spark, tmp_p
     assert tuples(golden.read(), "instrument_id", "outcome") == [("A", "kept"), ("B", "inserted")]
 
 
-def test_many_tasks_do_not_each_write_a_file_for_every_year(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", "1000")
-    day = F.date_from_unix_date(F.col("id") % 1000).alias("trade_date")
-    gathered = gather_years(session.range(0, 20_000, 1, 20).select(day))
-    files = gathered.groupBy(F.spark_partition_id(), F.year("trade_date")).count()
-    assert tuples(files, "count") == [(5400,), (7300,), (7300,)]
+def test_many_tasks_write_one_sorted_file_for_each_small_month(spark, core):
+    day = F.date_from_unix_date(F.col("id") % 50).alias("trade_date")
+    keys = spark.range(0, 2000, 1, 20).select(F.md5(F.bin("id")).alias("instrument_id"), day)
+    core.stage(CORE_PRICES, keys)
+    files = sorted(Path(str(core.folder)).glob("versions/*/month=*/*.parquet"))
+    months = [pq.read_table(file, columns=list(BAR_KEY)) for file in files]
+    assert [len(month) for month in months] == [1240, 760]
+    assert all(month.equals(month.sort_by("instrument_id")) for month in months)

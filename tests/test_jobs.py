@@ -132,7 +132,7 @@ def test_a_build_that_fails_midway_publishes_nothing(spark, tmp_path, raw, monke
     core = CoreStore(spark, str(tmp_path / "core"))
     broken = frame(spark, schemas.CORE_ACTIONS, [{}]).where(F.raise_error("disk full").isNull())
     with monkeypatch.context() as patch, pytest.raises(PySparkException):
-        patch.setattr(build, "add_new_actions", lambda *_: broken)
+        patch.setattr(build, "new_actions", lambda *_: broken)
         build.build_core(raw, core)
     assert [core.read(table).count() for table in schemas.CORE_TABLES] == [0, 0, 0]
     outcome = build.build_core(raw, core)
@@ -140,23 +140,23 @@ def test_a_build_that_fails_midway_publishes_nothing(spark, tmp_path, raw, monke
     assert core.read(schemas.CORE_PRICES, outcome.before).count() == 0
 
 
-def test_a_build_leaves_years_without_raw_bars_as_they_are(spark, tmp_path, raw):
+def test_a_build_leaves_months_without_raw_bars_as_they_are(spark, tmp_path, raw):
     write_part(tmp_path / "core", schemas.CORE_PRICES, [bar(day=date(1999, 1, 4)), bar("B")])
     write_part(tmp_path / "no_loads", schemas.RAW_STOOQ, [])
     write_part(raw, schemas.RAW_STOOQ, [bar()])
     core = CoreStore(spark, str(tmp_path / "core"))
     release = build.build_core(raw, core).after
-    first, *others = (core.locations(table, release) for table in schemas.CORE_TABLES)
+    first = core.locations(schemas.CORE_PRICES, release)
     build.build_core(str(tmp_path / "no_loads"), core)
     write_part(raw, schemas.RAW_STOOQ, [bar(close=2.0, load=2)])
     outcome = build.build_core(raw, core)
     assert (schemas.CORE_PRICES.name, True, 3, 0, 1, 3) in tuples(build.build_report(core, outcome))
     last = core.locations(schemas.CORE_PRICES, outcome.after)
     assert {name: last[name] == first[name] for name in last} == {
-        "part=1999": True, "part=2024": False,
+        "whole": True, "month=202401": False,
     }
-    assert core.superseded(keep=2) == sorted(parts["whole"] for parts in others)
-    assert set(core.superseded(keep=1)) & set(first.values()) == {first["part=2024"]}
+    assert core.superseded(keep=2) == []
+    assert set(core.superseded(keep=1)) & set(first.values()) == {first["month=202401"]}
     assert tuples(core.read(schemas.CORE_PRICES), "instrument_id", "close") == [
         ("A", 1.0), ("A", 2.0), ("B", 1.0),
     ]
@@ -179,7 +179,7 @@ def test_running_the_day_twice_leaves_the_core_tables_the_same(spark, sample_dir
     assert all(states[0]) and states[0] == states[1]
 
 
-def test_an_incremental_refresh_rewrites_only_touched_years_and_only_once(spark, tmp_path, raw):
+def test_an_incremental_refresh_rewrites_only_touched_months_and_only_once(spark, tmp_path, raw):
     golden = IncrementalGolden(spark, str(tmp_path / "golden"))
     write_part(raw, schemas.RAW_STOOQ, [bar(day=date(2020, 1, 2)), bar(), bar("B")])
     golden.refresh(Inputs(spark, raw).raw_bars())
@@ -189,7 +189,7 @@ def test_an_incremental_refresh_rewrites_only_touched_years_and_only_once(spark,
     write_part(raw, schemas.RAW_YAHOO, [bar(close=3.0), bar("C", close=4.0)])
     assert golden.refresh(Inputs(spark, raw).raw_bars()) == 2
     refreshed = files_in(tmp_path / "golden")
-    assert not any("part=2020" in name for name in refreshed - built)
+    assert not any("month=2020" in name for name in refreshed - built)
     assert tuples(golden.read(), "instrument_id", "close", "outcome") == [
         ("A", 1.0, "kept"), ("A", 1.0, "untouched"), ("B", 2.0, "replaced"), ("C", 4.0, "inserted"),
     ]
