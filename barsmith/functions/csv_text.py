@@ -23,5 +23,9 @@ def csv_rows(body: Column) -> Column:
 
 def _cells(line: Column) -> Column:
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL_AND_COMMA), 1)
-    unquoted = F.transform(quoted, lambda cell: F.regexp_replace(cell, r'(?s)^"(.*)"\z', "$1"))
-    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
+    return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, ","))
+
+
+def _unquote(cell: Column) -> Column:
+    inner = F.substring(cell, 2, F.length(cell) - 2)
+    return F.when(cell.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)

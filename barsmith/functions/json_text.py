@@ -5,13 +5,36 @@ from pyspark.sql import functions as F
 
 from barsmith.functions.arrays import bind, index_of
 
+_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+
 
 def json_object(text: Column) -> Column:
     """The top-level members of a JSON object as text, or null if ``text`` is anything else."""
-    # Spark ignores whatever follows the first value. Inside an array it is a syntax error.
-    wrapped = F.concat(F.lit("["), text, F.lit(",{}]"))
+    # Spark ignores whatever follows the first value. So the text goes into an array, ahead of a
+    # seal that it cannot forge and that the parser reaches only if the text is one whole value.
+    seal = F.xxhash64(text).cast("string")
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"seal":"'), seal, F.lit('"}]'))
     parsed = F.from_json(wrapped, "array<map<string,string>>", {"allowSingleQuotes": "false"})
-    return bind(parsed, lambda items: F.when(F.array_size(items) == 2, items[0]))
+    return bind(parsed, lambda items: F.when(F.get(items, 1)["seal"] == seal, items[0]))
+
+
+def typed_entries(text: Column) -> Column:
+    """The ``(key, value, is_string)`` entries of a JSON object. This parses it twice.
+
+    As text, a string that holds JSON looks like that JSON. So a copy has its strings marked.
+    """
+    marked = json_object(F.regexp_replace(text, _STRING, '"~$1"'))
+    return F.zip_with(
+        F.map_entries(json_object(text)),
+        F.map_values(marked),
+        lambda entry, mark: entry.withField("is_string", F.left(mark, F.lit(1)).eqNullSafe("~")),
+    )
+
+
+def string_member(entries: Column, key: Column | str) -> Column:
+    """The last value under ``key`` in ``typed_entries``, or null unless that is a string."""
+    last = F.try_element_at(F.filter(entries, lambda entry: entry.key == key), F.lit(-1))
+    return bind(last, lambda entry: F.when(entry.is_string, entry.value))
 
 
 def last_member(members: Column, key: Column | str) -> Column:
@@ -20,17 +43,16 @@ def last_member(members: Column, key: Column | str) -> Column:
     return F.get(F.reverse(F.map_values(members)), position)
 
 
-def last_entries(members: Column) -> Column:
-    """The ``(key, value)`` entries of a map, keeping only the last of each repeated key."""
-    entries = F.map_entries(members)
-    numbered = F.transform(
-        F.map_keys(members), lambda key, at: F.struct(key.alias("key"), at.alias("at"))
-    )
+def last_entries(entries: Column) -> Column:
+    """An object's entries in their order, without those whose key comes again later."""
 
     def last_of_each_run(ordered: Column) -> Column:
         return F.filter(ordered, lambda it, at: ~it.key.eqNullSafe(F.get(ordered, at + 1).key))
 
-    survivors = bind(F.sort_array(numbered), last_of_each_run)
-    deduplicated = bind(entries, lambda every: F.transform(survivors, lambda it: every[it.at]))
-    has_repeats = F.array_size(F.array_distinct(F.map_keys(members))) < F.size(members)
-    return F.when(has_repeats, deduplicated).otherwise(entries)
+    def deduplicate(every: Column) -> Column:
+        numbered = F.transform(every, lambda it, at: F.struct(it.key.alias("key"), at.alias("at")))
+        places = F.sort_array(bind(F.sort_array(numbered), last_of_each_run)["at"])
+        has_repeats = F.array_size(F.array_distinct(every.key)) < F.array_size(every)
+        return F.when(has_repeats, F.transform(places, lambda at: every[at])).otherwise(every)
+
+    return bind(entries, deduplicate)

@@ -6,11 +6,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from barsmith.jobs.resume import ingest_new_loads
+from barsmith.operators.conform import stack
 from barsmith.operators.feeds import FEEDS, Feed
 from barsmith.schemas import LANDED_FRAMES, LONG, REGISTRY, REJECTED_PAYLOADS, STRING, declare
 from barsmith.session import cached, map_concurrently
 from barsmith.sources.append_table import AppendTable
-from barsmith.sources.landing import read_frame_files, read_response_files
+from barsmith.sources.landing import read_frame_files, read_response_files, unusable_files
+from barsmith.sources.paths import StagingFolder, StoragePath
 from barsmith.sources.tables import literal_rows, read_table, spread
 
 logger = logging.getLogger(__name__)
@@ -27,20 +29,29 @@ def read_payloads(spark: SparkSession, landing_dir: str, feed: Feed) -> DataFram
 
 
 def store_decoded(
-    feed: Feed, decoded: DataFrame, registry: DataFrame, raw_dir: str, batch: str | None = None
+    feed: Feed,
+    decoded: DataFrame,
+    registry: DataFrame,
+    raw_dir: str,
+    batch: str | None = None,
+    undecodable: Sequence[DataFrame] = (),
 ) -> int:
     """Append accepted rows to the feed's raw table and the other payloads to the rejections.
 
-    Returns the number of rows appended. Storing a named ``batch`` again adds nothing.
+    Returns the number of rows appended. Nothing is visible until both have been written, and
+    storing a named ``batch`` again adds nothing. ``undecodable`` are further rejections.
     """
     spark = decoded.sparkSession
-    with cached(decoded):
-        rejected = AppendTable(spark, raw_dir, REJECTED_PAYLOADS).append(
-            feed.rejections(decoded, registry), batch and f"{feed.name}-{batch}"
-        )
-        appended = AppendTable(spark, raw_dir, feed.raw).append(
-            feed.raw_rows(decoded, registry), batch
-        )
+    raw, log = (AppendTable(spark, raw_dir, table) for table in (feed.raw, REJECTED_PAYLOADS))
+    log_batch = batch and f"{feed.name}-{batch}"
+    with cached(decoded), StagingFolder(StoragePath(spark, raw_dir)) as staging:
+        appended = raw.stage(feed.raw_rows(decoded, registry), staging / "rows", batch)
+        rejections = stack([feed.rejections(decoded, registry), *undecodable])
+        rejected = log.stage(rejections, staging / "rejections", log_batch)
+        if appended:
+            raw.adopt(staging / "rows", batch)
+        if rejected:
+            log.adopt(staging / "rejections", log_batch)
     logger.info(
         "%s: %d rows appended, %d payloads rejected in %s", feed.name, appended, rejected, raw_dir
     )
@@ -70,7 +81,9 @@ def ingest_files(
     """Decode one feed from a landing folder of downloaded files; returns the rows appended."""
     read = read_frame_files if feed.landed is LANDED_FRAMES else read_response_files
     _, kind = feed.landed_as
-    return store_decoded(feed, feed.decode(read(spark, folder, kind)), registry, raw_dir)
+    decoded = feed.decode(read(spark, folder, kind))
+    unusable = unusable_files(spark, folder).withColumn("feed", F.lit(feed.name))
+    return store_decoded(feed, decoded, registry, raw_dir, undecodable=[unusable])
 
 
 def ingest_all(

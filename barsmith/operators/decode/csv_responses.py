@@ -12,7 +12,10 @@ from barsmith.operators.decode.payloads import (
     HTTP_ERROR,
     MALFORMED,
     Field,
+    cell_verdict,
+    first_bad_position,
     number_fields,
+    verdict,
     with_typed_rows,
     with_verdict,
 )
@@ -50,8 +53,16 @@ def decode_csv_responses(responses: DataFrame) -> DataFrame:
         )
         .withColumn("texts", F.transform(data, known_cells))
     )
-    misshapen = F.array_contains("positions", -1) | F.exists(
-        data, lambda line: F.size(line) > F.size(header)
+    code = F.coalesce(F.col("status_code").cast("string"), F.lit("is missing"))
+    long_row = index_of(F.transform(data, lambda line: F.size(line) > F.size(header)), True) + 1
+    too_long = F.format_string("row %d has more cells than the header", long_row)
+    position = first_bad_position()
+    rejection = (
+        F.when(F.col("gate") == HTTP_ERROR, verdict(HTTP_ERROR, F.concat(F.lit("HTTP status "), code)))
+        .when(F.col("gate") == BAD_HEADER, verdict(BAD_HEADER, f"the body lacks {HEADER}"))
+        .when(F.array_size(data) == 0, verdict(EMPTY, "no rows follow the header"))
+        .when(F.array_contains("positions", -1), verdict(MALFORMED, f"line 1 is not {HEADER}"))
+        .when(long_row > 0, verdict(MALFORMED, too_long))
+        .otherwise(cell_verdict(F.get(header, position), F.get(F.get(data, "bad_row"), position)))
     )
-    layout_status = F.when(F.array_size(data) == 0, EMPTY).when(misshapen, MALFORMED)
-    return with_verdict(with_typed_rows(payloads, FIELDS), F.coalesce("gate", layout_status))
+    return with_verdict(with_typed_rows(payloads, FIELDS), rejection)

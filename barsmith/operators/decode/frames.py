@@ -13,7 +13,10 @@ from barsmith.operators.decode.payloads import (
     EMPTY,
     MALFORMED,
     Field,
+    cell_verdict,
+    first_bad_position,
     number_fields,
+    verdict,
     with_typed_rows,
     with_verdict,
 )
@@ -89,15 +92,22 @@ def _decode(frames: DataFrame, fields: Sequence[Field], pad_missing: bool) -> Da
 
     width = size_or_zero("targets")
     found = F.size(F.array_remove("positions", -1))
-    misshapen = (
+    mislabelled = (
         (width == 0)
         | (found < (1 if pad_missing else len(fields)))
         | (found < F.size(F.array_remove("targets", DROPPED)))
-        | F.exists("cells", lambda row: size_or_zero(row) != width)
     )
-    layout_status = F.when(F.col("landed_rows") == 0, EMPTY).when(misshapen, MALFORMED)
+    labels = F.format_string("missing or clashing columns in [%s]", F.concat_ws(", ", "column_labels"))
+    odd_row = index_of(F.transform("cells", lambda row: size_or_zero(row) != width), True) + 1
+    position, cells = first_bad_position(), F.get("cells", "bad_row")
+    rejection = (
+        F.when(F.col("landed_rows") == 0, verdict(EMPTY, "the frame has no rows"))
+        .when(mislabelled, verdict(MALFORMED, labels))
+        .when(odd_row > 0, verdict(MALFORMED, F.format_string("row %d has another width", odd_row)))
+        .otherwise(cell_verdict(F.get("column_labels", position), F.get(cells, position)))
+    )
     return with_verdict(
-        with_typed_rows(payloads, fields), layout_status, "feed", "fetched_at", "landed_rows"
+        with_typed_rows(payloads, fields), rejection, "feed", "fetched_at", "landed_rows"
     )
 
 

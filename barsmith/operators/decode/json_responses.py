@@ -7,7 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.functions.arrays import bind, size_or_zero
-from barsmith.functions.json_text import json_object, last_entries, last_member
+from barsmith.functions.json_text import (
+    json_object,
+    last_entries,
+    last_member,
+    string_member,
+    typed_entries,
+)
 from barsmith.functions.parsing import NAN_SPELLINGS, parse_date, truncate_volume
 from barsmith.operators.decode.payloads import (
     EMPTY,
@@ -15,12 +21,15 @@ from barsmith.operators.decode.payloads import (
     THROTTLED,
     VENDOR_ERROR,
     Field,
+    cell_verdict,
     number_fields,
+    verdict,
     with_typed_rows,
     with_verdict,
 )
 from barsmith.operators.keyed import lookup_table
 from barsmith.schemas import OHLC
+from barsmith.sources.scratch import materialize
 
 # The vendor's top-level keys.
 ERROR_KEY = "Error Message"
@@ -50,6 +59,9 @@ FIELDS = (
 # A call and its retry share these columns.
 CALL_KEY = ("vendor_symbol", "ingest_seq")
 
+# The detail of the one rejection that a later payload can still overturn.
+AWAITING_RETRY = "no retry has landed"
+
 
 def is_throttled() -> Column:
     """Whether ``body`` is a JSON object with a rate-limit notice and no error. Never null."""
@@ -77,55 +89,109 @@ def series_key(members: Column) -> Column:
 def choose_series(responses: DataFrame) -> DataFrame:
     """One row per first attempt with the ``series`` to decode, or the ``notice`` why there is none.
 
-    A throttled call is answered by its first retry, named in ``retry_id``. Only those calls and
-    the retries are shuffled; all other bodies stay where they were read.
+    A throttled call is answered by its first retry, named in ``retry_id``. The bodies are read
+    and classified once. Only throttled calls and retries are shuffled after that.
     """
-    members, parsed, throttled = F.col("members"), json_object(F.col("body")), is_throttled()
-    series = last_member(members, series_key(members))
-    notice = F.when(F.isnull(members), MALFORMED).when(
-        F.map_contains_key(members, ERROR_KEY), VENDOR_ERROR
-    )
-    calls = responses.where("attempt = 1")
-    answered = (
-        calls.where(~throttled)
-        .withColumn("members", parsed)
-        .select("response_id", *CALL_KEY, notice.alias("notice"), series.alias("series"))
-    )
+    classified = materialize(_classify(responses.where("attempt IN (1, 2)")), "responses")
     retries = lookup_table(
-        responses.where("attempt = 2").withColumn("members", parsed),
+        classified.where("attempt = 2"),
         CALL_KEY,
         F.min("response_id").alias("retry_id"),
-        F.min_by(series, "response_id").alias("series"),
+        F.min_by("retry_series", "response_id").alias("series"),
     )
+    calls = classified.where("attempt = 1").drop("attempt", "retry_series")
+    throttled = F.col("notice").eqNullSafe(THROTTLED)
     retried = (
         calls.where(throttled)
-        .select("response_id", *CALL_KEY)
+        .drop("series")
         .join(retries, list(CALL_KEY), "left")
         .withColumn("notice", F.when(F.isnull("series"), THROTTLED))
     )
-    return answered.unionByName(retried, allowMissingColumns=True)
+    return calls.where(~throttled).unionByName(retried, allowMissingColumns=True)
+
+
+def _classify(responses: DataFrame) -> DataFrame:
+    """Each response's notice and series. A retry's has its own column, to be read on its own."""
+    body, members, entries, key = map(F.col, ("body", "members", "entries", "series_key"))
+    notice = (
+        F.when(F.isnull(members), MALFORMED)
+        .when(F.map_contains_key(members, ERROR_KEY), VENDOR_ERROR)
+        .when(F.arrays_overlap(F.map_keys(members), F.lit(list(THROTTLE_KEYS))), THROTTLED)
+    )
+    note, information = (string_member(entries, name) for name in THROTTLE_KEYS)
+    message = F.when(F.col("notice") == VENDOR_ERROR, string_member(entries, ERROR_KEY)).otherwise(
+        F.when(note != "", note).otherwise(information)
+    )
+    # Only with escapes can a string pass for a series. In quotes again, it no longer does.
+    needs_types = F.isnotnull("notice") | body.contains("\\")
+    as_string = F.concat(F.lit('"'), string_member(entries, key), F.lit('"'))
+    return (
+        responses.withColumn("members", json_object(body))
+        .withColumns({"notice": notice, "series_key": series_key(members)})
+        .withColumn("entries", F.when(needs_types, typed_entries(body)))
+        .withColumn("text", F.coalesce(as_string, last_member(members, key)))
+        .select(
+            "response_id",
+            *CALL_KEY,
+            "attempt",
+            "notice",
+            message.alias("message"),
+            F.when(F.col("attempt") == 1, F.col("text")).alias("series"),
+            F.when(F.col("attempt") == 2, F.col("text")).alias("retry_series"),
+        )
+    )
 
 
 def decode_json_responses(responses: DataFrame) -> DataFrame:
     """Decode each call, adding ``retry_id`` to the usual columns. The HTTP status plays no part."""
-    series = F.when(F.isnull("notice"), F.col("series"))
+    notice, message = F.col("notice"), F.col("message")
     payloads = (
         choose_series(responses)
         .withColumnRenamed("response_id", "payload_id")
-        .withColumn("parsed", F.from_json(series, "map<string,map<string,string>>"))
-        .withColumn("texts", F.transform(last_entries(F.col("parsed")), _day_cells))
+        .withColumn("days", F.when(F.isnull(notice), _days(F.col("series"))))
+        .withColumn("texts", F.transform("days", _day_cells))
+    )
+    retry = F.when(F.isnull("retry_id"), AWAITING_RETRY).otherwise("the retry has no series either")
+    misshapen = (size_or_zero("days") == 0) | F.exists("days", lambda day: F.isnull(day.value))
+    rejection = (
+        F.when(notice == MALFORMED, verdict(MALFORMED, "the body is not one JSON object"))
+        .when(notice == VENDOR_ERROR, verdict(VENDOR_ERROR, "the vendor reports an error", message))
+        .when(notice == THROTTLED, verdict(THROTTLED, retry, message))
+        .when(F.isnull("series"), verdict(EMPTY, "the body has no series"))
+        .when(misshapen, verdict(MALFORMED, "the series does not map dates to objects"))
+        .otherwise(_bad_cell())
     )
-    series_status = F.when(F.isnull("series"), EMPTY).when(size_or_zero("texts") == 0, MALFORMED)
-    return with_verdict(
-        with_typed_rows(payloads, FIELDS), F.coalesce("notice", series_status), "retry_id"
+    return with_verdict(with_typed_rows(payloads, FIELDS), rejection, "retry_id")
+
+
+def _days(series: Column) -> Column:
+    """The ``(date, members)`` entries of a series; ``members`` is null unless it is an object."""
+
+    def parse_day(day: Column) -> Column:
+        members = F.when(~day.is_string, json_object(day.value))
+        return F.struct(day.key.alias("key"), members.alias("value"))
+
+    # One parse does it unless some day is no object. That day may yet be overruled by a later one.
+    at_once = F.map_entries(F.from_json(series, "map<string,map<string,string>>"))
+    return last_entries(F.coalesce(at_once, F.transform(typed_entries(series), parse_day)))
+
+
+def _bad_cell() -> Column:
+    """The verdict on the bad day's date, or else on the first of its bad members as written."""
+    day, bad_date = F.get("days", "bad_row"), F.col("bad_fields")[0]
+    bad_keys = F.filter(F.lit(list(DAY_KEYS)), lambda _, at: F.col("bad_fields")[at + 1])
+    last_written_first = F.array_intersect(F.reverse(F.map_keys(day.value)), bad_keys)
+    key = F.try_element_at(last_written_first, F.lit(-1))
+    value = string_member(typed_entries(last_member(json_object(F.col("series")), day.key)), key)
+    return cell_verdict(
+        F.when(bad_date, "the date").otherwise(key), F.when(bad_date, day.key).otherwise(value)
     )
 
 
 def _day_cells(day: Column) -> Column:
     """The cells of one ``(date, members)`` entry of a series in the order of ``FIELDS``.
 
-    Only an absent key takes its default. A JSON null, as a value or as the whole day, becomes
-    ``''``, which nothing parses.
+    Only an absent key takes its default. A JSON null becomes ``''``, which nothing parses.
     """
     keys, defaults = F.lit(list(DAY_KEYS)), F.lit(list(DAY_KEYS.values()))
     members = day.value
@@ -141,5 +207,4 @@ def _day_cells(day: Column) -> Column:
     as_listed = F.transform(F.map_values(members), lambda text: F.coalesce(text, F.lit("")))
     is_usual = F.map_keys(members) == keys
     texts = F.when(is_usual, as_listed).otherwise(F.zip_with(keys, defaults, look_up))
-    date_cell = F.when(F.isnull(members), "").otherwise(day.key)
-    return F.concat(F.array(date_cell), F.zip_with(keys, texts, without_nan))
+    return F.concat(F.array(day.key), F.zip_with(keys, texts, without_nan))

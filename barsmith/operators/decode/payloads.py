@@ -8,7 +8,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.functions.arrays import size_or_zero
+from barsmith.functions.arrays import index_of, size_or_zero
 from barsmith.functions.parsing import is_finite, parse_decimal
 
 OK = "ok"
@@ -19,8 +19,10 @@ BAD_HEADER = "bad_header"
 VENDOR_ERROR = "vendor_error"
 THROTTLED = "throttled"
 UNREGISTERED = "unregistered"
+MISNAMED = "misnamed"
 
 PAYLOAD_KEY = ("payload_id", "vendor_symbol", "ingest_seq")
+EXPLANATION = ("vendor_message", "bad_value", "detail")
 
 
 @dataclass(frozen=True)
@@ -36,34 +38,59 @@ def number_fields(*names: str) -> list[Field]:
     return [Field(name, parse_decimal, is_finite) for name in names]
 
 
+def verdict(
+    status: str,
+    detail: Column | str | None,
+    vendor_message: Column | None = None,
+    bad_value: Column | None = None,
+) -> Column:
+    """A payload's status with its ``EXPLANATION``, as a struct."""
+    values = zip(("status", *EXPLANATION), (status, vendor_message, bad_value, detail))
+    return F.struct(*(F.lit(value).cast("string").alias(name) for name, value in values))
+
+
 def with_typed_rows(payloads: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Parse ``texts``, which holds one array of cells per row in the order of ``fields``.
 
-    Adds ``rows``, an array of structs, and ``well_formed``. A null cell is a missing value; any
-    other cell that does not parse makes ``well_formed`` false.
+    Adds ``rows``, an array of structs, and ``bad_row``, the place of the first row with a cell
+    that does not parse, or -1. ``bad_fields`` flags those cells. A null cell is a missing value.
     """
 
     def typed(cells: Column) -> Column:
         return F.struct(*(f.parse(cells[at]).alias(f.name) for at, f in enumerate(fields)))
 
+    def checks(cells: Column, row: Column) -> list[Column]:
+        return [F.isnull(cells[at]) | f.is_usable(row[f.name]) for at, f in enumerate(fields)]
+
     def parsed_fully(cells: Column, row: Column) -> Column:
-        checks = (F.isnull(cells[at]) | f.is_usable(row[f.name]) for at, f in enumerate(fields))
-        return reduce(and_, checks)
+        return reduce(and_, checks(cells, row)).eqNullSafe(True)
 
-    all_parsed = F.forall(F.zip_with("texts", "rows", parsed_fully), lambda parsed: parsed)
-    return payloads.withColumn("rows", F.transform("texts", typed)).withColumn(
-        "well_formed", F.coalesce(all_parsed, F.lit(False))
+    first_bad = checks(F.get("texts", "bad_row"), F.get("rows", "bad_row"))
+    return (
+        payloads.withColumn("rows", F.transform("texts", typed))
+        .withColumn("bad_row", index_of(F.zip_with("texts", "rows", parsed_fully), False))
+        .withColumn("bad_fields", F.transform(F.array(*first_bad), lambda ok: ~ok.eqNullSafe(True)))
     )
 
 
-def with_verdict(payloads: DataFrame, early_status: Column, *extra: str) -> DataFrame:
-    """The decoded form of typed payloads. ``early_status`` is null unless it rejects one."""
-    status = F.coalesce(early_status, F.when(F.col("well_formed"), OK).otherwise(MALFORMED))
-    verdict = F.struct("status", F.when(F.col("status") == OK, F.col("rows")).alias("rows"))
+def first_bad_position() -> Column:
+    """Where the first bad cell stands in the bad row, given each field's place in ``positions``."""
+    return F.array_min(F.zip_with("bad_fields", "positions", lambda bad, at: F.when(bad, at)))
+
+
+def cell_verdict(label: Column, value: Column) -> Column:
+    """The verdict on a payload with a bad cell, which has that ``label`` and ``value``; else null."""
+    detail = F.format_string("row %d: cannot read %s", F.col("bad_row") + 1, label)
+    return F.when(F.col("bad_row") >= 0, verdict(MALFORMED, detail, bad_value=value))
+
+
+def with_verdict(payloads: DataFrame, rejection: Column, *extra: str) -> DataFrame:
+    """The decoded form of typed payloads. ``rejection`` is a ``verdict``, or null to accept."""
     # No filter is pushed through a generator. Pushed through a projection, a filter on the verdict
     # would take a copy of the whole decoder with it.
-    unpacked = F.inline(F.array(verdict))
-    return payloads.withColumn("status", status).select(*PAYLOAD_KEY, unpacked, *extra)
+    unpacked = F.inline(F.array(F.coalesce(rejection, verdict(OK, None))))
+    decoded = payloads.select(*PAYLOAD_KEY, unpacked, "rows", *extra)
+    return decoded.withColumn("rows", F.when(F.col("status") == OK, F.col("rows")))
 
 
 def row_count() -> Column:

@@ -12,7 +12,14 @@ from barsmith.operators.conform import conform
 from barsmith.operators.decode import frames
 from barsmith.operators.decode.csv_responses import decode_csv_responses
 from barsmith.operators.decode.json_responses import decode_json_responses
-from barsmith.operators.decode.payloads import EMPTY, OK, PAYLOAD_KEY, UNREGISTERED, explode_rows
+from barsmith.operators.decode.payloads import (
+    EMPTY,
+    EXPLANATION,
+    OK,
+    PAYLOAD_KEY,
+    UNREGISTERED,
+    explode_rows,
+)
 from barsmith.operators.registry import mapped_entries, resolve_instruments, with_registered
 from barsmith.schemas import Table
 from barsmith.vendors import ALPHAVANTAGE, STOOQ, YAHOO
@@ -43,16 +50,15 @@ class Feed:
     def verdicts(self, decoded: DataFrame, registry: DataFrame) -> DataFrame:
         """The decoded payloads, with status ``unregistered`` where no id owns the symbol."""
         status = F.when(F.col("registered"), F.col("status")).otherwise(UNREGISTERED)
+        detail = F.when(F.col("registered"), F.col("detail")).otherwise("no id has this symbol")
         checked = with_registered(decoded, registry, self.vendor)
-        return checked.withColumn("status", status).drop("registered")
+        return checked.withColumns({"status": status, "detail": detail}).drop("registered")
 
-    def rejections(self, decoded: DataFrame, registry: DataFrame) -> DataFrame:
-        """Each payload that contributes nothing, with the reason."""
-        return (
-            self.verdicts(decoded, registry)
-            .where(F.col("status") != OK)
-            .select(F.lit(self.name).alias("feed"), *PAYLOAD_KEY, F.col("status").alias("reason"))
-        )
+    def rejections(self, decoded: DataFrame, registry: DataFrame | None = None) -> DataFrame:
+        """Each payload that contributes nothing, and why. Without a registry any symbol will do."""
+        judged = decoded if registry is None else self.verdicts(decoded, registry)
+        feed, reason = F.lit(self.name).alias("feed"), F.col("status").alias("reason")
+        return judged.where(F.col("status") != OK).select(feed, *PAYLOAD_KEY, reason, *EXPLANATION)
 
     def to_refetch(self, decoded: DataFrame, registry: DataFrame) -> DataFrame:
         """The registered symbols whose latest load was not answered, or that were never fetched.

@@ -10,7 +10,7 @@ from barsmith.functions.labels import date_position
 from barsmith.operators import feeds, registry
 from barsmith.operators.conform import stack, stack_tagged
 from barsmith.operators.decode import csv_responses, frames, json_responses
-from barsmith.operators.decode.payloads import EMPTY, PAYLOAD_KEY, explode_rows
+from barsmith.operators.decode.payloads import EMPTY, EXPLANATION, PAYLOAD_KEY, explode_rows
 from barsmith.plans.common_sql import BAR_VALUES, XREF
 from barsmith.plans.decode_sql import ALL_FEEDS, CSV, FRAMES, JSON
 from barsmith.plans.inputs import Inputs
@@ -117,7 +117,8 @@ GROUP BY feed
 def isolate_bad_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payload of any feed that an ingest would reject, with the reason."""
     inputs = Inputs(spark, data_dir)
-    return stack(feed.rejections(inputs.decoded(feed), inputs.registry()) for feed in feeds.FEEDS)
+    rejections = (feed.rejections(inputs.decoded(feed), inputs.registry()) for feed in feeds.FEEDS)
+    return stack(rejections).drop(*EXPLANATION)
 
 
 ISOLATE_BAD_PAYLOADS_SQL = f"""

@@ -89,6 +89,7 @@ RAW_FILERS = declare("raw_sec_ticker_cik", symbol=STRING, cik=STRING, title=STRI
 REJECTED_PAYLOADS = declare(
     "rejected_payloads",
     feed=STRING, payload_id=LONG, vendor_symbol=STRING, ingest_seq=LONG, reason=STRING,
+    vendor_message=STRING, bad_value=STRING, detail=STRING,
 )
 
 # Core layer: the golden copy.

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from barsmith.functions.csv_text import csv_rows
 from barsmith.functions.dates import moment
+from barsmith.operators.decode.payloads import EMPTY, MISNAMED
 from barsmith.schemas import LANDED_FRAMES, LANDED_RESPONSES
 
-_FILE_PATH = r"/load-(-?[0-9]+)/(-?[0-9]+)(\.retry)?@([^/]*(?:/@[^/]*)*)\.\w+\z"
+_FILE_PATH = r"/load-(-?[0-9]{1,19})/(-?[0-9]{1,19})(\.retry)?@([^/]*(?:/@[^/]*)*)\.\w+\z"
 _NAME_LENGTH = 200
 
 # Spark puts about 32 tiny files into a split, which is too little for a task or an output file.
@@ -78,22 +79,57 @@ def _wall_clock(instant: str, zone: str) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
 
 
-def _read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file that is named by the convention. It was fetched when it was last written."""
+def unusable_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files that give no payload, being ``misnamed`` or ``empty``, with their path as detail."""
+
+    def unescaped(uri: str) -> Column:
+        without_scheme = F.regexp_replace(uri, "^[^/]*/+", "/")
+        return F.url_decode(F.replace(without_scheme, F.lit("+"), F.lit("%2B"))).alias("path")
+
+    files, jvm = _scan(spark, folder), spark._jvm
+    # A scan yields no row for a file without bytes. Only Spark's own listing knows of it.
+    names = jvm.java.util.Arrays.asList(files._jdf.inputFiles())
+    listing = spark._jsparkSession.createDataset(names, jvm.org.apache.spark.sql.Encoders.STRING())
+    is_named = F.col("path").rlike(_FILE_PATH)
+    usable = files.select(unescaped("_metadata.file_path")).where(is_named)
+    return (
+        DataFrame(listing.toDF(), spark)
+        .select(unescaped("value"))
+        .join(usable, "path", "left_anti")
+        .select(
+            *_identity(),
+            F.when(is_named, EMPTY).otherwise(MISNAMED).alias("reason"),
+            F.col("path").alias("detail"),
+        )
+    )
 
-    def part(number: int) -> Column:
-        return F.regexp_extract("path", _FILE_PATH, number)
 
-    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+def _scan(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+
+
+def _path_part(number: int) -> Column:
+    return F.regexp_extract("path", _FILE_PATH, number)
+
+
+def _identity() -> list[Column]:
+    return [
+        _path_part(1).try_cast("long").alias("ingest_seq"),
+        _path_part(2).try_cast("long").alias("payload_id"),
+        F.try_url_decode(F.replace(_path_part(4), F.lit("/@"))).alias("vendor_symbol"),
+    ]
+
+
+def _read_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per file that is named by the convention. It was fetched when it was last written."""
+    files = _scan(spark, folder)
     tasks = files.rdd.getNumPartitions() // _SPLITS_PER_TASK
     return (
         files.coalesce(max(tasks, spark.sparkContext.defaultParallelism))
         .where(F.col("path").rlike(_FILE_PATH))
         .select(
-            part(1).cast("long").alias("ingest_seq"),
-            part(2).cast("long").alias("payload_id"),
-            F.when(part(3) == "", 1).otherwise(2).alias("attempt"),
-            F.try_url_decode(F.replace(part(4), F.lit("/@"))).alias("vendor_symbol"),
+            *_identity(),
+            F.when(_path_part(3) == "", 1).otherwise(2).alias("attempt"),
             _wall_clock("modificationTime", "UTC").alias("fetched_at"),
             F.col("content").cast("string").alias("body"),
         )

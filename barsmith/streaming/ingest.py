@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barsmith.jobs.ingest import store_decoded
-from barsmith.operators.decode.json_responses import CALL_KEY, is_throttled
-from barsmith.operators.decode.payloads import THROTTLED
+from barsmith.operators.decode.json_responses import AWAITING_RETRY, CALL_KEY, is_throttled
 from barsmith.operators.feeds import ALPHAVANTAGE_PRICES, FEEDS, Feed
 from barsmith.operators.keyed import lookup_keys
 from barsmith.schemas import LANDED_RESPONSES, LONG, REJECTED_PAYLOADS
@@ -53,9 +52,8 @@ class StreamingIngest:
 
     def rejections(self) -> DataFrame:
         """The rejected payloads, and as ``throttled`` the calls that still wait for a retry."""
-        waiting = _unanswered(self._retry_log.read()).select(
-            F.lit(ALPHAVANTAGE_PRICES.name), "response_id", *CALL_KEY, F.lit(THROTTLED)
-        )
+        feed = ALPHAVANTAGE_PRICES
+        waiting = feed.rejections(feed.decode(_unanswered(self._retry_log.read())))
         return AppendTable(self._spark, self._raw_dir, REJECTED_PAYLOADS).read().union(waiting)
 
     def log_rejections(self) -> None:
@@ -65,7 +63,7 @@ class StreamingIngest:
     def _store_batch(self, feed: Feed, payloads: DataFrame, batch_id: int) -> None:
         if feed.name == ALPHAVANTAGE_PRICES.name:
             decoded = feed.decode(spread(self._with_earlier_attempts(payloads, batch_id)))
-            decoded = decoded.where((F.col("status") != THROTTLED) | F.isnotnull("retry_id"))
+            decoded = decoded.where(~F.col("detail").eqNullSafe(AWAITING_RETRY))
         else:
             decoded = feed.decode(spread(payloads))
         store_decoded(feed, decoded, self._registry, self._raw_dir, f"stream-{batch_id}")

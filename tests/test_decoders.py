@@ -10,9 +10,10 @@ from barsmith.functions.labels import NUMBER_LABELS
 from barsmith.operators.decode.csv_responses import HEADER, decode_csv_responses
 from barsmith.operators.decode.frames import decode_action_frames, decode_price_frames
 from barsmith.operators.decode.json_responses import decode_json_responses
+from barsmith.operators.decode.payloads import EXPLANATION
 from barsmith.schemas import LANDED_FRAMES, LANDED_RESPONSES, STRING, declare
 from barsmith.sources.landing import frames_from_table
-from tests.support import frame
+from tests.support import frame, tuples
 
 DAY = date(2024, 1, 2)
 LINE = "2024-01-02,10,12,9,11,100"
@@ -130,6 +131,12 @@ def test_json_responses(spark):
         ([series({"6. volume": "nan"})], "malformed"),
         ([series(full, day="2024-02-30")], "malformed"),
         ([series(None)], "malformed"),
+        ([series(full) + ",{}] junk"], "malformed"),
+        ([json.dumps({"Time Series (Daily)": json.dumps({"2024-01-02": full})})], "malformed"),
+        ([series(json.dumps(full))], "malformed"),
+        (['{"Time Series (Daily)": {"2024-01-01": 5, "2024-01-02": {}}}'], "malformed"),
+        (['{"Time Series (Daily)": {"2024-01-02": 5, "2024-01-02": {}}}'], only_close(None)),
+        ([series({"4. close": 8}, meta='an "escape"')], only_close(8)),
     ]
     rows = (
         {
@@ -215,3 +222,40 @@ def test_action_frames(spark):
     ]
     decoded = decode_action_frames(landed_frames(spark, cases))
     assert outcomes(decoded) == [expected for *_, expected in cases]
+
+
+def explanations(decoded) -> list[tuple]:
+    return [row[1:] for row in tuples(decoded, "payload_id", *EXPLANATION)]
+
+
+def test_json_rejections_carry_the_message_or_the_first_bad_string(spark):
+    cases = {
+        '{"Error Message": " no \\"X\\" "}': (' no "X" ', None, "the vendor reports an error"),
+        '{"Error Message": 5}': (None, None, "the vendor reports an error"),
+        '{"Note": "slow", "Information": "i"}': ("slow", None, "no retry has landed"),
+        '{"Note": ["x"], "Information": "i"}': ("i", None, "no retry has landed"),
+        series({"4. close": " x", "1. open": "y"}): (None, " x", "row 1: cannot read 4. close"),
+        series({"4. close": True, "1. open": "y"}): (None, None, "row 1: cannot read 4. close"),
+        series({"1. open": "y"}, day="soon"): (None, "soon", "row 1: cannot read the date"),
+        series(5, day="soon"): (None, None, "the series does not map dates to objects"),
+        series({}): (None, None, None),
+    }
+    rows = ({"response_id": at, "attempt": 1, "body": body} for at, body in enumerate(cases))
+    assert explanations(decode_json_responses(frame(spark, LANDED_RESPONSES, rows))) == [*cases.values()]
+
+
+def test_table_rejections_name_the_first_bad_cell_as_written(spark):
+    cases = {
+        (503, ""): (None, None, "HTTP status 503"),
+        (200, f'{LINE}\n2024-01-03,1,"a ""b""",x'): (None, 'a "b"', "row 2: cannot read High"),
+        (200, f"x\n{LINE},1"): (None, None, "row 2 has more cells than the header"),
+    }
+    rows = (
+        {"response_id": at, "status_code": status, "body": f"{HEADER}\n{lines}"}
+        for at, (status, lines) in enumerate(cases)
+    )
+    assert explanations(decode_csv_responses(frame(spark, LANDED_RESPONSES, rows))) == [*cases.values()]
+    frames = [(["Close", "Date"], [["x", "y"]]), (["Date", "Close"], [[None, "x"]])]
+    assert explanations(decode_price_frames(landed_frames(spark, frames))) == [
+        (None, "x", "row 1: cannot read Close"), (None, None, "row 1: cannot read Date"),
+    ]

@@ -210,3 +210,25 @@ def test_every_bar_is_either_clean_or_quarantined(spark, awkward_dir, tmp_path):
     clean, quarantined = quarantine_bars(bars, str(tmp_path))
     assert not clean.isEmpty() and not quarantined.isEmpty()
     assert tuples(clean.union(quarantined.drop("rule_names"))) == tuples(bars)
+
+
+def test_files_that_give_no_payload_are_reported_with_their_path(spark, landing, tmp_path, raw):
+    folder = tmp_path / "down loads" / "load-7"
+    folder.mkdir(parents=True)
+    for name, body in {"1@a.us.csv": GOOD_BODY, "a+%20.csv": GOOD_BODY, "3@a.us.csv": ""}.items():
+        (folder / name).write_text(body)
+    registry = Inputs(spark, str(landing)).registry()
+    assert ingest_files(spark, feeds.STOOQ_PRICES, str(folder.parent), registry, raw) == 1
+    rejected = read_or_empty(spark, raw, schemas.REJECTED_PAYLOADS)
+    assert tuples(rejected, "payload_id", "reason", "detail") == [
+        (None, "misnamed", f"{folder}/a+%20.csv"), (3, "empty", f"{folder}/3@a.us.csv"),
+    ]
+
+
+def test_a_feed_whose_rows_cannot_be_stored_leaves_no_rejections(spark, landing, raw, monkeypatch):
+    land_csv(landing, 1, "No data")
+    broken = frame(spark, schemas.RAW_STOOQ, [{}]).where(F.raise_error("disk full").isNull())
+    monkeypatch.setattr(feeds.Feed, "raw_rows", lambda *_: broken)
+    with pytest.raises(PySparkException):
+        ingest_feed(spark, feeds.STOOQ_PRICES, str(landing), raw)
+    assert read_or_empty(spark, raw, schemas.REJECTED_PAYLOADS).isEmpty()
