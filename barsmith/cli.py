@@ -12,7 +12,7 @@ from barsmith.jobs.daily import run_daily
 from barsmith.jobs.ingest import ingest_all, ingest_files
 from barsmith.jobs.maintenance import compact_raw_prices
 from barsmith.jobs.refresh import IncrementalGolden
-from barsmith.jobs.resume import ingest_new_loads
+from barsmith.jobs.resume import ingest_new_loads, standing_rejections
 from barsmith.jobs.setup import ensure_tables
 from barsmith.jobs.transfer import IMPORTABLE_TABLES, export_core, import_tables
 from barsmith.operators.feeds import FEEDS, feeds_with_lookback
@@ -59,7 +59,7 @@ class Commands:
         )
 
     def catch_up(self) -> bool:
-        """Append the landed loads that are not stored yet; safe to stop and repeat."""
+        """Append the landed payloads that are not stored yet; safe to stop and repeat."""
         stored = ingest_new_loads(
             self._spark, self._landing, self._raw, self._feeds, self._registry()
         )
@@ -67,6 +67,12 @@ class Commands:
             print(f"{feed}: stored loads {loads}")
         return True
 
+    def rejections(self) -> bool:
+        """Show the latest rejected payloads, with the vendor's message or the first bad value."""
+        rejected = standing_rejections(self._spark, self._raw)
+        rejected.orderBy("ingest_seq", "payload_id", ascending=False).show(50, truncate=80)
+        return True
+
     def ingest_files(self) -> bool:
         """Append one feed from a folder of downloaded files."""
         feed = next(feed for feed in self._feeds if feed.name == self._args.feed)
@@ -206,10 +212,10 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--conf", action="append", default=[], help="a Spark setting, KEY=VALUE")
         return sub
 
-    for plain in ("setup", "ingest", "catch_up", "check"):
+    for plain in ("setup", "ingest", "catch_up", "rejections", "check"):
         command(getattr(Commands, plain))
     command(Commands.daily).add_argument(
-        "--new-only", action="store_true", help="ingest like catch-up, skipping stored loads"
+        "--new-only", action="store_true", help="ingest like catch-up, skipping stored payloads"
     )
     command(Commands.build).add_argument(
         "--full", action="store_true", help="rank all raw bars, not just those of touched keys"

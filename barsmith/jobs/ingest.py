@@ -97,7 +97,7 @@ def ingest_all(
     """Ingest every feed, each wholly or not at all, and report what each added.
 
     A feed whose input cannot be read or whose table cannot be written is reported as ``failed``
-    and does not stop the others. Bad payloads never fail a feed. With ``new_only``, loads that
+    and does not stop the others. Bad payloads never fail a feed. With ``new_only``, payloads that
     such a run has stored are skipped, and it is each load that is stored wholly or not at all.
     """
 

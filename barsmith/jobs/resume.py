@@ -1,7 +1,8 @@
-"""An ingest that can be stopped and repeated at will: each load is stored exactly once.
+"""An ingest that can be stopped and repeated at will: each payload is stored exactly once.
 
-The unit of work is one feed's payloads of one ``ingest_seq``. Run this once a load has landed in
-full; payloads that trickle in are the business of ``barsmith.streaming.ingest``.
+A pass decodes the payloads that the ledger does not list, however late they landed, and commits
+their rows, rejections and ids with one rename. Then it makes them visible unit by unit, a unit
+being one feed's share of one load. A restart finishes the last pass before it begins another.
 """
 
 import logging
@@ -10,27 +11,71 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.operators.feeds import FEEDS, Feed
-from barsmith.schemas import REGISTRY, REJECTED_PAYLOADS
+from barsmith.operators.decode.json_responses import AWAITING_RETRY
+from barsmith.operators.feeds import ALPHAVANTAGE_PRICES, FEEDS, Feed
+from barsmith.schemas import BOOLEAN, LONG, REGISTRY, REJECTED_PAYLOADS, Table, declare
 from barsmith.session import cached, map_concurrently
 from barsmith.sources.append_table import AppendTable
 from barsmith.sources.paths import StagingFolder, StoragePath
-from barsmith.sources.tables import read_table, spread
+from barsmith.sources.tables import read_or_empty, read_table, spread
 
 logger = logging.getLogger(__name__)
 
+# A retry, or a call that still waits for one, is not settled: it is read again if its load grows.
+SEEN_PAYLOADS = declare("seen_payloads", ingest_seq=LONG, payload_id=LONG, settled=BOOLEAN)
+
+_PAYLOAD = ["ingest_seq", "payload_id"]
+
 
 class LoadLedger:
-    """The lasting record of finished units: one marker file each, kept beside the raw tables."""
+    """The lasting record of each feed's passes and payloads, kept beside the raw tables."""
 
     def __init__(self, spark: SparkSession, raw_dir: str):
-        self._folder = StoragePath(spark, raw_dir) / "_finished_loads"
+        self._spark = spark
+        self._raw_dir = raw_dir
+
+    def seen(self, feed: Feed) -> DataFrame:
+        return self._table(feed).read()
 
     def finished(self, feed: Feed) -> set[int]:
-        return {int(name) for name in (self._folder / feed.name).names()}
+        """The loads of which some payloads are stored."""
+        return {row.ingest_seq for row in self.seen(feed).select("ingest_seq").distinct().collect()}
+
+    def commit_pass(self, feed: Feed, number: int, outputs: dict[Table, DataFrame]) -> None:
+        """Write each table's rows by load. Of two jobs with the same ``number``, the later fails."""
+        with StagingFolder(self._passes(feed)) as staging:
+            for table, rows in outputs.items():
+                by_load = rows.withColumn("load", F.col("ingest_seq")).write.partitionBy("load")
+                by_load.parquet(str(staging / table.name))
+            staging.move_to(self._passes(feed) / f"{number:010d}")
+
+    def last_pass(self, feed: Feed) -> int:
+        return max(map(int, self._passes(feed).names()), default=0)
+
+    def finish_pass(self, feed: Feed, number: int) -> list[int]:
+        """Store the units that are left of a committed pass, and return their loads."""
+        written = self._passes(feed) / f"{number:010d}"
+        names = (written / SEEN_PAYLOADS.name).names()
+        loads = sorted(int(name.removeprefix("load=")) for name in names)
+        for load in loads:
+            self.store_unit(feed, load, written)
+        return loads
+
+    def store_unit(self, feed: Feed, load: int, written: StoragePath) -> None:
+        """Move a unit's folders into their tables. Its ids go last, and mark it as done."""
+        ledger, batch = self._table(feed), f"{feed.name}-load-{load}"
+        if (ledger.path / f"batch={batch}").exists():
+            batch += f"-late-{self.last_pass(feed)}"
+        tables = (AppendTable(self._spark, self._raw_dir, t) for t in (feed.raw, REJECTED_PAYLOADS))
+        for target in (*tables, ledger):
+            if (part := written / target.table.name / f"load={load}").exists():
+                target.adopt(part, batch)
 
-    def record(self, feed: Feed, load: int) -> None:
-        (self._folder / feed.name / str(load)).create_text("")
+    def _passes(self, feed: Feed) -> StoragePath:
+        return self._table(feed).path.parent / "passes"
+
+    def _table(self, feed: Feed) -> AppendTable:
+        return AppendTable(self._spark, f"{self._raw_dir}/_ledger/{feed.name}", SEEN_PAYLOADS)
 
 
 def ingest_new_loads(
@@ -41,49 +86,51 @@ def ingest_new_loads(
     registry: DataFrame | None = None,
     ledger: LoadLedger | None = None,
 ) -> dict[str, list[int]]:
-    """Store the units that the ledger does not list, and return their loads by feed."""
+    """Store the payloads that the ledger does not list, and return their loads by feed."""
     ledger = ledger or LoadLedger(spark, raw_dir)
     if registry is None:
         registry = read_table(spark, landing_dir, REGISTRY)
 
     def catch_up(feed: Feed) -> tuple[str, list[int]]:
+        last = ledger.last_pass(feed)
+        stored = ledger.finish_pass(feed, last)
         payloads = feed.select(read_table(spark, landing_dir, feed.landed))
-        # One value per run of the fetcher, whatever the volume of data.
-        landed = {row.ingest_seq for row in payloads.select("ingest_seq").distinct().collect()}
-        loads = sorted(landed - ledger.finished(feed))
-        if loads:
-            pending = spread(payloads.where(F.col("ingest_seq").isin(loads)))
-            _store_loads(feed, feed.decode(pending), loads, registry, raw_dir, ledger)
+        _decode_unseen(feed, payloads, registry, ledger, last + 1)
+        loads = sorted({*stored, *ledger.finish_pass(feed, last + 1)})
         logger.info("%s: stored loads %s", feed.name, loads)
         return feed.name, loads
 
     return dict(map_concurrently(spark, catch_up, feeds))
 
 
-def _store_loads(
-    feed: Feed,
-    decoded: DataFrame,
-    loads: Sequence[int],
-    registry: DataFrame,
-    raw_dir: str,
-    ledger: LoadLedger,
+def standing_rejections(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The rejected payloads, without the throttled calls that a late retry has since answered."""
+    settled = LoadLedger(spark, raw_dir).seen(ALPHAVANTAGE_PRICES).where("settled")
+    overturned = settled.select(*_PAYLOAD, F.lit(AWAITING_RETRY).alias("detail"))
+    logged = read_or_empty(spark, raw_dir, REJECTED_PAYLOADS)
+    return logged.join(overturned, overturned.columns, "left_anti").select(*logged.columns)
+
+
+def _decode_unseen(
+    feed: Feed, payloads: DataFrame, registry: DataFrame, ledger: LoadLedger, number: int
 ) -> None:
-    """Write all pending loads in one pass, then make them visible and record them one by one.
-
-    A load's folder has a fixed name, so a stop between those two steps cannot store it twice.
-    """
-    spark = decoded.sparkSession
-    with StagingFolder(StoragePath(spark, raw_dir)) as staging, cached(decoded):
-        outputs = [
-            (REJECTED_PAYLOADS, feed.rejections(decoded, registry)),
-            (feed.raw, feed.raw_rows(decoded, registry)),
-        ]
-        for table, rows in outputs:
-            by_load = rows.withColumn("load", F.col("ingest_seq")).write.partitionBy("load")
-            by_load.parquet(str(staging / table.name))
-        for load in loads:
-            for table, _ in outputs:
-                staged = staging / table.name / f"load={load}"
-                if staged.exists():
-                    AppendTable(spark, raw_dir, table).adopt(staged, f"{feed.name}-load-{load}")
-            ledger.record(feed, load)
+    """Commit a pass over the loads that have an unseen payload. Finding them reads ids only."""
+    payloads = payloads.withColumn("payload_id", F.col(feed.landed.columns[0]))
+    seen = ledger.seen(feed)
+    # One value per run of the fetcher, whatever the volume of data.
+    grown = payloads.join(seen, _PAYLOAD, "left_anti").agg(F.collect_set("ingest_seq")).first()[0]
+    if not grown:
+        return
+    payloads, seen = (rows.where(F.col("ingest_seq").isin(grown)) for rows in (payloads, seen))
+    pending = payloads.join(seen.where("settled"), _PAYLOAD, "left_anti")
+    waits = F.col("detail").eqNullSafe(AWAITING_RETRY)
+    with cached(feed.decode(spread(pending.drop("payload_id")))) as decoded:
+        known_waits = seen.select(*_PAYLOAD, F.lit(AWAITING_RETRY).alias("detail"))
+        rejections = feed.rejections(decoded, registry)
+        settled = feed.verdicts(decoded, registry).select(*_PAYLOAD, (~waits).alias("settled"))
+        outputs = {
+            feed.raw: feed.raw_rows(decoded, registry),
+            REJECTED_PAYLOADS: rejections.join(known_waits, known_waits.columns, "left_anti"),
+            SEEN_PAYLOADS: pending.select(*_PAYLOAD).join(settled, _PAYLOAD, "left"),
+        }
+        ledger.commit_pass(feed, number, {t: rows.to(t.schema) for t, rows in outputs.items()})

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from contextlib import suppress
+from threading import Lock
 from typing import NoReturn
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from barsmith.plans.decode_sql import ALL_FEEDS
 from barsmith.plans.inputs import Inputs
 from barsmith.schemas import CORE_ACTIONS, CORE_TABLES, Table
 from barsmith.sources.core_store import CoreStore
+from barsmith.sources.paths import StoragePath
 from barsmith.sources.scratch import scratch_folder
 from barsmith.sources.tables import read_or_empty
 from barsmith.sources.versioned_store import Parts
@@ -30,13 +32,17 @@ class _Stopped(Exception):
 
 
 class _LedgerThatStops(LoadLedger):
-    """Stops at the worst moment: a feed's second load is visible, but not yet recorded."""
+    """Lets one unit of one feed be stored, and no other."""
 
-    def record(self, feed: Feed, load: int) -> None:
-        if self.finished(feed):
-            logger.info("drill: stopping %s before load %d is recorded", feed.name, load)
+    def __init__(self, spark: SparkSession, raw_dir: str):
+        super().__init__(spark, raw_dir)
+        self._first_unit = Lock()
+
+    def store_unit(self, feed: Feed, load: int, written: StoragePath) -> None:
+        if not self._first_unit.acquire(blocking=False):
+            logger.info("drill: stopping %s before load %d is stored", feed.name, load)
             raise _Stopped
-        super().record(feed, load)
+        super().store_unit(feed, load, written)
 
 
 class _StoreThatStops(CoreStore):
