@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barsmith.jobs import transfer
 from barsmith.jobs.build import build_and_check, build_report, check_core
 from barsmith.jobs.daily import run_daily
 from barsmith.jobs.ingest import ingest_all, ingest_files
@@ -14,7 +15,7 @@ from barsmith.jobs.maintenance import compact_raw_prices
 from barsmith.jobs.refresh import IncrementalGolden
 from barsmith.jobs.resume import ingest_new_loads, standing_rejections
 from barsmith.jobs.setup import ensure_tables
-from barsmith.jobs.transfer import IMPORTABLE_TABLES, export_core, import_tables
+from barsmith.jobs.transfer import IMPORTABLE_TABLES, import_tables
 from barsmith.operators.feeds import FEEDS, feeds_with_lookback
 from barsmith.plans.catalog import all_queries
 from barsmith.plans.inputs import Inputs
@@ -153,11 +154,28 @@ class Commands:
         return True
 
     def export(self) -> bool:
-        """Append the core tables to the database that spark.barsmith.jdbc.url names."""
-        core, schema = CoreStore(self._spark, self._core), self._args.schema
-        for name, rows in export_core(core, self._database(), schema).items():
-            print(f"{schema}.{name}: appended {rows} rows")
-        return True
+        """Merge the core tables into the database that spark.barsmith.jdbc.url names."""
+        core = CoreStore(self._spark, self._core)
+        return _show_rows("changed", transfer.export_core(core, self._database(), self._args.schema))
+
+    def export_raw(self) -> bool:
+        """Append the raw feed tables to that database."""
+        target = self._database(), self._args.schema
+        return _show_rows("appended", transfer.export_raw(self._spark, self._raw, *target))
+
+    def ingest_database(self) -> bool:
+        """Append all landed payloads to the raw tables of that database."""
+        appended = transfer.ingest_into_database(
+            self._landing, self._registry(), self._raw, self._database(), self._args.schema, self._feeds
+        )
+        return _show_rows("appended", appended)
+
+    def build_database(self) -> bool:
+        """Refresh the core tables of that database from the raw tables of the folder."""
+        changed = transfer.refresh_database(
+            self._spark, self._raw, self._database(), self._args.schema, self._settings.priority
+        )
+        return changed is not None and _show_rows("changed", changed)
 
     def import_tables(self) -> bool:
         """Take over raw and core tables from the database that spark.barsmith.jdbc.url names."""
@@ -193,6 +211,12 @@ def _show_ingest(report: DataFrame) -> bool:
     return report.where("status = 'failed'").isEmpty()
 
 
+def _show_rows(verb: str, counts: dict[str, int | None]) -> bool:
+    for name, rows in counts.items():
+        print(f"{name}: failed" if rows is None else f"{name}: {verb} {rows} rows")
+    return None not in counts.values()
+
+
 def _show_findings(findings: DataFrame) -> None:
     print("\n".join(row.message for row in findings.collect()) or "no findings")
 
@@ -232,8 +256,9 @@ def _parser() -> argparse.ArgumentParser:
     command(Commands.superseded).add_argument("--keep", type=int, default=2, help="releases")
     importer, names = command(Commands.import_tables), [table.name for table in IMPORTABLE_TABLES]
     importer.add_argument("--tables", nargs="+", choices=names, default=names, metavar="TABLE")
-    for transfer in (importer, command(Commands.export)):
-        transfer.add_argument("--schema", default="public")
+    exporters = ("export", "export_raw", "ingest_database", "build_database")
+    for mover in (importer, *(command(getattr(Commands, name)) for name in exporters)):
+        mover.add_argument("--schema", default="public")
     query = command(Commands.query)
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("--out", help="write the result to this new Parquet folder")

@@ -1,21 +1,28 @@
 """Building, publishing and exporting the core tables."""
 
 import logging
-from datetime import date
+from collections.abc import Callable, Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith import schemas
+from barsmith.functions.dates import moment
 from barsmith.jobs import build as build_job
-from barsmith.jobs import setup
+from barsmith.jobs import setup, transfer
 from barsmith.jobs.daily import run_daily
 from barsmith.operators.conform import stack_tagged
+from barsmith.operators.feeds import FEEDS
+from barsmith.operators.keyed import lookup_table, null_safe_join
 from barsmith.plans.common_sql import ACTION_EVENTS, BAR_VALUES, NEWEST_FIRST, WINNERS, findings
 from barsmith.plans.decode_sql import ALL_FEEDS
 from barsmith.plans.inputs import Inputs
+from barsmith.session import map_concurrently
+from barsmith.sources.append_table import AppendTable
 from barsmith.sources.core_store import CoreStore
 from barsmith.sources.database import Database
+from barsmith.sources.paths import unique_name
 from barsmith.sources.scratch import scratch_folder
 from barsmith.sources.tables import table_locations
 
@@ -119,6 +126,85 @@ def build_and_check(spark: SparkSession, data_dir: str) -> DataFrame:
 BUILD_AND_CHECK_SQL = f"WITH {WINNERS}, {_MERGED_PRICES} {findings('merged_prices')}"
 
 
+def _in_one_table(
+    tables: Sequence[schemas.Table], read: Callable[[schemas.Table], DataFrame]
+) -> DataFrame:
+    """The rows of all ``tables``, each with its ``table_name`` and its date as ``row_date``."""
+    dates = dict.fromkeys(("trade_date", "action_date"), "row_date")
+    rows = stack_tagged({t.name: read(t).withColumnsRenamed(dates) for t in tables}, "table_name")
+    return rows.select("table_name", *(name for name in rows.columns if name != "table_name"))
+
+
+def incremental_core_build(
+    spark: SparkSession, data_dir: str, new_since: datetime = datetime(2024, 3, 25)
+) -> DataFrame:
+    """All core rows after a build of the old loads and one of the new, with the last to change each."""
+    inputs, raw_dir = Inputs(spark, data_dir), scratch_folder(spark, "raw")
+    new_runs = inputs.runs().where(F.col("started_at") >= moment(new_since))
+    core = inputs.core_copy()
+    versions = [_in_one_table(schemas.CORE_TABLES, core.read)]
+    for loads in ("left_anti", "left_semi"):
+
+        def deliver(table: schemas.Table, how: str = loads) -> None:
+            rows = inputs.raw(table).join(new_runs, "ingest_seq", how)
+            AppendTable(spark, raw_dir, table).append(rows)
+
+        map_concurrently(spark, deliver, schemas.RAW_FEED_TABLES)
+        build_job.build_core(raw_dir, core)
+        versions.append(_in_one_table(schemas.CORE_TABLES, core.read))
+
+    rows, columns = versions.pop(), versions[0].columns
+    for number, earlier in enumerate(versions):
+        held = lookup_table(earlier, columns, F.count("*").alias(f"in_{number}"))
+        rows = null_safe_join(rows, held, columns, "left")
+    changed_in = F.when(F.isnull("in_1"), 2).when(F.isnull("in_0"), 1).otherwise(0)
+    return rows.select(*columns, changed_in.alias("changed_in"))
+
+
+def _core_rows(prices: str, instruments: str, actions: str) -> str:
+    return f"""(
+    SELECT 'core_fact_prices_eod' AS table_name, * RENAME (trade_date AS row_date) FROM {prices}
+    UNION ALL BY NAME SELECT 'core_dim_instrument' AS table_name, * FROM {instruments}
+    UNION ALL BY NAME SELECT 'core_fact_corporate_actions' AS table_name,
+        * RENAME (action_date AS row_date) FROM {actions})"""
+
+
+_GIVEN_ROWS = _core_rows(*(table.name for table in schemas.CORE_TABLES))
+
+_BUILT_ROWS = f"""
+WITH {WINNERS}, {_MERGED_PRICES}, {_MERGED_INSTRUMENTS}, {_MERGED_ACTIONS}
+FROM {_core_rows("merged_prices", "merged_instruments", "merged_actions")} WHERE (FROM verdict)
+UNION ALL FROM {_GIVEN_ROWS} WHERE NOT (FROM verdict)
+"""
+
+
+def _built_from(substitutes: dict[schemas.Table, str], prefix: str) -> str:
+    """Common table expressions for a build, named ``prefix``, that reads other rows for some tables."""
+    sql = _BUILT_ROWS
+    for table in substitutes:
+        sql = sql.replace(f" {table.name}", f" {prefix}_{table.name}")
+    inputs = (f"{prefix}_{table.name} AS ({rows})" for table, rows in substitutes.items())
+    return f"{', '.join(inputs)}, {prefix} AS MATERIALIZED ({sql})"
+
+
+def _after_first_build(table: schemas.Table) -> str:
+    columns = (f"row_date AS {name}" if name.endswith("_date") else name for name in table.columns)
+    return f"SELECT {', '.join(columns)} FROM first_build WHERE table_name = '{table.name}'"
+
+
+_OLD_LOADS = {t: f"FROM {t.name} ANTI JOIN new_runs USING (ingest_seq)" for t in schemas.RAW_FEED_TABLES}
+
+INCREMENTAL_CORE_BUILD_SQL = f"""
+WITH new_runs AS (FROM ingest_runs WHERE started_at >= '2024-03-25'),
+{_built_from(_OLD_LOADS, "first_build")},
+{_built_from({table: _after_first_build(table) for table in schemas.CORE_TABLES}, "second_build")}
+SELECT *, 2 AS changed_in FROM (FROM second_build EXCEPT ALL FROM first_build)
+UNION ALL SELECT *, 1 FROM (FROM second_build INTERSECT ALL FROM first_build EXCEPT ALL {_GIVEN_ROWS})
+UNION ALL SELECT *, 0 FROM (
+    FROM second_build INTERSECT ALL FROM first_build INTERSECT ALL {_GIVEN_ROWS})
+"""
+
+
 def landed_to_golden(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole day, from landed payloads on, and return the published price fact."""
     raw_dir = scratch_folder(spark, "raw")
@@ -177,21 +263,35 @@ ENSURE_TABLES_SQL = " UNION ALL ".join(
 )
 
 
+def _database(spark: SparkSession, given: Database | None) -> Database:
+    return given or Database.from_session(spark) or Database.in_memory(spark)
+
+
+def _new_schema(spark: SparkSession, database: Database) -> str:
+    schema = unique_name("barsmith").replace("-", "_")
+    database.create_schema(spark, schema)
+    return schema
+
+
 def database_roundtrip(
     spark: SparkSession,
     data_dir: str,
     database: Database | None = None,
-    name: str = "golden.core_fact_prices_eod",
+    name: str | None = None,
     split_date: date = date(2023, 1, 1),
 ) -> DataFrame:
     """Append the price fact to a database table, old bars and then new ones, and read it back.
 
     Without a ``database`` here or in the session's settings, one in this process's memory is used.
+    The table gets a new name unless one is given, and a given table must have no rows.
     """
-    database = database or Database.from_session(spark) or Database.in_memory(spark)
+    database = _database(spark, database)
+    name = name or f"{_new_schema(spark, database)}.{schemas.CORE_PRICES.name}"
     prices = Inputs(spark, data_dir).prices()
     is_old = F.col("trade_date") < split_date
-    database.ensure_table(spark, name, schemas.CORE_PRICES)
+    database.ensure_table(spark, name, schemas.CORE_PRICES, schemas.BAR_KEY)
+    if not database.read(spark, name, schemas.CORE_PRICES).isEmpty():
+        raise ValueError(f"{name} has rows already")
     for part in (prices.where(is_old), prices.where(~is_old)):
         appended = database.append(part, name)
         logger.info("appended %d rows to %s", appended, name)
@@ -199,3 +299,53 @@ def database_roundtrip(
 
 
 DATABASE_ROUNDTRIP_SQL = "SELECT * FROM core_fact_prices_eod"
+
+
+def _read_back(
+    spark: SparkSession, database: Database, schema: str, tables: Sequence[schemas.Table]
+) -> DataFrame:
+    return _in_one_table(tables, lambda table: transfer.read_stored(spark, database, schema, table))
+
+
+def database_core_upsert(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
+    """Fill new core tables in a database, refresh them twice from the raw tables, and read them."""
+    database, core = _database(spark, database), CoreStore(spark, data_dir)
+    schema = _new_schema(spark, database)
+    transfer.ensure_core_tables(spark, database, schema)
+    for table in schemas.CORE_TABLES:
+        database.append(core.read(table), f"{schema}.{table.name}")
+    for _ in range(2):
+        transfer.refresh_database(spark, data_dir, database, schema)
+    return _read_back(spark, database, schema, schemas.CORE_TABLES)
+
+
+DATABASE_CORE_UPSERT_SQL = _BUILT_ROWS
+
+
+def database_raw_ingest(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
+    """Append the raw history and then the landed payloads to new database tables, and read them."""
+    database, registry = _database(spark, database), Inputs(spark, data_dir).registry()
+    schema = _new_schema(spark, database)
+    transfer.export_raw(spark, data_dir, database, schema)
+    transfer.ingest_into_database(data_dir, registry, scratch_folder(spark, "raw"), database, schema)
+    return _read_back(spark, database, schema, schemas.RAW_FEED_TABLES).select(
+        "table_name", "source", "instrument_id", "vendor_symbol", "row_date", *schemas.BAR_VALUES,
+        "currency", "dividend", "split_coeff", "ingest_seq",
+    )
+
+
+_STORED_AND_LANDED = " UNION ALL BY NAME ".join(
+    f"SELECT '{feed.raw.name}' AS table_name, * FROM {rows}"
+    for feed in FEEDS
+    for rows in (feed.raw.name, feed.name)
+)
+
+DATABASE_RAW_INGEST_SQL = f"""
+WITH {ALL_FEEDS}
+SELECT * EXCLUDE (trade_date, action_date), coalesce(trade_date, action_date) AS row_date
+FROM ({_STORED_AND_LANDED})
+"""

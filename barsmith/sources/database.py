@@ -1,16 +1,17 @@
-"""Appending to and reading from tables of a relational database through JDBC."""
+"""Appending to, merging into and reading from tables of a relational database through JDBC."""
 
 import logging
 import uuid
-from collections.abc import Mapping
-from contextlib import closing
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, closing, contextmanager
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.functions.parsing import is_finite
-from barsmith.schemas import DOUBLE, Table
+from barsmith.schemas import DOUBLE, STRING, Table
 from barsmith.sources.paths import unique_name
 from barsmith.sources.tables import literal_rows
 
@@ -18,7 +19,42 @@ logger = logging.getLogger(__name__)
 
 SETTING_PREFIX = "spark.barsmith.jdbc."
 
-_APPEND_ATTEMPTS = 3
+_LOAD_ATTEMPTS = 3
+
+# Derby ignores trailing spaces in comparisons, so a text that ends in one is closed with this mark.
+# Alone it stands for null in a staging table, since Spark cannot write a null VARCHAR to Derby.
+_END_MARK = "\x03"
+
+
+@dataclass(frozen=True)
+class Merge:
+    """Rows, unique in ``keys``, for the table ``name``: new keys are inserted, and others updated.
+
+    ``update`` is by default every other column. In ``nullable`` keys, null equals null.
+    """
+
+    name: str
+    rows: DataFrame
+    keys: Sequence[str]
+    update: Sequence[str] | None = None
+    nullable: Sequence[str] = ()
+
+    def statement(self, source: str, columns: Sequence[str]) -> str:
+        """A standard ``MERGE`` from the table ``source`` that leaves equal rows alone."""
+
+        def equal(column: str, null_too: bool = True) -> str:
+            nulls = f' OR t."{column}" IS NULL AND s."{column}" IS NULL' if null_too else ""
+            return f'(t."{column}" = s."{column}"{nulls})'
+
+        others = [column for column in columns if column not in self.keys]
+        matches = " AND ".join(equal(key, key in self.nullable) for key in self.keys)
+        sql = f"MERGE INTO {self.name} t USING {source} s ON {matches}"
+        if update := others if self.update is None else self.update:
+            differs = f"CASE WHEN {' AND '.join(map(equal, update))} THEN 0 ELSE 1 END = 1"
+            assignments = ", ".join(f'"{column}" = s."{column}"' for column in update)
+            sql += f" WHEN MATCHED AND {differs} THEN UPDATE SET {assignments}"
+        values = _listed(columns, "s.")
+        return f"{sql} WHEN NOT MATCHED THEN INSERT ({_listed(columns)}) VALUES ({values})"
 
 
 @dataclass(frozen=True)
@@ -50,26 +86,37 @@ class Database:
         # Further writers would only queue for Derby's latches.
         return cls(f"jdbc:derby:memory:{unique_name('barsmith')};create=true", connections=2)
 
-    def ensure_table(self, spark: SparkSession, name: str, table: Table) -> None:
+    def create_schema(self, spark: SparkSession, schema: str) -> None:
+        with self._transaction(spark) as run:
+            run(f"CREATE SCHEMA {schema}")
+
+    def ensure_table(
+        self, spark: SparkSession, name: str, table: Table, primary_key: Sequence[str] = ()
+    ) -> None:
         """Create an empty table with the columns of ``table``, unless ``name`` exists."""
-        self._write(self._storable(literal_rows(spark, table, [])), name, "ignore")
+        self._ensure(name, self._storable(literal_rows(spark, table, [])), primary_key)
 
     def append(self, rows: DataFrame | None, name: str) -> int:
-        """Append all of ``rows`` or none, creating the table if absent, and return their number.
-
-        Tasks commit on their own, and one whose executor is lost just afterwards runs again. They
-        therefore fill a staging table, which one transaction moves over only if its size is right.
-        """
+        """Append all of ``rows`` or none, creating the table if absent, and return their number."""
         count = 0 if rows is None else rows.count()
         if not count:
             return 0
         rows = self._storable(rows)
-        self._write(rows.limit(0), name, "ignore")
-        for _ in range(_APPEND_ATTEMPTS):
-            if self._append_through_staging(rows, name, count):
-                return count
-            logger.warning("%s: a repeated task spoiled the staging table; loading again", name)
-        raise RuntimeError(f"could not stage exactly {count} rows for {name}")
+        self._ensure(name, rows)
+        columns = _listed(rows.columns)
+        with self._staged(rows, name, count) as staging, self._transaction(rows.sparkSession) as run:
+            return run(f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {staging}")
+
+    def merge(self, spark: SparkSession, merges: Sequence[Merge]) -> list[int]:
+        """Apply all ``merges`` in one transaction; returns how many rows each inserted or altered."""
+        statements = []
+        with ExitStack() as stack:
+            for merge in merges:
+                rows = self._storable(merge.rows)
+                staging = stack.enter_context(self._staged(rows, merge.name, rows.count()))
+                statements.append(merge.statement(staging, rows.columns))
+            with self._transaction(spark) as run:
+                return [run(statement) for statement in statements]
 
     def read(
         self, spark: SparkSession, name: str, table: Table, split_by: str | None = None
@@ -85,34 +132,76 @@ class Database:
             low, high = load(bounds).first()
             if low != high:
                 rows = load(name, partitionColumn=split_by, lowerBound=low, upperBound=high)
-        return (_restore_special_doubles(rows) if self._is_derby else rows).to(table.schema)
-
-    def _append_through_staging(self, rows: DataFrame, name: str, count: int) -> bool:
-        staging = f"{name}_{uuid.uuid4().hex[:12]}"
-        columns = ", ".join(f'"{column}"' for column in rows.columns)
-        self._write(rows.limit(0), staging, "errorifexists")
-        try:
-            self._write(rows, staging, "append")
-            move = f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {staging}"
-            return self._execute(rows.sparkSession, move, expected_rows=count)
-        finally:
-            self._execute(rows.sparkSession, f"DROP TABLE {staging}")
-
-    def _execute(self, spark: SparkSession, sql: str, expected_rows: int | None = None) -> bool:
-        """Run one statement, and commit it unless it changed an unexpected number of rows."""
-        java = spark._jvm.java
-        properties = java.util.Properties()
-        properties.update(self.options)
-        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+        if self._is_derby:
+            rows = _open_texts(_restore_special_doubles(rows))
+        return rows.to(table.schema)
+
+    def _ensure(self, name: str, rows: DataFrame, primary_key: Sequence[str] = ()) -> None:
+        with self._connect(rows.sparkSession) as connection:
+            try:
+                connection.createStatement().executeQuery(f"SELECT 1 FROM {name} WHERE 1 = 0").close()
+                return
+            except Py4JJavaError:
+                logger.debug("creating %s", name)
+        types = {STRING: "VARCHAR(32672)" if self._is_derby else "TEXT", DOUBLE: "DOUBLE PRECISION"}
+        parts = [
+            f'"{column.name}" {types.get(column.dataType, column.dataType.simpleString())}'
+            + " NOT NULL" * (column.name in primary_key)
+            for column in rows.schema
+        ]
+        if primary_key:
+            parts.append(f"PRIMARY KEY ({_listed(primary_key)})")
+        with self._transaction(rows.sparkSession) as run:
+            run(f"CREATE TABLE {name} ({', '.join(parts)})")
+
+    @contextmanager
+    def _staged(self, rows: DataFrame, name: str, count: int) -> Iterator[str]:
+        """A passing table beside ``name`` that holds exactly the ``count`` rows.
+
+        Tasks commit on their own, and one whose executor is lost just afterwards runs again. They
+        therefore never write to the real table, and a staging table of the wrong size is redone.
+        """
+        for _ in range(_LOAD_ATTEMPTS):
+            staging = f"{name}_{uuid.uuid4().hex[:12]}"
+            self._ensure(staging, rows)
+            try:
+                self._write(rows, staging, "append")
+                if self._count(rows.sparkSession, staging) == count:
+                    with self._transaction(rows.sparkSession) as run:
+                        for text in _texts(rows) if self._is_derby else []:
+                            run(f"""UPDATE {staging} SET "{text}" = NULL WHERE "{text}" = '{_END_MARK}'""")
+                    yield staging
+                    return
+            finally:
+                with self._transaction(rows.sparkSession) as run:
+                    run(f"DROP TABLE {staging}")
+            logger.warning("%s: a repeated task spoiled the staging table; loading again", name)
+        raise RuntimeError(f"could not stage exactly {count} rows for {name}")
+
+    def _count(self, spark: SparkSession, name: str) -> int:
+        with self._connect(spark) as connection:
+            statement = connection.createStatement()
+            with closing(statement.executeQuery(f"SELECT COUNT(*) FROM {name}")) as result:
+                result.next()
+                return result.getLong(1)
+
+    @contextmanager
+    def _transaction(self, spark: SparkSession) -> Iterator[Callable[[str], int]]:
+        """A function that runs a statement and gives its row count. Leaving the block commits."""
+        with self._connect(spark) as connection:
             connection.setAutoCommit(False)
             try:
-                changed = connection.createStatement().executeLargeUpdate(sql)
-                if as_expected := expected_rows in (None, changed):
-                    connection.commit()
-                return as_expected
+                yield lambda sql: connection.createStatement().executeLargeUpdate(sql)
+                connection.commit()
             finally:
                 connection.rollback()
 
+    def _connect(self, spark: SparkSession) -> closing:
+        java = spark._jvm.java
+        properties = java.util.Properties()
+        properties.update(self.options)
+        return closing(java.sql.DriverManager.getConnection(self.url, properties))
+
     def _write(self, rows: DataFrame, name: str, mode: str) -> None:
         rows.write.format("jdbc").options(**self._options(name)).mode(mode).save()
 
@@ -121,14 +210,14 @@ class Database:
         return self.url.startswith("jdbc:derby:")
 
     def _storable(self, rows: DataFrame) -> DataFrame:
-        return _set_special_doubles_aside(rows) if self._is_derby else rows
+        return _close_texts(_set_special_doubles_aside(rows)) if self._is_derby else rows
 
     def _options(self, relation: str) -> dict:
         return {
             "numPartitions": self.connections,
             "batchsize": 5000,
             "fetchsize": 5000,
-            # Derby cannot compare the CLOB columns in which Spark stores text.
+            # Derby compares text otherwise than Spark does, and CLOB columns not at all.
             "pushDownPredicate": not self._is_derby,
             **self.options,
             "url": self.url,
@@ -136,6 +225,26 @@ class Database:
         }
 
 
+def _listed(columns: Sequence[str], prefix: str = "") -> str:
+    return ", ".join(f'{prefix}"{column}"' for column in columns)
+
+
+def _texts(rows: DataFrame) -> list[str]:
+    return [column.name for column in rows.schema if column.dataType == STRING]
+
+
+def _close_texts(rows: DataFrame) -> DataFrame:
+    def closed(name: str) -> Column:
+        return F.nvl(F.regexp_replace(name, f"(?<=[ {_END_MARK}])\\z", _END_MARK), F.lit(_END_MARK))
+
+    return rows.withColumns({name: closed(name) for name in _texts(rows)})
+
+
+def _open_texts(rows: DataFrame) -> DataFrame:
+    pattern = f"{_END_MARK}\\z"
+    return rows.withColumns({name: F.regexp_replace(name, pattern, "") for name in _texts(rows)})
+
+
 def _doubles(rows: DataFrame) -> list[str]:
     return [column.name for column in rows.schema if column.dataType == DOUBLE]
 

@@ -1,4 +1,4 @@
-"""Taking over an existing warehouse from a relational database."""
+"""Exporting to a relational database, and taking over a warehouse from one."""
 
 import math
 from datetime import date
@@ -9,12 +9,13 @@ from pyspark.errors import PySparkException
 
 from barsmith.cli import main
 from barsmith.jobs.build import build_core
-from barsmith.jobs.transfer import import_tables
-from barsmith.schemas import CORE_INSTRUMENTS, CORE_PRICES, RAW_STOOQ
+from barsmith.jobs.transfer import export_core, import_tables, read_stored
+from barsmith.plans.build import database_roundtrip
+from barsmith.schemas import CORE_ACTIONS, CORE_INSTRUMENTS, CORE_PRICES, CORE_TABLES, RAW_STOOQ
 from barsmith.sources.core_store import CoreStore
 from barsmith.sources.database import SETTING_PREFIX, Database
 from barsmith.sources.tables import read_or_empty
-from tests.support import frame, tuples
+from tests.support import frame, tuples, write_part
 
 BAR = {"instrument_id": "A", "trade_date": date(2024, 1, 2), "open": math.nan, "close": 2.0}
 
@@ -55,3 +56,34 @@ def test_raw_rows_without_an_id_are_refused(spark, database, tmp_path):
     with pytest.raises((PySparkException, Py4JJavaError), match="without an instrument_id"):
         import_tables(database, "old", folder, CoreStore(spark, folder), [RAW_STOOQ])
     assert read_or_empty(spark, folder, RAW_STOOQ).isEmpty()
+
+
+def test_exports_merge_repeatably_and_all_or_nothing(spark, database, tmp_path):
+    def export(close: float, currency: str | None, action_type: str = "DIV") -> list[int]:
+        folder = str(tmp_path / str(len(list(tmp_path.iterdir()))))
+        write_part(folder, CORE_PRICES, [BAR | {"close": close}, BAR | {"instrument_id": "A "}])
+        entry = {"instrument_id": "A", "source_primary": str(close), "currency": currency}
+        write_part(folder, CORE_INSTRUMENTS, [entry])
+        write_part(folder, CORE_ACTIONS, [{"instrument_id": "A", "action_type": action_type}] * 2)
+        return list(export_core(CoreStore(spark, folder), database, "gold").values())
+
+    assert [export(1.0, "EUR"), export(3.0, None), export(3.0, None)] == [[2, 1, 1], [1, 1, 0], [0] * 3]
+    with database._transaction(spark) as run:
+        run(f"""ALTER TABLE gold.{CORE_ACTIONS.name} ADD CHECK ("action_type" = 'DIV')""")
+    with pytest.raises(Py4JJavaError, match="constraint"):
+        export(4.0, None, "SPLIT")
+    with pytest.raises(Py4JJavaError, match="primary key"):
+        database.append(frame(spark, CORE_PRICES, [BAR]), f"gold.{CORE_PRICES.name}")
+
+    prices, instruments, actions = (read_stored(spark, database, "gold", t) for t in CORE_TABLES)
+    assert tuples(prices, "instrument_id", "close") == [("A", 3.0), ("A ", 2.0)]
+    assert tuples(instruments) == [("A", "3.0", "EUR")]
+    assert tuples(actions) == [("A", None, "DIV", None, None)]
+
+
+def test_round_trips_through_one_database_do_not_add_up(spark, database, tmp_path):
+    write_part(tmp_path, CORE_PRICES, [BAR])
+    trips = [database_roundtrip(spark, str(tmp_path), name=name) for name in (None, None, "a.b")]
+    assert [trip.count() for trip in trips] == [1, 1, 1]
+    with pytest.raises(ValueError, match="has rows already"):
+        database_roundtrip(spark, str(tmp_path), name="a.b")
