@@ -88,7 +88,7 @@ def unusable_files(spark: SparkSession, folder: str) -> DataFrame:
 
     files, jvm = _scan(spark, folder), spark._jvm
     # A scan yields no row for a file without bytes. Only Spark's own listing knows of it.
-    names = jvm.java.util.Arrays.asList(files._jdf.inputFiles())
+    names = jvm.scala.Predef.genericWrapArray(files._jdf.inputFiles()).toList()
     listing = spark._jsparkSession.createDataset(names, jvm.org.apache.spark.sql.Encoders.STRING())
     is_named = F.col("path").rlike(_FILE_PATH)
     usable = files.select(unescaped("_metadata.file_path")).where(is_named)
