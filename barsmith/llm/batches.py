@@ -1,16 +1,22 @@
 """Working on Arrow batches of texts inside a task, a few megabytes at a time."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barsmith.llm.columns import text_or_empty
+
 SLICE_BYTES = 2 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+Batches = Iterator[pa.RecordBatch]
+
 
 def slices(sizes: pa.Array, budget: int) -> Iterator[slice]:
     """Runs of items, each within ``budget`` but for its last item. No items give one empty run."""
@@ -28,12 +34,39 @@ def map_texts(kernel: Callable[[pa.Array], pa.Array], text: Column, return_type:
     """One value per text, computed by ``kernel`` on slices of whole texts."""
 
     @F.arrow_udf(return_type)
-    def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(texts[part]) for part in text_slices(texts)])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in _tidily(batches):
+            yield from (kernel(texts[part]) for part in text_slices(texts))
 
+    _ask_for_small_batches(SparkSession.active())
     return apply(text)
 
 
+def map_documents(kernel: Callable[[Batches], Batches], docs: DataFrame, schema: str) -> DataFrame:
+    """The rows that ``kernel`` makes of each task's slices of ``(doc_id, text)``."""
+
+    def apply(batches: Batches) -> Batches:
+        parts = (batch[part] for batch in batches for part in text_slices(batch["text"]))
+        return _tidily(kernel(parts))
+
+    _ask_for_small_batches(docs.sparkSession)
+    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+    return texts.mapInArrow(apply, schema)
+
+
+def _ask_for_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise. Spark's 64 MB are held several times over in each task."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLICE_BYTES)
+
+
+def _tidily(items: Iterable) -> Iterator:
+    """Hand freed memory back after the last item, since a worker outlives its task."""
+    yield from items
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of consecutive runs starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)

@@ -7,7 +7,6 @@ left. Decoding is an ordered aggregation. Nothing is shuffled.
 
 import base64
 import heapq
-from collections.abc import Iterator
 from pathlib import Path
 
 import duckdb
@@ -18,7 +17,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.llm.batches import list_array, offsets_of, slices, text_slices
+from barsmith.llm.batches import Batches, list_array, map_documents, offsets_of, slices
 from barsmith.llm.chunks import (
     SPLIT_PATTERN,
     Memo,
@@ -27,7 +26,6 @@ from barsmith.llm.chunks import (
     join_lists,
     utf8_bytes,
 )
-from barsmith.llm.columns import text_or_empty
 
 # A row carries the token after it, so a step needs no self-join. The best pair is one number,
 # its rank above its position, and a token's rank is also its id.
@@ -93,18 +91,15 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, decode: bool = False)
     no rows give no rows.
     """
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Batches) -> Batches:
         with _Codec(vocabulary) as codec:
             for batch in batches:
-                for part in text_slices(batch["text"]):
-                    ids = codec.encode(batch["text"][part])
-                    columns = {"doc_id": batch["doc_id"][part], "ids": ids}
-                    if decode:
-                        columns["decoded"] = codec.decode(ids)
-                    yield pa.record_batch(columns)
+                columns = {"doc_id": batch["doc_id"], "ids": codec.encode(batch["text"])}
+                if decode:
+                    columns["decoded"] = codec.decode(columns["ids"])
+                yield pa.record_batch(columns)
 
-    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    return texts.mapInArrow(encode, "doc_id long, ids array<int>" + ", decoded binary" * decode)
+    return map_documents(encode, docs, "doc_id long, ids array<int>" + ", decoded binary" * decode)
 
 
 def decode_ids(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -114,7 +109,7 @@ def decode_ids(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     bytes, and a list with a null or unknown id gives null.
     """
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def decode(batches: Batches) -> Batches:
         with _Codec(vocabulary) as codec:
             for batch in batches:
                 decoded = codec.decode(batch["ids"])

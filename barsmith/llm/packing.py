@@ -6,9 +6,7 @@ pieces find an exact fit. As all pieces are known beforehand, the longest go fir
 is opened only for one that fits nowhere. Shards of a fixed size pack independently.
 """
 
-import json
 import zlib
-from collections.abc import Iterator
 from itertools import pairwise
 from pathlib import Path
 
@@ -17,11 +15,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
-from barsmith.llm.batches import list_array, offsets_of, text_slices
+from barsmith.llm.batches import Batches, list_array, map_documents, offsets_of
 from barsmith.llm.chunks import Encoder, Memo, encode_either, encode_in_chunks, utf8_bytes
-from barsmith.llm.columns import text_or_empty
 from barsmith.sources.scratch import materialize
 
 SEQUENCE_TOKENS = 2048
@@ -59,16 +56,13 @@ def cut_pieces(
     """
     definition = Path(tokenizer_path).read_text("utf-8")
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Batches) -> Batches:
         encode = _text_encoder(definition)
         for batch in batches:
-            for part in text_slices(batch["text"]):
-                ids = encode(batch["text"][part])
-                pieces = _cut(batch["doc_id"][part], ids, capacity, end_id)
-                yield pieces if keep_ids else pieces.drop_columns("ids")
+            pieces = _cut(batch["doc_id"], encode(batch["text"]), capacity, end_id)
+            yield pieces if keep_ids else pieces.drop_columns("ids")
 
-    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    return texts.mapInArrow(cut, _PIECES + ", ids array<int>" * keep_ids)
+    return map_documents(cut, docs, _PIECES + ", ids array<int>" * keep_ids)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = SHARD_PIECES) -> DataFrame:
@@ -141,7 +135,7 @@ def _text_encoder(definition: str) -> Encoder:
         encodings = (tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
         return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
 
-    if not _is_plain_byte_level(json.loads(definition)):
+    if not _is_plain_byte_level(tokenizer):
         return encode_whole
     alphabet = _byte_alphabet()
 
@@ -170,14 +164,14 @@ def _byte_alphabet() -> np.ndarray:
     return np.where(unprintable, 255 + np.cumsum(unprintable), np.arange(256)).astype("<u2")
 
 
-def _is_plain_byte_level(definition: dict) -> bool:
-    splitter = definition["pre_tokenizer"] or {}
+def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
+    splitter = tokenizer.pre_tokenizer
     return (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and not definition["normalizer"]
-        and all(token["special"] for token in definition["added_tokens"])
+        isinstance(splitter, pre_tokenizers.ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and tokenizer.normalizer is None
+        and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
     )
 
 
