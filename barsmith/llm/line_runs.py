@@ -85,10 +85,7 @@ class LineRuns:
             self._write(merged, Run(newest[0].first, newest[-1].end))
 
     def _union(self, runs: list[Run]) -> DataFrame:
-        rows = self._spark.sql("SELECT binary(NULL) line_hash, bigint(NULL) owner LIMIT 0")
-        for run in runs:
-            rows = rows.union(self._read(run))
-        return rows
+        return self._spark.read.schema(_COLUMNS).parquet(*(str(self._path(run)) for run in runs))
 
     def _path(self, run: Run) -> StoragePath:
         return self._folder / f"batches-{run.first:08d}-{run.end:08d}"
