@@ -9,6 +9,7 @@ from barsmith.jobs.loads import bars_of, load_sizes, new_loads
 from barsmith.operators.survivorship import challenge_winners, dated, winning_bars
 from barsmith.schemas import CORE_PRICES, LONG, STRING
 from barsmith.sources.merged_table import MergedTable
+from barsmith.sources.versioned_store import BY_MONTH
 from barsmith.vendors import DEFAULT_PRIORITY
 
 INCREMENTAL_GOLDEN = CORE_PRICES.extended(
@@ -26,7 +27,7 @@ class IncrementalGolden:
     def __init__(
         self, spark: SparkSession, folder: str, priority: Sequence[str] = DEFAULT_PRIORITY
     ):
-        self._table = MergedTable(spark, folder, INCREMENTAL_GOLDEN, monthly=True)
+        self._table = MergedTable(spark, folder, INCREMENTAL_GOLDEN, BY_MONTH)
         self._priority = list(priority)
 
     def refresh(self, bars: DataFrame) -> int:

@@ -48,11 +48,11 @@ class _LedgerThatStops(LoadLedger):
 class _StoreThatStops(CoreStore):
     """Lets a build write its prices and instruments, but not its actions."""
 
-    def stage(self, table: Table, rows: DataFrame, months: Sequence[int] | None = None) -> Parts:
+    def stage(self, table: Table, rows: DataFrame, only: Sequence[int] | None = None) -> Parts:
         if table.name == CORE_ACTIONS.name:
             logger.info("drill: stopping before %s is written", table.name)
             raise _Stopped
-        return super().stage(table, rows, months)
+        return super().stage(table, rows, only)
 
     def publish(self, *_) -> NoReturn:
         raise _Stopped

@@ -5,14 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from barsmith.schemas import CORE_PRICES, CORE_TABLES, Table
-from barsmith.sources.versioned_store import Release, VersionedStore
+from barsmith.sources.versioned_store import BY_MONTH, Release, VersionedStore
 
 
 class CoreStore(VersionedStore):
     """A folder of core tables. Prices are kept by month, so a build leaves old history alone."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder, monthly=[CORE_PRICES])
+        super().__init__(spark, folder, {CORE_PRICES: BY_MONTH})
 
     def branch(self, folder: str, tables: Sequence[Table] = CORE_TABLES) -> "CoreStore":
         """A working copy in ``folder`` that shares this store's files until it replaces them."""

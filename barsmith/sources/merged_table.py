@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from barsmith.schemas import Table
-from barsmith.sources.versioned_store import Release, VersionedStore, months_of
+from barsmith.sources.versioned_store import Partitioning, Release, VersionedStore
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -13,13 +13,15 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 class MergedTable:
     """One table in a ``VersionedStore`` of its own.
 
-    A ``monthly`` table holds bars, and a merge neither reads nor writes months without a change.
+    With a ``cut``, a merge neither reads nor writes the partitions that have no change.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, table: Table, monthly: bool = False):
-        self._store = VersionedStore(spark, f"{folder}/{table.name}", [table] if monthly else [])
+    def __init__(
+        self, spark: SparkSession, folder: str, table: Table, cut: Partitioning | None = None
+    ):
+        self._store = VersionedStore(spark, f"{folder}/{table.name}", {table: cut} if cut else {})
         self._table = table
-        self._monthly = monthly
+        self._cut = cut
 
     def current(self) -> Release:
         return self._store.current()
@@ -38,6 +40,6 @@ class MergedTable:
         step as the rows, so they can record what has been merged.
         """
         store, table = self._store, self._table
-        months = months_of(changes) if self._monthly and base.tables else None
-        merged = combine(store.read(table, base, months), changes)
-        return store.publish(base, {table: store.stage(table, merged, months)}, notes)
+        touched = self._cut.values_in(changes) if self._cut and base.tables else None
+        merged = combine(store.read(table, base, touched), changes)
+        return store.publish(base, {table: store.stage(table, merged, touched)}, notes)

@@ -4,12 +4,12 @@ Plain Parquet cannot be updated in place. A job writes new folders beside the ol
 creates the next numbered pointer. Readers follow the highest pointer, so they see all of a change
 or none of it, and whatever a failed job left behind is never read.
 
-Tables of bars are replaced a month at a time. A stored month hides that month's rows in whatever
-the table started out as, so even the first change to a large table rewrites only its own months.
+A large table is replaced a partition, such as a month, at a time. A stored partition hides its rows
+in whatever the table started out as, so even the first change rewrites only what it touches.
 """
 
 import json
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,19 +22,26 @@ from barsmith.sources.tables import read_paths
 # The folders that make up a table, by partition. A store's own folders are named relative to it.
 Parts = dict[str, str]
 
-# The part that holds a table, or all of it that no month has replaced.
+# The part that holds a table, or all of it that no partition has replaced.
 WHOLE = "whole"
 
-_MONTH = "month="
 
+@dataclass(frozen=True)
+class Partitioning:
+    """Cuts a table by an integer SQL ``expression`` with few values. Null counts as 0."""
+
+    name: str
+    expression: str
+    sorted_by: Sequence[str] = ()
+
+    def column(self) -> Column:
+        return F.zeroifnull(F.expr(self.expression)).alias(self.name)
 
-def month_number() -> Column:
-    """A bar's month, such as 202401, or 0 if it has no date."""
-    return F.zeroifnull(100 * F.year("trade_date") + F.month("trade_date")).alias("month")
+    def values_in(self, rows: DataFrame) -> list[int]:
+        return sorted(rows.agg(F.collect_set(self.column())).first()[0])
 
 
-def months_of(bars: DataFrame) -> list[int]:
-    return sorted(bars.agg(F.collect_set(month_number())).first()[0])
+BY_MONTH = Partitioning("month", "100 * year(trade_date) + month(trade_date)", BAR_KEY)
 
 
 @dataclass(frozen=True)
@@ -49,14 +56,14 @@ class Release:
 class VersionedStore:
     """The tables of one folder. Until a table is first published, its plain folder is read.
 
-    The ``monthly`` tables hold bars, and can be changed month by month.
+    The ``partitioned`` tables can be read and changed a few partitions at a time.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, monthly: Collection[Table] = ()):
+    def __init__(self, spark: SparkSession, folder: str, partitioned: Mapping[Table, Partitioning]):
         self.spark = spark
         self.folder = StoragePath(spark, folder)
         self._pointers = self.folder / "_releases"
-        self._monthly = {table.name for table in monthly}
+        self._partitioned = {table.name: cut for table, cut in partitioned.items()}
 
     def current(self) -> Release:
         """The latest release; number 0 if nothing has been published."""
@@ -70,17 +77,18 @@ class VersionedStore:
         return {name: path if ":" in path else f"{root}/{path}" for name, path in parts.items()}
 
     def read(
-        self, table: Table, release: Release | None = None, months: Sequence[int] | None = None
+        self, table: Table, release: Release | None = None, only: Sequence[int] | None = None
     ) -> DataFrame:
-        """A table, or some ``months`` of it, as of ``release``; empty if it was never written."""
-        parts = self.locations(table, release)
-        stored = {int(name[len(_MONTH) :]): parts.pop(name) for name in list(parts) if _MONTH in name}
+        """A table, or ``only`` some partitions, as of ``release``; empty if never written."""
+        parts, cut = self.locations(table, release), self._partitioned.get(table.name)
+        names = [name for name in parts if cut and name.startswith(f"{cut.name}=")]
+        stored = {int(name.partition("=")[2]): parts.pop(name) for name in names}
         rows = read_paths(self.spark, table, list(parts.values()))
-        if months is not None:
-            rows = rows.where(month_number().isin([month for month in months if month not in stored]))
+        if only is not None:
+            rows = rows.where(cut.column().isin([value for value in only if value not in stored]))
         elif stored:
-            rows = rows.where(~month_number().isin(list(stored)))
-        wanted = [path for month, path in stored.items() if months is None or month in months]
+            rows = rows.where(~cut.column().isin(list(stored)))
+        wanted = [path for value, path in stored.items() if only is None or value in only]
         return rows.union(read_paths(self.spark, table, wanted)) if wanted else rows
 
     def read_rewritten(self, table: Table, release: Release) -> DataFrame:
@@ -89,20 +97,21 @@ class VersionedStore:
         old, new = (set(self.locations(table, each).values()) for each in (previous, release))
         return read_paths(self.spark, table, sorted(new - old))
 
-    def stage(self, table: Table, rows: DataFrame, months: Sequence[int] | None = None) -> Parts:
-        """Write the next content of a table, or of just its ``months``, where no reader looks.
+    def stage(self, table: Table, rows: DataFrame, only: Sequence[int] | None = None) -> Parts:
+        """Write the next content of a table, or of ``only`` some partitions, where no reader looks.
 
-        Bars are sorted by key, so that readers can skip files. A large month gets many tasks.
+        Adaptive execution gives a small partition one sorted file, and a large one many tasks.
         """
         version = f"versions/{unique_name(table.name)}"
         target, rows = self.folder / version, rows.to(table.schema)
-        if table.name not in self._monthly:
+        if not (cut := self._partitioned.get(table.name)):
             rows.write.parquet(str(target))
             return {WHOLE: version}
-        by_month = rows.select("*", month_number()).hint("rebalance", "month")
-        by_month.sortWithinPartitions("month", *BAR_KEY).write.parquet(str(target), partitionBy="month")
+        gathered = rows.select("*", cut.column()).hint("rebalance", cut.name)
+        ordered = gathered.sortWithinPartitions(cut.name, *cut.sorted_by)
+        ordered.write.partitionBy(cut.name).parquet(str(target))
         # Parts without rows are written too, since they have to hide what was there before.
-        needed = {WHOLE} if months is None else {f"{_MONTH}{month}" for month in months}
+        needed = {WHOLE} if only is None else {f"{cut.name}={value}" for value in only}
         for name in needed - set(target.names()):
             rows.limit(0).write.parquet(str(target / name))
         return {name: f"{version}/{name}" for name in target.names()}

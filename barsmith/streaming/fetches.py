@@ -24,6 +24,7 @@ from barsmith.schemas import (
 )
 from barsmith.session import setting
 from barsmith.sources.merged_table import MergedTable
+from barsmith.sources.versioned_store import Partitioning
 from barsmith.streaming.runner import LiveTable, computed_once, merge_once
 
 FEED_HEALTH = declare(
@@ -153,7 +154,7 @@ class RetryPairing(LiveTable):
     ):
         super().__init__(spark, folder, RETRY_PAIRS.name, f"waits of up to {patience}")
         self._patience_micros = patience // _MICROSECOND
-        self._table = MergedTable(spark, folder, RETRY_PAIRS, F.col("ingest_seq"))
+        self._table = MergedTable(spark, folder, RETRY_PAIRS, Partitioning("part", "ingest_seq"))
 
     def read(self) -> DataFrame:
         return self._table.read().where("attempt = 1").drop("attempt", "micros", "throttled")

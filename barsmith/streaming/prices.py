@@ -14,6 +14,7 @@ from barsmith.operators.survivorship import dated, winning_bars
 from barsmith.operators.timeline import priced
 from barsmith.schemas import BAR_KEY, BAR_VALUES, CORE_PRICES, DATE, DOUBLE, LONG, STRING, declare
 from barsmith.sources.merged_table import MergedTable
+from barsmith.sources.versioned_store import BY_MONTH
 from barsmith.streaming.runner import BAR_INPUTS, LiveTable, as_bars, merge_once
 from barsmith.vendors import DEFAULT_PRIORITY, priority_label
 
@@ -32,7 +33,7 @@ class LiveGolden(LiveTable):
     ):
         super().__init__(spark, folder, LIVE_GOLDEN.name, priority_label(priority))
         self._priority = priority
-        self._table = MergedTable(spark, folder, LIVE_GOLDEN, monthly=True)
+        self._table = MergedTable(spark, folder, LIVE_GOLDEN, BY_MONTH)
 
     def read(self) -> DataFrame:
         return self._table.read()

@@ -17,6 +17,7 @@ from barsmith.schemas import DATE, LONG, RAW_ALPHAVANTAGE, STRING, declare
 from barsmith.session import run_concurrently
 from barsmith.sources.append_table import AppendTable
 from barsmith.sources.merged_table import MergedTable
+from barsmith.sources.versioned_store import BY_MONTH
 from barsmith.streaming.runner import BAR_INPUTS, LiveTable, as_bars, merge_once
 
 QUARANTINED_RAW_BARS = RAW_ALPHAVANTAGE.extended("quarantined_raw_bars", currency=STRING)
@@ -44,7 +45,7 @@ class QualityMonitor(LiveTable):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder, DAILY_QUALITY.name)
         self._quarantine = AppendTable(spark, folder, QUARANTINED_RAW_BARS)
-        self._tallies = MergedTable(spark, folder, KEY_TALLIES, monthly=True)
+        self._tallies = MergedTable(spark, folder, KEY_TALLIES, BY_MONTH)
         self._counts = MergedTable(spark, folder, DAILY_QUALITY)
 
     def read(self) -> DataFrame:
