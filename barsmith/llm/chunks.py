@@ -25,7 +25,7 @@ _MAY_BEGIN_SPACE = (_BYTES <= 0x20) | np.isin(_BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
 
 
 class Memo:
-    """An encoder that asks ``encode`` only for strings it has not seen. When full, it starts over."""
+    """Asks ``encode`` only for strings it has not seen. When full, it starts over."""
 
     def __init__(self, encode: Encoder, max_bytes: int = _MEMO_BYTES):
         self._encode, self._max_bytes = encode, max_bytes
@@ -61,7 +61,9 @@ def join_lists(lists: pa.ListArray, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(lists.offsets.take(offsets), lists.values)
 
 
-def encode_either(strings: pa.Array, chosen: pa.Array, encode: Encoder, other: Encoder) -> pa.ListArray:
+def encode_either(
+    strings: pa.Array, chosen: pa.Array, encode: Encoder, other: Encoder
+) -> pa.ListArray:
     """``encode`` for the chosen strings and ``other`` for the rest, in the order of ``strings``."""
     chosen = chosen.to_numpy(zero_copy_only=False)
     ids = pa.concat_arrays([encode(strings.filter(chosen)), other(strings.filter(~chosen))])

@@ -84,7 +84,7 @@ def _content() -> Column:
 
 
 def _range_key(content: Column) -> Column:
-    """The first bytes, then a hash of all: short, yet texts that begin alike can still be parted."""
+    """The first bytes, then a hash of all: short, yet texts that begin alike can be parted."""
     return F.concat(F.hex(F.substring(content, 1, _PREFIX_BYTES)), F.lit(" "), F.xxhash64(content))
 
 

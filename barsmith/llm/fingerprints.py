@@ -95,7 +95,7 @@ def first_edit(tree: Column, other: Column) -> Column:
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
-    """``(doc_id, tree)`` for every row, repeated or without an id too. Other columns are ignored."""
+    """``(doc_id, tree)`` for every row, even repeated or with no id. Other columns are ignored."""
     return docs.select("doc_id", merkle_tree(text_or_empty()).alias("tree"))
 
 

@@ -139,7 +139,8 @@ def _zone_of(name: str, attributes: str, around: str) -> str:
         return around
     values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
     words = {name}
-    for label in " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop")).split():
+    labels = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop"))
+    for label in labels.split():
         parts = {part.lower() for part in _NAME_PART.findall(label)}
         if parts.isdisjoint(_MODIFIER_WORDS):
             words |= parts

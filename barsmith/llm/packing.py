@@ -95,7 +95,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sequence and offset of each length, placed in the given order. Ties go to the best fit."""
+    """The sequence and offset of each length, placed in this order. Ties go to the best fit."""
     if len(lengths) and not 0 < lengths.min() <= lengths.max() <= capacity:
         raise ValueError(f"lengths must lie between 1 and {capacity}")
     waiting: list[list[int]] = [[] for _ in range(capacity)]
@@ -159,7 +159,7 @@ def _text_encoder(definition: str) -> Encoder:
 
 
 def _byte_alphabet() -> np.ndarray:
-    """The character for each byte: printable ones stand for themselves, the rest follow from 256."""
+    """Each byte's character: printable ones stand for themselves, the rest follow from 256."""
     unprintable = np.array([byte == 0x20 or not chr(byte).isprintable() for byte in range(256)])
     return np.where(unprintable, 255 + np.cumsum(unprintable), np.arange(256)).astype("<u2")
 

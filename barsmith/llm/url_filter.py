@@ -8,6 +8,7 @@ a host that holds much of the corpus is no hot key.
 
 import math
 from collections.abc import Iterable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -79,7 +80,8 @@ def judge_urls(
     listed = usable.select(_key(F.col("verdict"), F.concat("host", "path")))
     for part in range(parts):
         judged = materialize(judged, "judged-urls") if part else judged
-        cascade = build_cascade(listed.where(F.pmod(F.hash("key"), parts) == part), universe, hashes)
+        share = listed.where(F.pmod(F.hash("key"), parts) == part)
+        cascade = build_cascade(share, universe, hashes)
         judged = judged.withColumn("found", _membership(cascade, keys))
         fitting = F.zip_with("options", "found", lambda option, is_rule: F.when(is_rule, option))
         judged = judged.withColumn("best", F.greatest("best", F.array_max(fitting)))
@@ -119,7 +121,7 @@ def _options(host_labels: list[int], path_lengths: list[int]) -> Column:
     )
     paths = F.transform(up_to(path_lengths, F.length("path")), lambda size: F.left("path", size))
     per_host = F.transform(
-        hosts, lambda host: F.flatten(F.transform(paths, lambda path: with_either_verdict(host, path)))
+        hosts, lambda host: F.flatten(F.transform(paths, partial(with_either_verdict, host)))
     )
     return F.flatten(per_host)
 

@@ -69,7 +69,8 @@ LABELLERS: dict[str, Callable[[Profile], np.ndarray]] = {
         good=(text.short_words > 0.15) & (text.repeated_phrases + text.stutter < 0.2)
     ),
     "calm_sentences": lambda text: _vote(
-        good=(text.sentence_ends > 0.02) & (text.symbol_words + text.exclamations + text.stutter < 0.1)
+        good=(text.sentence_ends > 0.02)
+        & (text.symbol_words + text.exclamations + text.stutter < 0.1)
     ),
 }
 
@@ -90,7 +91,9 @@ class LabelModel:
         return 1 / (1 + np.exp(-_logit(self.good_share) - votes @ _logit(self.accuracies)))
 
 
-def fit_label_model(patterns: np.ndarray, counts: np.ndarray, good_share: float = 0.6) -> LabelModel:
+def fit_label_model(
+    patterns: np.ndarray, counts: np.ndarray, good_share: float = 0.6
+) -> LabelModel:
     """Expectation-maximisation over the distinct rows of votes and how many texts have each.
 
     ``good_share`` is the belief in a text before any vote. It is not learned: in a mostly good

@@ -31,7 +31,9 @@ def test_report_matches_its_sql(spark, sample_dir, query, sql):
 
 def test_toxicity_on_held_out_documents(spark, large_sample_dir):
     scores = queries.toxicity_scores(spark, large_sample_dir).where("held_out")
-    pairs = tuples(scores.join(read_table(spark, large_sample_dir, LABELS), "doc_id"), "toxic", "predicted")
+    pairs = tuples(
+        scores.join(read_table(spark, large_sample_dir, LABELS), "doc_id"), "toxic", "predicted"
+    )
     caught, missed, wronged = map(pairs.count, [(1, 1), (1, 0), (0, 1)])
     assert caught > 0.9 * (caught + missed) and caught > 0.95 * (caught + wronged)
 
@@ -46,7 +48,9 @@ def test_quality_agrees_with_labels_that_it_never_reads(spark, sample_dir):
 def test_page_texts_are_the_articles(spark, sample_dir):
     def article(page: str) -> str:
         blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        return "\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())
+        return "\n".join(
+            " ".join(html.unescape(block).split()) for block in blocks if block.strip()
+        )
 
     pages = tuples(read_table(spark, sample_dir, PAGES), "page_id", "html")
     expected = [(page_id, article(page), len(article(page))) for page_id, page in pages]
@@ -55,10 +59,14 @@ def test_page_texts_are_the_articles(spark, sample_dir):
 
 def test_every_stage_takes_effect(spark, tmp_path):
     footer = prose(-1, 12)
-    texts = {n: insulting(n) if n < 30 else junk(n) if n < 60 else prose(n, 150) for n in range(240)}
+    texts = {
+        n: insulting(n) if n < 30 else junk(n) if n < 60 else prose(n, 150) for n in range(240)
+    }
     texts |= {n: f"{texts[n]}\n{footer}" for n in range(60, 70)}
     texts |= {300: texts[100], 301: f"{texts[101]} more", 302: None, 303: "", 304: prose(0, 5000)}
-    rows = [{"doc_id": n, "text": text} for n, text in [*texts.items(), (None, prose(999)), (99, texts[99])]]
+    rows = [{"doc_id": n, "text": text} for n, text in [
+        *texts.items(), (None, prose(999)), (99, texts[99])
+    ]]
     write_part(tmp_path, DOCUMENTS, rows)
     write_part(tmp_path, LABELS, [{"doc_id": n, "toxic": int(n < 30)} for n in range(5, 240)])
 

@@ -26,7 +26,9 @@ TEXTS = [
 ]
 ROWS = [*enumerate(TEXTS), (None, "no id"), (3, "twice")]
 
-awkward_texts = st.lists(st.text(" \n\t.,'stlAé1½\u00a0\u2003\u3000日\x1c-", max_size=30), max_size=20)
+awkward_texts = st.lists(
+    st.text(" \n\t.,'stlAé1½\u00a0\u2003\u3000日\x1c-", max_size=30), max_size=20
+)
 
 
 @pytest.fixture(scope="module")
@@ -66,7 +68,9 @@ def test_decoding_odd_ids(spark, vocabulary, expected_ids):
     half = vocabulary.ranks[b"\xc3"]
     lists = [expected_ids("a b c"), [], None, [half], [1, 10**6], [None]]
     rows = spark.createDataFrame(list(enumerate(lists)), "doc_id long, ids array<int>").coalesce(1)
-    assert tuples(decode_ids(rows, vocabulary)) == list(enumerate([b"a b c", b"", b"", b"\xc3", None, None]))
+    assert tuples(decode_ids(rows, vocabulary)) == list(
+        enumerate([b"a b c", b"", b"", b"\xc3", None, None])
+    )
 
 
 @settings(max_examples=60, deadline=None)

@@ -29,7 +29,9 @@ def test_groups_equal_brute_force(spark, keep, choose, ranges):
         keeper = choose((doc_id for doc_id in ids if doc_id is not None), default=None)
         digest = hashlib.sha256(content).hexdigest()
         expected += [(doc_id, keeper, len(ids), doc_id == keeper, digest) for doc_id in ids]
-    assert_same_rows(exact_duplicate_groups(documents(spark, ROWS), keep, ranges).collect(), expected)
+    assert_same_rows(
+        exact_duplicate_groups(documents(spark, ROWS), keep, ranges).collect(), expected
+    )
 
 
 def test_a_hot_text_gets_several_ranges_and_a_common_start_is_split(spark):

@@ -28,9 +28,13 @@ def test_every_node_is_the_digest_of_its_children(spark):
     tree = fingerprint_documents(documents(spark, [(1, text)])).first().tree
     paragraphs = [paragraph for section in tree.sections for paragraph in section.paragraphs]
     assert len(paragraphs) == 42 and len(tree.sections) > 3
-    assert paragraphs[-1].sentences == [node("sentence", s) for s in ("One. ", "Two! ", "三。", "end")]
+    assert paragraphs[-1].sentences == [
+        node("sentence", s) for s in ("One. ", "Two! ", "三。", "end")
+    ]
     assert all(p.digest == node("paragraph", *p.sentences) for p in paragraphs)
-    assert all(s.digest == node("section", *(p.digest for p in s.paragraphs)) for s in tree.sections)
+    assert all(
+        s.digest == node("section", *(p.digest for p in s.paragraphs)) for s in tree.sections
+    )
     assert tree.root == node("document", *(section.digest for section in tree.sections))
     assert tree.sections[-1]["first"] == 41
 
@@ -61,4 +65,6 @@ def test_edits_are_located_and_shift_nothing(spark):
     new = fingerprint_documents(documents(spark, [(1, "\n".join(edited)), (2, TEXT), (4, "")]))
     edits = locate_edits(old, new)
     assert not re.search("Python|Arrow|Pandas", plan_of(edits))
-    assert tuples(edits) == [(1, "added", 0), (1, "added", 31), (1, "removed", 30), (3, "removed", 0)]
+    assert tuples(edits) == [
+        (1, "added", 0), (1, "added", 31), (1, "removed", 30), (3, "removed", 0)
+    ]

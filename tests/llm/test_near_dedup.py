@@ -25,7 +25,9 @@ def brute_force(rows: list[tuple], size: int) -> list[tuple]:
     expected = []
     for (doc_id, _), own, label in zip(rows, sets, group):
         ids = [row[0] for row, other in zip(rows, group) if other == label and row[0] is not None]
-        expected.append((doc_id, len(own), min(ids, default=None), doc_id == min(ids, default=None)))
+        expected.append(
+            (doc_id, len(own), min(ids, default=None), doc_id == min(ids, default=None))
+        )
     return expected
 
 
@@ -52,8 +54,12 @@ def test_groups_equal_brute_force_when_neighbourhoods_span_many_blocks(spark):
         *[None, None, "", " \n", "word", "WORD", "a\u00a0b", "a b"],
     ]
     ids = random.Random(0).sample(range(-50, 1000), len(texts))
-    rows = [*zip(ids, texts), (None, base), (None, "no id"), (2000, "x y"), (2000, "x y"), (2000, base)]
-    result = near_duplicate_groups(documents(spark, rows), Resemblance(shingle_words=2), block_texts=16)
+    rows = [
+        *zip(ids, texts), (None, base), (None, "no id"), (2000, "x y"), (2000, "x y"), (2000, base)
+    ]
+    result = near_duplicate_groups(
+        documents(spark, rows), Resemblance(shingle_words=2), block_texts=16
+    )
     assert_same_rows(result.collect(), brute_force(rows, 2))
 
 
@@ -82,4 +88,6 @@ def test_pairs_meet_in_a_table_as_often_as_predicted():
         texts = [numbered(at + s, at + s + 90) for at in range(0, 400_000, 200) for s in (0, shift)]
         keys = np.array(resemblance.sign(pa.array(texts)).field("half_keys").to_pylist())
         missed = ((keys[::2] == keys[1::2]).sum(axis=1) < 2).mean()
-        assert abs(missed - resemblance.miss_probability(jaccard)) < (0.001 if shift == 10 else 0.04)
+        assert abs(
+            missed - resemblance.miss_probability(jaccard)
+        ) < (0.001 if shift == 10 else 0.04)

@@ -35,14 +35,18 @@ ONE, TWO, ASIDE = prose(1, 40), prose(2, 40), prose(3, 200)
         ('<p>a<script>"</p>"</script><!-- <p>x --> b c d<img alt="1>2"> e f</p><a href="', "a b c d e f"),
         (f"<div>{ONE}</div><article><p>{TWO}</article><footer>{ASIDE}</footer>", TWO),
         (
-            f'<body class="sidebar"><header>{ASIDE}</header><div class="has-sidebar"><main><article>'
+            f'<body class="sidebar"><header>{ASIDE}</header><div class="has-sidebar"><main>'
+            "<article>"
             f'<header><h1>Title</h1></header><p>{ONE}<div class="ad-slot"><div>buy</div> now</div>'
-            f'<p class="notice">cookies<p>{TWO}<form><input> sign up</form><p hidden>x</p><p>End.</p>'
+            f'<p class="notice">cookies<p>{TWO}<form><input> sign up</form><p hidden>x</p>'
+            "<p>End.</p>"
             f'<section id="userComments"><article>{ASIDE}</article></section></article></main>'
             f"<aside>{ASIDE}</aside></div>",
             f"Title\n{ONE}\n{TWO}\nEnd.",
         ),
-        (f"<div>{MENU}</div><div><p>{ONE}<p>Hi<p>{TWO}</div><div>(c) us</div>", f"{ONE}\nHi\n{TWO}"),
+        (f"<div>{
+            MENU
+        }</div><div><p>{ONE}<p>Hi<p>{TWO}</div><div>(c) us</div>", f"{ONE}\nHi\n{TWO}"),
         ("<article>first one</article><article>other one</article>", "first one"),
         ("<div>" * 50_000 + "deep &#" + "9" * 5000 + ";" + "<a " * 50_000, "deep \ufffd"),
     ],
@@ -74,7 +78,9 @@ def test_learned_weights_leave_out_teasers_that_carry_no_hint(spark, element, an
 
 def test_odd_pages_and_no_pages(spark):
     rows = [(None, None, "mine"), (1, "<p>a", "mine"), (1, "<p>a", "mine")]
-    pages = with_clashing_columns(spark.createDataFrame(rows, "page_id long, html string, text string"))
+    pages = with_clashing_columns(
+        spark.createDataFrame(rows, "page_id long, html string, text string")
+    )
     assert tuples(extract_main_text(pages, INITIAL_WEIGHTS), "page_id", "text") == [
         (None, ""), (1, "a"), (1, "a"),
     ]
@@ -137,7 +143,9 @@ def test_a_list_in_several_cascades_equals_brute_force(spark):
     sites = [site(4) for _ in range(500)]
     pages = urls(spark, [f"http://{host}{path}" for host, path in sites])
     judged = judge_urls(pages, url_rules(spark, rules), default="block", rules_per_cascade=30)
-    assert_same_rows(tuples(judged, "host", "path", "verdict", "rule"), [verdict(*s) for s in sites])
+    assert_same_rows(
+        tuples(judged, "host", "path", "verdict", "rule"), [verdict(*s) for s in sites]
+    )
 
 
 def test_no_pages_or_no_rules(spark):
