@@ -156,7 +156,9 @@ class Commands:
     def export(self) -> bool:
         """Merge the core tables into the database that spark.barsmith.jdbc.url names."""
         core = CoreStore(self._spark, self._core)
-        return _show_rows("changed", transfer.export_core(core, self._database(), self._args.schema))
+        return _show_rows(
+            "changed", transfer.export_core(core, self._database(), self._args.schema)
+        )
 
     def export_raw(self) -> bool:
         """Append the raw feed tables to that database."""
@@ -165,8 +167,9 @@ class Commands:
 
     def ingest_database(self) -> bool:
         """Append all landed payloads to the raw tables of that database."""
+        target = self._database(), self._args.schema
         appended = transfer.ingest_into_database(
-            self._landing, self._registry(), self._raw, self._database(), self._args.schema, self._feeds
+            self._landing, self._registry(), self._raw, *target, self._feeds
         )
         return _show_rows("appended", appended)
 

@@ -42,7 +42,7 @@ class LoadLedger:
         return {row.ingest_seq for row in self.seen(feed).select("ingest_seq").distinct().collect()}
 
     def commit_pass(self, feed: Feed, number: int, outputs: dict[Table, DataFrame]) -> None:
-        """Write each table's rows by load. Of two jobs with the same ``number``, the later fails."""
+        """Write each table's rows by load. Of two jobs with one ``number``, the later fails."""
         with StagingFolder(self._passes(feed)) as staging:
             for table, rows in outputs.items():
                 by_load = rows.withColumn("load", F.col("ingest_seq")).write.partitionBy("load")

@@ -53,12 +53,12 @@ def decode_csv_responses(responses: DataFrame) -> DataFrame:
         )
         .withColumn("texts", F.transform(data, known_cells))
     )
-    code = F.coalesce(F.col("status_code").cast("string"), F.lit("is missing"))
+    code = F.coalesce(F.concat(F.lit("HTTP status "), "status_code"), F.lit("no HTTP response"))
     long_row = index_of(F.transform(data, lambda line: F.size(line) > F.size(header)), True) + 1
     too_long = F.format_string("row %d has more cells than the header", long_row)
     position = first_bad_position()
     rejection = (
-        F.when(F.col("gate") == HTTP_ERROR, verdict(HTTP_ERROR, F.concat(F.lit("HTTP status "), code)))
+        F.when(F.col("gate") == HTTP_ERROR, verdict(HTTP_ERROR, code))
         .when(F.col("gate") == BAD_HEADER, verdict(BAD_HEADER, f"the body lacks {HEADER}"))
         .when(F.array_size(data) == 0, verdict(EMPTY, "no rows follow the header"))
         .when(F.array_contains("positions", -1), verdict(MALFORMED, f"line 1 is not {HEADER}"))

@@ -97,7 +97,9 @@ def _decode(frames: DataFrame, fields: Sequence[Field], pad_missing: bool) -> Da
         | (found < (1 if pad_missing else len(fields)))
         | (found < F.size(F.array_remove("targets", DROPPED)))
     )
-    labels = F.format_string("missing or clashing columns in [%s]", F.concat_ws(", ", "column_labels"))
+    labels = F.format_string(
+        "missing or clashing columns in [%s]", F.concat_ws(", ", "column_labels")
+    )
     odd_row = index_of(F.transform("cells", lambda row: size_or_zero(row) != width), True) + 1
     position, cells = first_bad_position(), F.get("cells", "bad_row")
     rejection = (

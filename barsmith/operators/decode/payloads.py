@@ -79,7 +79,7 @@ def first_bad_position() -> Column:
 
 
 def cell_verdict(label: Column, value: Column) -> Column:
-    """The verdict on a payload with a bad cell, which has that ``label`` and ``value``; else null."""
+    """The verdict on a payload whose bad cell has that ``label`` and ``value``; else null."""
     detail = F.format_string("row %d: cannot read %s", F.col("bad_row") + 1, label)
     return F.when(F.col("bad_row") >= 0, verdict(MALFORMED, detail, bad_value=value))
 

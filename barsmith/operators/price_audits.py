@@ -122,7 +122,9 @@ def unrecorded_splits(
 
     implied, proposed = F.col("implied_ratio"), F.col("proposed_ratio")
     usual = F.lit([*map(float, ratios), *(1 / ratio for ratio in ratios)])
-    by_distance = F.transform(usual, lambda it: F.struct(F.abs(F.log(implied / it)), it.alias("it")))
+    by_distance = F.transform(
+        usual, lambda it: F.struct(F.abs(F.log(implied / it)), it.alias("it"))
+    )
     least_jump = min(ratios) / (1 + tolerance)
     return (
         with_step_actions(priced(bars), splits(actions))

@@ -138,7 +138,7 @@ def _in_one_table(
 def incremental_core_build(
     spark: SparkSession, data_dir: str, new_since: datetime = datetime(2024, 3, 25)
 ) -> DataFrame:
-    """All core rows after a build of the old loads and one of the new, with the last to change each."""
+    """All core rows after building the old loads and then the new, with the last to change each."""
     inputs, raw_dir = Inputs(spark, data_dir), scratch_folder(spark, "raw")
     new_runs = inputs.runs().where(F.col("started_at") >= moment(new_since))
     core = inputs.core_copy()
@@ -179,7 +179,7 @@ UNION ALL FROM {_GIVEN_ROWS} WHERE NOT (FROM verdict)
 
 
 def _built_from(substitutes: dict[schemas.Table, str], prefix: str) -> str:
-    """Common table expressions for a build, named ``prefix``, that reads other rows for some tables."""
+    """Table expressions for a build, named ``prefix``, that reads other rows for some tables."""
     sql = _BUILT_ROWS
     for table in substitutes:
         sql = sql.replace(f" {table.name}", f" {prefix}_{table.name}")
@@ -192,14 +192,17 @@ def _after_first_build(table: schemas.Table) -> str:
     return f"SELECT {', '.join(columns)} FROM first_build WHERE table_name = '{table.name}'"
 
 
-_OLD_LOADS = {t: f"FROM {t.name} ANTI JOIN new_runs USING (ingest_seq)" for t in schemas.RAW_FEED_TABLES}
+_OLD_LOADS = {
+    t: f"FROM {t.name} ANTI JOIN new_runs USING (ingest_seq)" for t in schemas.RAW_FEED_TABLES
+}
 
 INCREMENTAL_CORE_BUILD_SQL = f"""
 WITH new_runs AS (FROM ingest_runs WHERE started_at >= '2024-03-25'),
 {_built_from(_OLD_LOADS, "first_build")},
 {_built_from({table: _after_first_build(table) for table in schemas.CORE_TABLES}, "second_build")}
 SELECT *, 2 AS changed_in FROM (FROM second_build EXCEPT ALL FROM first_build)
-UNION ALL SELECT *, 1 FROM (FROM second_build INTERSECT ALL FROM first_build EXCEPT ALL {_GIVEN_ROWS})
+UNION ALL SELECT *, 1 FROM (
+    FROM second_build INTERSECT ALL FROM first_build EXCEPT ALL {_GIVEN_ROWS})
 UNION ALL SELECT *, 0 FROM (
     FROM second_build INTERSECT ALL FROM first_build INTERSECT ALL {_GIVEN_ROWS})
 """
@@ -331,7 +334,9 @@ def database_raw_ingest(
     database, registry = _database(spark, database), Inputs(spark, data_dir).registry()
     schema = _new_schema(spark, database)
     transfer.export_raw(spark, data_dir, database, schema)
-    transfer.ingest_into_database(data_dir, registry, scratch_folder(spark, "raw"), database, schema)
+    transfer.ingest_into_database(
+        data_dir, registry, scratch_folder(spark, "raw"), database, schema
+    )
     return _read_back(spark, database, schema, schemas.RAW_FEED_TABLES).select(
         "table_name", "source", "instrument_id", "vendor_symbol", "row_date", *schemas.BAR_VALUES,
         "currency", "dividend", "split_coeff", "ingest_seq",

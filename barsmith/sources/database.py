@@ -103,12 +103,12 @@ class Database:
             return 0
         rows = self._storable(rows)
         self._ensure(name, rows)
-        columns = _listed(rows.columns)
-        with self._staged(rows, name, count) as staging, self._transaction(rows.sparkSession) as run:
+        spark, columns = rows.sparkSession, _listed(rows.columns)
+        with self._staged(rows, name, count) as staging, self._transaction(spark) as run:
             return run(f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {staging}")
 
     def merge(self, spark: SparkSession, merges: Sequence[Merge]) -> list[int]:
-        """Apply all ``merges`` in one transaction; returns how many rows each inserted or altered."""
+        """Apply all ``merges`` in one transaction; returns how many rows each changed."""
         statements = []
         with ExitStack() as stack:
             for merge in merges:
@@ -139,7 +139,8 @@ class Database:
     def _ensure(self, name: str, rows: DataFrame, primary_key: Sequence[str] = ()) -> None:
         with self._connect(rows.sparkSession) as connection:
             try:
-                connection.createStatement().executeQuery(f"SELECT 1 FROM {name} WHERE 1 = 0").close()
+                probe = connection.createStatement()
+                probe.executeQuery(f"SELECT 1 FROM {name} WHERE 1 = 0").close()
                 return
             except Py4JJavaError:
                 logger.debug("creating %s", name)
@@ -169,7 +170,8 @@ class Database:
                 if self._count(rows.sparkSession, staging) == count:
                     with self._transaction(rows.sparkSession) as run:
                         for text in _texts(rows) if self._is_derby else []:
-                            run(f"""UPDATE {staging} SET "{text}" = NULL WHERE "{text}" = '{_END_MARK}'""")
+                            is_null = f""""{text}" = '{_END_MARK}'"""
+                            run(f'UPDATE {staging} SET "{text}" = NULL WHERE {is_null}')
                     yield staging
                     return
             finally:

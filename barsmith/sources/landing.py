@@ -80,7 +80,7 @@ def _wall_clock(instant: str, zone: str) -> Column:
 
 
 def unusable_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files that give no payload, being ``misnamed`` or ``empty``, with their path as detail."""
+    """The ``misnamed`` or ``empty`` files, which give no payload, with their path as detail."""
 
     def unescaped(uri: str) -> Column:
         without_scheme = F.regexp_replace(uri, "^[^/]*/+", "/")

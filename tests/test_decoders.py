@@ -241,7 +241,9 @@ def test_json_rejections_carry_the_message_or_the_first_bad_string(spark):
         series({}): (None, None, None),
     }
     rows = ({"response_id": at, "attempt": 1, "body": body} for at, body in enumerate(cases))
-    assert explanations(decode_json_responses(frame(spark, LANDED_RESPONSES, rows))) == [*cases.values()]
+    assert explanations(
+        decode_json_responses(frame(spark, LANDED_RESPONSES, rows))
+    ) == [*cases.values()]
 
 
 def test_table_rejections_name_the_first_bad_cell_as_written(spark):
@@ -254,7 +256,9 @@ def test_table_rejections_name_the_first_bad_cell_as_written(spark):
         {"response_id": at, "status_code": status, "body": f"{HEADER}\n{lines}"}
         for at, (status, lines) in enumerate(cases)
     )
-    assert explanations(decode_csv_responses(frame(spark, LANDED_RESPONSES, rows))) == [*cases.values()]
+    assert explanations(
+        decode_csv_responses(frame(spark, LANDED_RESPONSES, rows))
+    ) == [*cases.values()]
     frames = [(["Close", "Date"], [["x", "y"]]), (["Date", "Close"], [[None, "x"]])]
     assert explanations(decode_price_frames(landed_frames(spark, frames))) == [
         (None, "x", "row 1: cannot read Close"), (None, None, "row 1: cannot read Date"),

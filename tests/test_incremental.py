@@ -44,7 +44,9 @@ def test_a_build_writes_only_the_months_in_which_a_bar_changes(spark, raw, core)
         return {path.parent.name for path in written if path.suffix in (".parquet", ".json")}
 
     history = [bar(day=date(2024, month, 2)) for month in (1, 2, 3)]
-    write_part(str(core.folder), CORE_PRICES, [row | {"source_primary": "stooq"} for row in history])
+    write_part(
+        str(core.folder), CORE_PRICES, [row | {"source_primary": "stooq"} for row in history]
+    )
     known = {"instrument_id": "A", "source_primary": "alphavantage>stooq>yahoo"}
     write_part(str(core.folder), schemas.CORE_INSTRUMENTS, [known])
     write_part(raw, RAW_STOOQ, [*history, bar(day=date(2024, 2, 5))])

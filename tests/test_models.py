@@ -263,11 +263,15 @@ def test_every_awkward_bar_gets_a_finite_score(spark, awkward_dir):
 def test_a_thousand_and_one_classes_give_a_row_per_instrument(spark):
     names = [f"I{n}" for n in range(1001)]
     rows = [bar for n, name in enumerate(names) for bar in daily_bars(name, random_walk(n, 30))]
-    registry = frame(spark, schemas.REGISTRY, ({"instrument_id": n, "asset_class": n} for n in names))
+    registry = frame(
+        spark, schemas.REGISTRY, ({"instrument_id": n, "asset_class": n} for n in names)
+    )
     bars, actions = frame(spark, schemas.CORE_PRICES, rows), frame(spark, schemas.CORE_ACTIONS, [])
     predictions = tuples(classify_assets(bars, actions, registry))
     assert len(predictions) == 1001
-    assert all(known != guess and 0 < confidence <= 1 for _, known, guess, confidence in predictions)
+    assert all(
+        known != guess and 0 < confidence <= 1 for _, known, guess, confidence in predictions
+    )
 
 
 def test_a_noisy_or_tiny_calibration_sample_assures_less():

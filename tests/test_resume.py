@@ -45,7 +45,9 @@ def test_late_payloads_and_retries_are_stored_once_despite_a_crash(spark, data,
             raise OSError("crash")
         adopt(table, *arguments)
 
-    land(data, (1, "A", 1, SERIES % 1), (2, "B", 1, NOTE), (3, "C", 2, SERIES % 3), (4, "D", 1, NOTE))
+    land(
+        data, (1, "A", 1, SERIES % 1), (2, "B", 1, NOTE), (3, "C", 2, SERIES % 3), (4, "D", 1, NOTE)
+    )
     with monkeypatch.context() as patch, suppress(OSError):
         patch.setattr(AppendTable, "adopt", adopt_all_but_the_ledger)
         catch_up()
@@ -77,7 +79,9 @@ def test_deliveries_cut_in_landing_order_equal_one_ingest(spark, sample_dir, tmp
         ingest_new_loads(spark, inbox, inbox, registry=registry)
     ingest_all(spark, sample_dir, whole)
     for table in schemas.RAW_FEED_TABLES:
-        assert tuples(read_or_empty(spark, inbox, table)) == tuples(read_or_empty(spark, whole, table))
+        assert tuples(
+            read_or_empty(spark, inbox, table)
+        ) == tuples(read_or_empty(spark, whole, table))
     assert tuples(standing_rejections(spark, inbox)) == tuples(standing_rejections(spark, whole))
 
 
@@ -87,4 +91,6 @@ def test_the_daily_run_works_on_a_plain_copy_of_one_file_tables(spark, sample_di
         shutil.copyfile(table_path(sample_dir, table), table_path(tmp_path, table))
     run = run_daily(spark, *[str(tmp_path)] * 3)
     assert run.build.committed and tuples(run.ingested, "status") == [("loaded",)] * 4
-    assert run.ingested.where("rows_before = 0 OR rows_after <> rows_before + rows_inserted").isEmpty()
+    assert run.ingested.where(
+        "rows_before = 0 OR rows_after <> rows_before + rows_inserted"
+    ).isEmpty()

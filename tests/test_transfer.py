@@ -67,7 +67,9 @@ def test_exports_merge_repeatably_and_all_or_nothing(spark, database, tmp_path):
         write_part(folder, CORE_ACTIONS, [{"instrument_id": "A", "action_type": action_type}] * 2)
         return list(export_core(CoreStore(spark, folder), database, "gold").values())
 
-    assert [export(1.0, "EUR"), export(3.0, None), export(3.0, None)] == [[2, 1, 1], [1, 1, 0], [0] * 3]
+    assert [
+        export(1.0, "EUR"), export(3.0, None), export(3.0, None)
+    ] == [[2, 1, 1], [1, 1, 0], [0] * 3]
     with database._transaction(spark) as run:
         run(f"""ALTER TABLE gold.{CORE_ACTIONS.name} ADD CHECK ("action_type" = 'DIV')""")
     with pytest.raises(Py4JJavaError, match="constraint"):
