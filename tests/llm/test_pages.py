@@ -32,7 +32,10 @@ ONE, TWO, ASIDE = prose(1, 40), prose(2, 40), prose(3, 200)
         ("just  text, 1 < 2", "just text, 1 < 2"),
         (f"<nav>{MENU}</nav><div class=ad>{ASIDE}</div><article></article>", ""),
         ("<ARTICLE><H1>T</H1><p>a<b>b</b>\n\tc &amp;lt; &#233;<br>d<p>e", "T\nab c &lt; é\nd\ne"),
-        ('<p>a<script>"</p>"</script><!-- <p>x --> b c d<img alt="1>2"> e f</p><a href="', "a b c d e f"),
+        (
+            '<p>a<script>"</p>"</script><!-- <p>x --> b c d<img alt="1>2"> e f</p><a href="',
+            "a b c d e f",
+        ),
         (f"<div>{ONE}</div><article><p>{TWO}</article><footer>{ASIDE}</footer>", TWO),
         (
             f'<body class="sidebar"><header>{ASIDE}</header><div class="has-sidebar"><main>'
@@ -104,6 +107,7 @@ def urls(spark, addresses):
 def test_verdicts_by_hand(spark):
     rules = [("block", "net", "/"), ("allow", "Example.NET", "/en/"), ("allow", "tie.org", None)]
     rules += [("block", "tie.org", ""), ("block", None, "/"), ("maybe", "com", "/"), rules[0]]
+    long_host, long_path = "a." * 9999 + "net", "/b" * 9999
     expected = [
         (None, "", "", None, "allow"),
         (None, "", "", None, "allow"),
@@ -116,7 +120,7 @@ def test_verdicts_by_hand(spark):
         ("http://example.net/EN/", "example.net", "/EN/", "net/", "block"),
         ("http://myexample.net/en/", "myexample.net", "/en/", "net/", "block"),
         ("http://tie.org", "tie.org", "", "tie.org", "block"),
-        ("x://" + "a." * 9999 + "net" + "/b" * 9999, "a." * 9999 + "net", "/b" * 9999, "net/", "block"),
+        (f"x://{long_host}{long_path}", long_host, long_path, "net/", "block"),
     ]
     judged = judge_urls(urls(spark, [row[0] for row in expected]), url_rules(spark, rules))
     assert "Join" not in plan_of(judged) and "Exchange" not in plan_of(judged)
