@@ -16,12 +16,14 @@ from barsmith.jobs.refresh import IncrementalGolden
 from barsmith.jobs.resume import LoadLedger, ingest_new_loads
 from barsmith.operators import feeds
 from barsmith.operators.decode.csv_responses import HEADER
+from barsmith.plans.decode_sql import ALL_FEEDS
 from barsmith.plans.golden import golden_prices
+from barsmith.plans.ingest import rejection_details
 from barsmith.plans.inputs import Inputs
 from barsmith.sources.append_table import AppendTable
 from barsmith.sources.core_store import CoreStore
 from barsmith.sources.tables import read_or_empty
-from tests.support import files_in, frame, tuples, write_part
+from tests.support import assert_matches_sql, files_in, frame, tuples, write_part
 
 DAY = date(2024, 1, 2)
 GOOD_BODY = f"{HEADER}\n2024-01-02,10,12,9,11,100"
@@ -232,3 +234,13 @@ def test_a_feed_whose_rows_cannot_be_stored_leaves_no_rejections(spark, landing,
     with pytest.raises(PySparkException):
         ingest_feed(spark, feeds.STOOQ_PRICES, str(landing), raw)
     assert read_or_empty(spark, raw, schemas.REJECTED_PAYLOADS).isEmpty()
+
+
+def test_every_payload_that_cannot_be_decoded_is_explained(spark, awkward_dir):
+    details = rejection_details(spark, awkward_dir)
+    sql = f"WITH {ALL_FEEDS} SELECT * EXCLUDE (source) FROM verdicts WHERE status <> 'ok'"
+    assert_matches_sql(details.drop("vendor_message", "bad_value", "detail"), awkward_dir, sql)
+    rows = details.collect()
+    assert all(row.detail for row in rows)
+    assert {row.status for row in rows if row.bad_value} == {"malformed"}
+    assert {row.status for row in rows if row.vendor_message} == {"vendor_error", "throttled"}
