@@ -3,10 +3,13 @@
 A term is the start of a folded word with a space after it: ``"rude "`` is that word alone, and
 ``"rude"`` any word that begins so. Terms that the class uses far more than the rest are candidates.
 Of these a greedy cover keeps the few that explain the class, which leaves out the chance words of
-a long document or of a group of copies.
+a long document or of a group of copies. Each word that a kept stem matches is then judged by its
+own uses, so that one which merely begins like an insult is not taken for one.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -30,19 +33,42 @@ _CANDIDATES_PER_TEXT = 64
 _USES_TO_EXPLAIN = 2
 _MIN_GAIN = 2.0
 
+Speller = Callable[[pa.Array], list[pa.Array]]
+
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Terms, each with the smoothed share of its uses that fell in the class."""
+    """Terms, each with the smoothed share of its uses that fell in the class.
+
+    ``forms`` are the whole words that were seen to match. Their own shares override the terms'.
+    """
 
     terms: pa.Array
     precisions: np.ndarray
+    forms: Self | None = None
 
     def strengths(self, word_terms: list[pa.Array]) -> np.ndarray:
-        """For each word, the precision of its best term, or 0 if it has none."""
-        precisions = np.append(self.precisions, 0.0)
-        places = (pc.index_in(terms, self.terms).fill_null(-1).to_numpy() for terms in word_terms)
-        return np.max([precisions[place] for place in places], axis=0)
+        """For each word, its precision as a form, else that of its best term, else 0."""
+        best = np.max([self._look_up(terms, 0.0) for terms in word_terms], axis=0)
+        return self.forms._look_up(word_terms[0], best) if self.forms else best
+
+    def with_forms(self, words: pa.Array, precisions: np.ndarray) -> Self:
+        """Take on those of the whole-word terms ``words`` that match.
+
+        A term then speaks for unseen words alone, and is as precise as its forms are on average.
+        """
+        places = np.stack([self._places(terms) for terms in terms_of(pc.utf8_rtrim(words, " "))])
+        term, word, size = places[places >= 0], np.nonzero(places >= 0)[1], len(self.terms)
+        means = np.bincount(term, precisions[word], size) / np.bincount(term, None, size).clip(1)
+        matched = np.unique(word)
+        return Lexicon(self.terms, means, Lexicon(words.take(matched), precisions[matched]))
+
+    def _places(self, terms: pa.Array) -> np.ndarray:
+        return pc.index_in(terms, self.terms).fill_null(-1).to_numpy()
+
+    def _look_up(self, terms: pa.Array, default: np.ndarray | float) -> np.ndarray:
+        places = self._places(terms)
+        return np.where(places >= 0, np.append(self.precisions, 0.0)[places], default)
 
 
 def terms_of(words: pa.Array) -> list[pa.Array]:
@@ -66,11 +92,11 @@ def learn_lexicons(examples: DataFrame, folds: int) -> list[Lexicon]:
 
     Features from the lexicon that never saw a text show how far a lexicon can be trusted.
     """
-    candidates = _candidates(examples, folds)
+    least_odds = _MIN_LIFT * _usual_odds(examples)
+    candidates = _candidates(examples, folds, least_odds)
     terms = candidates["term"].combine_chunks()
     inside, outside, eligible = (
-        candidates[name].combine_chunks().flatten().to_numpy(False).reshape(-1, folds + 1)
-        for name in ("inside", "outside", "eligible")
+        _by_view(candidates[name], folds) for name in ("inside", "outside", "eligible")
     )
     precisions = inside / (inside + outside + 1) * eligible
 
@@ -84,14 +110,40 @@ def learn_lexicons(examples: DataFrame, folds: int) -> list[Lexicon]:
         chosen = _cover(text[fold != view], term[fold != view], precisions[:, view])
         return Lexicon(terms.take(chosen), precisions[chosen, view])
 
-    return [lexicon(view) for view in range(folds + 1)]
+    return _judge_forms([lexicon(view) for view in range(folds + 1)], examples, least_odds)
+
+
+def _judge_forms(lexicons: list[Lexicon], examples: DataFrame, least_odds: float) -> list[Lexicon]:
+    """Each view's lexicon with its forms. One that the class does not favour has precision 0."""
+
+    def matching(vocabulary: pa.Array) -> list[pa.Array]:
+        terms = terms_of(vocabulary)
+        matches = np.any([lexicon.strengths(terms) for lexicon in lexicons], axis=0)
+        return [pc.if_else(matches, terms[0], None)]
+
+    folds = len(lexicons) - 1
+    uses = F.col("inside")[folds] + F.col("outside")[folds]
+    counts = _count_uses(examples, folds, matching)
+    forms = counts.orderBy(uses.desc(), "term").limit(_MAX_CANDIDATES).toArrow()
+    words = forms["term"].combine_chunks()
+    inside, outside = (_by_view(forms[name], folds).T for name in ("inside", "outside"))
+    precisions = inside / (inside + outside + 1) * (inside >= least_odds * outside)
+    return [
+        lexicon.with_forms(words.filter(seen), shares[seen])
+        for lexicon, shares, seen in zip(lexicons, precisions, inside + outside > 0)
+    ]
+
+
+def _by_view(lists: pa.ChunkedArray, folds: int) -> np.ndarray:
+    return lists.combine_chunks().flatten().to_numpy(False).reshape(-1, folds + 1)
 
 
-def _term_uses(texts: pa.Array) -> pa.ListArray:
+def _term_uses(texts: pa.Array, spell: Speller = terms_of) -> pa.ListArray:
     """The terms of each text, each as often as it is used there, up to ``_USES_PER_TEXT``."""
     words = Words(texts)
-    terms = pa.concat_arrays(terms_of(words.vocabulary)).dictionary_encode()
-    codes = terms.indices.fill_null(-1).to_numpy().reshape(len(_STEM_LENGTHS) + 1, -1)
+    spellings = spell(words.vocabulary)
+    terms = pa.concat_arrays(spellings).dictionary_encode()
+    codes = terms.indices.fill_null(-1).to_numpy().reshape(len(spellings), -1)
     codes = codes[:, words.codes]
     pairs, uses = np.unique(((words.owners << 32) + codes)[codes >= 0], return_counts=True)
     pairs = np.repeat(pairs, np.minimum(uses, _USES_PER_TEXT))
@@ -99,27 +151,39 @@ def _term_uses(texts: pa.Array) -> pa.ListArray:
     return list_array(sizes, terms.dictionary.take(pairs & 0xFFFFFFFF))
 
 
-def _candidates(examples: DataFrame, folds: int) -> pa.Table:
-    """The terms that are eligible in some view of the folds, the most used first."""
+def _usual_odds(examples: DataFrame) -> float:
+    """The odds that a use of an ordinary word falls in the class."""
+    size = F.length("text") + 1
+    sums = (F.zeroifnull(F.sum(F.when(F.col("label") == label, size))) for label in (1, 0))
+    inside, outside = examples.agg(*sums).first()
+    return inside / max(outside, 1)
 
-    def per_view(amount: Column, label: int) -> Column:
-        counted = (F.col("label") == label).cast("long") * amount
-        sums = (F.sum(F.when(F.col("fold") != view, counted)) for view in range(folds + 1))
-        return F.array(*(F.zeroifnull(total) for total in sums))
 
-    size = F.length("text") + 1
-    inside_size, outside_size = examples.agg(per_view(size, 1), per_view(size, 0)).first()
-    usual_ratio = inside_size[-1] / max(outside_size[-1], 1)
-    uses = F.explode_outer(map_texts(_term_uses, F.col("text"), "array<string>"))
+def _count_uses(examples: DataFrame, folds: int, spell: Speller) -> DataFrame:
+    """``(term, inside, outside)``: its uses in the class and in the rest, by view of the folds."""
+
+    def per_view(label: int) -> Column:
+        counted = F.col("label") == label
+        return F.array(*(F.count_if(counted & (F.col("fold") != no)) for no in range(folds + 1)))
+
+    uses = map_texts(lambda texts: _term_uses(texts, spell), F.col("text"), "array<string>")
+    return (
+        examples.select("label", "fold", F.explode_outer(uses).alias("term"))
+        .groupBy("term")
+        .agg(per_view(1).alias("inside"), per_view(0).alias("outside"))
+        .where(F.isnotnull("term"))
+    )
+
+
+def _candidates(examples: DataFrame, folds: int, least_odds: float) -> pa.Table:
+    """The terms that are eligible in some view of the folds, the most used first."""
     eligible = F.zip_with(
-        "inside", "outside", lambda a, b: (a > _MIN_GAIN) & (a >= _MIN_LIFT * usual_ratio * (b + 1))
+        "inside", "outside", lambda a, b: (a > _MIN_GAIN) & (a >= least_odds * (b + 1))
     )
     return (
-        examples.select("label", "fold", uses.alias("term"))
-        .groupBy("term")
-        .agg(per_view(F.lit(1), 1).alias("inside"), per_view(F.lit(1), 0).alias("outside"))
+        _count_uses(examples, folds, terms_of)
         .withColumn("eligible", eligible)
-        .where(F.isnotnull("term") & F.array_contains("eligible", True))
+        .where(F.array_contains("eligible", True))
         .orderBy(F.col("inside")[folds].desc(), F.length("term").desc(), "term")
         .limit(_MAX_CANDIDATES)
         .toArrow()

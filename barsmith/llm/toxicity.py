@@ -40,6 +40,7 @@ FEATURES = (
     "punctuation_run_rate",
     "obfuscation_rate",
     "obfuscated_lexicon_words",
+    "strongest_lexicon_word",
 )
 
 # Second-person pronouns and possessives in English, German, French and Spanish.
@@ -166,6 +167,8 @@ def dense_features(texts: pa.Array, lexicons: list[Lexicon]) -> np.ndarray:
         strength = lexicon.strengths(terms)[words.codes]
         hit, total = strength > 0, words.total(strength)
         distinct = np.unique((words.owners[hit] << 32) + words.codes[hit]) >> 32
+        strongest = np.zeros(len(texts))
+        np.maximum.at(strongest, words.owners[hit], strength[hit])
         columns += [
             words.total(hit) / length,
             total,
@@ -175,5 +178,6 @@ def dense_features(texts: pa.Array, lexicons: list[Lexicon]) -> np.ndarray:
             words.total(hit & near),
             *style,
             words.total(hit & is_disguised),
+            strongest,
         ]
     return np.column_stack(columns)

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from barsmith.llm.lexicon import Lexicon
+from barsmith.llm.lexicon import Lexicon, learn_lexicons, terms_of
 from barsmith.llm.partitioning import bounded_sample
 from barsmith.llm.quality import fit_quality
 from barsmith.llm.toxicity import FEATURES, dense_features, fit_toxicity
@@ -60,6 +60,17 @@ def test_unseen_and_disguised_insults_are_caught(spark, toxicity):
     assert toxicity.score(documents(spark, [])).collect() == []
 
 
+def test_a_word_that_only_begins_like_an_insult_is_innocent(spark):
+    rows = [(insulting(n), 1.0, n % 2) for n in range(30)]
+    rows += [(prose(n) + " Gruxton" * (n % 20 < 2), 0.0, n % 2) for n in range(30, 330)]
+    examples = spark.createDataFrame(rows, "text string, label double, fold int")
+    words = terms_of(pa.array([*INSULTS, "Gruxton,", "other", "gruxnew"]))
+    for lexicon in learn_lexicons(examples, folds=2):
+        *insults, innocent, unrelated, unseen = lexicon.strengths(words)
+        assert min(insults) > 0.5 and innocent == unrelated == 0
+        assert unseen == pytest.approx(np.mean([*insults, innocent]))
+
+
 def test_without_examples_nothing_is_toxic(spark):
     model = fit_toxicity(documents(spark, []), labels(spark, []))
     assert tuples(model.score(documents(spark, [(1, "a")])), "score") == [(0.0,)]
@@ -69,7 +80,7 @@ def test_dense_features_by_hand():
     lexicon = Lexicon(pa.array(["grux", "zot "]), np.array([1.0, 0.5]))
     texts = pa.array(["You GRUX!! one two three four five z0t zots you", "grux", ""])
     busy, lone, empty = (dict(zip(FEATURES, row)) for row in dense_features(texts, [lexicon]))
-    assert list(busy.values()) == [0.2, 1.5, 1.5 / 10**0.5, 2, 0.2, 2, 0.1, 0.1, 0.1, 0.1, 1]
+    assert list(busy.values()) == [0.2, 1.5, 1.5 / 10**0.5, 2, 0.2, 2, 0.1, 0.1, 0.1, 0.1, 1, 1]
     assert lone["lexicon_density"] == 1 and lone["lexicon_words_near_second_person"] == 0
     assert not any(empty.values())
 
