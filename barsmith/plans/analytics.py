@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barsmith.operators import calendars, dividends, indicators, market, returns
+from barsmith.operators import backtest, calendars, dividends, indicators, market, returns
 from barsmith.operators.timeline import split_neutral_values
 from barsmith.plans.common_sql import (
     ACTION_DAYS,
@@ -302,3 +302,34 @@ SELECT instrument_id, action_date, cash, previous_date AS before_date, trade_dat
 FROM action_days JOIN traded USING (instrument_id)
 WHERE cash > 0 AND action_date > previous_date AND action_date <= trade_date
 """
+
+
+def momentum_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How five portfolios fare that are formed each month by the six months' returns before it."""
+    inputs = Inputs(spark, data_dir)
+    return backtest.momentum_backtest(inputs.prices(), inputs.actions())
+
+
+MOMENTUM_BACKTEST_SQL = f"""
+WITH monthly AS (
+    SELECT instrument_id, {MONTH_START} AS month_start,
+           product(if(abs(ln(nullif(total_growth, 0))) <= 0.25, total_growth, 1)) AS growth
+    FROM ({DAILY_TOTAL_RETURNS_SQL}) GROUP BY ALL
+), signals AS (
+    SELECT instrument_id, (m.month_start + to_months(ahead::INT))::DATE AS month_start,
+           round(product(growth), 9) AS signal
+    FROM monthly m, range(1, 7) AS later(ahead) GROUP BY 1, 2 HAVING count(*) = 6
+), holdings AS (
+    SELECT *, ceil(5 * row_number() OVER (PARTITION BY month_start ORDER BY signal, instrument_id)
+                   / count(*) OVER (PARTITION BY month_start))::INT AS portfolio
+    FROM signals WHERE month_start <= (SELECT max(month_start) FROM monthly)
+), results AS (
+    SELECT h.month_start, h.portfolio, count(*) AS members,
+           count(*) - count(earlier.portfolio) AS entrants, avg(coalesce(growth, 1)) AS growth
+    FROM holdings h LEFT JOIN monthly USING (instrument_id, month_start)
+    LEFT JOIN holdings earlier ON earlier.instrument_id = h.instrument_id
+     AND earlier.portfolio = h.portfolio AND earlier.month_start + INTERVAL 1 MONTH = h.month_start
+    GROUP BY ALL
+)
+SELECT *, product(growth) OVER (PARTITION BY portfolio ORDER BY month_start) AS wealth FROM results
+"""
