@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from barsmith.jobs import transfer
 from barsmith.jobs.build import build_and_check, build_report, check_core
 from barsmith.jobs.daily import run_daily
+from barsmith.jobs.id_merge import merge_ids
 from barsmith.jobs.ingest import ingest_all, ingest_files
 from barsmith.jobs.maintenance import compact_raw_prices
 from barsmith.jobs.refresh import IncrementalGolden
 from barsmith.jobs.resume import ingest_new_loads, standing_rejections
 from barsmith.jobs.setup import ensure_tables
 from barsmith.jobs.transfer import IMPORTABLE_TABLES, import_tables
+from barsmith.jobs.withdrawal import corrections, withdraw_loads
 from barsmith.operators.feeds import FEEDS, feeds_with_lookback
 from barsmith.plans.catalog import all_queries
 from barsmith.plans.inputs import Inputs
@@ -118,6 +120,19 @@ class Commands:
         _show_findings(run.findings)
         return all_ingested and run.build.committed
 
+    def withdraw(self) -> bool:
+        """Take loads out of the raw and core tables, and show the core rows that change."""
+        core = CoreStore(self._spark, self._core)
+        self._report(corrections(core, withdraw_loads(self._raw, core, self._args.loads)))
+        return True
+
+    def merge_ids(self) -> bool:
+        """Fold ids that share a vendor symbol into one, throughout the core tables."""
+        core = CoreStore(self._spark, self._core)
+        record = merge_ids(self._registry(), core, self._settings.priority)
+        print("mapping and displaced rows:", record)
+        return True
+
     def refresh(self) -> bool:
         """Bring a separate golden table up to date from the loads that it has not seen."""
         golden = IncrementalGolden(self._spark, self._args.out, self._settings.priority)
@@ -190,12 +205,14 @@ class Commands:
 
     def query(self) -> bool:
         """Run a ready-made query on the data folder."""
-        result = all_queries()[self._args.name](self._spark, self._args.data)
+        self._report(all_queries()[self._args.name](self._spark, self._args.data))
+        return True
+
+    def _report(self, result: DataFrame) -> None:
         if self._args.out:
             result.write.parquet(self._args.out)
         else:
             result.show(truncate=False)
-        return True
 
     def _database(self) -> Database:
         database = Database.from_session(self._spark)
@@ -239,7 +256,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--conf", action="append", default=[], help="a Spark setting, KEY=VALUE")
         return sub
 
-    for plain in ("setup", "ingest", "catch_up", "rejections", "check"):
+    for plain in ("setup", "ingest", "catch_up", "rejections", "check", "merge_ids"):
         command(getattr(Commands, plain))
     command(Commands.daily).add_argument(
         "--new-only", action="store_true", help="ingest like catch-up, skipping stored payloads"
@@ -264,7 +281,10 @@ def _parser() -> argparse.ArgumentParser:
         mover.add_argument("--schema", default="public")
     query = command(Commands.query)
     query.add_argument("name", choices=all_queries(), metavar="name")
-    query.add_argument("--out", help="write the result to this new Parquet folder")
+    withdraw = command(Commands.withdraw)
+    withdraw.add_argument("loads", nargs="+", type=int, help="their ingest_seq numbers")
+    for reporter in (query, withdraw):
+        reporter.add_argument("--out", help="write the result to this new Parquet folder")
     return parser
 
 

@@ -22,6 +22,12 @@ def new_loads(sizes: LoadSizes, applied: LoadSizes) -> list[str]:
     return [name for name, rows in sizes.items() if applied.get(name) != rows]
 
 
+def without_loads(sizes: LoadSizes, numbers: list[int]) -> LoadSizes:
+    """``sizes`` without any vendor's loads of these numbers."""
+    endings = tuple(f"/{number}" for number in numbers)
+    return {name: rows for name, rows in sizes.items() if not name.endswith(endings)}
+
+
 def bars_of(bars: DataFrame, loads: list[str]) -> DataFrame:
     """The rows that ``loads`` brought."""
     chosen = bars.where(_load_name().isin(loads))

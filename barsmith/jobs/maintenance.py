@@ -8,18 +8,13 @@ from barsmith.functions.bars import broken_rules
 from barsmith.operators.actions import deduplicate_actions
 from barsmith.schemas import CORE_ACTIONS, CORE_PRICES, LONG, RAW_PRICE_TABLES, STRING, Table
 from barsmith.session import map_concurrently, run_concurrently
-from barsmith.sources.tables import read_price_feeds, read_table, table_path
+from barsmith.sources.tables import read_price_feeds, write_table
 
 CLEAN_BARS = CORE_PRICES.extended("clean_bars")
 QUARANTINED_BARS = CORE_PRICES.extended("quarantined_bars", rule_names=ArrayType(STRING))
 CLEANED_ACTIONS = CORE_ACTIONS.extended(CORE_ACTIONS.name, copies=LONG, variants=LONG)
 
 
-def _write(rows: DataFrame, folder: str, table: Table) -> DataFrame:
-    rows.to(table.schema).write.parquet(table_path(folder, table))
-    return read_table(rows.sparkSession, folder, table)
-
-
 def compact_raw_prices(spark: SparkSession, raw_dir: str, out_dir: str) -> dict[str, DataFrame]:
     """Fold identical redeliveries into one row, and return the written tables by vendor.
 
@@ -37,7 +32,8 @@ def compact_raw_prices(spark: SparkSession, raw_dir: str, out_dir: str) -> dict[
             F.max("ingest_seq").alias("ingest_seq"),
             F.count("*").alias("copies"),
         )
-        written = _write(folded, out_dir, table.extended(table.name, first_seq=LONG, copies=LONG))
+        compacted = table.extended(table.name, first_seq=LONG, copies=LONG)
+        written = write_table(folded, out_dir, compacted)
         copies, rows = written.agg(F.sum("copies")).first()[0] or 0, feeds[vendor].count()
         if copies != rows:
             raise RuntimeError(f"compacted {table.name} stands for {copies} rows, not {rows}")
@@ -48,7 +44,7 @@ def compact_raw_prices(spark: SparkSession, raw_dir: str, out_dir: str) -> dict[
 
 def clean_action_fact(actions: DataFrame, out_dir: str) -> DataFrame:
     """Write the action fact with each action once, and return it as written."""
-    return _write(deduplicate_actions(actions), out_dir, CLEANED_ACTIONS)
+    return write_table(deduplicate_actions(actions), out_dir, CLEANED_ACTIONS)
 
 
 def quarantine_bars(bars: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -57,7 +53,7 @@ def quarantine_bars(bars: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame
     judged, is_clean = bars.withColumn("rule_names", F.split(broken, ",")), broken == ""
     clean, quarantined = run_concurrently(
         bars.sparkSession,
-        lambda: _write(judged.where(is_clean), out_dir, CLEAN_BARS),
-        lambda: _write(judged.where(~is_clean), out_dir, QUARANTINED_BARS),
+        lambda: write_table(judged.where(is_clean), out_dir, CLEAN_BARS),
+        lambda: write_table(judged.where(~is_clean), out_dir, QUARANTINED_BARS),
     )
     return clean, quarantined

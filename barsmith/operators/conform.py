@@ -1,6 +1,6 @@
 """Bringing DataFrames into a common shape."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -30,3 +30,10 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 def stack_tagged(frames: Mapping[str, DataFrame], tag: str) -> DataFrame:
     """``stack``, with column ``tag`` set to the name under which each frame is given."""
     return stack(rows.withColumn(tag, F.lit(name)) for name, rows in frames.items())
+
+
+def in_one_table(tables: Sequence[Table], read: Callable[[Table], DataFrame]) -> DataFrame:
+    """The rows of all ``tables``, each with its ``table_name`` and its date as ``row_date``."""
+    dates = dict.fromkeys(("trade_date", "action_date"), "row_date")
+    rows = stack_tagged({t.name: read(t).withColumnsRenamed(dates) for t in tables}, "table_name")
+    return rows.select("table_name", *(name for name in rows.columns if name != "table_name"))

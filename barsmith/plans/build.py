@@ -1,7 +1,7 @@
-"""Building, publishing and exporting the core tables."""
+"""Building, correcting and exporting the core tables."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +10,19 @@ from pyspark.sql import functions as F
 from barsmith import schemas
 from barsmith.functions.dates import moment
 from barsmith.jobs import build as build_job
-from barsmith.jobs import setup, transfer
+from barsmith.jobs import id_merge, setup, transfer, withdrawal
 from barsmith.jobs.daily import run_daily
-from barsmith.operators.conform import stack_tagged
+from barsmith.operators.conform import in_one_table, stack_tagged
 from barsmith.operators.feeds import FEEDS
 from barsmith.operators.keyed import lookup_table, null_safe_join
-from barsmith.plans.common_sql import ACTION_EVENTS, BAR_VALUES, NEWEST_FIRST, WINNERS, findings
+from barsmith.plans.common_sql import (
+    ACTION_EVENTS,
+    BAR_VALUES,
+    NEWEST_FIRST,
+    WINNERS,
+    XREF,
+    findings,
+)
 from barsmith.plans.decode_sql import ALL_FEEDS
 from barsmith.plans.inputs import Inputs
 from barsmith.session import map_concurrently
@@ -126,15 +133,6 @@ def build_and_check(spark: SparkSession, data_dir: str) -> DataFrame:
 BUILD_AND_CHECK_SQL = f"WITH {WINNERS}, {_MERGED_PRICES} {findings('merged_prices')}"
 
 
-def _in_one_table(
-    tables: Sequence[schemas.Table], read: Callable[[schemas.Table], DataFrame]
-) -> DataFrame:
-    """The rows of all ``tables``, each with its ``table_name`` and its date as ``row_date``."""
-    dates = dict.fromkeys(("trade_date", "action_date"), "row_date")
-    rows = stack_tagged({t.name: read(t).withColumnsRenamed(dates) for t in tables}, "table_name")
-    return rows.select("table_name", *(name for name in rows.columns if name != "table_name"))
-
-
 def incremental_core_build(
     spark: SparkSession, data_dir: str, new_since: datetime = datetime(2024, 3, 25)
 ) -> DataFrame:
@@ -142,7 +140,7 @@ def incremental_core_build(
     inputs, raw_dir = Inputs(spark, data_dir), scratch_folder(spark, "raw")
     new_runs = inputs.runs().where(F.col("started_at") >= moment(new_since))
     core = inputs.core_copy()
-    versions = [_in_one_table(schemas.CORE_TABLES, core.read)]
+    versions = [in_one_table(schemas.CORE_TABLES, core.read)]
     for loads in ("left_anti", "left_semi"):
 
         def deliver(table: schemas.Table, how: str = loads) -> None:
@@ -151,7 +149,7 @@ def incremental_core_build(
 
         map_concurrently(spark, deliver, schemas.RAW_FEED_TABLES)
         build_job.build_core(raw_dir, core)
-        versions.append(_in_one_table(schemas.CORE_TABLES, core.read))
+        versions.append(in_one_table(schemas.CORE_TABLES, core.read))
 
     rows, columns = versions.pop(), versions[0].columns
     for number, earlier in enumerate(versions):
@@ -208,6 +206,74 @@ UNION ALL SELECT *, 0 FROM (
 """
 
 
+def load_withdrawal(
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = date(2024, 3, 26),
+    last_day: date = date(2024, 3, 28),
+) -> DataFrame:
+    """Build, withdraw the loads that started on some days, and list the rows that this corrects."""
+    inputs, raw_dir = Inputs(spark, data_dir), scratch_folder(spark, "raw")
+    setup.share_tables(spark, data_dir, raw_dir, schemas.RAW_FEED_TABLES)
+    core = inputs.core_copy()
+    build_job.build_core(raw_dir, core, skip_undated=True)
+    faulty = inputs.runs().where(F.to_date("started_at").between(first_day, last_day))
+    loads = [run.ingest_seq for run in faulty.collect()]
+    return withdrawal.corrections(core, withdrawal.withdraw_loads(raw_dir, core, loads))
+
+
+_DATED_ROWS = {
+    t: f"FROM {t.name}" + " WHERE trade_date IS NOT NULL" * ("trade_date" in t.columns)
+    for t in schemas.RAW_FEED_TABLES
+}
+_SOUND_LOADS = {
+    t: f"FROM ({rows}) ANTI JOIN faulty USING (ingest_seq)" for t, rows in _DATED_ROWS.items()
+}
+
+LOAD_WITHDRAWAL_SQL = f"""
+WITH faulty AS (FROM ingest_runs WHERE started_at::DATE BETWEEN '2024-03-26' AND '2024-03-28'),
+{_built_from(_DATED_ROWS, "built")}, {_built_from(_SOUND_LOADS, "repaired")}
+SELECT 'removed' AS change_type, * FROM (FROM built EXCEPT FROM repaired)
+UNION ALL SELECT 'added', * FROM (FROM repaired EXCEPT FROM built)
+"""
+
+
+def instrument_id_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All core rows after ids that share a vendor symbol became one, each with its former id."""
+    inputs = Inputs(spark, data_dir)
+    core = inputs.core_copy()
+    id_merge.merge_ids(inputs.registry(), core)
+    rows = in_one_table(list(map(id_merge.with_former_id, schemas.CORE_TABLES)), core.read)
+    former_id = F.coalesce("former_id", "instrument_id").alias("former_id")
+    return rows.select(*rows.drop("former_id").columns, former_id)
+
+
+def _under_surviving_ids(table: schemas.Table, preference: str) -> str:
+    return f"""
+    FROM (SELECT t.* REPLACE (coalesce(survivor, instrument_id) AS instrument_id),
+                 t.instrument_id AS former_id
+          FROM {table.name} t LEFT JOIN survivors USING (instrument_id))
+    QUALIFY rank() OVER (
+        PARTITION BY {", ".join(schemas.MERGE_KEYS[table])} ORDER BY {preference}) = 1"""
+
+
+_BY_VENDOR = "list_position(['alphavantage', 'stooq', 'yahoo'], source_primary), former_id"
+_BY_CURRENCY = "coalesce(currency, '') = '', former_id"
+
+INSTRUMENT_ID_MERGE_SQL = f"""
+WITH RECURSIVE {XREF}, links AS (
+    SELECT a.instrument_id AS one, b.instrument_id AS other
+    FROM xref a JOIN xref b USING (source, vendor_symbol)
+), reach(instrument_id, reached) AS (
+    FROM links UNION SELECT instrument_id, other FROM reach JOIN links ON one = reached
+), survivors AS (SELECT instrument_id, min(reached) AS survivor FROM reach GROUP BY ALL),
+prices AS ({_under_surviving_ids(schemas.CORE_PRICES, _BY_VENDOR)}),
+instruments AS ({_under_surviving_ids(schemas.CORE_INSTRUMENTS, _BY_CURRENCY)}),
+actions AS ({_under_surviving_ids(schemas.CORE_ACTIONS, "former_id")})
+FROM {_core_rows("prices", "instruments", "actions")}
+"""
+
+
 def landed_to_golden(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole day, from landed payloads on, and return the published price fact."""
     raw_dir = scratch_folder(spark, "raw")
@@ -307,7 +373,7 @@ DATABASE_ROUNDTRIP_SQL = "SELECT * FROM core_fact_prices_eod"
 def _read_back(
     spark: SparkSession, database: Database, schema: str, tables: Sequence[schemas.Table]
 ) -> DataFrame:
-    return _in_one_table(tables, lambda table: transfer.read_stored(spark, database, schema, table))
+    return in_one_table(tables, lambda table: transfer.read_stored(spark, database, schema, table))
 
 
 def database_core_upsert(

@@ -112,3 +112,5 @@ RAW_FEED_TABLES = (*RAW_PRICE_TABLES.values(), RAW_ACTIONS)
 RAW_TABLES = (*RAW_FEED_TABLES, RAW_FILERS)
 CORE_TABLES = (CORE_PRICES, CORE_INSTRUMENTS, CORE_ACTIONS)
 PRIMARY_KEYS = {CORE_PRICES: BAR_KEY, CORE_INSTRUMENTS: ("instrument_id",)}
+# What a merge matches rows on. The action fact may hold its key more than once.
+MERGE_KEYS = {**PRIMARY_KEYS, CORE_ACTIONS: ACTION_KEY}

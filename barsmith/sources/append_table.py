@@ -1,10 +1,21 @@
 """Append-only tables whose readers see each append wholly or not at all."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barsmith.schemas import Table
 from barsmith.sources.paths import StagingFolder, StoragePath, unique_name
-from barsmith.sources.tables import read_or_empty, table_locations, table_path, write_counted
+from barsmith.sources.tables import (
+    read_or_empty,
+    read_paths,
+    table_locations,
+    table_path,
+    withdrawn_loads,
+    withdrawn_path,
+    write_counted,
+)
 
 
 class AppendTable:
@@ -27,6 +38,8 @@ class AppendTable:
 
     def share_with(self, folder: str) -> None:
         """Let ``folder`` read this table's rows as its own, and append to them, without a copy."""
+        for load in withdrawn_loads(self.spark, self.folder, self.table):
+            self._aside(folder, load).make_folder()
         listing = StoragePath(self.spark, folder) / f"{self.table.name}.shared"
         listing.create_text("\n".join(self.locations()))
 
@@ -60,6 +73,27 @@ class AppendTable:
         if not target.exists():
             staged.move_to(target)
 
+    def withdraw(self, loads: Iterable[int]) -> None:
+        """Set the rows of ``loads`` aside. Readers skip these loads, and their late rows too."""
+        pending = sorted(set(loads) - set(withdrawn_loads(self.spark, self.folder, self.table)))
+        if not pending:
+            return
+        rows = self.read().withColumn("load", F.col("ingest_seq"))
+        with StagingFolder(self.path.parent) as staging:
+            rows.where(F.col("load").isin(pending)).write.partitionBy("load").parquet(str(staging))
+            for load in pending:
+                written = staging / f"load={load}"
+                written.make_folder()
+                written.move_to(self._aside(self.folder, load))
+
+    def read_withdrawn(self, loads: Iterable[int]) -> DataFrame:
+        """The rows that were set aside when ``loads`` were withdrawn."""
+        paths = [str(self._aside(self.folder, load)) for load in loads]
+        return read_paths(self.spark, self.table, paths)
+
+    def _aside(self, folder: str, load: int) -> StoragePath:
+        return withdrawn_path(self.spark, folder, self.table) / f"load={load}"
+
     def _batch_path(self, batch: str) -> StoragePath:
         beside = self.path.parent / f"{self.table.name}.batches"
         return (beside if self.path.is_file() else self.path) / f"batch={batch}"

@@ -1,11 +1,11 @@
 """The three core tables, published together."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from barsmith.schemas import CORE_PRICES, CORE_TABLES, Table
-from barsmith.sources.versioned_store import BY_MONTH, Release, VersionedStore
+from barsmith.sources.versioned_store import BY_MONTH, Parts, Release, VersionedStore
 
 
 class CoreStore(VersionedStore):
@@ -14,6 +14,21 @@ class CoreStore(VersionedStore):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder, {CORE_PRICES: BY_MONTH})
 
+    def stage_around(
+        self,
+        table: Table,
+        release: Release,
+        changes: DataFrame,
+        revise: Callable[[DataFrame], DataFrame],
+    ) -> Parts:
+        """Stage ``revise(their rows)`` for the parts of ``table`` that hold one of ``changes``."""
+        if table.name != CORE_PRICES.name:
+            return self.stage(table, revise(self.read(table, release))) if changes.count() else {}
+        if not (months := BY_MONTH.values_in(changes)):
+            return {}
+        rows = revise(self.read(table, release, months))
+        return self.stage(table, rows.where(BY_MONTH.column().isin(months)), months)
+
     def branch(self, folder: str, tables: Sequence[Table] = CORE_TABLES) -> "CoreStore":
         """A working copy in ``folder`` that shares this store's files until it replaces them."""
         release = self.current()

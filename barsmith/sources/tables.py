@@ -1,7 +1,8 @@
 """Parquet tables with declared schemas. Table ``t`` of a folder lies at ``<folder>/t.parquet``.
 
 Where that is a single file, what is appended lies beside it in ``t.batches``. A working copy also
-has the locations that ``t.shared`` lists, one to a line.
+has the locations that ``t.shared`` lists, one to a line. A load that has a folder in
+``t.withdrawn`` is no longer part of a raw table, whichever of its files hold rows of it.
 """
 
 from collections.abc import Iterable, Sequence
@@ -27,6 +28,14 @@ def table_locations(spark: SparkSession, folder: str, table: Table) -> list[str]
     return [*listed, *(path.qualified() for path in own if path.exists())]
 
 
+def withdrawn_path(spark: SparkSession, folder: str, table: Table) -> StoragePath:
+    return StoragePath(spark, folder) / f"{table.name}.withdrawn"
+
+
+def withdrawn_loads(spark: SparkSession, folder: str, table: Table) -> list[int]:
+    return [int(name.partition("=")[2]) for name in withdrawn_path(spark, folder, table).names()]
+
+
 def read_paths(spark: SparkSession, table: Table, paths: Sequence[str]) -> DataFrame:
     """The rows of all Parquet files at or below ``paths``."""
     if not paths:
@@ -40,8 +49,11 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 
 
 def read_or_empty(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Read a table that counts as empty until its first load."""
-    return read_paths(spark, table, table_locations(spark, folder, table))
+    """Read a table that counts as empty until its first load, without its withdrawn loads."""
+    rows = read_paths(spark, table, table_locations(spark, folder, table))
+    if loads := withdrawn_loads(spark, folder, table):
+        return rows.where(F.isnull("ingest_seq") | ~F.col("ingest_seq").isin(loads))
+    return rows
 
 
 def read_price_feeds(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -60,6 +72,12 @@ def literal_rows(spark: SparkSession, table: Table, rows: Iterable[Sequence]) ->
     return spark.createDataFrame(arrow, table.schema)
 
 
+def write_table(rows: DataFrame, folder: str, table: Table) -> DataFrame:
+    """Write a table that must be absent, and return it as written."""
+    rows.to(table.schema).write.parquet(table_path(folder, table))
+    return read_table(rows.sparkSession, folder, table)
+
+
 def write_counted(rows: DataFrame, path: StoragePath) -> int:
     """Write ``rows`` to a new Parquet folder and count them in the same pass."""
     observation = Observation()

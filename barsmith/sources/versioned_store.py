@@ -70,6 +70,10 @@ class VersionedStore:
         names = self._pointers.names()
         return self._release(names[-1]) if names else Release()
 
+    def release(self, number: int) -> Release:
+        """An earlier release; number 0 stands for the plain folders."""
+        return self._release(_pointer(number)) if number > 0 else Release()
+
     def locations(self, table: Table, release: Release | None = None) -> Parts:
         """Where a table's parts lie as of ``release``, by default the current one."""
         root = self.folder.qualified()
@@ -93,10 +97,17 @@ class VersionedStore:
 
     def read_rewritten(self, table: Table, release: Release) -> DataFrame:
         """The rows of the parts that are new in ``release``."""
-        previous = self._release(_pointer(release.number - 1)) if release.number > 1 else Release()
+        previous = self.release(release.number - 1)
         old, new = (set(self.locations(table, each).values()) for each in (previous, release))
         return read_paths(self.spark, table, sorted(new - old))
 
+    def rewritten_partitions(self, table: Table, old: Release, new: Release) -> list[int] | None:
+        """The partitions that were written between two releases; None if any row may differ."""
+        parts = self._parts(table, new).items() - self._parts(table, old).items()
+        if table.name not in self._partitioned or WHOLE in dict(parts):
+            return None
+        return sorted(int(name.partition("=")[2]) for name, _ in parts)
+
     def stage(self, table: Table, rows: DataFrame, only: Sequence[int] | None = None) -> Parts:
         """Write the next content of a table, or of ``only`` some partitions, where no reader looks.
 
