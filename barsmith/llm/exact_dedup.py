@@ -11,8 +11,9 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barsmith.llm.columns import ascii_lower, text_or_empty
+from barsmith.llm.columns import ascii_lower, text_or_empty, unwrap, wrap
 from barsmith.llm.partitioning import shuffle_partitions, splitters_below
+from barsmith.operators.keyed import first_per_key
 from barsmith.sources.scratch import materialize
 
 _PREFIX_BYTES = 16
@@ -79,6 +80,22 @@ def exact_duplicate_groups(
     )
 
 
+def drop_exact_duplicates(
+    docs: DataFrame,
+    keep: Literal["smallest", "largest"] = "smallest",
+    ranges: int | None = None,
+) -> DataFrame:
+    """One whole row, with its text as written, for each group of ``exact_duplicate_groups``.
+
+    If the id that stays has several rows in its group, the first by text is taken.
+    """
+    groups = exact_duplicate_groups(docs, keep, ranges)
+    keepers = groups.where("kept").select(F.struct("doc_id", "text_sha256").alias("row"))
+    rows = wrap(docs, row=F.struct("doc_id", F.sha2(_content(), 256).alias("text_sha256")))
+    distinct = first_per_key(rows, ["row"], [F.col("original.text")])
+    return unwrap(distinct.join(keepers.distinct(), "row", "left_semi"))
+
+
 def _content() -> Column:
     return ascii_lower(text_or_empty()).cast("binary")
 

@@ -5,9 +5,13 @@ from collections import defaultdict
 
 import pytest
 
-from barsmith.llm.exact_dedup import _sample_splitters, exact_duplicate_groups
+from barsmith.llm.exact_dedup import (
+    _sample_splitters,
+    drop_exact_duplicates,
+    exact_duplicate_groups,
+)
 from tests.llm.corpus import documents, prose
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, tuples
 
 LONG = "Long " * 200_000
 ROWS = [
@@ -40,5 +44,16 @@ def test_a_hot_text_gets_several_ranges_and_a_common_start_is_split(spark):
     assert len(set(hot)) == 1 and len(hot) >= 6 and len(set(splitters)) >= 9
 
 
+def test_dropping_leaves_one_whole_row_of_each_group(spark):
+    rows = [(2, "a"), (1, "A"), (1, "a"), (None, "a"), (4, ""), (3, None), (None, "b"), (None, "b")]
+    docs = documents(spark, [*rows, (1, "another text")])
+    kept = drop_exact_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert tuples(kept, "doc_id", "text", "row") == [
+        (None, "b", "my row"), (1, "A", "my row"), (1, "another text", "my row"),
+        (3, None, "my row"),
+    ]
+
+
 def test_no_documents(spark):
     assert exact_duplicate_groups(documents(spark, [])).collect() == []
