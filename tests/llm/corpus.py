@@ -35,9 +35,8 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]) -> DataFrame:
     """``(doc_id, text)`` over a few partitions, beside columns with all the ``CLASHING`` names."""
     rows = list(rows)
-    ids, texts = pa.array(
-        [row[0] for row in rows], "int64"
-    ), pa.array([row[1] for row in rows], "str")
+    ids = pa.array([doc_id for doc_id, _ in rows], "int64")
+    texts = pa.array([text for _, text in rows], "str")
     return with_clashing_columns(spark.createDataFrame(pa.table({"doc_id": ids, "text": texts})))
 
 

@@ -64,10 +64,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
     }
     texts |= {n: f"{texts[n]}\n{footer}" for n in range(60, 70)}
     texts |= {300: texts[100], 301: f"{texts[101]} more", 302: None, 303: "", 304: prose(0, 5000)}
-    rows = [{"doc_id": n, "text": text} for n, text in [
-        *texts.items(), (None, prose(999)), (99, texts[99])
-    ]]
-    write_part(tmp_path, DOCUMENTS, rows)
+    rows = [*texts.items(), (None, prose(999)), (99, texts[99])]
+    write_part(tmp_path, DOCUMENTS, [{"doc_id": n, "text": text} for n, text in rows])
     write_part(tmp_path, LABELS, [{"doc_id": n, "toxic": int(n < 30)} for n in range(5, 240)])
 
     docs = with_clashing_columns(read_table(spark, tmp_path, DOCUMENTS))

@@ -69,9 +69,8 @@ def test_runs_are_compacted_level_by_level_and_joined_without_a_shuffle(spark, t
         hashes = spark.range(10 * batch + 10).select(F.col("id").cast("string").cast("binary"))
         runs.add(hashes.toDF("line_hash").withColumn("doc_id", F.lit(batch)))
     assert runs.live() == [Run(0, 4), Run(4, 5)]
-    assert {
-        int(key): owner for key, owner in runs.owners().collect()
-    } == {n: n // 10 for n in range(50)}
+    owners = {int(key): owner for key, owner in runs.owners().collect()}
+    assert owners == {n: n // 10 for n in range(50)}
     assert len(list(tmp_path.glob("*/batches-00000000-00000004/*.parquet"))) == 3
     old, new = map(runs._read, runs.live())
     assert "Exchange" not in plan_of(new.join(old.hint("merge"), "line_hash", "left_anti"))

@@ -88,6 +88,5 @@ def test_pairs_meet_in_a_table_as_often_as_predicted():
         texts = [numbered(at + s, at + s + 90) for at in range(0, 400_000, 200) for s in (0, shift)]
         keys = np.array(resemblance.sign(pa.array(texts)).field("half_keys").to_pylist())
         missed = ((keys[::2] == keys[1::2]).sum(axis=1) < 2).mean()
-        assert abs(
-            missed - resemblance.miss_probability(jaccard)
-        ) < (0.001 if shift == 10 else 0.04)
+        tolerance = 0.001 if shift == 10 else 0.04
+        assert abs(missed - resemblance.miss_probability(jaccard)) < tolerance

@@ -47,9 +47,10 @@ ONE, TWO, ASIDE = prose(1, 40), prose(2, 40), prose(3, 200)
             f"<aside>{ASIDE}</aside></div>",
             f"Title\n{ONE}\n{TWO}\nEnd.",
         ),
-        (f"<div>{
-            MENU
-        }</div><div><p>{ONE}<p>Hi<p>{TWO}</div><div>(c) us</div>", f"{ONE}\nHi\n{TWO}"),
+        (
+            f"<div>{MENU}</div><div><p>{ONE}<p>Hi<p>{TWO}</div><div>(c) us</div>",
+            f"{ONE}\nHi\n{TWO}",
+        ),
         ("<article>first one</article><article>other one</article>", "first one"),
         ("<div>" * 50_000 + "deep &#" + "9" * 5000 + ";" + "<a " * 50_000, "deep \ufffd"),
     ],
