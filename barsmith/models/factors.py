@@ -70,7 +70,7 @@ def _leading_directions(
     image = chance.standard_normal((len(axis), width))
     for passes in itertools.count(1):
         basis = np.linalg.qr(image).Q
-        image = sum_over_blocks(vectors, axis, lambda block, b: (block @ b).T @ block, basis).T
+        image = sum_over_blocks(vectors, axis, lambda block, b=basis: (block @ b).T @ block).T
         values, rotation = np.linalg.eigh(basis.T @ image)
         leading = np.flatnonzero(values > values[-1] * _RANK_TOLERANCE)[::-1][:count]
         values, directions = values[leading], basis @ rotation[:, leading]

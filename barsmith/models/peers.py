@@ -1,8 +1,12 @@
 """Each instrument's most similar peers, by the cosine of their return vectors.
 
-This is an inverted-file search. Spherical k-means cuts the instruments into cells, and an
-instrument is compared only with the members of its nearest few cells. How many it needs is not
+This is an inverted-file search. Spherical k-means cuts the instruments into small cells, and an
+instrument is compared only with the members of its most promising ones. How many it needs is not
 fixed: it is measured against the exact answer for a sample, and grows until the target is met.
+Neighbouring cells share a shelf, so that a vector travels once per shelf and not once per cell.
+
+Where instruments move in groups, the share of all pairs that is scored falls as the groups
+multiply. Where the best peers are mere chance, no index can find them and the share stays level.
 """
 
 import logging
@@ -11,11 +15,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barsmith.models.blocks import Batches, block_rows, dense_blocks, top_columns
+from barsmith.models.cells import VISITS, Cells, best_in_cells, visits
 from barsmith.models.return_matrix import day_axis, return_vectors, sum_over_blocks
 from barsmith.schemas import DOUBLE, INT, STRING, declare
 from barsmith.sources.scratch import materialize
@@ -25,8 +29,11 @@ logger = logging.getLogger(__name__)
 
 PEERS = declare("peers", instrument_id=STRING, place=INT, peer_id=STRING, similarity=DOUBLE)
 
+# Times the root of the instruments. Choosing cells and searching a few then cost about the same.
+_CELLS_PER_ROOT = 4
 _KMEANS_ITERATIONS = 3
 _STANDARD_ERRORS = 3
+_VECTOR = ("instrument_id", "days", "returns")
 
 
 @dataclass(frozen=True)
@@ -67,11 +74,11 @@ def correlated_peers(
         return literal_rows(bars.sparkSession, PEERS, [])
 
     vectors = _Vectors(rows, rows.count(), axis)
-    cells = math.ceil(math.sqrt(vectors.count) / 4)
-    centroids = bars.sparkSession.sparkContext.broadcast(_train_centroids(vectors, cells))
-    probes = _probes_needed(vectors, centroids, peers, target_share, calibration_sample)
-    routed = materialize(_route(vectors, centroids, probes), "routed")
-    found = _search(routed, axis, peers, tile_rows or block_rows(len(axis)))
+    tile_rows = tile_rows or block_rows(len(axis))
+    cells = _train_cells(vectors)
+    probes = _probes_needed(vectors, cells, peers, target_share, calibration_sample)
+    routed = materialize(_route(vectors, cells, probes, tile_rows), "routed")
+    found = _search(routed, axis, peers, tile_rows)
     league = Window.partitionBy("instrument_id").orderBy(F.desc("similarity"), "peer_id")
     return _top(found, league, peers).select(*PEERS.columns)
 
@@ -86,34 +93,29 @@ def _unit_vectors(bars: DataFrame) -> DataFrame:
     return vectors.select("instrument_id", "days", scaled.alias("returns"))
 
 
-def _train_centroids(vectors: _Vectors, cells: int) -> np.ndarray:
-    def sums_by_cell(block: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-        nearest = (block @ centroids.T).argmax(axis=1)
-        return (np.arange(len(centroids))[:, None] == nearest) @ block
-
-    _, centroids = vectors.sample(cells, seed=0)
+def _train_cells(vectors: _Vectors) -> Cells:
+    _, seeds = vectors.sample(math.ceil(_CELLS_PER_ROOT * math.sqrt(vectors.count)), seed=0)
+    cells = Cells.around(seeds)
     for _ in range(_KMEANS_ITERATIONS):
-        sums = sum_over_blocks(vectors.rows, vectors.axis, sums_by_cell, centroids)
-        centroids = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-300)
-    return centroids
+        cells = Cells(sum_over_blocks(vectors.rows, vectors.axis, cells.totals))
+    return cells
 
 
 def _probes_needed(
-    vectors: _Vectors, centroids: Broadcast, peers: int, target_share: float, sample_size: int
+    vectors: _Vectors, cells: Cells, peers: int, target_share: float, sample_size: int
 ) -> int:
     """The fewest cells to search with which a sample reaches ``target_share`` of its best sum."""
-    axis, cells = vectors.axis, len(centroids.value)
-    choices = np.unique(np.geomspace(1, cells, 2 * cells.bit_length()).round().astype(np.int64))
+    axis, steps = vectors.axis, 3 * len(cells).bit_length()
+    choices = np.unique(np.geomspace(1, len(cells), steps).round().astype(np.int64))
     ids, queries = vectors.sample(sample_size, seed=1)
-    sample = vectors.rows.sparkSession.sparkContext.broadcast(queries)
+    cell_ranks = np.argsort(np.argsort(-cells.promise(queries), axis=1), axis=1)
 
     def best_by_choice(batches: Batches) -> Batches:
-        cell_ranks = np.argsort(np.argsort(-sample.value @ centroids.value.T, axis=1), axis=1)
         best = np.zeros((len(choices), len(ids), peers))
         for rows, block in dense_blocks(batches, axis):
-            similarities = sample.value @ block.T
+            similarities = queries @ block.T
             similarities[np.array(ids)[:, None] == np.array(rows["instrument_id"].to_pylist())] = 0
-            ranks = cell_ranks[:, (block @ centroids.value.T).argmax(axis=1)]
+            ranks = cell_ranks[:, cells.homes(block)]
             for at, probes in enumerate(choices):
                 reachable = np.hstack([best[at], similarities * (ranks < probes)])
                 best[at] = np.partition(reachable, -peers, axis=1)[:, -peers:]
@@ -125,8 +127,9 @@ def _probes_needed(
     sums = _top(scores, league, peers).groupBy("probes", "query").agg(F.sum("score")).collect()
     found = np.array([total for *_, total in sorted(sums)]).reshape(len(choices), -1)
     enough = _assured_shares(found, vectors.count) >= target_share
-    probes = int(choices[enough].min(initial=cells))
-    logger.info("searching %d of %d cells for each instrument", probes, cells)
+    probes = int(choices[enough].min(initial=len(cells)))
+    scored = ((cell_ranks < probes) @ cells.sizes).mean() / vectors.count
+    logger.info("searching %d of %d cells, or %.1f%% of pairs", probes, len(cells), 100 * scored)
     return probes
 
 
@@ -140,32 +143,32 @@ def _assured_shares(found: np.ndarray, population: int) -> np.ndarray:
     return shares - _STANDARD_ERRORS * spread * math.sqrt((1 - size / population) / size)
 
 
-def _route(vectors: _Vectors, centroids: Broadcast, probes: int) -> DataFrame:
-    """Add ``cells``: the cells that an instrument searches. It is a member of the first."""
-    axis = vectors.axis
+def _route(vectors: _Vectors, cells: Cells, probes: int, shelf_rows: int) -> DataFrame:
+    """Add the ``cell`` and ``shelf`` that an instrument is a member of, and its ``visits``."""
+    axis, shelves = vectors.axis, cells.shelves(shelf_rows)
 
-    def nearest_cells(batches: Batches) -> Batches:
+    def route(batches: Batches) -> Batches:
         for rows, block in dense_blocks(batches, axis):
-            cells = top_columns(block @ centroids.value.T, probes)
-            yield rows.append_column("cells", pa.array(list(cells)))
+            wanted = top_columns(cells.promise(block), probes)
+            added = [wanted[:, 0], shelves[wanted[:, 0]], visits(wanted, shelves)]
+            yield pa.record_batch([*rows.columns, *added], [*_VECTOR, "cell", "shelf", "visits"])
 
-    schema = "instrument_id string, days array<int>, returns array<double>, cells array<long>"
-    return vectors.rows.mapInArrow(nearest_cells, schema)
+    vector = "instrument_id string, days array<int>, returns array<double>"
+    return vectors.rows.mapInArrow(route, f"{vector}, cell long, shelf long, visits {VISITS}")
 
 
 def _search(routed: DataFrame, axis: np.ndarray, peers: int, tile_rows: int) -> DataFrame:
-    """The best peers within each tile: one block of a cell's members by one of its seekers.
+    """The best peers within each tile: one block of a shelf's members by one of its seekers.
 
-    A crowded cell becomes many tiles, so no task holds more than about two blocks.
+    A crowded shelf becomes many tiles, so no task holds more than about two blocks.
     """
-    vector = ["instrument_id", "days", "returns"]
     # Of identical vectors only the lowest ids can be anyone's peers, because ties go by id.
     copies = Window.partitionBy(F.xxhash64("days", "returns")).orderBy("instrument_id")
-    members = _top(routed, copies, peers + 1).select(*vector, F.col("cells")[0].alias("cell"))
-    seekers = routed.select(*vector, F.explode("cells").alias("cell"))
+    members = _top(routed, copies, peers + 1).select(*_VECTOR, "shelf", "cell")
+    seekers = routed.select(*_VECTOR, F.inline("visits"))
 
     def blocks(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias(name))
+        return rows.groupBy("shelf").agg(F.ceil(F.count("*") / tile_rows).alias(name))
 
     def own_block(count: str) -> Column:
         return F.pmod(F.xxhash64("instrument_id"), count) + 1
@@ -173,12 +176,12 @@ def _search(routed: DataFrame, axis: np.ndarray, peers: int, tile_rows: int) ->
     def every_block(count: str) -> Column:
         return F.explode(F.sequence(F.lit(1), count))
 
-    # One row per cell.
-    grid = F.broadcast(blocks(members, "across").join(blocks(seekers, "down"), "cell"))
+    # One row per shelf, so at most one per cell.
+    grid = F.broadcast(blocks(members, "across").join(blocks(seekers, "down"), "shelf"))
 
     def tiled(rows: DataFrame, down: Column, across: Column) -> GroupedData:
-        placed = rows.join(grid, "cell").select(*vector, "cell", down, across)
-        return placed.toDF(*vector, "cell", "i", "j").groupBy("cell", "i", "j")
+        placed = rows.join(grid, "shelf").select(*rows.columns, down, across)
+        return placed.toDF(*rows.columns, "i", "j").groupBy("shelf", "i", "j")
 
     found = pa.schema(
         [("instrument_id", pa.string()), ("peer_id", pa.string()), ("similarity", pa.float64())]
@@ -187,17 +190,17 @@ def _search(routed: DataFrame, axis: np.ndarray, peers: int, tile_rows: int) ->
     def search_tile(tile_seekers: pa.Table, tile_members: pa.Table) -> pa.Table:
         results = []
         for others, candidates in dense_blocks(tile_members.to_batches(), axis):
+            homes = others["cell"].to_numpy()
             for own, queries in dense_blocks(tile_seekers.to_batches(), axis):
-                similarities = queries @ candidates.T
-                best = top_columns(similarities, peers + 1)
-                rows, columns = np.repeat(np.arange(len(best)), best.shape[1]), best.ravel()
+                best, whose = best_in_cells(queries, own["cells"], candidates, homes, peers + 1)
+                rows, columns = np.nonzero(best > 0)[0], whose[best > 0]
                 ids = own["instrument_id"].take(rows), others["instrument_id"].take(columns)
-                results.append(pa.record_batch([*ids, similarities[rows, columns]], schema=found))
+                results.append(pa.record_batch([*ids, best[best > 0]], schema=found))
         return pa.Table.from_batches(results, found)
 
     return (
         tiled(seekers, own_block("down"), every_block("across"))
         .cogroup(tiled(members, every_block("down"), own_block("across")))
         .applyInArrow(search_tile, "instrument_id string, peer_id string, similarity double")
-        .where("similarity > 0 AND instrument_id <> peer_id")
+        .where("instrument_id <> peer_id")
     )

@@ -62,19 +62,16 @@ def day_axis(vectors: DataFrame, min_instruments: int = 1) -> np.ndarray:
 
 
 def sum_over_blocks(
-    vectors: DataFrame,
-    axis: np.ndarray,
-    term: Callable[[np.ndarray, np.ndarray], np.ndarray],
-    operand: np.ndarray,
+    vectors: DataFrame, axis: np.ndarray, term: Callable[[np.ndarray], np.ndarray]
 ) -> np.ndarray:
-    """The sum of the matrices ``term(block, operand)`` over all dense blocks of ``vectors``.
+    """The sum of the matrices ``term(block)`` over all dense blocks of ``vectors``.
 
-    Each task adds up its own blocks, and Spark adds up the tasks row by row.
+    Each task adds up its own blocks, and Spark adds up the tasks row by row. Spark broadcasts a
+    ``term`` that holds large arrays.
     """
-    shared = vectors.sparkSession.sparkContext.broadcast(operand)
 
     def partial_sums(batches: Batches) -> Batches:
-        total = sum(term(block, shared.value) for _, block in dense_blocks(batches, axis))
+        total = sum(term(block) for _, block in dense_blocks(batches, axis))
         if np.ndim(total):
             yield pa.record_batch({"row": np.arange(len(total)), "values": list(total)})
 
@@ -86,5 +83,4 @@ def sum_over_blocks(
         .toArrow()
         .sort_by("row")
     )
-    shared.unpersist()
     return np.stack(rows["values"].to_numpy())

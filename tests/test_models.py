@@ -4,10 +4,12 @@ from datetime import date, datetime
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from barsmith import schemas
+from barsmith.models import factors
 from barsmith.models.anomalies import anomaly_scores
 from barsmith.models.asset_classes import accuracy_report, classify_assets
 from barsmith.models.close_estimates import estimate_closes
@@ -72,6 +74,42 @@ def test_among_copies_the_lowest_ids_are_the_peers(spark):
     assert set(peers.peer_id) == {f"C{n:02}" for n in range(6)}
 
 
+def sector_returns(instruments: int, days: int = 250) -> np.ndarray:
+    """Made-up returns: mostly noise, with a weak market and a sector for every 40 instruments."""
+    chance = np.random.default_rng(0)
+    sectors = chance.normal(0, 0.006, (instruments // 40, days)).repeat(40, axis=0)
+    return chance.normal(0, 0.003, days) + sectors + chance.normal(0, 0.01, sectors.shape)
+
+
+def bars_with(returns: np.ndarray) -> pa.Table:
+    closes = 50 * np.exp(np.insert(returns, 0, 0, axis=1).cumsum(axis=1))
+    instrument, day = np.indices(closes.shape, np.int32).reshape(2, -1)
+    return pa.table(
+        {
+            "instrument_id": pa.array(instrument).cast("string"),
+            "trade_date": pa.array(day).cast("date32"),
+            "close": closes.ravel(),
+        }
+    )
+
+
+def test_the_share_of_pairs_scored_falls_as_instruments_grow(spark, caplog):
+    def percent_scored(instruments: int) -> float:
+        returns = sector_returns(instruments)
+        with caplog.at_level("INFO", "barsmith.models.peers"):
+            peers = correlated_peers(spark.createDataFrame(bars_with(returns))).toPandas()
+        unit = returns / np.linalg.norm(returns, axis=1, keepdims=True)
+        truth = unit @ unit.T - np.eye(instruments)
+        pairs = peers.instrument_id.astype(int), peers.peer_id.astype(int)
+        assert np.allclose(peers.similarity, truth[pairs])
+        assert not peers.duplicated(["instrument_id", "peer_id"]).any()
+        assert peers.similarity.sum() >= 0.95 * np.partition(truth, -5)[:, -5:].sum()
+        return caplog.records[-1].args[-1]
+
+    few, many = percent_scored(600), percent_scored(4800)
+    assert many < few / 2 and many < 5
+
+
 def assert_leading_singular_vectors(loadings: pd.DataFrame, matrix: pd.DataFrame) -> None:
     left, values, _ = np.linalg.svd(matrix, full_matrices=False)
     found = loadings.pivot(index="instrument_id", columns="factor_no", values="loading")
@@ -92,6 +130,21 @@ def test_factors_converge_when_the_day_axis_is_too_long_for_one_pass(spark, samp
     assert_leading_singular_vectors(loadings, return_matrix(sample_dir))
 
 
+def test_a_basis_too_narrow_for_pure_noise_is_widened(spark, tmp_path, monkeypatch):
+    rows = (bar for seed in range(40) for bar in daily_bars(f"N{seed:02}", random_walk(seed)))
+    write_part(tmp_path, schemas.CORE_PRICES, rows)
+    images, one_pass = [], factors.sum_over_blocks
+
+    def recorded_pass(*args) -> np.ndarray:
+        images.append(one_pass(*args))
+        return images[-1]
+
+    monkeypatch.setattr(factors, "sum_over_blocks", recorded_pass)
+    loadings = return_factors(Inputs(spark, str(tmp_path)).prices(), max_cells=1).toPandas()
+    assert (len(images[0]), len(images[-1])) == (12, 24)
+    assert_leading_singular_vectors(loadings, return_matrix(str(tmp_path)))
+
+
 def test_factors_with_one_history_far_longer_than_the_others(spark, tmp_path):
     lengths = {"LONG": 3000, "A": 60, "B": 80, "C": 90, "D": 40}
     rows = (bar for name, n in lengths.items() for bar in daily_bars(name, random_walk(n, n)))
