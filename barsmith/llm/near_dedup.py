@@ -19,7 +19,7 @@ from barsmith.llm.batches import map_texts
 from barsmith.llm.columns import row_key, text_or_empty, unwrap, wrap
 from barsmith.llm.minhash import SIGNATURE, Resemblance
 from barsmith.operators.graphs import connected_components
-from barsmith.operators.keyed import first_per_key, lookup_table
+from barsmith.operators.keyed import first_per_key, lookup_table, shuffled
 from barsmith.sources.scratch import materialize
 
 BLOCK_TEXTS = 128
@@ -53,7 +53,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One whole row for each group of ``near_duplicate_groups``, even where rows are repeated."""
     keepers = _with_keepers(docs, resemblance, block_texts).where("row = keeper").select("row")
-    kept = wrap(docs, row=row_key()).join(keepers, "row", "left_semi")
+    kept = wrap(docs, row=row_key()).join(shuffled(keepers), "row", "left_semi")
     return unwrap(kept.dropDuplicates(["row"]))
 
 
@@ -68,8 +68,8 @@ def _with_keepers(docs: DataFrame, resemblance: Resemblance, block_texts: int) -
     nodes = materialize(distinct_sets.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
     candidates = materialize(
-        nodes.join(_bucket_anchors(nodes), "node")
-        .join(texts, "row")
+        nodes.join(shuffled(_bucket_anchors(nodes)), "node")
+        .join(shuffled(texts), "row")
         .dropDuplicates(["row"])
         .select("node", "anchors", "half_keys", "text", _room(block_texts).alias("room")),
         "candidates",
@@ -78,12 +78,13 @@ def _with_keepers(docs: DataFrame, resemblance: Resemblance, block_texts: int) -
     links = _verify(_pair_blocks(candidates, labels), candidates, resemblance)
     labels = _relabel(labels, connected_components(links.select("label", "merged")))
 
-    grouped = nodes.select("node", "digest", "row").join(labels, "node")
+    grouped = nodes.select("node", "digest", "row").join(shuffled(labels), "node")
     leaders = lookup_table(grouped, ["label"], F.min(seniority)["row"].alias("leader"))
-    keepers = nodes.join(labels.join(leaders, "label"), "node", "left").select(
+    led = labels.join(shuffled(leaders), "label")
+    keepers = nodes.join(shuffled(led), "node", "left").select(
         "digest", F.coalesce("leader", "row").alias("keeper")
     )
-    return signed.join(keepers, "digest", "left").select(
+    return signed.join(shuffled(keepers), "digest", "left").select(
         "row", "n_shingles", F.coalesce("keeper", "row").alias("keeper")
     )
 
@@ -97,7 +98,8 @@ def _bucket_anchors(nodes: DataFrame) -> DataFrame:
 
     def in_company(entries: DataFrame) -> DataFrame:
         ends = F.min("node").alias("anchor"), F.max("node").alias("last")
-        return entries.join(lookup_table(entries, ["key"], *ends).where("anchor < last"), "key")
+        buckets = lookup_table(entries, ["key"], *ends).where("anchor < last")
+        return entries.join(shuffled(buckets), "key")
 
     halves = in_company(nodes.select("node", F.explode("half_keys").alias("key")))
     shared = halves.groupBy("node").agg(F.sort_array(F.collect_list("key")).alias("halves"))
@@ -120,7 +122,7 @@ def _unite_copies(candidates: DataFrame, resemblance: Resemblance) -> DataFrame:
     while labels is None or not leaders.isEmpty():
         hoods = lookup_table(leaders, ["hood"], _blocks(F.sum("room")).alias("blocks"))
         block = F.pmod(F.xxhash64("node"), "blocks")
-        placed = leaders.join(hoods, "hood").select(
+        placed = leaders.join(shuffled(hoods), "hood").select(
             "node", F.col("node").alias("label"), "hood", F.array(block).alias("tiles")
         )
         met = materialize(_verify(placed, candidates, resemblance), "united")
@@ -130,7 +132,7 @@ def _unite_copies(candidates: DataFrame, resemblance: Resemblance) -> DataFrame:
         leads = F.col("label") == F.col("merged")
         goes_on = (F.min("tile") < F.max("tile")) & (2 * F.count_if(leads) <= F.count("*"))
         crowded = lookup_table(met, ["hood"], goes_on.alias("goes_on")).where("goes_on")
-        leaders = met.where(leads).join(crowded, "hood", "left_semi")
+        leaders = met.where(leads).join(shuffled(crowded), "hood", "left_semi")
         leaders = leaders.select(F.col("label").alias("node"), "hood", "room")
     return materialize(labels, "labels")
 
@@ -141,9 +143,9 @@ def _pair_blocks(candidates: DataFrame, labels: DataFrame) -> DataFrame:
     Neighbourhoods whose anchors are united count as one, so that a text is sent to few of them.
     """
     members = materialize(
-        candidates.join(labels, "node")
+        candidates.join(shuffled(labels), "node")
         .select("node", "label", "room", F.explode("anchors").alias("anchor"))
-        .join(labels.toDF("anchor", "hood"), "anchor")
+        .join(shuffled(labels.toDF("anchor", "hood")), "anchor")
         .drop("anchor")
         .distinct(),
         "neighbourhoods",
@@ -165,7 +167,8 @@ def _pair_blocks(candidates: DataFrame, labels: DataFrame) -> DataFrame:
         F.array_remove(F.sequence(F.lit(0), reach - 1), block),
         lambda other: F.shiftleft(F.least(block, other), 32) + F.greatest(block, other),
     )
-    return members.join(mixed, "hood").select("node", "label", "hood", tiles.alias("tiles"))
+    placed = members.join(shuffled(mixed), "hood")
+    return placed.select("node", "label", "hood", tiles.alias("tiles"))
 
 
 def _room(block_texts: int) -> Column:
@@ -189,7 +192,7 @@ def _verify(placed: DataFrame, candidates: DataFrame, resemblance: Resemblance)
         result = tile.select(["hood", "tile", "label", "room"]).append_column("merged", [merged])
         return result.take(np.unique(labels, return_index=True)[1])
 
-    tiled = placed.join(candidates, "node").select(
+    tiled = placed.join(shuffled(candidates), "node").select(
         "hood", F.explode("tiles").alias("tile"), "label", "room", "half_keys", "text"
     )
     schema = tiled.select("hood", "tile", "label", "room", F.col("label").alias("merged")).schema
@@ -198,5 +201,5 @@ def _verify(placed: DataFrame, candidates: DataFrame, resemblance: Resemblance)
 
 def _relabel(labels: DataFrame, moves: DataFrame) -> DataFrame:
     """Apply ``moves``, pairs of an old and a new label, to ``(node, label)``."""
-    moved = labels.join(moves.toDF("label", "new_label"), "label", "left")
+    moved = labels.join(shuffled(moves.toDF("label", "new_label")), "label", "left")
     return moved.select("node", F.coalesce("new_label", "label").alias("label"))

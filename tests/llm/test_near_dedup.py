@@ -6,9 +6,11 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 
+from barsmith.llm import near_dedup
 from barsmith.llm.minhash import Resemblance
 from barsmith.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
-from tests.llm.corpus import documents, prose
+from barsmith.sources.scratch import materialize
+from tests.llm.corpus import documents, plan_of, prose
 from tests.support import assert_same_rows, tuples
 
 
@@ -72,6 +74,20 @@ def test_one_whole_row_of_each_group_stays(spark):
     assert tuples(kept, "doc_id", "row") == [(doc_id, "my row") for doc_id in (1, 2, 4, 5, 6)]
 
 
+def test_neither_texts_nor_bucket_entries_are_broadcast(spark, monkeypatch):
+    plans = []
+
+    def recorded(rows, purpose):
+        plans.append(plan_of(rows))
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr(near_dedup, "materialize", recorded)
+    base = prose(0, 200)
+    kept = drop_near_duplicates(documents(spark, [(1, base), (2, edited(base, 1, 0))]))
+    assert tuples(recorded(kept, "kept"), "doc_id") == [(1,)]
+    assert not any("Broadcast" in plan for plan in plans)
+
+
 def test_no_documents(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 
