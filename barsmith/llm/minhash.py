@@ -40,7 +40,7 @@ class Resemblance:
 
     def sign(self, texts: pa.Array) -> pa.StructArray:
         """A ``SIGNATURE`` for each text: its set's size, 128-bit digest and half keys."""
-        shingles, sizes = self._sets(texts)
+        shingles, sizes = self.sets(texts)
         offsets = offsets_of(sizes)
         digests = [xxhash.xxh3_128_digest(shingles[a:b]) for a, b in pairwise(offsets.tolist())]
 
@@ -63,7 +63,7 @@ class Resemblance:
         Candidates are texts that meet in a table. They are compared on their full sets, unless
         they are united already, so a group of copies costs one comparison per text.
         """
-        shingles, sizes = self._sets(texts)
+        shingles, sizes = self.sets(texts)
         bits = _shared_shingle_bits(shingles, sizes)
         keys = half_keys.flatten().to_numpy().reshape(len(texts), -1)
         labels = labels.copy()
@@ -77,7 +77,8 @@ class Resemblance:
                 labels[np.isin(labels, united)] = united.min()
         return labels
 
-    def _sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of the distinct shingles, text after text, and how many each text has."""
         return Words(pc.ascii_lower(texts)).shingle_sets(self.shingle_words)
 
 

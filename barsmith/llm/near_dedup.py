@@ -6,8 +6,10 @@ never listed as pairs. They are verified inside tiles, pieces of a neighbourhood
 
 1. Each node enters one tile, and the leaders of a crowded neighbourhood's tiles meet again until
    they fit into one. That unites a group of near copies, however large, in linear time.
-2. Where a neighbourhood still holds several groups, its blocks meet in pairs, except those that
-   lie within its largest group. No candidate link is left untried.
+2. A neighbourhood that still holds several groups is verified whole if it fits into one tile. The
+   nodes of the others, the crowd, are dealt out afresh to one tile each, which unites large groups.
+3. The crowd gets new, small neighbourhoods from its rarest shingles, by an exact filter. Their
+   blocks meet in pairs, except those within the largest group. No candidate link is lost.
 """
 
 import numpy as np
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 from barsmith.llm.batches import map_texts
 from barsmith.llm.columns import row_key, text_or_empty, unwrap, wrap
 from barsmith.llm.minhash import SIGNATURE, Resemblance
+from barsmith.llm.prefix_filter import rare_shingle_neighbourhoods
 from barsmith.operators.graphs import connected_components
 from barsmith.operators.keyed import first_per_key, lookup_table, shuffled
 from barsmith.sources.scratch import materialize
@@ -74,9 +77,7 @@ def _with_keepers(docs: DataFrame, resemblance: Resemblance, block_texts: int) -
         .select("node", "anchors", "half_keys", "text", _room(block_texts).alias("room")),
         "candidates",
     )
-    labels = _unite_copies(candidates, resemblance)
-    links = _verify(_pair_blocks(candidates, labels), candidates, resemblance)
-    labels = _relabel(labels, connected_components(links.select("label", "merged")))
+    labels = _unite_groups(candidates, _unite_copies(candidates, resemblance), resemblance)
 
     grouped = nodes.select("node", "digest", "row").join(shuffled(labels), "node")
     leaders = lookup_table(grouped, ["label"], F.min(seniority)["row"].alias("leader"))
@@ -134,22 +135,44 @@ def _unite_copies(candidates: DataFrame, resemblance: Resemblance) -> DataFrame:
         crowded = lookup_table(met, ["hood"], goes_on.alias("goes_on")).where("goes_on")
         leaders = met.where(leads).join(shuffled(crowded), "hood", "left_semi")
         leaders = leaders.select(F.col("label").alias("node"), "hood", "room")
+        leaders = materialize(leaders, "leaders")
     return materialize(labels, "labels")
 
 
-def _pair_blocks(candidates: DataFrame, labels: DataFrame) -> DataFrame:
-    """Tiles in which all nodes meet that share a bucket but no label yet.
+def _unite_groups(candidates: DataFrame, labels: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """``labels`` after every link between nodes that share a bucket but no label yet."""
 
-    Neighbourhoods whose anchors are united count as one, so that a text is sent to few of them.
-    """
-    members = materialize(
+    def unite(labels: DataFrame, placed: DataFrame) -> DataFrame:
+        links = _verify(placed, candidates, resemblance).select("label", "merged")
+        return materialize(_relabel(labels, connected_components(links)), "labels")
+
+    placed = materialize(_deal_afresh(_mixed(_neighbourhoods(candidates, labels))), "tiles")
+    labels = unite(labels, placed)
+    crowd = placed.where("is_crowded").select("node", F.xxhash64("hood", "tiles").alias("block"))
+    if crowd.isEmpty():
+        return labels
+    crowd = crowd.join(shuffled(labels), "node").join(shuffled(candidates), "node")
+    crowd = materialize(crowd.select("node", "label", "room", "block", "text"), "crowd")
+    return unite(labels, _pair_blocks(_mixed(rare_shingle_neighbourhoods(crowd, resemblance))))
+
+
+def _neighbourhoods(candidates: DataFrame, labels: DataFrame) -> DataFrame:
+    """Neighbourhoods whose anchors are united count as one, so that a text is sent to few."""
+    return (
         candidates.join(shuffled(labels), "node")
         .select("node", "label", "room", F.explode("anchors").alias("anchor"))
         .join(shuffled(labels.toDF("anchor", "hood")), "anchor")
         .drop("anchor")
-        .distinct(),
-        "neighbourhoods",
+        .distinct()
     )
+
+
+def _mixed(members: DataFrame) -> DataFrame:
+    """The members of neighbourhoods with several labels, and the blocks that those fill.
+
+    The largest group fills the ``inner_blocks``, and all others the ``outer_blocks``.
+    """
+    members = materialize(members, "neighbourhoods")
     groups = members.groupBy("hood", "label").agg(F.sum("room").alias("room"))
     mixed = lookup_table(
         groups,
@@ -158,7 +181,20 @@ def _pair_blocks(candidates: DataFrame, labels: DataFrame) -> DataFrame:
         _blocks(F.max("room")).alias("inner_blocks"),
         _blocks(F.sum("room") - F.max("room")).alias("outer_blocks"),
     ).where("outer_blocks > 0")
+    return members.join(shuffled(mixed), "hood")
+
+
+def _deal_afresh(members: DataFrame) -> DataFrame:
+    """A tile for each small neighbourhood, and one for a node in the largest of its others."""
+    tile_count = F.ceil((F.col("inner_blocks") + F.col("outer_blocks")) / 2)
+    members = members.withColumn("small_hood", F.when(tile_count == 1, F.col("hood")))
+    chosen = first_per_key(members, ["node", "small_hood"], [tile_count.desc(), F.col("hood")])
+    tiles = F.array(F.pmod(F.xxhash64("hood", "node"), tile_count)).alias("tiles")
+    return chosen.select("node", "label", "hood", tiles, (tile_count > 1).alias("is_crowded"))
+
 
+def _pair_blocks(members: DataFrame) -> DataFrame:
+    """Tiles in which all nodes meet that share a neighbourhood but no label yet."""
     inner, outer, draw = F.col("inner_blocks"), F.col("outer_blocks"), F.xxhash64("node")
     is_inner = F.col("label") == F.col("largest")
     block = F.when(is_inner, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
@@ -167,8 +203,7 @@ def _pair_blocks(candidates: DataFrame, labels: DataFrame) -> DataFrame:
         F.array_remove(F.sequence(F.lit(0), reach - 1), block),
         lambda other: F.shiftleft(F.least(block, other), 32) + F.greatest(block, other),
     )
-    placed = members.join(shuffled(mixed), "hood")
-    return placed.select("node", "label", "hood", tiles.alias("tiles"))
+    return members.select("node", "label", "hood", tiles.alias("tiles"))
 
 
 def _room(block_texts: int) -> Column:

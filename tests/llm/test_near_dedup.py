@@ -5,6 +5,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from barsmith.llm import near_dedup
 from barsmith.llm.minhash import Resemblance
@@ -65,6 +66,25 @@ def test_groups_equal_brute_force_when_neighbourhoods_span_many_blocks(spark):
     assert_same_rows(result.collect(), brute_force(rows, 2))
 
 
+def test_texts_with_a_common_passage_are_sent_to_few_tiles_and_keep_their_links(spark, monkeypatch):
+    sent, verify = [], near_dedup._verify
+
+    def counted(placed, *arguments):
+        sent.append(placed.select(F.explode("tiles")).count())
+        return verify(placed, *arguments)
+
+    monkeypatch.setattr(near_dedup, "_verify", counted)
+    # Sets of 80 word pairs, 69 of them common. Some go on to 100 pairs, just linked, or to 101.
+    tails = [(no, 11) for no in range(1, 601)] + [(no, 31 + no % 2) for no in range(1, 21)]
+    texts = [f"{numbered(0, 70)} {numbered(100 * no, 100 * no + size)}" for no, size in tails]
+    rows = list(enumerate(texts))
+    result = near_duplicate_groups(
+        documents(spark, rows), Resemblance(shingle_words=2), block_texts=8
+    )
+    assert_same_rows(result.collect(), brute_force(rows, 2))
+    assert sum(sent) < 3 * len(rows)
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     base = prose(0, 200)
     rows = [(3, base), (1, edited(base, 1, 0)), (2, edited(base, 9, 1)), (4, "a b"), (4, "a b")]
