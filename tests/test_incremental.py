@@ -9,9 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from barsmith import schemas
-from barsmith.jobs.build import build_core, build_report
+from barsmith.functions.priority import best_first
+from barsmith.jobs.build import build_core, build_report, last_changes
 from barsmith.jobs.loads import bars_of, load_sizes, new_loads
 from barsmith.jobs.refresh import IncrementalGolden
+from barsmith.operators.keyed import thin_hot_keys
 from barsmith.plans.build import UPSERT_INSTRUMENTS_SQL, UPSERT_PRICES_SQL
 from barsmith.plans.inputs import Inputs
 from barsmith.schemas import BAR_KEY, CORE_PRICES, RAW_STOOQ, RAW_YAHOO
@@ -61,6 +63,48 @@ def test_a_build_writes_only_the_months_in_which_a_bar_changes(spark, raw, core)
     assert [core.read(table).count() for table in schemas.CORE_TABLES] == [4, 1, 1]
 
 
+def test_a_build_shuffles_its_bars_once(spark, raw, core, monkeypatch, capsys):
+    stage_ranges = core.stage_ranges
+
+    def explained(table, rows, partition):
+        rows.collect()
+        rows.explain()
+        return stage_ranges(table, rows, partition)
+
+    write_part(raw, RAW_STOOQ, [bar(), bar("B")])
+    build_core(raw, core)
+    write_part(raw, RAW_STOOQ, [bar(close=2.0, load=2)])
+    monkeypatch.setattr(core, "stage_ranges", explained)
+    build_core(raw, core)
+    plan = capsys.readouterr().out.partition("== Initial Plan ==")[0].splitlines()
+    reused = ["ReusedExchange" in line for line in plan if "rangepartitioning" in line]
+    assert sorted(reused) == [False, True]
+    assert tuples(core.read(CORE_PRICES), "instrument_id", "close") == [("A", 2.0), ("B", 1.0)]
+
+
+def test_the_last_change_of_each_row_is_read_without_a_shuffle(spark, tmp_path, raw, core, capsys):
+    write_part(raw, RAW_STOOQ, [bar(name) for name in "ABC"])
+    build_core(raw, core)
+    copy = core.branch(str(tmp_path / "copy"))
+    write_part(raw, RAW_STOOQ, [bar(name, close=2.0, load=2) for name in "BCD"])
+    builds = [build_core(raw, copy)]
+    write_part(raw, RAW_STOOQ, [bar("B", close=2.0, load=3), *(bar(n, load=3) for n in "ACE")])
+    builds += [build_core(raw, copy), build_core(raw, copy)]
+    rows = last_changes(copy, builds)
+    assert tuples(rows, "table_name", "instrument_id", "changed_in") == [
+        *((schemas.CORE_INSTRUMENTS.name, *row) for row in zip("ABCDE", (0, 0, 0, 1, 2))),
+        *((CORE_PRICES.name, *row) for row in zip("ABCDE", (0, 1, 2, 1, 2))),
+    ]
+    rows.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
+def test_a_hot_key_is_thinned_to_its_winner_and_other_keys_stay_whole(spark, raw):
+    write_part(raw, RAW_STOOQ, [*(bar(load=load) for load in range(30)), bar("B"), bar("B")])
+    thinned = thin_hot_keys(Inputs(spark, raw).raw_bars(), BAR_KEY, best_first(), hot_rows=20)
+    assert tuples(thinned, "instrument_id", "ingest_seq") == [("A", 29), ("B", 1), ("B", 1)]
+
+
 def test_rows_without_a_load_number_form_a_load_of_their_own(spark, raw):
     write_part(raw, RAW_STOOQ, [bar(load=None), bar(load=-1), bar(load=5)])
     bars = Inputs(spark, raw).raw_bars()
