@@ -11,10 +11,12 @@ from barsmith.operators.graphs import connected_components, follow_to_roots
 from barsmith.operators.indicators import rolling_indicators
 from barsmith.operators.keyed import hot_keys, lookup_table, number_in_slices
 from barsmith.operators.lineage import rank_candidates
+from barsmith.operators.merge import compare_versions
 from barsmith.plans import actions, analytics, build_steps, golden, quality
 from barsmith.plans.inputs import Inputs
 from barsmith.schemas import BAR_KEY, CORE_PRICES, LONG, declare
-from tests.support import assert_matches_sql, daily_bars, frame, tuples
+from barsmith.sources.tables import read_table
+from tests.support import assert_matches_sql, daily_bars, frame, tuples, write_part
 
 LINKS = declare("links", node=LONG, parent=LONG)
 
@@ -111,6 +113,16 @@ def test_survivorship_thins_rows_before_its_shuffle_and_lets_key_filters_through
     assert "1, Partial" in plan and plan.count("EqualTo(instrument_id,X)") == 3
 
 
+def test_versions_are_scanned_once_unless_their_files_differ(spark, tmp_path, plan_of):
+    write_part(tmp_path, LINKS, [{"node": 1}, {"node": 1}])
+    original, untouched = (read_table(spark, tmp_path, LINKS) for _ in range(2))
+    write_part(tmp_path, LINKS, [{"node": 1}, {"node": 2}])
+    grown, repeated = (read_table(spark, tmp_path, LINKS) for _ in range(2))
+    compared = compare_versions(original, [untouched, grown, repeated, grown.where("node = 2")])
+    assert plan_of(compared).count("FileScan") == 3
+    assert tuples(compared) == [(1, 2, 0), (2, 4, 1), (3, 4, 1), (4, 1, 1)]
+
+
 def test_a_scan_reads_only_the_chosen_columns(spark, sample_dir, plan_of):
     assert "struct<close:double>" in plan_of(build_steps.table_scan(spark, sample_dir, ["close"]))
 
